@@ -28,3 +28,10 @@ def column_name(key: str) -> str:
 def quoted(name: str) -> str:
     """A name as an identifier, so that Spark reads no dot in it as a path."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def text_literal(text: str) -> str:
+    """Any text as a SQL literal. Unless it is plainly harmless, it is spelled in hexadecimal, which needs no escapes."""
+    if re.fullmatch(r'[\w $"\[\]]*', text):
+        return f"'{text}'"
+    return f"CAST(X'{text.encode().hex()}' AS string)"

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from docfolio.functions.text import column_name, quoted
-from docfolio.operators.versions import KEY
+from docfolio.operators.versions import KEY, version_columns
 
 SEPARATOR = "__"
 ELEMENT_COLUMN = "value"
+VERSION_MARK = "@"
 ROW_ID, PARENT_ID, ROOT_ID, LIST_IDX, LOAD_ID = "_row_id", "_parent_id", "_root_id", "_list_idx", "_load_id"
 LINK_COLUMNS = (ROW_ID, PARENT_ID, ROOT_ID, LIST_IDX, LOAD_ID)
 
@@ -24,29 +25,30 @@ LINK_COLUMNS = (ROW_ID, PARENT_ID, ROOT_ID, LIST_IDX, LOAD_ID)
 Field = tuple[str, str, DataType]
 
 
-def row_id(*identity: Column) -> Column:
-    """A 128-bit digest of a row's identity. Each part carries its length, so ("a", "bc") differs from ("ab", "c")."""
-    parts = [part.cast("string") for part in identity]
-    return F.md5(F.concat_ws(":", *(piece for part in parts for piece in (F.length(part), part))))
+def document_id(key: Column) -> Column:
+    """A 128-bit digest of a document's key."""
+    return F.md5(key.cast("string"))
 
 
-def as_roots(documents: DataFrame, load_id: str, identity: Sequence[str] = (KEY,)) -> DataFrame:
-    """The documents, still nested, with a ``_load_id`` and a ``_row_id``."""
-    return documents.withColumn(LOAD_ID, F.lit(load_id)).withColumn(ROW_ID, row_id(*map(F.col, identity)))
+def as_roots(documents: DataFrame, load_id: str, versioned: bool = False) -> DataFrame:
+    """The documents, still nested, with a ``_load_id`` and a ``_row_id``.
+
+    The row id is the ``document_id``. Where several versions are kept, the load and the version follow it after ``@``.
+    """
+    version = [F.lit(load_id), *version_columns(documents)] if versioned else []
+    row_id = F.concat_ws(VERSION_MARK, document_id(F.col(KEY)), *version)
+    return documents.withColumns({ROW_ID: row_id, LOAD_ID: F.lit(load_id)})
 
 
-def normalize(
-    documents: DataFrame, name: str, load_id: str, identity: Sequence[str] = (KEY,)
-) -> dict[str, DataFrame]:
+def normalize(documents: DataFrame, name: str, load_id: str, versioned: bool = False) -> dict[str, DataFrame]:
     """The root table ``name`` and all its child tables, as derived from the documents' schema.
 
-    A root's ``_row_id`` is a digest of its ``identity`` columns, which may include ``_load_id``. A child's is its
-    parent's followed by its position. Ids are therefore the same on every run and in every retried task.
-    Raises ``ValueError`` if two fields flatten to one name.
+    A child's ``_row_id`` is its parent's followed by its position, so all ids are the same on every run and in every
+    retried task. Raises ``ValueError`` if two fields flatten to one name.
     """
     fields = _flatten(documents.schema)
     _reject_repeats(name, [*LINK_COLUMNS, *(flat_name for flat_name, _, _ in fields)])
-    tables = list(_tables(name, as_roots(documents, load_id, identity), fields, (ROW_ID, LOAD_ID)))
+    tables = list(_tables(name, as_roots(documents, load_id, versioned), fields, (ROW_ID, LOAD_ID)))
     _reject_repeats(name, (table for table, _ in tables))
     return dict(tables)
 
@@ -91,18 +93,20 @@ def _reject_repeats(table: str, names: Iterable[str]) -> None:
 
 def join_children(parents: DataFrame, children: DataFrame) -> DataFrame:
     """Each child row beside the fields of its parent, with its position as ``list_idx`` and no link columns."""
-    parent_fields = [name for name in parents.columns if name not in LINK_COLUMNS]
-    linked = parents.select(F.col(ROW_ID).alias(PARENT_ID), *parent_fields)
-    return linked.join(children.withColumnRenamed(LIST_IDX, "list_idx"), PARENT_ID).drop(*LINK_COLUMNS)
+    link = _link_to(parents)
+    linked = parents.select(F.col(ROW_ID).alias(link), *parents.drop(*LINK_COLUMNS).columns)
+    return linked.join(children.withColumnRenamed(LIST_IDX, "list_idx"), link).drop(*LINK_COLUMNS)
 
 
 def count_children(parents: DataFrame, **children: DataFrame) -> DataFrame:
-    """Add, for each child table, a column with the number of its rows under each parent.
-
-    Under a root table the children may lie at any depth. Under a child table they must be its direct children.
-    """
-    link = PARENT_ID if ROOT_ID in parents.columns else ROOT_ID
+    """Add, for each child table, a column with the number of its rows under each parent."""
+    link = _link_to(parents)
     for name, rows in children.items():
-        counts = rows.groupBy(F.col(link).alias(ROW_ID)).agg(F.count("*").alias(name))
+        counts = rows.groupBy(link).count().toDF(ROW_ID, name)
         parents = parents.join(counts, ROW_ID, "left")
     return parents.fillna(0, subset=list(children))
+
+
+def _link_to(parents: DataFrame) -> str:
+    """A root is reached from any depth by ``_root_id``. Merges are resolved on it too, so one shuffle serves both."""
+    return PARENT_ID if ROOT_ID in parents.columns else ROOT_ID

@@ -174,9 +174,11 @@ def compact_listing_history(spark: SparkSession, source: Source, target: str | N
 
     The history is stored as ``listing_history`` and stays as it is; the result is stored as ``current_listings``.
     """
-    warehouse, version = Warehouse(spark, target), [KEY, "batch_no"]
-    with warehouse.load() as load, cached(read_collection(spark, source, "listings").dropDuplicates(version)) as versions:
-        load_documents(load, "listing_history", versions, Mode.REPLACE, version)
+    warehouse = Warehouse(spark, target)
+    versions = read_collection(spark, source, "listings").dropDuplicates([KEY, "batch_no"])
+    with warehouse.load() as load, cached(versions):
+        load.drop(*load.family("listing_history"))
+        load_documents(load, "listing_history", versions, Mode.APPEND)
     with warehouse.load() as load:
         keep_latest_versions(load, "listing_history", "current_listings", ["last_scraped", "batch_no"])
     listings = count_children(load.table("current_listings"), review_rows=load.table("current_listings__reviews"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from docfolio.functions.dates import as_instant, month_of, month_range, next_month, utc_day
 from docfolio.operators import kmeans
 from docfolio.operators.frames import union_all
-from docfolio.operators.normalize import ROOT_ID, row_id
+from docfolio.operators.normalize import ROOT_ID, document_id
 from docfolio.operators.versions import KEY, current, with_updates
 from docfolio.plans import forecasts, products, regression, segments
 from docfolio.plans.ingestion import load_missing
@@ -170,7 +170,7 @@ def refresh_changed_months(spark: SparkSession, source: Source, target: str | No
 
     def merge(load: Load, batch: DataFrame) -> None:
         with cached(current(batch)) as documents:
-            replaced = load.table(children).join(documents.select(row_id(F.col(KEY)).alias(ROOT_ID)), ROOT_ID, "left_semi")
+            replaced = load.table(children).join(documents.select(document_id(F.col(KEY)).alias(ROOT_ID)), ROOT_ID, "left_semi")
             touched = union_all([replaced.select("date"), trades_of(documents).select("date")])
             months, _ = run_together(
                 spark, lambda: _months_of(touched), lambda: load_documents(load, "trade_buckets", documents, Mode.MERGE)

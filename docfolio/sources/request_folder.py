@@ -33,8 +33,8 @@ def read_requests(entries: DataFrame) -> DataFrame:
     A request needs a string ``sensor_data``, and may override its ``filename`` by a string. Both are null unless ok.
     """
     document = F.col(DOCUMENT)
-    sensor_data, override = string(member(document, "sensor_data")), member(document, "filename")
-    filename = F.when(override.isNull(), F.col("source_file")).otherwise(string(override))
+    sensor_data, override = F.expr(string(member(DOCUMENT, "sensor_data"))), member(DOCUMENT, "filename")
+    filename = F.expr(f"IF({override} IS NULL, source_file, {string(override)})")
     status = F.when(document.isNull(), "not_object").when(sensor_data.isNull() | filename.isNull(), "bad_field")
     parsed = parse(json_files(entries).withColumnRenamed("filename", "source_file"), "body")
     is_ok = F.col("status") == "ok"

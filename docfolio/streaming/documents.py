@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docfolio.operators.normalize import count_children, join_children
 from docfolio.operators.versions import KEY, as_first_versions, newer_than, unseen
-from docfolio.plans.customers import EXPORT, TEXT, customer_fields
+from docfolio.plans.customers import CUSTOMER_SCHEMA, EXPORT, TEXT
 from docfolio.plans.trades import stored_trades
 from docfolio.session import cached
 from docfolio.sources.database import Source, open_database
@@ -52,12 +52,12 @@ def stream_append_comments(spark: SparkSession, source: Source, target: str | No
 
 def stream_customer_tiers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Validate and convert customer lines as they arrive, append them to linked tables, and return the stored tiers."""
-    database, warehouse, fields = open_database(spark, source), Warehouse(spark, target), customer_fields()
+    database, warehouse = open_database(spark, source), Warehouse(spark, target)
     drain(
         warehouse,
         "stream_customer_tiers",
         read_feed(database, EXPORT, warehouse),
-        lambda load, lines: load_declared(load, "customer_lines", lines, TEXT, Mode.APPEND, fields),
+        lambda load, lines: load_declared(load, "customer_lines", lines, TEXT, Mode.APPEND, CUSTOMER_SCHEMA),
     )
     stored = warehouse.snapshot()
     benefits = stored.table("customer_lines__tiers__benefits")

@@ -1,6 +1,6 @@
 """Loading documents into a collection's root and child tables."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from contextlib import nullcontext
 from enum import StrEnum
 from functools import partial
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docfolio.operators.frames import step_numbers
-from docfolio.operators.normalize import LOAD_ID, normalize
-from docfolio.operators.versions import KEY, current, version_columns
+from docfolio.operators.normalize import normalize
+from docfolio.operators.versions import current, version_columns
 from docfolio.session import cached, run_together
 from docfolio.warehouse.store import Load, Warehouse
 
@@ -30,10 +30,8 @@ class Mode(StrEnum):
     MERGE = "merge"
 
 
-def load_documents(
-    load: Load, name: str, documents: DataFrame, mode: Mode | str, key: Sequence[str] = (KEY,)
-) -> None:
-    """Write documents, one for each ``key``, to the table ``name`` and its child tables.
+def load_documents(load: Load, name: str, documents: DataFrame, mode: Mode | str) -> None:
+    """Write documents to the table ``name`` and its child tables. Only an append may bring several versions of one.
 
     ``REPLACE`` drops all that the collection held. ``APPEND`` keeps it, and gives each new version a row id of its
     own. ``MERGE`` upserts: a document takes the place of the stored one with its key, and the child rows of that one
@@ -41,8 +39,7 @@ def load_documents(
 
     The tables are written concurrently and each reads ``documents``, so cache them if they are costly to compute.
     """
-    identity = [*key, LOAD_ID] if mode == Mode.APPEND else key
-    load_tables(load, name, normalize(documents, name, load.id, identity), Mode(mode))
+    load_tables(load, name, normalize(documents, name, load.id, versioned=mode == Mode.APPEND), Mode(mode))
 
 
 def load_tables(load: Load, name: str, tables: Mapping[str, DataFrame], mode: Mode) -> None:
@@ -51,6 +48,7 @@ def load_tables(load: Load, name: str, tables: Mapping[str, DataFrame], mode: Mo
         load.drop(*load.family(name))
     merging = mode is Mode.MERGE and name in load.tables
     run_together(load.spark, *(partial(load.append, table, rows, name, merging) for table, rows in tables.items()))
+    load.tables[name].versioned |= mode is Mode.APPEND
     if len(load.tables[name].changes) > MAX_CHANGES:
         compact(load, name, whole=_changes_are_large(load, name))
 

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from docfolio.files import Folder
 from docfolio.functions.text import quoted
-from docfolio.operators.normalize import LOAD_ID, ROOT_ID, ROW_ID
+from docfolio.operators.normalize import LOAD_ID, ROOT_ID, ROW_ID, VERSION_MARK
 from docfolio.operators.typed_evolution import conform
 from docfolio.session import configure, scratch_folder
 from docfolio.warehouse.formats import reader, writer
@@ -38,12 +38,14 @@ class Table:
     """Where a table's rows lie and how to read them.
 
     ``changes`` are the folders written by merges: a document in one of them takes the place of the same document in
-    any earlier load. ``root`` names the root table of the collection that the table belongs to.
+    any earlier load. ``root`` names the root table of the collection that the table belongs to, which is ``versioned``
+    once it has been appended to.
     """
 
     schema: dict[str, Any]
     format: str = "parquet"
     root: str | None = None
+    versioned: bool = False
     folders: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
 
@@ -77,8 +79,10 @@ class Snapshot:
             return rows
         merged = self._scan(table.root, self.tables[table.root].changes)
         merged = merged.selectExpr(f"{ROW_ID} AS _merged_id", f"{LOAD_ID} AS _merged_in")
-        replaced = f"{ROW_ID if name == table.root else ROOT_ID} = _merged_id AND {LOAD_ID} < _merged_in"
-        return rows.join(merged, F.expr(replaced), "left_anti")
+        document = ROW_ID if name == table.root else ROOT_ID
+        if self.tables[table.root].versioned:
+            document = f"substring_index({document}, '{VERSION_MARK}', 1)"
+        return rows.join(merged, F.expr(f"{document} = _merged_id AND {LOAD_ID} < _merged_in"), "left_anti")
 
     def table_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """A table, or no rows in the shape of ``like`` if nothing has been loaded into it yet."""

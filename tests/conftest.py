@@ -52,6 +52,12 @@ def database(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(f"{request.param}_database")
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def filled_database(request: pytest.FixtureRequest) -> str:
+    """Each database that has rows."""
+    return request.getfixturevalue(f"{request.param}_database")
+
+
 @pytest.fixture
 def target(tmp_path: Path) -> str:
     return str(tmp_path / "warehouse")

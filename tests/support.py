@@ -1,18 +1,23 @@
 """Building small databases and comparing results."""
 
+import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from docfolio.files import Folder
 from docfolio.sources.schemas import SCHEMAS
 
 
@@ -52,6 +57,30 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def apply_to(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, type_name="string") -> list:
+    """What a column function makes of each value."""
+    rows = spark.createDataFrame([(value,) for value in values], f"value {type_name}")
+    return [result for (result,) in rows_of(rows.select(function(rows["value"])))]
+
+
+class Stopped(Exception):
+    """Stands in for a lost application."""
+
+
+@contextmanager
+def stopping_before_load(number: int) -> Iterator[None]:
+    """Stop the job in the block after the given load has written its files, just before it would take effect."""
+    create_text = Folder.create_text
+
+    def interrupted(folder: Folder, name: str, text: str) -> None:
+        if json.loads(text)["number"] == number:
+            raise Stopped("stopped on purpose")
+        create_text(folder, name, text)
+
+    with patch.object(Folder, "create_text", interrupted), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | pa.Table | Iterable[Sequence]) -> None:
     """The same rows in any order, with doubles equal to about eight digits."""
     got, wanted = (
