@@ -4,7 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's cast checks the grammar, but also takes "NaN", "Infinity", "1.5d" and hexadecimal. This alphabet bars those.
-DECIMAL_ALPHABET = r"\A[0123456789eE+. -]*+\z"
+DECIMAL_ALPHABET = r"\A[0-9eE+. -]*+\z"
+
+# Text this short, without an exponent, is either finite or no number. Nearly all values are settled by this one test.
+SURELY_FINITE = r"\A[+-9]{1,300}+\z"
 
 # The suffix of a label and the value from which it applies.
 MAGNITUDES = (("K", 1e3), ("M", 1e6), ("B", 1e9))
@@ -15,8 +18,8 @@ def decimal_value(text: Column) -> Column:
 
     An exponent and surrounding spaces are allowed.
     """
-    number = F.when(text.rlike(DECIMAL_ALPHABET), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    number = text.try_cast("double")
+    return F.when(text.rlike(SURELY_FINITE) | (text.rlike(DECIMAL_ALPHABET) & (F.abs(number) < float("inf"))), number)
 
 
 def whole_value(text: Column) -> Column:
@@ -27,12 +30,7 @@ def whole_value(text: Column) -> Column:
     """
     magnitude = F.abs(decimal_value(text))
     rounded = text.try_cast("decimal(38,0)").try_cast("bigint")
-    return F.when(magnitude < 0.25, F.lit(0).cast("bigint")).when(magnitude < 1e19, rounded)
-
-
-def is_malformed(text: Column) -> Column:
-    """Whether there is text, but no finite decimal number in it."""
-    return text.isNotNull() & decimal_value(text).isNull()
+    return F.when(text.rlike(SURELY_FINITE) | magnitude.between(0.25, 1e19), rounded).when(magnitude < 0.25, 0)
 
 
 def abbreviate(number: Column) -> Column:

@@ -1,10 +1,15 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docfolio.session import checkpoint
+
 SALTS = 1_024
 
+# A set of numeric keys is broadcast up to this size, which takes some tens of megabytes.
+BROADCAST_KEYS = 2_000_000
+
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join a table that has one row for each key, however unevenly ``rows`` is spread over the keys.
@@ -15,3 +20,15 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> Data
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def flag_keys(rows: DataFrame, keys: DataFrame, name: str, spread_by: str) -> DataFrame:
+    """Add whether each row's key is among ``keys``, a single column of distinct values.
+
+    The keys are counted first. If they are few enough to broadcast, the rows are not shuffled at all.
+    """
+    [key] = keys.columns
+    flags = checkpoint(keys).withColumn(name, F.lit(True))
+    if flags.count() <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(flags), key, "left").fillna({name: False})
+    return look_up(rows, flags, key, spread_by).fillna({name: False})

@@ -130,16 +130,16 @@ def _starting_centres(sample: np.ndarray, k: int, max_iterations: int, random: n
 
 def _spread_out(sample: np.ndarray, k: int, trials: int, random: np.random.Generator) -> np.ndarray:
     """K-means++ seeding that keeps the best of ``trials`` draws for each further centre."""
-    points, weights = sample[:, :-1], sample[:, -1]
-    chosen = [random.choice(len(points), p=weights / weights.sum())]
-    nearest = np.square(points - points[chosen[0]]).sum(axis=1)
+    axes, weights = sample[:, :-1].T.copy(), sample[:, -1]
+    chosen = [random.choice(len(sample), p=weights / weights.sum())]
+    nearest = np.square(axes - axes[:, chosen]).sum(axis=0)
     while len(chosen) < k and nearest.any():
-        drawn = random.choice(len(points), trials, p=weights * nearest / (weights @ nearest))
-        outcomes = np.minimum(nearest, np.square(points - points[drawn, None]).sum(axis=2))
+        drawn = random.choice(len(sample), trials, p=weights * nearest / (weights @ nearest))
+        outcomes = np.minimum(nearest, np.square(axes[:, None] - axes[:, drawn, None]).sum(axis=0))
         winner = (outcomes @ weights).argmin()
         chosen.append(drawn[winner])
         nearest = outcomes[winner]
-    return points[chosen]
+    return sample[chosen, :-1]
 
 
 def _best(candidates: Iterable[Clustering]) -> Clustering:

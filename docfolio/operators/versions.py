@@ -48,18 +48,18 @@ def with_updates(documents: DataFrame, updates: DataFrame) -> DataFrame:
     return untouched.unionByName(current(updates).select(*documents.columns))
 
 
-def as_first_versions(documents: DataFrame, updates: DataFrame) -> DataFrame:
-    """The documents with the updates' version columns, all null, which ranks them below every update."""
-    nulls = {name: F.lit(None).cast(updates.schema[name].dataType) for name in version_columns(updates)}
-    return documents.withColumns(nulls)
+def with_version_columns(documents: DataFrame, updates: DataFrame) -> DataFrame:
+    """Give documents those of the updates' version columns that they lack. Null ranks below every update."""
+    missing = [name for name in version_columns(updates) if name not in documents.columns]
+    return documents.select("*", *(F.lit(None).cast(updates.schema[name].dataType).alias(name) for name in missing))
 
 
 def newer_than(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """The latest arrival of each document, unless the same version or a later one is stored."""
     version = F.struct(*version_columns(arrivals))
-    latest = current(arrivals)
-    known = stored.join(latest, KEY, "left_semi").select(F.col(KEY).alias("_known"), version.alias("_version"))
-    return latest.join(known, (F.col(KEY) == F.col("_known")) & (version <= F.col("_version")), "left_anti")
+    same_keys = with_version_columns(stored, arrivals).join(arrivals.select(KEY).distinct(), KEY, "left_semi")
+    known = same_keys.select(F.col(KEY).alias("_known"), version.alias("_version"))
+    return current(arrivals).join(known, (F.col(KEY) == F.col("_known")) & (version <= F.col("_version")), "left_anti")
 
 
 def unseen(arrivals: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docfolio.jobs import job
 from docfolio.operators.normalize import count_children
 from docfolio.operators.versions import KEY, current
 from docfolio.session import cached, run_together
@@ -16,6 +17,7 @@ from docfolio.warehouse.loading import Mode, load_documents
 from docfolio.warehouse.store import Warehouse
 
 
+@job
 def load_comments_incremental(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Merge comments run after run from a saved date cursor, and return the stored table.
 
@@ -26,6 +28,7 @@ def load_comments_incremental(spark: SparkSession, source: Source, target: str |
     return warehouse.table("movie_comments").select(*comments.columns)
 
 
+@job
 def recover_late_comments(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the comments by cursor, then merge the dated ones that this missed or left stale, and return those.
 
@@ -45,6 +48,7 @@ def recover_late_comments(spark: SparkSession, source: Source, target: str | Non
     return repairs
 
 
+@job
 def incremental_backward(
     spark: SparkSession, source: Source, target: str | None = None, start: Any = "2005-06-01"
 ) -> DataFrame:
@@ -55,6 +59,7 @@ def incremental_backward(
     return stored.select(KEY, "batch_no", "movie_id", "date", F.col(CURSOR_BEFORE).alias("cursor_before"))
 
 
+@job
 def load_movies_since_2016(
     spark: SparkSession, source: Source, target: str | None = None, since: Any = "2016-01-01"
 ) -> DataFrame:
@@ -67,6 +72,7 @@ def load_movies_since_2016(
     )
 
 
+@job
 def load_listings_append(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Append newly scraped listings and their nested lists to history tables. Every version keeps its own child rows."""
     listings, warehouse = read_collection(spark, source, "listings"), Warehouse(spark, target)
@@ -81,6 +87,7 @@ def load_listings_append(spark: SparkSession, source: Source, target: str | None
     return versions.select(KEY, "batch_no", "last_scraped", "price", "amenity_rows", "review_rows", "tag_rows")
 
 
+@job
 def load_in_limited_runs(spark: SparkSession, source: Source, target: str | None = None, runs: int = 5) -> DataFrame:
     """Catch up on the listings in runs of equal size, and show which run loaded each.
 

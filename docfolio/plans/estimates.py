@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docfolio.jobs import job
 from docfolio.operators.sampling import sample_per_group
 from docfolio.operators.sketches import distinct_estimate, heavy_hitters
 from docfolio.plans.products import accounts_flattened_products
@@ -23,6 +24,7 @@ PERCENTS = (1, 10, 25, 50, 75, 90, 99)
 QUANTILE_ACCURACY = 2_000
 
 
+@job
 def approx_product_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the distinct accounts of each product in bounded memory."""
     holdings = accounts_flattened_products(spark, source).where("product IS NOT NULL")
@@ -44,6 +46,7 @@ def accounts_by_period(sketches: DataFrame) -> DataFrame:
     return by_period.agg(distinct_estimate(F.hll_union_agg("sketch")).alias("accounts"))
 
 
+@job
 def approx_active_accounts(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store monthly sketches of each stock's trading accounts, and estimate months, years and totals from them."""
     sketches = monthly_sketches(read_trades(spark, source, ["date", "amount", "symbol"]))
@@ -51,6 +54,7 @@ def approx_active_accounts(spark: SparkSession, source: Source, target: str | No
         return accounts_by_period(load.replace("active_account_sketches", sketches))
 
 
+@job
 def approx_heavy_traders(spark: SparkSession, source: Source, share: float = 0.001, error: float = 0.00025) -> DataFrame:
     """Find the pairs of account and stock that carry ``share`` of a side's volume, to within ``error`` of it."""
     trades = read_trades(spark, source, ["amount", "transaction_code", "symbol"])
@@ -59,6 +63,7 @@ def approx_heavy_traders(spark: SparkSession, source: Source, share: float = 0.0
     return heavy.withColumnRenamed("volume", "total_volume")
 
 
+@job
 def approx_residual_quantiles(spark: SparkSession, source: Source, cutoff: str | date = CUTOFF) -> DataFrame:
     """Summarise the value model's errors after the cutoff by approximate percentiles for each side."""
     scored = later_predictions(spark, source, cutoff).where("predicted IS NOT NULL")
@@ -68,6 +73,7 @@ def approx_residual_quantiles(spark: SparkSession, source: Source, cutoff: str |
     return sides.select("type", F.inline(F.arrays_zip("percent", "residual")))
 
 
+@job
 def sample_predictions(
     spark: SparkSession, source: Source, size: int = 1_000, seed: int = SEED, cutoff: str | date = CUTOFF
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docfolio.jobs import job
 from docfolio.operators.frames import union_all
 from docfolio.operators.normalize import LINK_COLUMNS, count_children
 from docfolio.operators.ordering import number_rows
@@ -27,6 +28,7 @@ HEADLINE_FIELDS = ("year", "title", "rating.score")
 UNWANTED_FIELDS = ("released", "runtime", "rating.votes", "_id")
 
 
+@job
 def filter_source(
     spark: SparkSession, source: Source, where: Column | str = POPULAR_DRAMAS_BEFORE_2017, since: Any = "2016-01-01"
 ) -> DataFrame:
@@ -35,6 +37,7 @@ def filter_source(
     return movies.select("_id", "title", "lastupdated", F.col("rating.votes").alias("rating__votes"))
 
 
+@job
 def project_include(
     spark: SparkSession, source: Source, target: str | None = None, fields: Projection = HEADLINE_FIELDS
 ) -> DataFrame:
@@ -45,6 +48,7 @@ def project_include(
     return load.table("movies").drop(*LINK_COLUMNS)
 
 
+@job
 def project_exclude(
     spark: SparkSession, source: Source, target: str | None = None, fields: Iterable[str] = UNWANTED_FIELDS
 ) -> DataFrame:
@@ -58,6 +62,7 @@ def project_exclude(
     return movies.drop(CURSOR_BEFORE, *LINK_COLUMNS)
 
 
+@job
 def extract_ordered_backward(
     spark: SparkSession,
     source: Source,
@@ -72,6 +77,7 @@ def extract_ordered_backward(
     return number_rows(comments.select("_id", "movie_id", "date"), cursor.order(row_order))
 
 
+@job
 def limit_per_collection(
     spark: SparkSession,
     source: Source,
@@ -92,6 +98,7 @@ def limit_per_collection(
     return union_all(extracts).withColumn("row_no", F.col("row_no").cast("int"))
 
 
+@job
 def backfill_comments_window(
     spark: SparkSession, source: Source, target: str | None = None, start: Any = "2005-01-01", end: Any = "2005-06-01"
 ) -> DataFrame:
@@ -103,6 +110,7 @@ def backfill_comments_window(
     return load.table(name).drop(*LINK_COLUMNS)
 
 
+@job
 def extract_comments_chunked(
     spark: SparkSession, source: Source, target: str | None = None, chunk_size: int = 10_000, format: str = "json"
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docfolio.jobs import job
 from docfolio.operators.forecasting import forecast
 from docfolio.plans.trades import daily_counts, read_trades
 from docfolio.sources.database import Source
@@ -24,23 +25,29 @@ def forecast_with_band(counts: DataFrame, horizon: int = HORIZON) -> DataFrame:
     return forecast(counts, horizon=horizon).select("ds", *BAND_COLUMNS)
 
 
+@job
 def forecast_daily(spark: SparkSession, source: Source, target: str | None = None, horizon: int = HORIZON) -> DataFrame:
     """Publish the forecast of the daily number of trades, with an 80% band."""
     rows = forecast_with_band(read_daily_counts(spark, source), horizon)
     return Warehouse(spark, target).publish("forecast_daily", rows)
 
 
+@job
 def forecast_components(spark: SparkSession, source: Source, horizon: int = HORIZON) -> DataFrame:
     """Explain the daily forecast as the sum of its trend, weekly cycle and yearly cycle."""
     return forecast(read_daily_counts(spark, source), horizon=horizon).select("ds", "trend", "weekly", "yearly", "yhat")
 
 
+@job
 def forecast_per_stock(spark: SparkSession, source: Source, horizon: int = HORIZON) -> DataFrame:
     """Forecast the daily trades of every regularly traded stock, with a model of its own."""
     counts = daily_counts(read_trades(spark, source, ["date", "symbol"]).where("stock IS NOT NULL"), "stock")
-    return forecast(counts, ["stock"], horizon, MIN_DAYS).select("stock", "ds", "y", *BAND_COLUMNS)
+    # Left to itself Spark would size the tasks by their few bytes, and fit many stocks in each.
+    spread = counts.repartition(spark.sparkContext.defaultParallelism, "stock")
+    return forecast(spread, ["stock"], horizon, MIN_DAYS).select("stock", "ds", "y", *BAND_COLUMNS)
 
 
+@job
 def forecast_backtest(spark: SparkSession, source: Source, horizon: int = HORIZON, cutoffs: int = 6) -> DataFrame:
     """Refit the daily model at earlier cutoffs, one horizon apart, and set its predictions beside the actual counts."""
     copies = read_daily_counts(spark, source).withColumn("steps_back", F.explode(F.sequence(F.lit(1), F.lit(cutoffs))))

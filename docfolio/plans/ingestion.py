@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docfolio.jobs import job
 from docfolio.operators.frames import step_numbers, union_all
 from docfolio.operators.normalize import LIST_IDX, PARENT_ID, ROOT_ID, ROW_ID, count_children, normalize
 from docfolio.operators.versions import KEY, current, highest
@@ -46,6 +47,7 @@ def load_missing(warehouse: Warehouse, database: Database, names: Iterable[str])
             replace_collections(load, database, missing)
 
 
+@job
 def ingest_accounts_and_trades(
     spark: SparkSession, source: Source, target: str | None = None, collections: Sequence[str] = tuple(UPDATES)
 ) -> DataFrame:
@@ -76,6 +78,7 @@ def _stored_documents(stored: Snapshot, name: str) -> DataFrame:
     return documents.selectExpr(f"'{name}' AS collection", KEY, "account_id", batch_no, "child_rows")
 
 
+@job
 def load_change_report(spark: SparkSession, source: Source) -> DataFrame:
     """Report what each merge does: the documents inserted, changed and unchanged, and the child rows replaced."""
     database = open_database(spark, source)
@@ -109,6 +112,7 @@ def merge_outcomes(documents: DataFrame, updates: DataFrame, list_field: str) ->
     )
 
 
+@job
 def load_database_replace(
     spark: SparkSession, source: Source, target: str | None = None, collections: Sequence[str] | None = None
 ) -> DataFrame:
@@ -136,11 +140,13 @@ def table_sizes(stored: Snapshot) -> DataFrame:
     )
 
 
+@job
 def join_account_products(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the accounts, and join the stored tables in SQL to get each account beside each of its products."""
     return _load_and_query(spark, source, target, "accounts", ACCOUNT_PRODUCTS_QUERY)
 
 
+@job
 def join_transaction_items(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the trade documents, and join the stored tables in SQL to get each trade beside its account."""
     return _load_and_query(spark, source, target, "trade_buckets", TRANSACTION_ITEMS_QUERY)
@@ -153,12 +159,14 @@ def _load_and_query(spark: SparkSession, source: Source, target: str | None, nam
     return warehouse.sql(query)
 
 
+@job
 def normalize_root(spark: SparkSession, source: Source, load_id: str = "preview") -> DataFrame:
     """Flatten the listings into the root table that a load would write, with a row id and a load id."""
     listings = current(read_collection(spark, source, "listings")).drop("batch_no")
     return normalize(listings, "listings", load_id)["listings"]
 
 
+@job
 def unnest_nested_arrays(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the listings, and follow the links from the tags of their reviews up to each review and listing."""
     with Warehouse(spark, target).load() as load:
@@ -169,6 +177,7 @@ def unnest_nested_arrays(spark: SparkSession, source: Source, target: str | None
     return tags.select(KEY, "review_idx", F.col(LIST_IDX).alias("tag_idx"), "value", ROW_ID, PARENT_ID, ROOT_ID)
 
 
+@job
 def compact_listing_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Reduce the history of listings to each one's most recently scraped version, with that version's child rows.
 

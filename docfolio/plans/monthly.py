@@ -1,17 +1,12 @@
-"""The scheduled jobs: rebuilding every dataset, or only some months of those that are keyed by date."""
+"""The scheduled job that rebuilds and publishes every dataset."""
 
-from collections.abc import Callable, Sequence
-from datetime import date
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfolio.functions.dates import as_instant, month_of, month_range, next_month, utc_day
+from docfolio.jobs import job
 from docfolio.operators import kmeans
 from docfolio.operators.frames import union_all
-from docfolio.operators.normalize import ROOT_ID, document_id
-from docfolio.operators.versions import KEY, current, with_updates
+from docfolio.operators.versions import KEY
 from docfolio.plans import forecasts, products, regression, segments
 from docfolio.plans.ingestion import load_missing
 from docfolio.plans.trades import (
@@ -23,15 +18,13 @@ from docfolio.plans.trades import (
     daily_summary,
     stored_trades,
     top_stocks,
-    trades_of,
-    with_types,
 )
 from docfolio.session import cached, run_together
 from docfolio.sources.database import Source, open_database
-from docfolio.warehouse.loading import Mode, for_each_batch, load_documents
-from docfolio.warehouse.store import Load, Snapshot, Warehouse
+from docfolio.warehouse.store import Load, Warehouse
 
 
+@job
 def publish_analytics(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Rebuild every report, feature table and model result from a loaded warehouse, and publish them as CSV.
 
@@ -83,6 +76,7 @@ def _publish_segments(load: Load, features: DataFrame) -> None:
     load.publish("account_clusters", segments.with_cluster(points, sweep[segments.SEGMENTS].centres))
 
 
+@job
 def monthly_analytics_run(
     spark: SparkSession, source: Source, target: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -90,98 +84,3 @@ def monthly_analytics_run(
     warehouse = Warehouse(spark, target)
     load_missing(warehouse, open_database(spark, source), ["accounts", "trade_buckets"])
     return publish_analytics(spark, warehouse.folder.path, output or warehouse.folder / "published")
-
-
-# The results that are stored by month: how each is built from trades, and its column that holds the day.
-MONTHLY_RESULTS: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
-    "daily_transaction_counts": (daily_counts, "ds"),
-    "cleaned_transactions": (clean, "transaction_date"),
-    "regression_features": (
-        lambda trades: regression.usable(trades).select(*regression.FEATURE_COLUMNS),
-        "transaction_date",
-    ),
-    "stock_summary_by_date": (daily_summary, "transaction_date"),
-}
-
-
-def monthly_table(result: str) -> str:
-    return f"{result}_by_month"
-
-
-def rebuild_months(load: Load, result: str, trades: DataFrame, months: Sequence[date] | None = None) -> None:
-    """Rebuild the given months of one of ``MONTHLY_RESULTS``, or all of them. Undated trades lie in no month."""
-    build, day = MONTHLY_RESULTS[result]
-    rows = build(trades.where(F.col("date").isNotNull() if months is None else _dated_in(months)))
-    load.replace_partitions(monthly_table(result), rows.withColumn("month", month_of(F.col(day))), "month", months)
-
-
-def _dated_in(months: Sequence[date]) -> Column:
-    """Whether a trade falls in one of the months. The range on the stored instant lets Parquet skip row groups."""
-    in_range = (F.col("date") >= as_instant(min(months))) & (F.col("date") < as_instant(next_month(max(months))))
-    listed = ", ".join(f"DATE '{month}'" for month in months)
-    return in_range & F.expr(f"trunc(transaction_date, 'month') IN ({listed})")
-
-
-def monthly_refresh(
-    spark: SparkSession, source: Source, target: str | None = None, first: str = "2010-01", last: str = "2015-12"
-) -> DataFrame:
-    """Rebuild the months ``first`` to ``last`` of the date-keyed results from the updated trades, and no other month.
-
-    An empty target first gets all months of the trades as first extracted. Returns the totals of each stored month.
-    """
-    database, warehouse, months = open_database(spark, source), Warehouse(spark, target), month_range(first, last)
-
-    def rebuild(documents: DataFrame, months: Sequence[date] | None) -> None:
-        with warehouse.load() as load:
-            trades = trades_of(documents)
-            run_together(spark, *(partial(rebuild_months, load, result, trades, months) for result in MONTHLY_RESULTS))
-
-    documents = database.collection("trade_buckets")
-    if not set(map(monthly_table, MONTHLY_RESULTS)) <= warehouse.snapshot().tables.keys():
-        rebuild(documents, None)
-    rebuild(with_updates(documents, database.collection("trade_updates")), months)
-    return _month_totals(warehouse.snapshot())
-
-
-def _month_totals(stored: Snapshot) -> DataFrame:
-    counts, cleaned, features, summary = (stored.table(monthly_table(result)) for result in MONTHLY_RESULTS)
-    terms = union_all(
-        [
-            counts.selectExpr("month", "y AS trades"),
-            cleaned.selectExpr("month", "1 AS cleaned_rows"),
-            features.selectExpr("month", "1 AS regression_rows"),
-            summary.selectExpr("month", "1 AS summary_rows", "total_volume"),
-        ]
-    )
-    return terms.groupBy("month").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in terms.columns[1:]))
-
-
-def refresh_changed_months(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Keep the daily stock summary current: merge each batch of trades and rebuild only the months that it touches.
-
-    A batch's merge and its months take effect together, so a stopped run resumes at the first unfinished batch.
-    """
-    database, warehouse = open_database(spark, source), Warehouse(spark, target)
-    summary, children = "stock_summary_by_date", "trade_buckets__transactions"
-    load_missing(warehouse, database, ["trade_buckets"])
-    if monthly_table(summary) not in warehouse.snapshot().tables:
-        with warehouse.load() as load:
-            rebuild_months(load, summary, with_types(load.table(children)))
-
-    def merge(load: Load, batch: DataFrame) -> None:
-        with cached(current(batch)) as documents:
-            replaced = load.table(children).join(documents.select(document_id(F.col(KEY)).alias(ROOT_ID)), ROOT_ID, "left_semi")
-            touched = union_all([replaced.select("date"), trades_of(documents).select("date")])
-            months, _ = run_together(
-                spark, lambda: _months_of(touched), lambda: load_documents(load, "trade_buckets", documents, Mode.MERGE)
-            )
-        if months:
-            rebuild_months(load, summary, with_types(load.table(children)), months)
-
-    for_each_batch(warehouse, "trade_buckets", database.collection("trade_updates"), merge)
-    return warehouse.table(monthly_table(summary)).drop("month")
-
-
-def _months_of(trades: DataFrame) -> list[date]:
-    """The calendar bounds how many there are."""
-    return [month for (month,) in trades.dropna().select(month_of(utc_day(F.col("date")))).distinct().collect()]

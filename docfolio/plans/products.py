@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfolio.functions.text import strip
+from docfolio.jobs import job
 from docfolio.operators.frames import with_computed
 from docfolio.operators.normalize import join_children
 from docfolio.plans.trades import SIDES, TOP, read_trades
@@ -52,28 +53,33 @@ def limits_by_product(holdings: DataFrame) -> DataFrame:
     )
 
 
+@job
 def accounts_flattened_products(spark: SparkSession, source: Source) -> DataFrame:
     """Flatten the accounts to one row for each product held, with the credit limit."""
     return holdings_of(read_collection(spark, source, "accounts")).drop("_id")
 
 
+@job
 def product_distribution(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish how many distinct accounts hold each product, the most common first."""
     counts = distribution(accounts_flattened_products(spark, source))
     return by_popularity(Warehouse(spark, target).publish("product_distribution", counts))
 
 
+@job
 def average_limit_by_product(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish the mean, lowest and highest credit limit and the number of accounts for each product."""
     limits = limits_by_product(accounts_flattened_products(spark, source))
     return Warehouse(spark, target).publish("average_limit_by_product", limits)
 
 
+@job
 def top_products(spark: SparkSession, source: Source, target: str | None = None, count: int = TOP) -> DataFrame:
     """Publish the product distribution and rank the products in it by their number of accounts."""
     return product_distribution(spark, source, target).limit(count)
 
 
+@job
 def trading_by_product(spark: SparkSession, source: Source) -> DataFrame:
     """Total what the holders of each product buy and sell. A trade counts once for each product of its account.
 

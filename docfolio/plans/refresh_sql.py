@@ -1,4 +1,4 @@
-"""What the refreshes in ``monthly`` return, stated in DuckDB SQL."""
+"""What the jobs in ``refresh`` return, stated in DuckDB SQL."""
 
 from docfolio.plans.ingestion_sql import MERGED_TRADE_BUCKETS_SQL
 from docfolio.plans.trades_sql import daily_summary_sql, trades_sql

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfolio.functions.values import uniform_draw
+from docfolio.jobs import job
 from docfolio.operators.frames import small_table, union_all, with_computed
 from docfolio.operators.least_squares import LinearModel
 from docfolio.plans.trades import SIDES, read_trades
@@ -38,6 +39,10 @@ def usable(trades: DataFrame) -> DataFrame:
     return renamed.withColumn("volume", F.col("volume").cast("double"))
 
 
+def feature_table(trades: DataFrame) -> DataFrame:
+    return usable(trades).select(*FEATURE_COLUMNS)
+
+
 def drawn_for_test(seed: int = SEED, test_share: float = TEST_SHARE) -> Column:
     """A random split that goes by a trade's document and position, so equal trades are drawn independently."""
     return uniform_draw(seed, "_id", "list_idx") < test_share
@@ -53,6 +58,11 @@ def fit_sides(rows: DataFrame, is_test: Column) -> DataFrame:
     return VALUE_MODEL.train_and_test(rows, ["type"], is_test)
 
 
+def fit_until(rows: DataFrame, cutoff: str | date) -> DataFrame:
+    """The coefficients for each side, from the rows up to the cutoff."""
+    return fit_sides(rows.where(~after(cutoff)), F.lit(False)).select("type", *VALUE_MODEL.coefficients)
+
+
 def score(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``actual`` and ``predicted``. ``models`` has one row for each of the two sides at most, so it is broadcast."""
     scored = rows.join(F.broadcast(models), "type", "left")
@@ -62,7 +72,7 @@ def score(rows: DataFrame, models: DataFrame) -> DataFrame:
 def later_predictions(spark: SparkSession, source: Source, cutoff: str | date) -> DataFrame:
     """The trades after the cutoff, scored by the models of the trades up to it."""
     rows = usable(read_trades(spark, source, MODEL_FIELDS))
-    return score(rows.where(after(cutoff)), fit_sides(rows.where(~after(cutoff)), F.lit(False)))
+    return score(rows.where(after(cutoff)), fit_until(rows, cutoff))
 
 
 def publish_models(load: Load, name: str, rows: DataFrame, is_test: Column) -> DataFrame:
@@ -75,18 +85,21 @@ def publish_models(load: Load, name: str, rows: DataFrame, is_test: Column) -> D
     return models
 
 
+@job
 def regression_features(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish the regression table: every complete, typed buy and sell."""
-    rows = usable(read_trades(spark, source, MODEL_FIELDS))
-    return Warehouse(spark, target).publish("regression_features", rows.select(*FEATURE_COLUMNS))
+    rows = feature_table(read_trades(spark, source, MODEL_FIELDS))
+    return Warehouse(spark, target).publish("regression_features", rows)
 
 
+@job
 def split_random(spark: SparkSession, source: Source, seed: int = SEED, test_share: float = TEST_SHARE) -> DataFrame:
     """Assign each usable trade to ``train`` or ``test``, the same way on every run."""
     split = F.when(drawn_for_test(seed, test_share), "test").otherwise("train")
     return usable(read_trades(spark, source, MODEL_FIELDS)).select("_id", "list_idx", "type", split.alias("split"))
 
 
+@job
 def regression_per_type(
     spark: SparkSession, source: Source, target: str | None = None, seed: int = SEED, test_share: float = TEST_SHARE
 ) -> DataFrame:
@@ -101,6 +114,7 @@ def regression_per_type(
     return models
 
 
+@job
 def regression_per_type_temporal(
     spark: SparkSession, source: Source, target: str | None = None, cutoff: str | date = CUTOFF
 ) -> DataFrame:
@@ -110,11 +124,13 @@ def regression_per_type_temporal(
         return publish_models(load, "regression_per_type_temporal", rows, after(cutoff))
 
 
+@job
 def regression_predictions(spark: SparkSession, source: Source, cutoff: str | date = CUTOFF) -> DataFrame:
     """Score every trade after the cutoff with its side's model, giving the actual beside the predicted value."""
     return later_predictions(spark, source, cutoff).select("_id", "list_idx", "type", "actual", "predicted")
 
 
+@job
 def regression_per_stock(spark: SparkSession, source: Source, cutoff: str | date = CUTOFF) -> DataFrame:
     """Fit and test one model for every stock and side with enough trades up to the cutoff, all in one scan."""
     rows = usable(read_trades(spark, source).where("stock IS NOT NULL"))
@@ -122,6 +138,7 @@ def regression_per_stock(spark: SparkSession, source: Source, cutoff: str | date
     return models.where(F.col("train_rows") >= MIN_TRAIN_ROWS)
 
 
+@job
 def regression_walk_forward(spark: SparkSession, source: Source) -> DataFrame:
     """Show how the model ages: for each side and year, train on all earlier years and test on that one."""
     rows = usable(read_trades(spark, source, MODEL_FIELDS)).withColumn("test_year", F.year("transaction_date"))

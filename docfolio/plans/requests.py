@@ -1,17 +1,27 @@
-"""Forecast requests: reading them, and noticing which are new from one poll of their folder to the next."""
+"""Forecast requests: noticing new ones from one poll of their folder to the next, and answering them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from docfolio.session import run_together
-from docfolio.sources.database import Source, read_collection
-from docfolio.sources.request_folder import file_changes, json_files, read_requests
-from docfolio.warehouse.loading import for_each_batch
+from docfolio.functions.values import constant
+from docfolio.jobs import job
+from docfolio.operators.forecasting import forecast
+from docfolio.operators.versions import unseen
+from docfolio.plans.forecasts import BAND_COLUMNS, HORIZON, read_daily_counts
+from docfolio.session import cached, run_together
+from docfolio.sources.database import Database, Source, open_database, read_collection
+from docfolio.sources.request_folder import file_changes, json_files, list_folder, read_requests
+from docfolio.warehouse.loading import ApplyBatch, for_each_batch
 from docfolio.warehouse.store import Load, Warehouse
 
 POLLS = "request_polls"
+REQUEST_KEY = ("filename", "modified_at")
 
 
+@job
 def parse_requests(spark: SparkSession, source: Source) -> DataFrame:
     """Parse and validate each listed request file into its two fields."""
     requests = read_requests(read_collection(spark, source, "request_files"))
@@ -30,8 +40,60 @@ def record_poll(load: Load, entries: DataFrame) -> None:
     )
 
 
+@job
 def changed_files(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Report the request files that each poll finds new, modified or deleted. No poll is reported twice."""
     warehouse = Warehouse(spark, target)
     for_each_batch(warehouse, POLLS, read_collection(spark, source, "request_files"), record_poll, "poll_no")
     return warehouse.table("request_changes")
+
+
+def request_handler(database: Database, horizon: int = HORIZON) -> ApplyBatch:
+    """A step that answers the requests among some folder entries with a forecast from the trades as they stand.
+
+    Answers go to ``request_forecasts``, keyed by file name and modification time, and a request that has one is not
+    served again. Invalid files go to ``rejected_requests``. The model is refitted only when the trades have changed.
+    """
+
+    @lru_cache(maxsize=1)
+    def coming_days(_fingerprint: int | None) -> Column:
+        """The forecast as a literal array of ``horizon`` rows."""
+        rows = forecast(read_daily_counts(database.spark, database), horizon=horizon)
+        future = rows.where("y IS NULL").select("ds", *BAND_COLUMNS)
+        return constant([row.asDict() for row in future.collect()], ArrayType(future.schema))
+
+    def answer(load: Load, valid: DataFrame) -> None:
+        waiting = unseen(valid, load.table_or_empty("request_forecasts", valid), REQUEST_KEY)
+        if "request_forecasts" not in load.tables or not waiting.isEmpty():
+            days = coming_days(database.fingerprint("trade_buckets"))
+            load.append("request_forecasts", waiting.select(*REQUEST_KEY, F.inline(days)))
+
+    def reject(load: Load, invalid: DataFrame) -> None:
+        known = load.table_or_empty("rejected_requests", invalid)
+        load.append("rejected_requests", unseen(invalid, known, [*REQUEST_KEY, "reason"]))
+
+    def serve(load: Load, entries: DataFrame) -> None:
+        parsed = read_requests(entries).selectExpr(
+            "source_file AS filename", "modified_at", "status AS reason", "IF(status = 'ok', NULL, body) AS body"
+        )
+        with cached(parsed) as requests:
+            run_together(
+                load.spark,
+                lambda: answer(load, requests.where("reason = 'ok'").select(*REQUEST_KEY)),
+                lambda: reject(load, requests.where("reason <> 'ok'")),
+            )
+
+    return serve
+
+
+@job
+def poll_request_folder(
+    spark: SparkSession, source: Database | str, target: str, folder: str, horizon: int = HORIZON
+) -> DataFrame:
+    """Poll a folder once, and answer the request files that are new or modified. Returns what this poll found."""
+    entries, serve = list_folder(spark, folder), request_handler(open_database(spark, source), horizon)
+    warehouse = Warehouse(spark, target)
+    poll_no = warehouse.snapshot().progress.get(POLLS, 0) + 1
+    with warehouse.load(POLLS, poll_no) as load:
+        run_together(spark, lambda: record_poll(load, entries), lambda: serve(load, entries))
+    return load.table("request_changes").where(F.col("poll_no") == poll_no)

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docfolio.jobs import job
 from docfolio.operators import kmeans
 from docfolio.operators.frames import small_table
 from docfolio.operators.joins import look_up
@@ -91,17 +92,20 @@ def _read_features(spark: SparkSession, source: Source) -> DataFrame:
     return features_by_holding(holdings, account_activity(spark, source))
 
 
+@job
 def account_transaction_features(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish the segmentation features: for each product held, the account's credit limit and trading totals."""
     return Warehouse(spark, target).publish("account_transaction_features", _read_features(spark, source))
 
 
+@job
 def standardized_features(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish the segmentation features, raw and scaled to zero mean and unit variance."""
     with Warehouse(spark, target).load() as load:
         return publish_z_scores(load, _read_features(spark, source))
 
 
+@job
 def account_clusters(
     spark: SparkSession, source: Source, target: str | None = None, k: int = SEGMENTS, seed: int = SEED
 ) -> DataFrame:
@@ -112,6 +116,7 @@ def account_clusters(
         return load.publish("account_clusters", with_cluster(points, centres))
 
 
+@job
 def elbow_curve(
     spark: SparkSession, source: Source, fewest: int = FEWEST_SEGMENTS, most: int = MOST_SEGMENTS, seed: int = SEED
 ) -> DataFrame:
@@ -120,6 +125,7 @@ def elbow_curve(
     return distortion_curve(spark, kmeans.fit(points, FEATURES, range(fewest, most + 1), seed=seed))
 
 
+@job
 def segment_profiles(spark: SparkSession, source: Source, k: int = SEGMENTS, seed: int = SEED) -> DataFrame:
     """Describe each segment by its size, its mean features in their own units, and its spread in z-scores."""
     features = checkpoint(_read_features(spark, source))
@@ -132,6 +138,7 @@ def segment_profiles(spark: SparkSession, source: Source, k: int = SEGMENTS, see
     )
 
 
+@job
 def segments_from_given_centres(
     spark: SparkSession, source: Source, centres: Sequence[Sequence[float]] | None = None
 ) -> DataFrame:
@@ -145,6 +152,7 @@ def segments_from_given_centres(
     return small_table(spark, rows, ", ".join(["cluster int", "members bigint", *(f"{n} double" for n in FEATURES)]))
 
 
+@job
 def segment_accounts_once(
     spark: SparkSession, source: Source, target: str | None = None, k: int = SEGMENTS, seed: int = SEED
 ) -> DataFrame:
@@ -157,6 +165,7 @@ def segment_accounts_once(
     return model.assign(features)
 
 
+@job
 def assign_updated_accounts(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Place the accounts, as updates have left them, in the saved segments, beside the segment that they had before.
 

@@ -1,17 +1,16 @@
-"""Trade reports: typed trades, daily stock summaries, rankings, account totals and data quality."""
+"""Trade reports: typed trades, daily stock summaries, rankings and account totals."""
 
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docfolio.functions.dates import utc_day
-from docfolio.functions.numbers import abbreviate, decimal_value, is_malformed, whole_value
-from docfolio.operators.frames import with_computed
-from docfolio.operators.joins import look_up
+from docfolio.functions.numbers import abbreviate, decimal_value, whole_value
+from docfolio.jobs import job
 from docfolio.operators.normalize import join_children
-from docfolio.sources.database import Source, open_database, read_collection
+from docfolio.sources.database import Source, read_collection
 from docfolio.sources.schemas import TRADE_FIELDS, trade_document
 from docfolio.warehouse.store import Snapshot, Warehouse
 
@@ -36,6 +35,9 @@ TYPED_COLUMNS = {
     "total": ("total_value", decimal_value),
 }
 
+# When a field holds text that is no finite decimal number.
+MALFORMED = {"price": "price IS NOT NULL AND unit_price IS NULL", "total": "total IS NOT NULL AND total_value IS NULL"}
+
 
 def with_types(trades: DataFrame) -> DataFrame:
     """Add the typed column for each trade field that is present."""
@@ -114,6 +116,7 @@ def daily_counts(trades: DataFrame, *keys: str) -> DataFrame:
     return trades.groupBy(*keys, F.col("transaction_date").alias("ds")).agg(F.count("*").alias("y"))
 
 
+@job
 def cleaned_transactions(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store the typed trades that have a positive volume.
 
@@ -121,11 +124,8 @@ def cleaned_transactions(spark: SparkSession, source: Source, target: str | None
     load as ``malformed_values``.
     """
     malformed = Observation()
-    trades = read_trades(spark, source).observe(
-        malformed,
-        F.expr("count_if(price IS NOT NULL AND unit_price IS NULL) AS price"),
-        F.expr("count_if(total IS NOT NULL AND total_value IS NULL) AS total"),
-    )
+    counters = [F.count_if(F.expr(condition)).alias(field) for field, condition in MALFORMED.items()]
+    trades = read_trades(spark, source).observe(malformed, *counters)
     with Warehouse(spark, target).load() as load:
         cleaned = load.replace("cleaned_transactions", clean(trades))
         counts = load.state["malformed_values"] = malformed.get
@@ -134,6 +134,7 @@ def cleaned_transactions(spark: SparkSession, source: Source, target: str | None
     return cleaned
 
 
+@job
 def cast_numeric(spark: SparkSession, source: Source) -> DataFrame:
     """Convert every trade's price to a double and its total to a whole number, flagging text that is no number."""
     return read_trades(spark, source, ["price", "total"]).select(
@@ -141,82 +142,41 @@ def cast_numeric(spark: SparkSession, source: Source) -> DataFrame:
         "list_idx",
         "unit_price",
         whole_value(F.col("total")).alias("total_whole"),
-        (is_malformed(F.col("price")) | is_malformed(F.col("total"))).alias("malformed"),
+        F.greatest(*map(F.expr, MALFORMED.values())).alias("malformed"),
     )
 
 
+@job
 def stock_summary_by_date(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish volume, value, mean price and trade count for each day, stock and type of trade."""
     return Warehouse(spark, target).publish("stock_summary_by_date", daily_summary(read_trades(spark, source)))
 
 
+@job
 def top_selling_stocks(spark: SparkSession, source: Source, target: str | None = None, count: int = TOP) -> DataFrame:
     """Publish the daily summary and rank the stocks in it by shares sold."""
     return top_stocks(stock_summary_by_date(spark, source, target), "sell", count)
 
 
+@job
 def top_buying_stocks(spark: SparkSession, source: Source, target: str | None = None, count: int = TOP) -> DataFrame:
     """Publish the daily summary and rank the stocks in it by shares bought."""
     return top_stocks(stock_summary_by_date(spark, source, target), "buy", count)
 
 
+@job
 def stock_volume_by_side(spark: SparkSession, source: Source) -> DataFrame:
     """Total the shares bought and sold of every stock, over the trades that the daily summary covers."""
     return volume_by_side(summarised(read_trades(spark, source, VOLUME_FIELDS)), "volume")
 
 
+@job
 def account_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Total the trades, volume, value and mean price of every account across its documents, filtering nothing."""
     return activity(read_trades(spark, source, ACTIVITY_FIELDS))
 
 
+@job
 def daily_transaction_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Count the trades of each UTC day, in order of the days: the series behind the forecast."""
     return daily_counts(read_trades(spark, source, ["date"])).orderBy(F.asc_nulls_last("ds"))
-
-
-# What makes a trade drop out of some report or model.
-QUALITY_RULES = {
-    "null_account": "account_id IS NULL",
-    "unknown_account": "account_id IS NOT NULL AND is_known IS NULL",
-    "null_date": "date IS NULL",
-    "null_symbol": "symbol IS NULL",
-    "amount_not_positive": "amount IS NULL OR amount <= 0",
-    "other_side": f"type IS NULL OR type NOT IN {SIDES}",
-    "bad_price": "unit_price IS NULL",
-    "bad_total": "total_value IS NULL",
-}
-
-
-def faulty_trades(documents: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The trades that break any of ``QUALITY_RULES``, as they arrived, with their ``broken_rules``."""
-    known = accounts.select("account_id").distinct().withColumn("is_known", F.lit(True))
-    trades = trades_of(look_up(documents, known, "account_id", spread_by="_id"))
-    checked = with_computed(trades, **{rule: F.expr(condition) for rule, condition in QUALITY_RULES.items()})
-    broken_rules = F.array_compact(F.array(*(F.when(F.col(rule), rule) for rule in QUALITY_RULES)))
-    faulty = checked.where(" OR ".join(QUALITY_RULES))
-    return faulty.select("_id", "list_idx", "account_id", *TRADE_FIELDS, broken_rules.alias("broken_rules"))
-
-
-def trade_quality_report(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Set faulty trades aside in ``trade_quarantine``, and count the trades and documents under each rule."""
-    database = open_database(spark, source)
-    with Warehouse(spark, target).load() as load:
-        faulty = faulty_trades(database.collection("trade_buckets"), database.collection("accounts"))
-        quarantine = load.replace("trade_quarantine", faulty)
-    faults = quarantine.groupBy("_id").agg(
-        *(F.count_if(F.array_contains("broken_rules", rule)).alias(rule) for rule in QUALITY_RULES)
-    )
-    sizes = database.collection("trade_buckets", trade_document(["amount"])).select(
-        F.array_size("transactions").alias("all_trades")
-    )
-    return _rule_totals(sizes, ["all_trades"]).unionByName(_rule_totals(faults, QUALITY_RULES))
-
-
-def _rule_totals(documents: DataFrame, rules: Iterable[str]) -> DataFrame:
-    """One row for each rule, from one row for each document that holds its number of trades under each rule."""
-
-    def totals(rule: str) -> Column:
-        return F.expr(f"struct('{rule}' AS rule, coalesce(sum({rule}), 0L) AS trades, count_if({rule} > 0) AS documents)")
-
-    return documents.agg(F.array(*map(totals, rules)).alias("rules")).select(F.inline("rules"))

@@ -70,9 +70,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors while the block runs. Lost partitions are recomputed."""
+    """Keep the rows on the executors while the block runs. Lost partitions are recomputed.
+
+    They are computed at once, because concurrent jobs that found the cache empty would each compute them.
+    """
     rows.persist()
     try:
+        rows.select().write.save(format="noop", mode="append")
         yield rows
     finally:
         rows.unpersist()

@@ -1,16 +1,30 @@
 """A document database as Spark sees it: named collections of nested rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from os import PathLike
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docfolio.files import Folder
+from docfolio.functions.text import quoted
 from docfolio.session import configure
 from docfolio.sources.schemas import SCHEMAS
 
 
+class Collections(Protocol):
+    """What the batch jobs need from a source."""
+
+    def names(self) -> list[str]:
+        """The names of all collections."""
+
+    def collection(self, name: str, schema: str | None = None) -> DataFrame:
+        """All rows of a collection. A ``schema`` in DDL both selects and types the fields that are read."""
+
+
 class Database:
     """A folder with one file or subfolder for each collection, called ``<name>.<format>`` or just ``<name>``.
 
@@ -24,7 +38,7 @@ class Database:
         path: str,
         format: str = "parquet",
         options: Mapping[str, str] | None = None,
-        schemas: Mapping[str, StructType | str] = SCHEMAS,
+        schemas: Mapping[str, str] = SCHEMAS,
     ) -> None:
         self.spark = configure(spark)
         self.folder = Folder(spark, path)
@@ -33,20 +47,20 @@ class Database:
         self.schemas = schemas
 
     def names(self) -> list[str]:
-        """The names of all collections."""
         names = {entry.removesuffix(f".{self.format}") for entry in self.folder.names()}
         return sorted(name for name in names if "." not in name)
 
+    def collection(self, name: str, schema: str | None = None) -> DataFrame:
+        return self.spark.read.load(self.location(name), self.format, schema or self.schemas.get(name), **self.options)
+
     def location(self, name: str) -> str:
         return self.folder / self._entry(name)
 
     def is_folder(self, name: str) -> bool:
         return self.folder.is_folder(self._entry(name))
 
-    def collection(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """All rows of a collection. A ``schema`` both selects and types the fields that are read."""
-        schema = schema or self.schemas.get(name)
-        return self.spark.read.load(self.location(name), self.format, schema, **self.options)
+    def size(self, name: str) -> int:
+        return self.folder.size(self._entry(name))
 
     def fingerprint(self, name: str) -> int | None:
         """A digest of the names, sizes and times of a collection's files, which changes when the collection does."""
@@ -58,12 +72,47 @@ class Database:
         return with_suffix if self.folder.exists(with_suffix) else name
 
 
-Source = Database | str
+@dataclass(frozen=True)
+class Connector:
+    """The ``collections`` behind a Spark connector that is installed on the cluster.
+
+    ``options`` say how to connect, and ``name_option`` is the connector's option that names a collection.
+    """
+
+    spark: SparkSession
+    format: str
+    collections: Sequence[str]
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    name_option: str = "collection"
+
+    def names(self) -> list[str]:
+        return list(self.collections)
+
+    def collection(self, name: str, schema: str | None = None) -> DataFrame:
+        return self.spark.read.load(format=self.format, schema=schema, **self.options, **{self.name_option: name})
+
+
+@dataclass(frozen=True)
+class Namespace:
+    """The tables in a namespace of the session's catalog."""
+
+    spark: SparkSession
+    name: str
+
+    def names(self) -> list[str]:
+        return sorted(table.name for table in self.spark.catalog.listTables(self.name) if not table.isTemporary)
+
+    def collection(self, name: str, schema: str | None = None) -> DataFrame:
+        rows = self.spark.table(f"{self.name}.{quoted(name)}")
+        return rows if schema is None else rows.to(StructType.fromDDL(schema))
+
+
+Source = Collections | str
 
 
-def open_database(spark: SparkSession, source: Source) -> Database:
-    """The given database, or the one whose Parquet collections lie in the given folder."""
-    return source if isinstance(source, Database) else Database(spark, source)
+def open_database(spark: SparkSession, source: Source) -> Collections:
+    """The given source, or for a path the database whose Parquet collections lie there."""
+    return Database(spark, source) if isinstance(source, str | PathLike) else source
 
 
 def read_collection(spark: SparkSession, source: Source, name: str, schema: str | None = None) -> DataFrame:

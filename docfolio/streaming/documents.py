@@ -2,64 +2,68 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docfolio.jobs import job
 from docfolio.operators.normalize import count_children, join_children
-from docfolio.operators.versions import KEY, as_first_versions, newer_than, unseen
+from docfolio.operators.versions import KEY, newer_than, unseen
 from docfolio.plans.customers import CUSTOMER_SCHEMA, EXPORT, TEXT
+from docfolio.plans.ingestion import load_missing
 from docfolio.plans.trades import stored_trades
 from docfolio.session import cached
-from docfolio.sources.database import Source, open_database
+from docfolio.sources.database import Database
 from docfolio.sources.schemas import TRADE_FIELDS
-from docfolio.streaming.feeds import drain, read_feed
+from docfolio.streaming.feeds import Stream
 from docfolio.warehouse.json_loading import load_declared
 from docfolio.warehouse.loading import Mode, load_documents
-from docfolio.warehouse.store import Load, Warehouse
+from docfolio.warehouse.store import Load
 
 
-def stream_merge_trades(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+@job
+def stream_merge_trades(
+    spark: SparkSession, source: Database | str, target: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Merge a stream of changed trade documents into the trade tables, and return the stored trades.
 
     Each stored document keeps its version, so one that arrives late or twice never overwrites a newer one.
     """
-    database, warehouse = open_database(spark, source), Warehouse(spark, target)
-    updates = read_feed(database, "trade_updates", warehouse)
-    if "trade_buckets" not in warehouse.snapshot().tables:
-        with warehouse.load() as load:
-            documents = as_first_versions(database.collection("trade_buckets"), updates)
-            load_documents(load, "trade_buckets", documents, Mode.REPLACE)
+    stream = Stream(spark, "stream_merge_trades", source, target, interval)
+    load_missing(stream.warehouse, stream.database, ["trade_buckets"])
 
     def merge(load: Load, batch: DataFrame) -> None:
         with cached(newer_than(batch, load.table("trade_buckets"))) as documents:
             load_documents(load, "trade_buckets", documents, Mode.MERGE)
 
-    drain(warehouse, "stream_merge_trades", updates, merge)
-    return stored_trades(warehouse.snapshot()).select(KEY, "list_idx", "account_id", *TRADE_FIELDS)
+    stream.follow("trade_updates", merge)
+    return stored_trades(stream.warehouse.snapshot()).select(KEY, "list_idx", "account_id", *TRADE_FIELDS)
 
 
-def stream_append_comments(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+@job
+def stream_append_comments(
+    spark: SparkSession, source: Database | str, target: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Append each version in a stream of comments to ``comment_history`` once, however late or often it arrives.
 
     The history itself tells what has been seen. A watermark would forget versions, and drop late ones.
     """
-    database, warehouse = open_database(spark, source), Warehouse(spark, target)
+    stream = Stream(spark, "stream_append_comments", source, target, interval)
 
     def append(load: Load, batch: DataFrame) -> None:
         history = load.table_or_empty("comment_history", batch)
         load.append("comment_history", unseen(batch, history, [KEY, "batch_no"]))
 
-    drain(warehouse, "stream_append_comments", read_feed(database, "movie_comments", warehouse), append)
-    return warehouse.table("comment_history")
+    stream.follow("movie_comments", append)
+    return stream.warehouse.table("comment_history")
 
 
-def stream_customer_tiers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+@job
+def stream_customer_tiers(
+    spark: SparkSession, source: Database | str, target: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Validate and convert customer lines as they arrive, append them to linked tables, and return the stored tiers."""
-    database, warehouse = open_database(spark, source), Warehouse(spark, target)
-    drain(
-        warehouse,
-        "stream_customer_tiers",
-        read_feed(database, EXPORT, warehouse),
-        lambda load, lines: load_declared(load, "customer_lines", lines, TEXT, Mode.APPEND, CUSTOMER_SCHEMA),
+    stream = Stream(spark, "stream_customer_tiers", source, target, interval)
+    stream.follow(
+        EXPORT, lambda load, lines: load_declared(load, "customer_lines", lines, TEXT, Mode.APPEND, CUSTOMER_SCHEMA)
     )
-    stored = warehouse.snapshot()
+    stored = stream.warehouse.snapshot()
     benefits = stored.table("customer_lines__tiers__benefits")
     tiers = count_children(stored.table("customer_lines__tiers"), benefit_rows=benefits)
     return join_children(stored.table("customer_lines"), tiers).select(

@@ -1,64 +1,87 @@
 """Reading a collection as a stream, and applying each of its micro-batches to a warehouse exactly once."""
 
-from collections.abc import Callable
 from math import ceil
-from typing import Any
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
-from docfolio.sources.database import Database
+from docfolio.sources.database import Database, open_database
+from docfolio.warehouse.loading import ApplyBatch
 from docfolio.warehouse.store import Load, Warehouse
 
 # A backlog is worked off in this many micro-batches, so that a stop loses only a part of the work.
 BACKLOG_BATCHES = 3
 
-ApplyBatch = Callable[[Load, DataFrame], Any]
+# A single file is not split into pieces smaller than this, unless that would leave a batch without a piece.
+SMALLEST_PIECE_BYTES = 2**19
 
 
-def read_feed(database: Database, name: str, warehouse: Warehouse, schema: str | None = None) -> DataFrame:
-    """A collection as a file stream with its schema.
+class Stream:
+    """One streaming job between a folder of collections and a warehouse.
 
-    A collection that is a folder is followed in place, so files added later arrive too. A stream cannot follow or
-    divide a single file; such a collection is split once into files in the warehouse.
+    With an ``interval`` such as ``"1 minute"`` it runs until it is stopped. Without one it works off all that has
+    arrived since it last ran, and ends.
     """
-    rows = database.collection(name, schema)
-    files = rows.inputFiles()
-    stream = database.spark.readStream.schema(rows.schema)
-    if database.is_folder(name):
-        per_batch = max(ceil(len(files) / BACKLOG_BATCHES), 1)
-        # Without a long maxFileAge, Spark would skip a file that arrives with an old modification time.
-        options = {**database.options, "maxFilesPerTrigger": per_batch, "maxFileAge": "36500d"}
-        return stream.load(database.location(name), database.format, **options)
-
-    table = f"_feed__{name}"
-    if table not in warehouse.snapshot().tables:
-        with warehouse.load() as load:
-            load.replace(table, database.collection(name).repartition(BACKLOG_BATCHES))
-    [folder] = warehouse.snapshot().tables[table].folders
-    return stream.load(warehouse.folder / folder, "parquet", maxFilesPerTrigger=1)
-
-
-def start(warehouse: Warehouse, job: str, stream: DataFrame, apply: ApplyBatch, **trigger: Any) -> StreamingQuery:
-    """Start applying a stream, one load for each micro-batch, under a trigger such as ``processingTime="1 minute"``.
-
-    After a stop Spark may deliver its last micro-batch again. Each load records its batch's number, so that one is
-    skipped. The stream's checkpoint lies in the warehouse, where it stays with the tables that it describes.
-    """
-
-    def apply_once(batch: DataFrame, number: int) -> None:
-        if warehouse.unfinished(job, [number]):
-            with warehouse.load(job, number) as load:
-                apply(load, batch)
-
-    writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
-    return writer.option("checkpointLocation", warehouse.folder / f"_streams/{job}").start()
 
-
-def drain(warehouse: Warehouse, job: str, stream: DataFrame, apply: ApplyBatch) -> None:
-    """Apply all that a stream has delivered since the job last ran, and stop."""
-    start(warehouse, job, stream, apply, availableNow=True).awaitTermination()
-    if job not in warehouse.snapshot().progress:
-        # Applying no rows makes the job's tables exist.
-        with warehouse.load() as load:
-            apply(load, warehouse.spark.createDataFrame([], stream.schema).limit(0))
+    def __init__(
+        self, spark: SparkSession, name: str, source: Database | str, target: str | None, interval: str | None
+    ) -> None:
+        self.name = name
+        self.database: Database = open_database(spark, source)
+        self.warehouse = Warehouse(spark, target)
+        self.interval = interval
+
+    def follow(self, collection: str, apply: ApplyBatch, schema: str | None = None) -> None:
+        """Apply each micro-batch of a collection in a load of its own.
+
+        After a stop Spark may deliver its last micro-batch again. Each load records its batch's number, so that one is
+        skipped.
+        """
+        warehouse, rows = self.warehouse, self.database.collection(collection, schema)
+
+        def apply_once(batch: DataFrame, number: int) -> None:
+            if warehouse.unfinished(self.name, [number]):
+                with warehouse.load(self.name, number) as load:
+                    apply(load, batch)
+
+        checkpoint = self._set_up(collection)
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = self._read(collection, rows).writeStream.foreachBatch(apply_once).trigger(**trigger)
+        writer.start(checkpointLocation=warehouse.folder / checkpoint).awaitTermination()
+        if self.name not in warehouse.snapshot().progress:
+            # Applying no rows makes the job's tables exist.
+            with warehouse.load() as load:
+                apply(load, rows.limit(0))
+
+    def _set_up(self, collection: str) -> str:
+        """The folder of the stream's checkpoint. It belongs to the warehouse's state, so both start afresh together."""
+        key = f"checkpoint:{self.name}"
+        if key not in self.warehouse.snapshot().state:
+            with self.warehouse.load() as load:
+                load.state[key] = f"_streams/{self.name}-{load.id}"
+                if not self.database.is_folder(collection):
+                    self._split(load, collection)
+        stored = self.warehouse.snapshot()
+        if self.name in stored.progress and not stored.folder.exists(stored.state[key]):
+            raise FileNotFoundError(f"The checkpoint of {self.name} is gone, so its batches cannot be told apart.")
+        return stored.state[key]
+
+    def _split(self, load: Load, collection: str) -> None:
+        """A stream can neither follow nor divide a single file, so such a collection is copied once, in pieces."""
+        per_batch = ceil(self.database.size(collection) / (BACKLOG_BATCHES * SMALLEST_PIECE_BYTES))
+        pieces = BACKLOG_BATCHES * max(min(per_batch, load.spark.sparkContext.defaultParallelism), 1)
+        load.replace(self._pieces_table, self.database.collection(collection).repartition(pieces))
+
+    def _read(self, collection: str, rows: DataFrame) -> DataFrame:
+        location, format, options = self.database.location(collection), self.database.format, self.database.options
+        if pieces := self.warehouse.snapshot().tables.get(self._pieces_table):
+            location, format, options = self.warehouse.folder / pieces.folders[0], pieces.format, {}
+        # Without a long maxFileAge, Spark would skip a file that arrives with an old modification time.
+        defaults = {"maxFileAge": "36500d"}
+        if not self.interval:
+            files = rows.sparkSession.read.load(location, format, rows.schema, **options).inputFiles()
+            defaults["maxFilesPerTrigger"] = str(max(ceil(len(files) / BACKLOG_BATCHES), 1))
+        return rows.sparkSession.readStream.load(location, format, rows.schema, **(defaults | options))
+
+    @property
+    def _pieces_table(self) -> str:
+        return f"_pieces__{self.name}"

@@ -1,93 +1,56 @@
 """Serving the value model and the forecast to streams."""
 
 from datetime import date
-from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql import DataFrame, SparkSession
 
-from docfolio.functions.values import constant
-from docfolio.operators.forecasting import forecast
+from docfolio.jobs import job
 from docfolio.operators.versions import unseen
-from docfolio.plans.forecasts import BAND_COLUMNS, HORIZON, read_daily_counts
-from docfolio.plans.regression import CUTOFF, MODEL_FIELDS, VALUE_MODEL, after, fit_sides, score, usable
+from docfolio.plans.forecasts import HORIZON
+from docfolio.plans.regression import CUTOFF, MODEL_FIELDS, fit_until, score, usable
+from docfolio.plans.requests import request_handler
 from docfolio.plans.trades import read_trades, trades_of
-from docfolio.session import cached, run_together
-from docfolio.sources.database import Database, Source, open_database
-from docfolio.sources.request_folder import read_requests
+from docfolio.sources.database import Database
 from docfolio.sources.schemas import trade_update
-from docfolio.streaming.feeds import ApplyBatch, drain, read_feed
-from docfolio.warehouse.store import Load, Warehouse
-
-REQUEST_KEY = ("filename", "modified_at")
+from docfolio.streaming.feeds import Stream
+from docfolio.warehouse.store import Load
 
 
+@job
 def stream_score_trades(
-    spark: SparkSession, source: Source, target: str | None = None, cutoff: str | date = CUTOFF
+    spark: SparkSession,
+    source: Database | str,
+    target: str | None = None,
+    interval: str | None = None,
+    cutoff: str | date = CUTOFF,
 ) -> DataFrame:
     """Score the trades in a stream of changed documents with the saved value model, each change once.
 
     The model is fitted only if ``target`` does not hold one yet. The stream never changes it.
     """
-    database, warehouse = open_database(spark, source), Warehouse(spark, target)
-    if "value_model" not in warehouse.snapshot().tables:
-        training = usable(read_trades(spark, database, MODEL_FIELDS)).where(~after(cutoff))
-        with warehouse.load() as load:
-            load.replace("value_model", fit_sides(training, F.lit(False)).select("type", *VALUE_MODEL.coefficients))
+    stream = Stream(spark, "stream_score_trades", source, target, interval)
+    if "value_model" not in stream.warehouse.snapshot().tables:
+        with stream.warehouse.load() as load:
+            load.replace("value_model", fit_until(usable(read_trades(spark, source, MODEL_FIELDS)), cutoff))
 
     def append(load: Load, changes: DataFrame) -> None:
         new = unseen(changes, load.table_or_empty("trade_scores", changes), ["change_id"])
         scored = score(usable(trades_of(new)), load.table("value_model"))
         load.append("trade_scores", scored.select("change_id", "list_idx", "type", "actual", "predicted"))
 
-    updates = read_feed(database, "trade_updates", warehouse, trade_update(MODEL_FIELDS))
-    drain(warehouse, "stream_score_trades", updates, append)
-    return warehouse.table("trade_scores")
-
-
-def request_server(database: Database, horizon: int = HORIZON) -> ApplyBatch:
-    """A step that answers the requests among some folder entries with a forecast from the trades as they stand.
-
-    Answers go to ``request_forecasts``, keyed by file name and modification time, and a request that has one is not
-    served again. Invalid files go to ``rejected_requests``. The model is refitted only when the trades have changed.
-    """
-
-    @lru_cache(maxsize=1)
-    def coming_days(_fingerprint: int | None) -> Column:
-        """The forecast as a literal array of ``horizon`` rows."""
-        rows = forecast(read_daily_counts(database.spark, database), horizon=horizon)
-        future = rows.where("y IS NULL").select("ds", *BAND_COLUMNS)
-        return constant([row.asDict() for row in future.collect()], ArrayType(future.schema))
-
-    def answer(load: Load, valid: DataFrame) -> None:
-        days = coming_days(database.fingerprint("trade_buckets"))
-        waiting = unseen(valid, load.table_or_empty("request_forecasts", valid), REQUEST_KEY)
-        load.append("request_forecasts", waiting.select(*REQUEST_KEY, F.inline(days)))
-
-    def reject(load: Load, invalid: DataFrame) -> None:
-        known = load.table_or_empty("rejected_requests", invalid)
-        load.append("rejected_requests", unseen(invalid, known, [*REQUEST_KEY, "reason"]))
-
-    def serve(load: Load, entries: DataFrame) -> None:
-        parsed = read_requests(entries).selectExpr(
-            "source_file AS filename", "modified_at", "status AS reason", "IF(status = 'ok', NULL, body) AS body"
-        )
-        with cached(parsed) as requests:
-            run_together(
-                load.spark,
-                lambda: answer(load, requests.where("reason = 'ok'").select(*REQUEST_KEY)),
-                lambda: reject(load, requests.where("reason <> 'ok'")),
-            )
-
-    return serve
+    stream.follow("trade_updates", append, trade_update(MODEL_FIELDS))
+    return stream.warehouse.table("trade_scores")
 
 
+@job
 def stream_forecast_requests(
-    spark: SparkSession, source: Source, target: str | None = None, horizon: int = HORIZON
+    spark: SparkSession,
+    source: Database | str,
+    target: str | None = None,
+    interval: str | None = None,
+    horizon: int = HORIZON,
 ) -> DataFrame:
     """Answer each new or changed request file in a stream of folder listings with a forecast of daily trade counts."""
-    database, warehouse = open_database(spark, source), Warehouse(spark, target)
-    entries = read_feed(database, "request_files", warehouse)
-    drain(warehouse, "stream_forecast_requests", entries, request_server(database, horizon))
-    return warehouse.table("request_forecasts")
+    stream = Stream(spark, "stream_forecast_requests", source, target, interval)
+    stream.follow("request_files", request_handler(stream.database, horizon))
+    return stream.warehouse.table("request_forecasts")

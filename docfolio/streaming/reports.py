@@ -5,18 +5,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docfolio.jobs import job
 from docfolio.operators.frames import union_all
 from docfolio.operators.normalize import as_roots
 from docfolio.operators.ordering import top_per_group
-from docfolio.operators.versions import KEY, as_first_versions, newer_than
+from docfolio.operators.versions import KEY, newer_than, with_version_columns
 from docfolio.plans.products import holdings_of
 from docfolio.plans.trades import SUMMARY_KEY, TOP, VOLUME_FIELDS, summarised, trades_of, volume_by_side
 from docfolio.session import cached, run_together
-from docfolio.sources.database import Source, open_database
-from docfolio.sources.schemas import trade_document, trade_update
-from docfolio.streaming.feeds import drain, read_feed
+from docfolio.sources.database import Database
+from docfolio.sources.schemas import ACCOUNT, CHANGE, UPDATES, trade_document
+from docfolio.streaming.feeds import Stream
 from docfolio.warehouse.loading import Mode, load_tables
-from docfolio.warehouse.store import Load, Warehouse
+from docfolio.warehouse.store import Load
 
 
 def add_up(keys: Sequence[str], *added: DataFrame, taken_back: DataFrame | None = None) -> DataFrame:
@@ -27,30 +28,30 @@ def add_up(keys: Sequence[str], *added: DataFrame, taken_back: DataFrame | None
     return union_all(added).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
 
 
-def stream_stock_summary(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+@job
+def stream_stock_summary(
+    spark: SparkSession, source: Database | str, target: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Maintain the daily stock summary as trade documents arrive, however late their trades.
 
     The stored summary also holds each group's sum and count of prices, from which the mean stays exact.
     """
-    database, warehouse = open_database(spark, source), Warehouse(spark, target)
+    stream = Stream(spark, "stream_stock_summary", source, target, interval)
 
     def update(load: Load, documents: DataFrame) -> None:
-        arrived = (
-            summarised(trades_of(documents))
-            .groupBy(*SUMMARY_KEY)
-            .agg(
-                F.sum("volume").alias("total_volume"),
-                F.coalesce(F.sum("total_value"), F.lit(0.0)).alias("total_value"),
-                F.count("*").alias("transactions"),
-                F.sum("unit_price").alias("price_sum"),
-                F.count("unit_price").alias("prices"),
-            )
+        arrived = summarised(trades_of(documents)).selectExpr(
+            *SUMMARY_KEY,
+            "volume AS total_volume",
+            "coalesce(total_value, 0D) AS total_value",
+            "1 AS transactions",
+            "unit_price AS price_sum",
+            "int(unit_price IS NOT NULL) AS prices",
         )
         totals = add_up(SUMMARY_KEY, arrived, load.table_or_empty("running_stock_summary", arrived))
         load.replace("running_stock_summary", totals.withColumn("avg_price", F.try_divide("price_sum", "prices")))
 
-    drain(warehouse, "stream_stock_summary", read_feed(database, "trade_buckets", warehouse), update)
-    summary = warehouse.table("running_stock_summary")
+    stream.follow("trade_buckets", update)
+    summary = stream.warehouse.table("running_stock_summary")
     return summary.select(*SUMMARY_KEY, "total_volume", "total_value", "avg_price", "transactions")
 
 
@@ -58,12 +59,12 @@ def stream_stock_summary(spark: SparkSession, source: Source, target: str | None
 Adjust = Callable[[Load, DataFrame, DataFrame], None]
 
 
-def follow_changes(warehouse: Warehouse, job: str, documents: DataFrame, updates: DataFrame, adjust: Adjust) -> None:
-    """Start from ``documents`` and follow a stream of their new versions, letting ``adjust`` see each real change.
+def follow_changes(stream: Stream, collection: str, schema: str, adjust: Adjust) -> None:
+    """Start from a collection and follow the stream of its updates, letting ``adjust`` see each real change.
 
-    The current versions are stored whole, because a report must take back exactly what a replaced one added.
+    The current versions are stored under ``schema``, as a report must take back exactly what a replaced one added.
     """
-    table = f"_documents__{job}"
+    table, updates, update_schema = f"_documents__{stream.name}", UPDATES[collection], f"{CHANGE}, {schema}"
 
     def apply(load: Load, versions: DataFrame) -> None:
         stored = load.table_or_empty(table, versions).select(*versions.columns)
@@ -77,15 +78,23 @@ def follow_changes(warehouse: Warehouse, job: str, documents: DataFrame, updates
         with cached(newer_than(batch, load.table(table))) as versions:
             apply(load, versions)
 
-    if table not in warehouse.snapshot().tables:
-        with warehouse.load() as load:
-            apply(load, as_first_versions(documents, updates))
-    drain(warehouse, job, updates, apply_newer)
-
-
-def stream_top_stocks(spark: SparkSession, source: Source, target: str | None = None, count: int = TOP) -> DataFrame:
+    if table not in stream.warehouse.snapshot().tables:
+        originals = stream.database.collection(collection, schema)
+        with stream.warehouse.load() as load:
+            apply(load, with_version_columns(originals, stream.database.collection(updates, update_schema)))
+    stream.follow(updates, apply_newer, update_schema)
+
+
+@job
+def stream_top_stocks(
+    spark: SparkSession,
+    source: Database | str,
+    target: str | None = None,
+    interval: str | None = None,
+    count: int = TOP,
+) -> DataFrame:
     """Publish the most bought and most sold stocks after each batch of changed trades, taking back replaced ones."""
-    database, warehouse = open_database(spark, source), Warehouse(spark, target)
+    stream = Stream(spark, "stream_top_stocks", source, target, interval)
 
     def volumes(documents: DataFrame) -> DataFrame:
         return volume_by_side(summarised(trades_of(documents)), "volume")
@@ -97,19 +106,20 @@ def stream_top_stocks(spark: SparkSession, source: Source, target: str | None =
         ranked = top_per_group(totals, ["type"], [F.desc("total_volume"), "stock"], count, "rank_no")
         load.publish("stock_rankings", ranked.select("type", "rank_no", "stock", "total_volume"))
 
-    documents = database.collection("trade_buckets", trade_document(VOLUME_FIELDS))
-    updates = read_feed(database, "trade_updates", warehouse, trade_update(VOLUME_FIELDS))
-    follow_changes(warehouse, "stream_top_stocks", documents, updates, adjust)
-    return warehouse.table("stock_rankings")
+    follow_changes(stream, "trade_buckets", trade_document(VOLUME_FIELDS), adjust)
+    return stream.warehouse.table("stock_rankings")
 
 
-def stream_product_report(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+@job
+def stream_product_report(
+    spark: SparkSession, source: Database | str, target: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Publish each product's accounts and credit limits after each batch of changed accounts.
 
     A lowest limit cannot be taken back, so a stored tally counts each product's holdings at each limit. Distinct
     accounts are recounted only among the documents that share an account id with the batch.
     """
-    database, warehouse = open_database(spark, source), Warehouse(spark, target)
+    stream = Stream(spark, "stream_product_report", source, target, interval)
 
     def adjust(load: Load, stored: DataFrame, versions: DataFrame) -> None:
         change = _tally_change(stored, versions)
@@ -117,9 +127,8 @@ def stream_product_report(spark: SparkSession, source: Source, target: str | Non
         tally = load.replace("running_product_tally", tally.where("holdings > 0 OR accounts > 0"))
         load.publish("product_report", _product_report(tally))
 
-    updates = read_feed(database, "account_updates", warehouse)
-    follow_changes(warehouse, "stream_product_report", database.collection("accounts"), updates, adjust)
-    return warehouse.table("product_report")
+    follow_changes(stream, "accounts", ACCOUNT, adjust)
+    return stream.warehouse.table("product_report")
 
 
 def _tally_change(stored: DataFrame, versions: DataFrame) -> DataFrame:

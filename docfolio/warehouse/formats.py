@@ -15,7 +15,8 @@ _CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-WRITE_OPTIONS = {"csv": _CSV, "json": UTC_TEXT_OPTIONS}
+# Values may span lines, so a CSV file cannot be split among readers. Keeping files small keeps reads parallel.
+WRITE_OPTIONS = {"csv": {**_CSV, "maxRecordsPerFile": "1000000"}, "json": UTC_TEXT_OPTIONS}
 
 # CSV holds null as an empty field and empty text as "". The reader keeps them apart only if its own marker for null
 # is some other text, here a string of Unicode noncharacters that is never written to a file.

@@ -21,6 +21,8 @@ MAX_CHANGES = 8
 # Compaction rewrites the whole collection once the merges amount to this share of its bytes.
 REWRITE_SHARE = 0.1
 
+ApplyBatch = Callable[[Load, DataFrame], Any]
+
 
 class Mode(StrEnum):
     """What a load does with the documents that are already stored."""
@@ -60,7 +62,7 @@ def load_current(load: Load, name: str, versions: DataFrame, mode: Mode | str) -
 
 
 def for_each_batch(
-    warehouse: Warehouse, job: str, rows: DataFrame, apply: Callable[[Load, DataFrame], Any], column: str = "batch_no"
+    warehouse: Warehouse, job: str, rows: DataFrame, apply: ApplyBatch, column: str = "batch_no"
 ) -> None:
     """Apply, in ascending order and each in a load of its own, the batches that the job has not completed yet."""
     batches = step_numbers(rows, column)

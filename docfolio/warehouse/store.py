@@ -32,6 +32,9 @@ from docfolio.warehouse.formats import reader, writer
 
 log = logging.getLogger(__name__)
 
+# When appends give a table more folders than this, the smaller half of them is rewritten as one.
+MAX_FOLDERS = 64
+
 
 @dataclass
 class Table:
@@ -127,6 +130,10 @@ class Load(Snapshot):
         (table.changes if as_changes else table.folders).append(self._write(name, rows, table.format))
         table.schema = schema.jsonValue()
         self.tables[name] = table
+        if len(table.folders) > MAX_FOLDERS:
+            by_size = sorted(table.folders, key=self.folder.size)
+            small, large = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
+            table.folders = [*large, self._write(name, self._scan(name, small), table.format)]
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Iterable[Any] | None = None) -> None:
         """Replace the partitions that have the given values (all, for None) by ``rows``, which must lie in them.

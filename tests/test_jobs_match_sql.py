@@ -11,10 +11,12 @@ from docfolio.plans import (
     extraction_sql,
     ingestion,
     ingestion_sql,
-    monthly,
-    monthly_sql,
     products,
     products_sql,
+    quality,
+    quality_sql,
+    refresh,
+    refresh_sql,
     regression,
     regression_sql,
     requests,
@@ -65,7 +67,7 @@ JOBS = {
     trades.stock_volume_by_side: trades_sql.STOCK_VOLUME_BY_SIDE_SQL,
     trades.account_activity: trades_sql.ACCOUNT_ACTIVITY_SQL,
     trades.daily_transaction_counts: trades_sql.DAILY_TRANSACTION_COUNTS_SQL,
-    trades.trade_quality_report: trades_sql.TRADE_QUALITY_REPORT_SQL,
+    quality.trade_quality_report: quality_sql.TRADE_QUALITY_REPORT_SQL,
     products.accounts_flattened_products: products_sql.ACCOUNTS_FLATTENED_PRODUCTS_SQL,
     products.product_distribution: products_sql.PRODUCT_DISTRIBUTION_SQL,
     products.average_limit_by_product: products_sql.AVERAGE_LIMIT_BY_PRODUCT_SQL,
@@ -78,8 +80,8 @@ JOBS = {
     regression.regression_predictions: regression_sql.REGRESSION_PREDICTIONS_SQL,
     regression.regression_per_stock: regression_sql.REGRESSION_PER_STOCK_SQL,
     regression.regression_walk_forward: regression_sql.REGRESSION_WALK_FORWARD_SQL,
-    monthly.monthly_refresh: monthly_sql.MONTHLY_REFRESH_SQL,
-    monthly.refresh_changed_months: monthly_sql.REFRESH_CHANGED_MONTHS_SQL,
+    refresh.monthly_refresh: refresh_sql.MONTHLY_REFRESH_SQL,
+    refresh.refresh_changed_months: refresh_sql.REFRESH_CHANGED_MONTHS_SQL,
     requests.parse_requests: requests_sql.PARSE_REQUESTS_SQL,
     requests.changed_files: requests_sql.CHANGED_FILES_SQL,
     documents.stream_merge_trades: documents_sql.STREAM_MERGE_TRADES_SQL,

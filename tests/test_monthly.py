@@ -1,5 +1,5 @@
 from docfolio import Warehouse
-from docfolio.plans import ingestion, monthly, regression
+from docfolio.plans import ingestion, monthly, refresh, regression
 from tests import awkward
 from tests.support import assert_rows, run_sql, stopping_before_load, trade, write_database
 from tests.test_jobs_match_sql import JOBS
@@ -39,8 +39,8 @@ def test_a_batch_rewrites_only_the_months_that_it_touches(spark, tmp_path, targe
         trade_buckets=[("kept", 1, [trade("2012-01-31")]), ("moved", 1, [trade("2012-02-01")])],
         trade_updates=[(1, 1, "moved", 1, [trade("2012-03-01")])],
     )
-    monthly.refresh_changed_months(spark, source, target)
-    warehouse, name = Warehouse(spark, target), monthly.monthly_table("stock_summary_by_date")
+    refresh.refresh_changed_months(spark, source, target)
+    warehouse, name = Warehouse(spark, target), refresh.CURRENT_SUMMARY
     latest = warehouse.snapshot()
     before, after = set(warehouse.snapshot(latest.number - 1).tables[name].folders), set(latest.tables[name].folders)
     kept, dropped, added = ([folder[-10:] for folder in part] for part in (before & after, before - after, after - before))

@@ -4,9 +4,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from docfolio.operators import ordering
+from docfolio.operators import joins, ordering
 from docfolio.operators.frames import small_table, with_computed
-from docfolio.operators.joins import look_up
 from docfolio.operators.sampling import sample_per_group
 from docfolio.operators.sketches import distinct_estimate, heavy_hitters
 from docfolio.operators.versions import newer_than, unseen
@@ -44,11 +43,20 @@ def test_a_limit_of_any_size_takes_the_first_rows(spark, many_partitions, count)
 def test_a_lookup_equals_a_left_join_and_spreads_a_hot_key(spark, many_partitions):
     rows = spark.range(6000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
     table = spark.range(3000).selectExpr("id AS key", "id * 2 AS found")
-    joined = look_up(rows, table, "key", spread_by="id")
+    joined = joins.look_up(rows, table, "key", spread_by="id")
     assert_rows(joined, rows.join(table, "key", "left"))
     assert largest_partition(joined.where("found = 14")) < 500
 
 
+@pytest.mark.parametrize(("most_keys", "join"), [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_keys_are_broadcast_only_while_they_are_few(spark, many_partitions, monkeypatch, most_keys, join):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", most_keys)
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key int, id string")
+    flagged = joins.flag_keys(rows, spark.createDataFrame([(1,), (None,)], "key int"), "listed", spread_by="id")
+    assert join in physical_plan(flagged)
+    assert_rows(flagged, [(1, "a", True), (1, "b", True), (2, "c", False), (None, "d", False)])
+
+
 def test_only_newer_versions_pass(spark):
     schema = "_id string, batch_no int, change_id bigint"
     stored = spark.createDataFrame([("first", None, None), ("same", 2, 5), ("ahead", 2, 1), ("behind", 1, 9)], schema)

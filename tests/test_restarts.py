@@ -3,7 +3,7 @@
 import pytest
 
 from docfolio import Warehouse
-from docfolio.plans import cursor_loads, customers, ingestion, monthly, requests
+from docfolio.plans import cursor_loads, customers, ingestion, refresh, requests
 from docfolio.streaming import documents, models, reports
 from tests.support import assert_rows, run_sql, stopping_before_load
 from tests.test_jobs_match_sql import JOBS
@@ -19,8 +19,8 @@ STOPPED_LOADS = {
     customers.ingest_customer_export: 2,
     customers.load_schema_evolution: 2,
     requests.changed_files: 2,
-    monthly.monthly_refresh: 2,
-    monthly.refresh_changed_months: 3,
+    refresh.monthly_refresh: 2,
+    refresh.refresh_changed_months: 3,
     documents.stream_merge_trades: 4,
     documents.stream_append_comments: 3,
     documents.stream_customer_tiers: 3,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from docfolio import Mode, Warehouse
 from docfolio.operators.normalize import LINK_COLUMNS, join_children
-from docfolio.warehouse import loading
+from docfolio.warehouse import loading, store
 from docfolio.warehouse.formats import reader
 from docfolio.warehouse.loading import compact, load_documents
 from tests.support import assert_rows, physical_plan, rows_of, stopping_before_load, utc
@@ -81,6 +81,15 @@ def test_piled_up_merges_are_compacted(warehouse, monkeypatch, rewrite_share, ch
     assert_holds(warehouse, {"a": [6], "b": [], "c": [3], "d": [8]})
 
 
+def test_many_appends_are_folded_into_few_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(store, "MAX_FOLDERS", 4)
+    for number in range(8):
+        with warehouse.load() as load:
+            load.append("log", spark.range(number, number + 1, numPartitions=1))
+    assert len(load.tables["log"].folders) == 4
+    assert_rows(warehouse.table("log"), zip(range(8)))
+
+
 def test_a_compacted_collection_is_plain_parquet(spark, warehouse):
     load_lists(warehouse, {"a": [1], "b": [2]}, Mode.MERGE)
     load_lists(warehouse, {"a": [3]}, Mode.MERGE)
