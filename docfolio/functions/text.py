@@ -31,7 +31,7 @@ def quoted(name: str) -> str:
 
 
 def text_literal(text: str) -> str:
-    """Any text as a SQL literal. Unless it is plainly harmless, it is spelled in hexadecimal, which needs no escapes."""
+    """Any text as a SQL literal. Unless plainly harmless, it is spelled in hexadecimal, which needs no escapes."""
     if re.fullmatch(r'[\w $"\[\]]*', text):
         return f"'{text}'"
     return f"CAST(X'{text.encode().hex()}' AS string)"

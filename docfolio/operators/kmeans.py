@@ -90,11 +90,13 @@ def refine(points: DataFrame, features: Sequence[str], centres: np.ndarray, max_
 
 def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
     """The number of the centre that is nearest to a row's features; the lowest on a tie."""
-    scores = [
-        " + ".join([f"{float(centre @ centre)!r}D", *(f"{name} * {-2 * float(at)!r}D" for name, at in zip(features, centre))])
-        for centre in centres
-    ]
-    candidates = ", ".join(f"struct({score} AS score, {number} AS number)" for number, score in enumerate(scores))
+
+    def score(centre: np.ndarray) -> str:
+        """The squared distance, less the point's own squared length, which is the same for every centre."""
+        products = " + ".join(f"{name} * {at!r}D" for name, at in zip(features, centre.tolist()))
+        return f"{float(centre @ centre)!r}D - 2 * ({products})"
+
+    candidates = ", ".join(f"struct({score(centre)} AS score, {j} AS number)" for j, centre in enumerate(centres))
     return F.expr(f"array_min(array({candidates})).number")
 
 

@@ -64,7 +64,8 @@ class LinearModel:
         train = [
             f"sum(moments.n) {earlier} AS n",
             *(f"{pooled(f'moments.mean_{v}')} AS mean_{v}" for v in VARIABLES),
-            *(f"{extreme}(moments.{extreme}_{v}) {earlier} AS {extreme}_{v}" for v in VARIABLES for extreme in ("min", "max")),
+            *(f"min(moments.min_{v}) {earlier} AS min_{v}" for v in VARIABLES),
+            *(f"max(moments.max_{v}) {earlier} AS max_{v}" for v in VARIABLES),
             *(
                 f"{pooled(f'moments.{v}{w} + offset_{v} * offset_{w}')}"
                 f" - {pooled(f'offset_{v}')} * {pooled(f'offset_{w}')} AS {v}{w}"

@@ -27,7 +27,9 @@ def distinct_estimate(sketch: Column) -> Column:
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
 
-def heavy_hitters(rows: DataFrame, group: str, item: Sequence[str], weight: str, share: float, error: float) -> DataFrame:
+def heavy_hitters(
+    rows: DataFrame, group: str, item: Sequence[str], weight: str, share: float, error: float
+) -> DataFrame:
     """The items that carry at least ``share`` of the positive weights in their group, in one scan.
 
     An estimate is never too high, and too low by at most ``error`` times the group's total. So no heavy item is

@@ -48,20 +48,25 @@ def with_updates(documents: DataFrame, updates: DataFrame) -> DataFrame:
     return untouched.unionByName(current(updates).select(*documents.columns))
 
 
-def with_version_columns(documents: DataFrame, updates: DataFrame) -> DataFrame:
-    """Give documents those of the updates' version columns that they lack. Null ranks below every update."""
-    missing = [name for name in version_columns(updates) if name not in documents.columns]
-    return documents.select("*", *(F.lit(None).cast(updates.schema[name].dataType).alias(name) for name in missing))
-
-
 def newer_than(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """The latest arrival of each document, unless the same version or a later one is stored."""
     version = F.struct(*version_columns(arrivals))
-    same_keys = with_version_columns(stored, arrivals).join(arrivals.select(KEY).distinct(), KEY, "left_semi")
-    known = same_keys.select(F.col(KEY).alias("_known"), version.alias("_version"))
+    known = _stored_versions(arrivals, stored).select(F.col(KEY).alias("_known"), version.alias("_version"))
     return current(arrivals).join(known, (F.col(KEY) == F.col("_known")) & (version <= F.col("_version")), "left_anti")
 
 
+def replacements(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrivals that are ``newer_than`` what is stored, with ``sign`` 1, and the versions they replace, with -1."""
+    known = _stored_versions(arrivals, stored).select(*arrivals.columns)
+    both = union_all([arrivals.withColumn("sign", F.lit(1)), known.withColumn("sign", F.lit(-1))])
+    row, is_stored = F.struct(*both.columns), F.col("sign") < 0
+    outcomes = both.groupBy(KEY).agg(
+        F.max_by(row, F.struct(*version_columns(arrivals), is_stored)).alias("latest"),
+        F.first(F.when(is_stored, row), ignorenulls=True).alias("replaced"),
+    )
+    return outcomes.where("latest.sign > 0").select(F.inline(F.array("latest", "replaced"))).where("sign IS NOT NULL")
+
+
 def unseen(arrivals: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """One arrival for each key that is not stored yet.
 
@@ -70,3 +75,9 @@ def unseen(arrivals: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFr
     distinct = arrivals.dropDuplicates(list(key))
     known = stored.select(*key).join(distinct, list(key), "left_semi")
     return distinct.join(known, list(key), "left_anti").select(*arrivals.columns)
+
+
+def _stored_versions(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored documents whose keys have arrived. A version column that they lack is null, which ranks lowest."""
+    same_keys = stored.join(arrivals.select(KEY).distinct(), KEY, "left_semi")
+    return union_all([same_keys, arrivals.select(*version_columns(arrivals)).limit(0)])

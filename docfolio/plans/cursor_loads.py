@@ -35,7 +35,8 @@ def recover_late_comments(spark: SparkSession, source: Source, target: str | Non
     The saved cursor stays where it is.
     """
     warehouse = Warehouse(spark, target)
-    stored = load_comments_incremental(spark, source, warehouse.folder.path).selectExpr(KEY, "batch_no AS stored_batch_no")
+    loaded = load_comments_incremental(spark, source, warehouse.folder.path)
+    stored = loaded.selectExpr(KEY, "batch_no AS stored_batch_no")
     dated = current(read_collection(spark, source, "movie_comments"), F.col("date").isNotNull())
     missed = dated.join(stored, KEY, "left").where("stored_batch_no IS NULL OR stored_batch_no < batch_no")
     reason = F.when(F.col("stored_batch_no").isNull(), "missing").otherwise("stale").alias("reason")
@@ -74,7 +75,7 @@ def load_movies_since_2016(
 
 @job
 def load_listings_append(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Append newly scraped listings and their nested lists to history tables. Every version keeps its own child rows."""
+    """Append newly scraped listings and their nested lists to history tables, each version with its own children."""
     listings, warehouse = read_collection(spark, source, "listings"), Warehouse(spark, target)
     load_batches(warehouse, "listings", listings, Mode.APPEND, Selection(Cursor("last_scraped")))
     stored = warehouse.snapshot()

@@ -53,13 +53,16 @@ _CUSTOMERS = f"""(
 
 SCAN_WITH_SCHEMA_SQL = f"""
     SELECT line_id, {string_sql("document", "/userName")} AS user_name, {_boolean_sql("document", "/active")} AS active,
-           {_integer_sql("document", "/riskScore")} AS risk_score, {_number_sql("document", "/address/geoPoint/lat")} AS lat
+           {_integer_sql("document", "/riskScore")} AS risk_score,
+           {_number_sql("document", "/address/geoPoint/lat")} AS lat
     FROM {_OBJECTS}
 """
 
 INGEST_CUSTOMER_EXPORT_SQL = f"""
-    SELECT _id, line_id, {string_sql("document", "/userName")} AS user_name, {string_sql("document", "/email")} AS email,
-           {string_sql("document", "/address/city")} AS address__city, {_date_sql("document", "/birthDate")} AS birth_date,
+    SELECT _id, line_id, {string_sql("document", "/userName")} AS user_name,
+           {string_sql("document", "/email")} AS email,
+           {string_sql("document", "/address/city")} AS address__city,
+           {_date_sql("document", "/birthDate")} AS birth_date,
            {_length_sql("document", "/accounts")} AS account_rows, {_length_sql("document", "/tiers")} AS tier_rows
     FROM {_CUSTOMERS}
 """
@@ -91,8 +94,8 @@ CUSTOMER_TRADING_SUMMARY_SQL = f"""
 """
 
 CUSTOMER_TIERS_SQL = f"""
-    SELECT line_id, list_idx, _id, {string_sql("tier", "/tierName")} AS tier_name, {_date_sql("tier", "/since")} AS since,
-           {_length_sql("tier", "/benefits")} AS benefit_rows
+    SELECT line_id, list_idx, _id, {string_sql("tier", "/tierName")} AS tier_name,
+           {_date_sql("tier", "/since")} AS since, {_length_sql("tier", "/benefits")} AS benefit_rows
     FROM (
         SELECT line_id, _id, CAST(generate_subscripts(tiers, 1) - 1 AS INTEGER) AS list_idx, unnest(tiers) AS tier
         FROM (SELECT *, json_extract(document, '$.tiers[*]') AS tiers FROM {_GOOD_LINES})

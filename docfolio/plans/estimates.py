@@ -21,7 +21,7 @@ MONTHLY_SKETCH_BITS = 13
 PERCENTS = (1, 10, 25, 50, 75, 90, 99)
 
 # A quantile's rank is off by at most the number of rows divided by this.
-QUANTILE_ACCURACY = 2_000
+QUANTILE_ACCURACY = 1_000
 
 
 @job
@@ -55,7 +55,9 @@ def approx_active_accounts(spark: SparkSession, source: Source, target: str | No
 
 
 @job
-def approx_heavy_traders(spark: SparkSession, source: Source, share: float = 0.001, error: float = 0.00025) -> DataFrame:
+def approx_heavy_traders(
+    spark: SparkSession, source: Source, share: float = 0.001, error: float = 0.00025
+) -> DataFrame:
     """Find the pairs of account and stock that carry ``share`` of a side's volume, to within ``error`` of it."""
     trades = read_trades(spark, source, ["amount", "transaction_code", "symbol"])
     sided = trades.where(f"volume > 0 AND type IN {SIDES} AND account_id IS NOT NULL AND stock IS NOT NULL")

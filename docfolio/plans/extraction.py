@@ -114,7 +114,7 @@ def backfill_comments_window(
 def extract_comments_chunked(
     spark: SparkSession, source: Source, target: str | None = None, chunk_size: int = 10_000, format: str = "json"
 ) -> DataFrame:
-    """Extract all comments in parallel into files of at most ``chunk_size``, as ``json`` lines or ``parquet`` columns."""
+    """Extract all comments in parallel into files of at most ``chunk_size``, as ``json`` lines or ``parquet``."""
     if chunk_size < 1:
         raise ValueError("A chunk holds at least one document.")
     comments = current(read_collection(spark, source, "movie_comments")).drop("batch_no")

@@ -11,7 +11,7 @@ from docfolio.operators.frames import step_numbers, union_all
 from docfolio.operators.normalize import LIST_IDX, PARENT_ID, ROOT_ID, ROW_ID, count_children, normalize
 from docfolio.operators.versions import KEY, current, highest
 from docfolio.session import cached, run_together
-from docfolio.sources.database import Database, Source, open_database, read_collection
+from docfolio.sources.database import Collections, Source, open_database, read_collection
 from docfolio.sources.schemas import UPDATES
 from docfolio.warehouse.loading import Mode, load_current, load_documents
 from docfolio.warehouse.store import Load, Snapshot, Warehouse
@@ -33,13 +33,13 @@ TRANSACTION_ITEMS_QUERY = """
 """
 
 
-def replace_collections(load: Load, database: Database, names: Iterable[str]) -> None:
+def replace_collections(load: Load, database: Collections, names: Iterable[str]) -> None:
     """Load the current documents of each named collection in place of what the warehouse holds of it."""
     loads = (partial(load_current, load, name, database.collection(name), Mode.REPLACE) for name in names)
     run_together(load.spark, *loads)
 
 
-def load_missing(warehouse: Warehouse, database: Database, names: Iterable[str]) -> None:
+def load_missing(warehouse: Warehouse, database: Collections, names: Iterable[str]) -> None:
     """Make the first load of those of the named collections that the warehouse does not hold yet."""
     missing = sorted(set(names) - warehouse.snapshot().tables.keys())
     if missing:
@@ -55,6 +55,8 @@ def ingest_accounts_and_trades(
 
     A run resumes at the first batch that the target lacks. Returns each stored document with its number of child rows.
     """
+    if not set(collections) <= UPDATES.keys():
+        raise ValueError(f"Only {' and '.join(UPDATES)} have later extracts; load_collections loads any other.")
     database, warehouse = open_database(spark, source), Warehouse(spark, target)
     updates = {name: database.collection(UPDATES[name]) for name in collections}
     load_missing(warehouse, database, collections)
@@ -171,8 +173,8 @@ def unnest_nested_arrays(spark: SparkSession, source: Source, target: str | None
     """Load the listings, and follow the links from the tags of their reviews up to each review and listing."""
     with Warehouse(spark, target).load() as load:
         replace_collections(load, open_database(spark, source), ["listings"])
-    listings = load.table("listings").select(F.col(ROW_ID).alias(ROOT_ID), KEY)
-    reviews = load.table("listings__reviews").select(F.col(ROW_ID).alias(PARENT_ID), F.col(LIST_IDX).alias("review_idx"))
+    listings = load.table("listings").select(ROW_ID, KEY).toDF(ROOT_ID, KEY)
+    reviews = load.table("listings__reviews").select(ROW_ID, LIST_IDX).toDF(PARENT_ID, "review_idx")
     tags = load.table("listings__reviews__tags").join(reviews, PARENT_ID).join(listings, ROOT_ID)
     return tags.select(KEY, "review_idx", F.col(LIST_IDX).alias("tag_idx"), "value", ROW_ID, PARENT_ID, ROOT_ID)
 

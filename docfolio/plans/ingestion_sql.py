@@ -44,14 +44,6 @@ def _changes_sql(documents: str, updates: str, content: str, items: str) -> str:
     """
 
 
-def _table_size_sql(name: str, documents: str, rows: str) -> str:
-    return f"""
-        SELECT '{name}' AS table_name, CAST(coalesce(sum({rows}), 0) AS BIGINT) AS row_count,
-               count(*) FILTER ({rows} > 0) AS documents
-        FROM {documents}
-    """
-
-
 MERGED_ACCOUNTS_SQL = _merged_sql("accounts", "account_updates")
 MERGED_TRADE_BUCKETS_SQL = _merged_sql("trade_buckets", "trade_updates")
 REVIEW_TAG_COUNT_SQL = "len(flatten([review.tags FOR review IN reviews]))"
@@ -69,23 +61,6 @@ LOAD_CHANGE_REPORT_SQL = f"""
     ({_changes_sql("trade_buckets", "trade_updates", "account_id, transactions", "transactions")})
 """
 
-LOAD_DATABASE_REPLACE_SQL = " UNION ALL ".join(
-    [
-        _table_size_sql("accounts", "accounts", "1"),
-        _table_size_sql("accounts__products", "accounts", "len(products)"),
-        _table_size_sql("trade_buckets", "trade_buckets", "1"),
-        _table_size_sql("trade_buckets__transactions", "trade_buckets", "len(transactions)"),
-        _table_size_sql("movie_comments", current_sql("movie_comments"), "1"),
-        _table_size_sql("movies", current_sql("movies"), "1"),
-        _table_size_sql("movies__genres", current_sql("movies"), "len(genres)"),
-        _table_size_sql("listings", current_sql("listings"), "1"),
-        _table_size_sql("listings__amenities", current_sql("listings"), "len(amenities)"),
-        _table_size_sql("listings__host__verifications", current_sql("listings"), "len(host.verifications)"),
-        _table_size_sql("listings__reviews", current_sql("listings"), "len(reviews)"),
-        _table_size_sql("listings__reviews__tags", current_sql("listings"), REVIEW_TAG_COUNT_SQL),
-    ]
-)
-
 JOIN_ACCOUNT_PRODUCTS_SQL = """
     SELECT _id, CAST(generate_subscripts(products, 1) - 1 AS INTEGER) AS list_idx, account_id, credit_limit,
            unnest(products) AS value

@@ -23,6 +23,26 @@ from docfolio.session import cached, run_together
 from docfolio.sources.database import Source, open_database
 from docfolio.warehouse.store import Load, Warehouse
 
+# Each holds what the job of the same name returns.
+DATASETS = (
+    "cleaned_transactions",
+    "stock_summary_by_date",
+    "top_selling_stocks",
+    "top_buying_stocks",
+    "accounts_flattened_products",
+    "product_distribution",
+    "average_limit_by_product",
+    "top_products",
+    "account_transaction_features",
+    "standardized_features",
+    "elbow_curve",
+    "account_clusters",
+    "regression_features",
+    "regression_per_type",
+    "regression_per_type_temporal",
+    "forecast_daily",
+)
+
 
 @job
 def publish_analytics(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
@@ -35,7 +55,7 @@ def publish_analytics(spark: SparkSession, warehouse: str, output: str | None =
     with (
         Warehouse(spark, output).load() as load,
         cached(stored_trades(stored).select(KEY, "list_idx", *CLEANED_COLUMNS)) as trades,
-        cached(products.stored_holdings(stored)) as holdings,
+        cached(products.stored_holdings(stored).select(KEY, *products.HOLDING_COLUMNS)) as holdings,
     ):
         usable = regression.usable(trades)
         run_together(
@@ -50,9 +70,7 @@ def publish_analytics(spark: SparkSession, warehouse: str, output: str | None =
             lambda: load.publish("forecast_daily", forecasts.forecast_with_band(daily_counts(trades))),
         )
     return union_all(
-        load.table(name).agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
-        for name, table in sorted(load.tables.items())
-        if table.format == "csv"
+        load.table(name).agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count")) for name in DATASETS
     )
 
 
@@ -80,7 +98,7 @@ def _publish_segments(load: Load, features: DataFrame) -> None:
 def monthly_analytics_run(
     spark: SparkSession, source: Source, target: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Load the accounts and trades into ``target`` unless it has them, and publish all datasets from it to ``output``."""
+    """Load the accounts and trades into ``target`` unless it has them, and publish all datasets to ``output``."""
     warehouse = Warehouse(spark, target)
     load_missing(warehouse, open_database(spark, source), ["accounts", "trade_buckets"])
     return publish_analytics(spark, warehouse.folder.path, output or warehouse.folder / "published")

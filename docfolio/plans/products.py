@@ -11,10 +11,12 @@ from docfolio.plans.trades import SIDES, TOP, read_trades
 from docfolio.sources.database import Source, read_collection
 from docfolio.warehouse.store import Snapshot, Warehouse
 
+HOLDING_COLUMNS = ("account_id", "credit_limit", "product")
+
 
 def holdings_of(accounts: DataFrame) -> DataFrame:
-    """One row for each element of the account documents' product lists, stripped of surrounding white space."""
-    return _holdings(accounts.withColumn("value", F.explode("products")))
+    """One row for each listed ``product``, stripped of surrounding white space, with its document's fields."""
+    return _holdings(accounts.withColumn("value", F.explode("products")).drop("products"))
 
 
 def stored_holdings(snapshot: Snapshot) -> DataFrame:
@@ -23,7 +25,7 @@ def stored_holdings(snapshot: Snapshot) -> DataFrame:
 
 
 def _holdings(elements: DataFrame) -> DataFrame:
-    return with_computed(elements, product=strip(F.col("value"))).select("_id", "account_id", "credit_limit", "product")
+    return with_computed(elements, product=strip(F.col("value"))).drop("value")
 
 
 def distribution(holdings: DataFrame) -> DataFrame:
@@ -31,8 +33,8 @@ def distribution(holdings: DataFrame) -> DataFrame:
 
     Spark spreads a distinct count over product and account, so a product that everyone holds makes no large task.
     """
-    counts = holdings.where("product IS NOT NULL").groupBy("product").agg(F.count_distinct("account_id").alias("num_accounts"))
-    return by_popularity(counts)
+    products = holdings.where("product IS NOT NULL").groupBy("product")
+    return by_popularity(products.agg(F.count_distinct("account_id").alias("num_accounts")))
 
 
 def by_popularity(counts: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def limits_by_product(holdings: DataFrame) -> DataFrame:
 @job
 def accounts_flattened_products(spark: SparkSession, source: Source) -> DataFrame:
     """Flatten the accounts to one row for each product held, with the credit limit."""
-    return holdings_of(read_collection(spark, source, "accounts")).drop("_id")
+    return holdings_of(read_collection(spark, source, "accounts")).select(*HOLDING_COLUMNS)
 
 
 @job

@@ -27,7 +27,8 @@ RULES = {
 
 def faulty_trades(documents: DataFrame, accounts: DataFrame) -> DataFrame:
     """The trades that break any of ``RULES``, as they arrived, with their ``broken_rules``."""
-    unknown = documents.select("account_id").distinct().join(accounts.select("account_id").distinct(), "account_id", "left_anti")
+    trading, known = (rows.select("account_id").distinct() for rows in (documents, accounts))
+    unknown = trading.join(known, "account_id", "left_anti")
     trades = trades_of(flag_keys(documents, unknown, "has_unknown_account", spread_by="_id"))
     names = F.concat_ws(",", *(F.when(F.expr(condition), rule) for rule, condition in RULES.items()))
     faulty = with_computed(trades, broken=names).where("broken <> ''")

@@ -20,5 +20,6 @@ TRADE_QUALITY_REPORT_SQL = f"""
         ]) AS rule
         FROM {trades_sql()} LEFT JOIN (SELECT DISTINCT account_id AS known_id FROM accounts) ON account_id = known_id
     )
-    SELECT rule, count(_id) AS trades, count(DISTINCT _id) AS documents FROM rules LEFT JOIN met USING (rule) GROUP BY ALL
+    SELECT rule, count(_id) AS trades, count(DISTINCT _id) AS documents
+    FROM rules LEFT JOIN met USING (rule) GROUP BY ALL
 """

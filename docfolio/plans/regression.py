@@ -64,7 +64,7 @@ def fit_until(rows: DataFrame, cutoff: str | date) -> DataFrame:
 
 
 def score(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Add ``actual`` and ``predicted``. ``models`` has one row for each of the two sides at most, so it is broadcast."""
+    """Add ``actual`` and ``predicted``. ``models`` has at most two rows, one for each side, so it is broadcast."""
     scored = rows.join(F.broadcast(models), "type", "left")
     return scored.withColumns({"actual": F.col(VALUE_MODEL.target), "predicted": VALUE_MODEL.prediction()})
 

@@ -39,7 +39,9 @@ _TRAINING = f"(SELECT * FROM {usable_sql()} WHERE NOT {_LATER})"
 _TESTING = f"(SELECT * FROM {usable_sql()} WHERE {_LATER})"
 SIDE_MODELS_SQL = _models_sql(_TRAINING, "type", "1 - 1e-12")
 
-REGRESSION_FEATURES_SQL = f"SELECT account_id, transaction_date, type, volume, unit_price, total_value FROM {usable_sql()}"
+REGRESSION_FEATURES_SQL = f"""
+    SELECT account_id, transaction_date, type, volume, unit_price, total_value FROM {usable_sql()}
+"""
 
 REGRESSION_PER_TYPE_TEMPORAL_SQL = f"""
     SELECT type, coef_volume, coef_unit_price, intercept, {_METRICS}

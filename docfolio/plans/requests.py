@@ -29,7 +29,7 @@ def parse_requests(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def record_poll(load: Load, entries: DataFrame) -> None:
-    """Add what changed since the last poll to ``request_changes``, and save this poll's names and times for the next."""
+    """Add what changed since the last poll to ``request_changes``, and save this poll's names and times."""
     now = json_files(entries).select("filename", "modified_at")
     changes = file_changes(load.table_or_empty("_known_requests", now), now)
     poll_no = F.lit(load.progress.get(POLLS)).cast("int").alias("poll_no")

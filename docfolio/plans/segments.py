@@ -64,7 +64,8 @@ def features_by_holding(holdings: DataFrame, totals: DataFrame) -> DataFrame:
 
 def features_by_account(accounts: DataFrame, totals: DataFrame) -> DataFrame:
     """One row for each account id: its highest credit limit beside its trading totals, with 0 for what is missing."""
-    limits = accounts.where("account_id IS NOT NULL").groupBy("account_id").agg(F.max("credit_limit").alias("credit_limit"))
+    identified = accounts.where("account_id IS NOT NULL")
+    limits = identified.groupBy("account_id").agg(F.max("credit_limit").alias("credit_limit"))
     return limits.join(totals, "account_id", "left").fillna(0, subset=FEATURES)
 
 

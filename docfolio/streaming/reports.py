@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from docfolio.jobs import job
 from docfolio.operators.frames import union_all
+from docfolio.operators.joins import flag_keys
 from docfolio.operators.normalize import as_roots
 from docfolio.operators.ordering import top_per_group
-from docfolio.operators.versions import KEY, newer_than, with_version_columns
+from docfolio.operators.versions import KEY, replacements
 from docfolio.plans.products import holdings_of
-from docfolio.plans.trades import SUMMARY_KEY, TOP, VOLUME_FIELDS, summarised, trades_of, volume_by_side
+from docfolio.plans.trades import SIDES, SUMMARY_KEY, TOP, VOLUME_FIELDS, summarised, trades_of
 from docfolio.session import cached, run_together
 from docfolio.sources.database import Database
 from docfolio.sources.schemas import ACCOUNT, CHANGE, UPDATES, trade_document
@@ -19,13 +20,40 @@ from docfolio.streaming.feeds import Stream
 from docfolio.warehouse.loading import Mode, load_tables
 from docfolio.warehouse.store import Load
 
+# Gets the versions that come and go, with ``sign`` 1 and -1, and the documents that were stored before, if any.
+Adjust = Callable[[Load, DataFrame, DataFrame | None], None]
 
-def add_up(keys: Sequence[str], *added: DataFrame, taken_back: DataFrame | None = None) -> DataFrame:
-    """Sum all other columns by ``keys``, with those of ``taken_back`` negated."""
-    measures = added[0].drop(*keys).columns
-    if taken_back is not None:
-        added = (*added, taken_back.withColumns({name: -F.col(name) for name in measures}))
-    return union_all(added).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+
+def added_to(load: Load, table: str, keys: Sequence[str], terms: DataFrame) -> DataFrame:
+    """The stored totals in ``table`` with the other columns of ``terms`` added to them, by ``keys``."""
+    both = union_all([terms, load.table_or_empty(table, terms)])
+    return both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in terms.drop(*keys).columns))
+
+
+def follow_changes(stream: Stream, collection: str, schema: str, adjust: Adjust) -> None:
+    """Start from a collection and follow the stream of its updates, letting ``adjust`` see each real change.
+
+    The current versions are stored under ``schema``, as a report must take back exactly what a replaced one added.
+    """
+    table = f"_documents__{stream.name}"
+
+    def apply(load: Load, changes: DataFrame, stored: DataFrame | None) -> None:
+        versions = as_roots(changes.where("sign > 0").drop("sign"), load.id)
+        run_together(
+            load.spark,
+            lambda: adjust(load, changes, stored),
+            lambda: load_tables(load, table, {table: versions}, Mode.MERGE),
+        )
+
+    def apply_batch(load: Load, batch: DataFrame) -> None:
+        stored = load.table(table)
+        with cached(replacements(batch, stored)) as changes:
+            apply(load, changes, stored)
+
+    if table not in stream.warehouse.snapshot().tables:
+        with stream.warehouse.load() as load:
+            apply(load, stream.database.collection(collection, schema).withColumn("sign", F.lit(1)), None)
+    stream.follow(UPDATES[collection], apply_batch, f"{CHANGE}, {schema}")
 
 
 @job
@@ -39,7 +67,7 @@ def stream_stock_summary(
     stream = Stream(spark, "stream_stock_summary", source, target, interval)
 
     def update(load: Load, documents: DataFrame) -> None:
-        arrived = summarised(trades_of(documents)).selectExpr(
+        terms = summarised(trades_of(documents)).selectExpr(
             *SUMMARY_KEY,
             "volume AS total_volume",
             "coalesce(total_value, 0D) AS total_value",
@@ -47,7 +75,7 @@ def stream_stock_summary(
             "unit_price AS price_sum",
             "int(unit_price IS NOT NULL) AS prices",
         )
-        totals = add_up(SUMMARY_KEY, arrived, load.table_or_empty("running_stock_summary", arrived))
+        totals = added_to(load, "running_stock_summary", SUMMARY_KEY, terms)
         load.replace("running_stock_summary", totals.withColumn("avg_price", F.try_divide("price_sum", "prices")))
 
     stream.follow("trade_buckets", update)
@@ -55,36 +83,6 @@ def stream_stock_summary(
     return summary.select(*SUMMARY_KEY, "total_volume", "total_value", "avg_price", "transactions")
 
 
-# Called with the stored documents before a micro-batch, and with the versions that it brings.
-Adjust = Callable[[Load, DataFrame, DataFrame], None]
-
-
-def follow_changes(stream: Stream, collection: str, schema: str, adjust: Adjust) -> None:
-    """Start from a collection and follow the stream of its updates, letting ``adjust`` see each real change.
-
-    The current versions are stored under ``schema``, as a report must take back exactly what a replaced one added.
-    """
-    table, updates, update_schema = f"_documents__{stream.name}", UPDATES[collection], f"{CHANGE}, {schema}"
-
-    def apply(load: Load, versions: DataFrame) -> None:
-        stored = load.table_or_empty(table, versions).select(*versions.columns)
-        run_together(
-            load.spark,
-            lambda: adjust(load, stored, versions),
-            lambda: load_tables(load, table, {table: as_roots(versions, load.id)}, Mode.MERGE),
-        )
-
-    def apply_newer(load: Load, batch: DataFrame) -> None:
-        with cached(newer_than(batch, load.table(table))) as versions:
-            apply(load, versions)
-
-    if table not in stream.warehouse.snapshot().tables:
-        originals = stream.database.collection(collection, schema)
-        with stream.warehouse.load() as load:
-            apply(load, with_version_columns(originals, stream.database.collection(updates, update_schema)))
-    stream.follow(updates, apply_newer, update_schema)
-
-
 @job
 def stream_top_stocks(
     spark: SparkSession,
@@ -96,12 +94,10 @@ def stream_top_stocks(
     """Publish the most bought and most sold stocks after each batch of changed trades, taking back replaced ones."""
     stream = Stream(spark, "stream_top_stocks", source, target, interval)
 
-    def volumes(documents: DataFrame) -> DataFrame:
-        return volume_by_side(summarised(trades_of(documents)), "volume")
-
-    def adjust(load: Load, stored: DataFrame, versions: DataFrame) -> None:
-        gained, lost = volumes(versions), volumes(stored.join(versions, KEY, "left_semi"))
-        totals = add_up(["stock", "type"], gained, load.table_or_empty("running_stock_volumes", gained), taken_back=lost)
+    def adjust(load: Load, changes: DataFrame, _stored: DataFrame | None) -> None:
+        trades = summarised(trades_of(changes)).where(F.col("type").isin(*SIDES))
+        terms = trades.selectExpr("stock", "type", "sign * volume AS total_volume")
+        totals = added_to(load, "running_stock_volumes", ["stock", "type"], terms)
         totals = load.replace("running_stock_volumes", totals.where("total_volume > 0"))
         ranked = top_per_group(totals, ["type"], [F.desc("total_volume"), "stock"], count, "rank_no")
         load.publish("stock_rankings", ranked.select("type", "rank_no", "stock", "total_volume"))
@@ -121,9 +117,9 @@ def stream_product_report(
     """
     stream = Stream(spark, "stream_product_report", source, target, interval)
 
-    def adjust(load: Load, stored: DataFrame, versions: DataFrame) -> None:
-        change = _tally_change(stored, versions)
-        tally = add_up(["product", "credit_limit"], change, load.table_or_empty("running_product_tally", change))
+    def adjust(load: Load, changes: DataFrame, stored: DataFrame | None) -> None:
+        documents = changes if stored is None else union_all([changes, _siblings(changes, stored)])
+        tally = added_to(load, "running_product_tally", ["product", "credit_limit"], _tally_terms(documents))
         tally = load.replace("running_product_tally", tally.where("holdings > 0 OR accounts > 0"))
         load.publish("product_report", _product_report(tally))
 
@@ -131,27 +127,22 @@ def stream_product_report(
     return stream.warehouse.table("product_report")
 
 
-def _tally_change(stored: DataFrame, versions: DataFrame) -> DataFrame:
-    """What new versions add to or take from each product's ``holdings`` at each limit, and from its ``accounts``."""
-    replaced = stored.join(versions, KEY, "left_semi")
-    siblings = stored.join(union_all([replaced, versions]), "account_id", "left_semi").join(versions, KEY, "left_anti")
-    holdings = union_all(
-        holdings_of(documents).selectExpr("*", f"{before} AS before", f"{after} AS after")
-        for documents, before, after in [(replaced, 1, 0), (siblings, 1, 1), (versions, 0, 1)]
-    )
-    by_limit_and_by_account = holdings.where("product IS NOT NULL").groupingSets(
+def _siblings(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The documents that stay as they are but share an account id with a change, with ``sign`` 0."""
+    flagged = flag_keys(stored, changes.select("account_id").distinct(), "shares_id", spread_by=KEY)
+    return flagged.where("shares_id").join(changes, KEY, "left_anti").withColumn("sign", F.lit(0))
+
+
+def _tally_terms(documents: DataFrame) -> DataFrame:
+    """How signed documents change each product's ``holdings`` at each limit, and its ``accounts`` (under no limit)."""
+    holdings = holdings_of(documents).where("product IS NOT NULL")
+    by_limit_and_by_account = holdings.groupingSets(
         [["product", "credit_limit"], ["product", "account_id"]], "product", "credit_limit", "account_id"
     )
     return by_limit_and_by_account.agg(
-        F.expr("sum(after - before) AS holdings"),
-        F.expr("max(after) - max(before) AS accounts"),
-        F.expr("grouping(account_id) = 1 AS is_by_limit"),
-    ).selectExpr(
-        "product",
-        "credit_limit",
-        "IF(is_by_limit, holdings, 0) AS holdings",
-        "IF(account_id IS NULL, 0L, accounts) AS accounts",
-    )
+        F.expr("IF(grouping(credit_limit) = 0, sum(sign), 0) AS holdings"),
+        F.expr("IF(account_id IS NULL, 0, int(any(sign >= 0)) - int(any(sign <= 0))) AS accounts"),
+    ).drop("account_id")
 
 
 def _product_report(tally: DataFrame) -> DataFrame:

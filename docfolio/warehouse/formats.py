@@ -20,7 +20,7 @@ WRITE_OPTIONS = {"csv": {**_CSV, "maxRecordsPerFile": "1000000"}, "json": UTC_TE
 
 # CSV holds null as an empty field and empty text as "". The reader keeps them apart only if its own marker for null
 # is some other text, here a string of Unicode noncharacters that is never written to a file.
-READ_OPTIONS = {"csv": {**_CSV, "multiLine": "true", "nullValue": "﷐null﷯"}, "json": UTC_TEXT_OPTIONS}
+READ_OPTIONS = {"csv": {**_CSV, "multiLine": "true", "nullValue": "\ufdd0null\ufdef"}, "json": UTC_TEXT_OPTIONS}
 
 
 def writer(rows: DataFrame, format: str) -> DataFrameWriter:

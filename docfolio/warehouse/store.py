@@ -176,7 +176,7 @@ class Load(Snapshot):
 
 
 class Warehouse:
-    """The warehouse in the folder ``path``, or a new one under ``spark.checkpoint.dir``. It has one writer at a time."""
+    """The warehouse in the folder ``path``, or a new one under ``spark.checkpoint.dir``, for one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = configure(spark)

@@ -6,12 +6,12 @@ from tests.support import trade, utc
 
 ACCOUNTS = [
     ("a1", 1, 3000, ["Fund", " Fund\t", "fund", None, "", " \n"]),
-    ("a2", 1, 10000, [" Fund　", 'Gilt "A", B', "two\r\nlines"]),
+    ("a2", 1, 10000, ["\u00a0Fund\u3000", 'Gilt "A", B', "two\r\nlines"]),
     ("a3", None, None, ["Orphan", "Fund"]),
     ("a4", 2, 0, []),
     ("a5", 3, 500, None),
     ("a6", 5_000_000_000, None, ["null", "NA", "back\\slash", "#first"]),
-    ("a7", 4, 700, ["Épargne", "Épargne"]),
+    ("a7", 4, 700, ["Épargne", "E\u0301pargne"]),
 ]
 
 ACCOUNT_UPDATES = [
@@ -29,20 +29,21 @@ ACCOUNT_UPDATES = [
 
 # Enough trades of one stock, over three years, for models by stock and by year.
 REGULAR_TRADES = [
-    trade(f"{2014 + n % 3}-{1 + n % 2:02d}-{1 + n % 28:02d}", 1 + n, "buy", "reg", str(2 + n % 7), str((1 + n) * (2 + n % 7)))
-    for n in range(99)
+    trade(f"{2014 + n % 3}-0{1 + n % 2}-{1 + n % 28:02d}", n, "buy", "reg", str(2 + n % 7), str(n * (2 + n % 7)))
+    for n in range(1, 100)
 ]
 CONSTANT_PRICE_TRADES = [trade(f"{2015 + n // 35}-02-01", n, "sell", "flat", "0.1", str(n / 10)) for n in range(40)]
+NO_NUMBERS = (None, "", "n/a", "1,2", "1.2.3", "NaN", "Infinity", "1d")
 
 TRADE_BUCKETS = [
     ("t1", 1, [trade(), trade(), None, trade(code="BUY", price=" 3.5 ", total="35E-1"), trade(code=" buy")]),
     ("t2", 1, [trade("2015-12-31T23:59:59.999", code="Sell"), trade("2016-01-01", code="sell"), trade(None)]),
     ("t3", None, [trade(amount=0), trade(amount=-4, total="-2.5"), trade(amount=None), trade(symbol=None)]),
     ("t4", 77, [trade(symbol=symbol, amount=1250, code="sell") for symbol in ("", "NA", "null", " a,b ", 'q"', "AAA")]),
-    ("t5", 2, [trade(symbol="bad", price=text, total=text) for text in ("", "n/a", "1,2", "1.2.3", "NaN", "Infinity", "1d")]),
+    ("t5", 2, [trade(symbol="bad", price=text, total=text) for text in NO_NUMBERS]),
     ("t6", 3, []),
     ("t7", 3, None),
-    ("t8", 4, [trade("1969-12-31T23:59:59.5", code="ÜBER"), trade(code=None), trade(code=""), trade(price=None, total=None)]),
+    ("t8", 4, [trade("1969-12-31T23:59:59.5", code="ÜBER"), trade(code=None), trade(code=""), trade(price=None)]),
     ("t9", 5_000_000_000, REGULAR_TRADES + CONSTANT_PRICE_TRADES),
     ("ta", 4, [trade("2012-05-05", 999_999, symbol="gone"), trade("2009-12-31", symbol="stale")]),
 ]
@@ -66,7 +67,16 @@ def _customer(key: str, **fields) -> str:
 
 CUSTOMER_LINES = [
     (1, _customer("c1", userName="ada", riskScore=3, accounts=[1, {"$numberLong": "1"}, None, "2", 4.5, 77])),
-    (1, _customer("c2", userName=7, email=None, address="nowhere", birthDate={"$date": "1960-02-03T04:05:06.789+02:00"})),
+    (
+        1,
+        _customer(
+            "c2",
+            userName=7,
+            email=None,
+            address="nowhere",
+            birthDate={"$date": "1960-02-03T04:05:06.789+02:00"},
+        ),
+    ),
     (1, None),
     (1, ""),
     (1, '{"_id": {"$oid": "cut'),
@@ -78,13 +88,52 @@ CUSTOMER_LINES = [
     (2, ' {"userName" : "\\u0062o\\n", "_id": {"$oid": "c3"}, "UserName": "other", "riskScore": "42"}\n'),
     (2, _customer("c4", riskScore="high", active="yes", birthDate={"$date": {"$numberLong": "-1"}}, accounts="none")),
     (2, _customer("c5", riskScore=41.0, active=1, birthDate={"$date": "2001-01-01T00:00:00"}, tiers={"tierName": "x"})),
-    (2, _customer("c6", riskScore=True, loyaltyPoints={"$numberLong": "9007199254740993"}, accounts=[1, 5_000_000_000])),
-    (2, _customer("c7", riskScore={"$numberDecimal": "4"}, loyaltyPoints=1.5, address={"city": "", "geoPoint": {"lat": 3}})),
-    (2, _customer("c7", riskScore="", tiers=[None, 5, {"tierName": "jade", "benefits": ["a", "a", None]}, {"benefits": 1}])),
+    (
+        2,
+        _customer("c6", riskScore=True, loyaltyPoints={"$numberLong": "9007199254740993"}, accounts=[1, 5_000_000_000]),
+    ),
+    (
+        2,
+        _customer(
+            "c7",
+            riskScore={"$numberDecimal": "4"},
+            loyaltyPoints=1.5,
+            address={"city": "", "geoPoint": {"lat": 3}},
+        ),
+    ),
+    (
+        2,
+        _customer(
+            "c7",
+            riskScore="",
+            tiers=[None, 5, {"tierName": "jade", "benefits": ["a", "a", None]}, {"benefits": 1}],
+        ),
+    ),
     (5, _customer("c1", riskScore="99999999999999999999", contactPrefs={"optIn": False}, tiers=[], accounts=[4])),
-    (5, _customer("c8", contactPrefs={"optIn": "no"}, tiers=[{"since": {"$date": "2015-10-28T02:00:00Z"}}, {"since": {"$date": "soon"}}])),
-    (5, _customer("ca", avatar={"$binary": {"base64": "AP8=", "subType": "00"}}, lastSeen={"$timestamp": {"t": 5, "i": 1}})),
-    (5, _customer("cb", alertRule={"$regularExpression": {"pattern": "^a", "options": "i"}}, avatar={"$binary": {"base64": "!"}})),
+    (
+        5,
+        _customer(
+            "c8",
+            contactPrefs={"optIn": "no"},
+            tiers=[{"since": {"$date": "2015-10-28T02:00:00Z"}}, {"since": {"$date": "soon"}}],
+        ),
+    ),
+    (
+        5,
+        _customer(
+            "ca",
+            avatar={"$binary": {"base64": "AP8=", "subType": "00"}},
+            lastSeen={"$timestamp": {"t": 5, "i": 1}},
+        ),
+    ),
+    (
+        5,
+        _customer(
+            "cb",
+            alertRule={"$regularExpression": {"pattern": "^a", "options": "i"}},
+            avatar={"$binary": {"base64": "!"}},
+        ),
+    ),
     (5, _customer("cc", extraFields={"two": {"$oid": "a", "more": {"$oid": "b"}}, "none": {}, "tiny": 1e-5})),
     (1, _customer("c8", userName="arrived in an earlier batch")),
 ]
@@ -117,16 +166,33 @@ def _month(year: int, month: int | None):
     return month and utc(f"{year}-{month:02d}-01")
 
 
-TEXTS = [None, "", ' two\r\nlines "quoted" \\   é 😀 ']
+TEXTS = [None, "", ' two\r\nlines "quoted" \\ \u2028 é 😀 ']
 LISTS = [None, [], ["Drama", None, "Drama"], ["drama"], ["Drama"]]
 RATINGS = [(7.5, 100), None, (None, 99), (1.0, 500)]
-REVIEWS = [None, [], [None, ("r", None, 5, "ok", ["x", None, "", "x"]), ("s", None, None, None, None), (None, None, 1, "", ["y"])]]
+REVIEWS = [
+    None,
+    [],
+    [None, ("r", None, 5, "ok", ["x", None, "", "x"]), ("s", None, None, None, None), (None, None, 1, "", ["y"])],
+]
 HOSTS = [None, ("h", None, ["mail", "mail"])]
 ADDRESSES = [("street", "town", (1.5, None)), None, (None, "town", None)]
 
 
-def _cycle(values: list, position: int):
-    return values[position % len(values)]
+def _pick(turn: int, *choices: list) -> list:
+    return [values[turn % len(values)] for values in choices]
+
+
+def _comment(key: str, batch: int, month: int | None) -> tuple:
+    return (key, batch, "m1", f"writer {batch}", *_pick(batch, TEXTS[::-1], TEXTS), _month(2005, month))
+
+
+def _movie(key: str, batch: int, month: int | None) -> tuple:
+    plot, genres, rating = _pick(batch + len(key), TEXTS, LISTS, RATINGS)
+    return (key, batch, key, 1990 + batch, None, 90, plot, genres, rating, _month(2016, month))
+
+
+def _listing(key: str, batch: int, month: int | None) -> tuple:
+    return (key, batch, key, "NaN", *_pick(batch, LISTS, HOSTS, ADDRESSES, REVIEWS), _month(2017, month))
 
 
 BODIES = {
@@ -150,18 +216,9 @@ COLLECTIONS = {
     "trade_buckets": TRADE_BUCKETS,
     "trade_updates": TRADE_UPDATES,
     "customer_export": [(line_id, batch_no, text) for line_id, (batch_no, text) in enumerate(CUSTOMER_LINES)],
-    "movie_comments": [
-        (key, batch, "m1", f"writer {batch}", _cycle(TEXTS, batch + 1), _cycle(TEXTS, batch), _month(2005, month))
-        for key, batch, month in CURSOR_STORY
-    ],
-    "movies": [
-        (key, batch, key, 1990 + batch, None, 90, _cycle(TEXTS, batch), _cycle(LISTS, batch + len(key)), _cycle(RATINGS, batch + len(key)), _month(2016, month))
-        for key, batch, month in CURSOR_STORY
-    ],
-    "listings": [
-        (key, batch, key, "NaN", _cycle(LISTS, batch), _cycle(HOSTS, batch), _cycle(ADDRESSES, batch), _cycle(REVIEWS, batch), _month(2017, month))
-        for key, batch, month in CURSOR_STORY
-    ],
+    "movie_comments": [_comment(*version) for version in CURSOR_STORY],
+    "movies": [_movie(*version) for version in CURSOR_STORY],
+    "listings": [_listing(*version) for version in CURSOR_STORY],
     "request_files": [
         *((name, 1, utc("2020-01-01"), True, body) for name, body in BODIES.items()),
         ("folder.json", 1, utc("2020-01-01"), False, None),

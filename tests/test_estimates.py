@@ -33,7 +33,8 @@ def test_active_accounts_are_close_and_come_from_the_stored_sketches(spark, data
 def test_heavy_traders_are_all_found(spark, database):
     pairs = f"""
         SELECT type, account_id, stock, [sum(volume), sum(sum(volume)) OVER (PARTITION BY type)]::DOUBLE[]
-        FROM {trades_sql()} WHERE volume > 0 AND type IN ('buy', 'sell') AND account_id IS NOT NULL AND stock IS NOT NULL
+        FROM {trades_sql()}
+        WHERE volume > 0 AND type IN ('buy', 'sell') AND account_id IS NOT NULL AND stock IS NOT NULL
         GROUP BY type, account_id, stock
     """
     exact, found = by_key(run_sql(database, pairs)), by_key(estimates.approx_heavy_traders(spark, database))
@@ -61,5 +62,5 @@ def test_the_sample_is_a_fair_part_of_the_predictions(spark, database):
     for side, rows in scored.to_pandas().groupby("type"):
         everything, taken = np.sort(rows.actual), np.sort([row[3] for row in sample if row[2] == side])
         assert len(taken) == min(1000, len(everything))
-        gaps = taken.searchsorted(everything, "right") / len(taken) - everything.searchsorted(everything, "right") / len(everything)
-        assert np.abs(gaps).max() <= 0.06
+        shares = [values.searchsorted(everything, "right") / len(values) for values in (taken, everything)]
+        assert np.abs(shares[0] - shares[1]).max() <= 0.06

@@ -14,7 +14,8 @@ START = date(2012, 1, 1)
 
 
 def series(spark, days, values):
-    return spark.createDataFrame([(START + timedelta(int(d)), float(y)) for d, y in zip(days, values)], "ds date, y double")
+    rows = [(START + timedelta(int(day)), float(value)) for day, value in zip(days, values)]
+    return spark.createDataFrame(rows, "ds date, y double")
 
 
 def by_day(rows):
@@ -41,14 +42,15 @@ def coverage(rows):
 def error_of_line(rows, cycles=()):
     """The mean squared error of the best straight line with the given cycles."""
     days = day_numbers(rows)
-    waves = [wave(2 * np.pi * n * days / period) for period, count in cycles for n in range(1, count + 1) for wave in (np.sin, np.cos)]
-    design = np.column_stack([np.ones(len(days)), days - days[0], *waves])
+    angles = [2 * np.pi * n * days / period for period, count in cycles for n in range(1, count + 1)]
+    design = np.column_stack([np.ones(len(days)), days - days[0], *np.sin(angles), *np.cos(angles)])
     return np.square(rows.y - design @ np.linalg.lstsq(design, rows.y.to_numpy(float))[0]).mean()
 
 
 def test_a_planted_bend_and_cycles_are_continued(spark):
     random, days = np.random.default_rng(0), np.arange(1130)
-    truth = 100 + 0.1 * days - 0.15 * np.maximum(days - 500, 0) + 8 * (days % 7 == 2) + 10 * np.sin(days * 2 * np.pi / 365.25)
+    trend = 100 + 0.1 * days - 0.15 * np.maximum(days - 500, 0)
+    truth = trend + 8 * (days % 7 == 2) + 10 * np.sin(days * 2 * np.pi / 365.25)
     seen = days[(days < 1100) & (days % 10 != 3)]
     rows = by_day(forecast(series(spark, seen, truth[seen] + random.normal(0, 2, len(seen)))))
     assert rows.ds.tolist() == [START + timedelta(int(day)) for day in [*seen, *days[1100:]]]
@@ -57,7 +59,9 @@ def test_a_planted_bend_and_cycles_are_continued(spark):
     assert (rows.yhat_upper - rows.yhat_lower)[-30:].is_monotonic_increasing
 
 
-@pytest.mark.parametrize(("days", "weekly", "yearly"), [(14, False, False), (15, True, False), (730, True, False), (731, True, True)])
+@pytest.mark.parametrize(
+    ("days", "weekly", "yearly"), [(14, False, False), (15, True, False), (730, True, False), (731, True, True)]
+)
 def test_a_cycle_needs_two_periods_of_history(spark, days, weekly, yearly):
     rows = by_day(forecast(series(spark, range(days), np.random.default_rng(1).poisson(20, days))))
     assert (rows.weekly.any(), rows.yearly.any()) == (weekly, yearly)
@@ -65,9 +69,11 @@ def test_a_cycle_needs_two_periods_of_history(spark, days, weekly, yearly):
 
 def test_tiny_and_noiseless_series(spark):
     assert forecast(series(spark, [0], [5])).count() == 0
-    assert by_day(forecast(series(spark, [0, 2], [1, 3]), horizon=1)).yhat.tolist() == pytest.approx([1, 3, 4], abs=1e-3)
-    for values in ([7] * 800, [0] * 800):
-        assert by_day(forecast(series(spark, range(800), values))).yhat.tolist() == pytest.approx([values[0]] * 830, abs=1e-6)
+    line = by_day(forecast(series(spark, [0, 2], [1, 3]), horizon=1))
+    assert line.yhat.tolist() == pytest.approx([1, 3, 4], abs=1e-3)
+    for level in (7, 0):
+        flat = by_day(forecast(series(spark, range(800), [level] * 800)))
+        assert flat.yhat.tolist() == pytest.approx([level] * 830, abs=1e-6)
     assert np.isfinite(by_day(forecast(series(spark, [0, 7, 7000], [1, 9, 2])))[list(OUTPUTS)].to_numpy()).all()
 
 

@@ -29,19 +29,12 @@ from docfolio.plans import (
 from docfolio.streaming import documents, documents_sql, models, models_sql, reports, reports_sql
 from tests.support import assert_rows, run_sql
 
-
-def load_five_collections(spark, source):
-    collections = ["accounts", "trade_buckets", "movie_comments", "movies", "listings"]
-    return ingestion.load_database_replace(spark, source, collections=collections)
-
-
 JOBS = {
     ingestion.ingest_accounts_and_trades: ingestion_sql.INGEST_ACCOUNTS_AND_TRADES_SQL,
     ingestion.join_account_products: ingestion_sql.JOIN_ACCOUNT_PRODUCTS_SQL,
     ingestion.join_transaction_items: ingestion_sql.JOIN_TRANSACTION_ITEMS_SQL,
     ingestion.load_change_report: ingestion_sql.LOAD_CHANGE_REPORT_SQL,
     ingestion.compact_listing_history: ingestion_sql.COMPACT_LISTING_HISTORY_SQL,
-    load_five_collections: ingestion_sql.LOAD_DATABASE_REPLACE_SQL,
     cursor_loads.load_comments_incremental: cursor_loads_sql.LOAD_COMMENTS_INCREMENTAL_SQL,
     cursor_loads.load_movies_since_2016: cursor_loads_sql.LOAD_MOVIES_SINCE_2016_SQL,
     cursor_loads.load_listings_append: cursor_loads_sql.LOAD_LISTINGS_APPEND_SQL,

@@ -11,7 +11,8 @@ def test_the_monthly_run_publishes_what_the_single_jobs_return(spark, database,
     counts = dict(monthly.monthly_analytics_run(spark, database, target, str(tmp_path / "out")).collect())
     published = Warehouse(spark, str(tmp_path / "out")).snapshot()
     assert len(counts) == 16
-    assert counts.keys() - SQL_BY_NAME.keys() == {"elbow_curve", "account_clusters", "regression_per_type", "forecast_daily"}
+    without_sql = {"elbow_curve", "account_clusters", "regression_per_type", "forecast_daily"}
+    assert counts.keys() - SQL_BY_NAME.keys() == without_sql
     for name in counts.keys() & SQL_BY_NAME.keys():
         expected = run_sql(database, SQL_BY_NAME[name])
         assert_rows(published.table(name), expected)
@@ -43,11 +44,11 @@ def test_a_batch_rewrites_only_the_months_that_it_touches(spark, tmp_path, targe
     warehouse, name = Warehouse(spark, target), refresh.CURRENT_SUMMARY
     latest = warehouse.snapshot()
     before, after = set(warehouse.snapshot(latest.number - 1).tables[name].folders), set(latest.tables[name].folders)
-    kept, dropped, added = ([folder[-10:] for folder in part] for part in (before & after, before - after, after - before))
-    assert (kept, dropped, added) == (["2012-01-01"], ["2012-02-01"], ["2012-03-01"])
+    for folders, month in [(before & after, "2012-01"), (before - after, "2012-02"), (after - before, "2012-03")]:
+        assert [folder.split("/")[-1] for folder in folders] == [f"month={month}-01"]
 
 
-def test_a_full_refresh_finds_the_collections_and_leaves_nothing_of_the_earlier_load(spark, awkward_database, tmp_path, target):
+def test_a_full_refresh_finds_the_collections_and_replaces_everything(spark, awkward_database, tmp_path, target):
     ingestion.ingest_accounts_and_trades(spark, awkward_database, target)
     earlier = Warehouse(spark, target).snapshot()
     source = write_database(tmp_path / "source", accounts=awkward.ACCOUNTS[-1:], movie_comments=[])

@@ -42,7 +42,8 @@ def test_fields_that_flatten_to_one_name_are_rejected(spark, fields):
 
 
 def test_each_kept_version_has_a_row_id_of_its_own(spark):
-    versions = spark.createDataFrame([("a", 1, 11), ("a", 11, 1), ("a@1", 1, 1)], "_id string, batch_no int, line_id int")
+    rows = [("a", 1, 11), ("a", 11, 1), ("a@1", 1, 1)]
+    versions = spark.createDataFrame(rows, "_id string, batch_no int, line_id int")
     loads = [normalize(versions, "t", load_id, versioned=True)["t"] for load_id in ("1", "2")]
     assert loads[0].union(loads[1]).select("_row_id").distinct().count() == 6
 
@@ -56,7 +57,8 @@ def test_the_root_table_has_every_listing_with_a_repeatable_id(spark, database):
     roots = ingestion.normalize_root(spark, database)
     assert_rows(roots.drop(*LINK_COLUMNS), run_sql(database, expected))
     assert roots.select("_row_id").dropna().distinct().count() == roots.count()
-    assert_rows(roots.select("_id", "_row_id"), ingestion.normalize_root(spark, database, "later").select("_id", "_row_id"))
+    again = ingestion.normalize_root(spark, database, "later")
+    assert_rows(roots.select("_id", "_row_id"), again.select("_id", "_row_id"))
 
 
 def test_tags_link_to_their_review_and_listing(spark, database, target):

@@ -8,7 +8,7 @@ from docfolio.operators import joins, ordering
 from docfolio.operators.frames import small_table, with_computed
 from docfolio.operators.sampling import sample_per_group
 from docfolio.operators.sketches import distinct_estimate, heavy_hitters
-from docfolio.operators.versions import newer_than, unseen
+from docfolio.operators.versions import newer_than, replacements, unseen
 from tests.support import assert_rows, physical_plan
 
 
@@ -61,8 +61,10 @@ def test_only_newer_versions_pass(spark):
     schema = "_id string, batch_no int, change_id bigint"
     stored = spark.createDataFrame([("first", None, None), ("same", 2, 5), ("ahead", 2, 1), ("behind", 1, 9)], schema)
     arrivals = [("first", 1, 1), ("same", 2, 5), ("ahead", 1, 9), ("behind", 2, 1), ("new", 1, 1), ("new", 1, 2)]
-    passed = newer_than(spark.createDataFrame(arrivals, schema), stored)
-    assert_rows(passed, [("first", 1, 1), ("behind", 2, 1), ("new", 1, 2)])
+    arrived, newer = spark.createDataFrame(arrivals, schema), [("first", 1, 1), ("behind", 2, 1), ("new", 1, 2)]
+    assert_rows(newer_than(arrived, stored), newer)
+    replaced = [("first", None, None, -1), ("behind", 1, 9, -1)]
+    assert_rows(replacements(arrived, stored), [*((*row, 1) for row in newer), *replaced])
 
 
 def test_only_unseen_keys_pass_and_each_once(spark):
@@ -71,8 +73,8 @@ def test_only_unseen_keys_pass_and_each_once(spark):
 
 
 def test_a_computed_column_is_not_copied_into_filters(spark):
-    rows = with_computed(spark.range(5), digest=F.sha1(F.col("id").cast("string"))).where("digest > '5' AND digest < 'c'")
-    assert physical_plan(rows).count("sha1(") == 1
+    rows = with_computed(spark.range(5), digest=F.sha1(F.col("id").cast("string")))
+    assert physical_plan(rows.where("digest > '5' AND digest < 'c'")).count("sha1(") == 1
 
 
 def test_a_small_table_keeps_doubles_exactly(spark):

@@ -54,7 +54,8 @@ def test_walking_forward_stays_accurate_far_from_zero(spark):
     rows = [("all", int(number), *row) for number, row in zip(period, table.tolist())]
     frame = spark.createDataFrame(rows, "name string, period int, a double, b double, y double")
     for row in MODEL.walk_forward(frame, ["name"], "period").where("train_rows > 0").collect():
-        assert row[4:] == pytest.approx(least_squares(table[period < row.period], table[period == row.period]), rel=1e-6)
+        expected = least_squares(table[period < row.period], table[period == row.period])
+        assert row[4:] == pytest.approx(expected, rel=1e-6)
 
 
 def test_the_random_split_is_fair_and_is_the_one_that_the_model_uses(spark, sample_database, target):
@@ -69,19 +70,21 @@ def test_the_random_split_is_fair_and_is_the_one_that_the_model_uses(spark, samp
     def part(group, name):
         return group[group.split == name][["volume", "unit_price", "total_value"]].to_numpy()
 
-    expected = [(side, *least_squares(part(group, "train"), part(group, "test"))) for side, group in rows.groupby("type")]
+    expected = [(side, *least_squares(part(own, "train"), part(own, "test"))) for side, own in rows.groupby("type")]
     assert_rows(regression.regression_per_type(spark, sample_database, target), expected)
     stored = Warehouse(spark, target).snapshot()
     assert stored.table("regression_features").count() == len(rows)
-    errors = stored.table("regression_per_type_predictions").groupBy("type").agg(F.expr("avg(pow(actual - predicted, 2))"))
+    predictions = stored.table("regression_per_type_predictions")
+    errors = predictions.groupBy("type").agg(F.expr("avg(pow(actual - predicted, 2))"))
     assert_rows(errors, [(side, mse) for side, *_, mse, _ in expected])
 
 
 def test_both_sides_are_reported_without_any_trades(spark, empty_database):
-    assert_rows(regression.regression_per_type(spark, empty_database), [(side, *[None] * 5) for side in ("buy", "sell")])
+    assert_rows(regression.regression_per_type(spark, empty_database), [("buy", *[None] * 5), ("sell", *[None] * 5)])
 
 
 def test_the_cutoff_decides_which_trades_are_tested(spark, awkward_database, target):
     regression.regression_per_type_temporal(spark, awkward_database, target, cutoff="2014-12-31")
     later = run_sql(awkward_database, f"SELECT _id, list_idx FROM {usable_sql()} WHERE year(transaction_date) > 2014")
-    assert_rows(Warehouse(spark, target).table("regression_per_type_temporal_predictions").select("_id", "list_idx"), later)
+    predictions = Warehouse(spark, target).table("regression_per_type_temporal_predictions")
+    assert_rows(predictions.select("_id", "list_idx"), later)

@@ -20,7 +20,7 @@ def lloyd(points, centres):
     labels = None
     for _ in range(300):
         before, labels = labels, nearest(points, centres)
-        centres = np.array([points[labels == j].mean(axis=0) if j in labels else centre for j, centre in enumerate(centres)])
+        centres = np.array([points[labels == j].mean(axis=0) if j in labels else at for j, at in enumerate(centres)])
         if np.array_equal(before, labels):
             break
     return labels, centres
@@ -113,12 +113,13 @@ def test_account_clusters_are_good_and_match_their_profiles(spark, filled_databa
     assert_good_clustering(clusters)
     assert len(Warehouse(spark, target).snapshot().tables) == 3
 
-    raw = np.array([row[1:] for row in rows_of(run_sql(filled_database, segments_sql.ACCOUNT_TRANSACTION_FEATURES_SQL))])
+    raw = np.array(rows_of(run_sql(filled_database, segments_sql.ACCOUNT_TRANSACTION_FEATURES_SQL).select(FEATURES)))
     expected = []
     for cluster, members in clusters.toPandas().groupby("cluster"):
         points = members[list(FEATURES)].to_numpy()
         means = raw.mean(axis=0) + raw.std(axis=0) * points.mean(axis=0)
-        expected.append((cluster, len(points), members.account_id.nunique(), *means, len(points) * points.var(axis=0).sum()))
+        spread = len(points) * points.var(axis=0).sum()
+        expected.append((cluster, len(points), members.account_id.nunique(), *means, spread))
     assert_rows(segments.segment_profiles(spark, filled_database), expected)
 
 

@@ -77,4 +77,5 @@ def test_a_later_request_is_answered_from_the_trades_as_they_are_then(spark, tmp
         write_collection(tmp_path / "request_files" / f"{poll}.parquet", "request_files", listing)
         answers = models.stream_forecast_requests(spark, str(tmp_path), target, horizon=1)
     assert_rows(answers.selectExpr("filename", "day(ds)"), [("kept.json", 3), ("edited.json", 3), ("edited.json", 10)])
-    assert_rows(Warehouse(spark, target).table("rejected_requests").drop("modified_at"), [("bad.json", "bad_field", "{}")])
+    rejected = Warehouse(spark, target).table("rejected_requests")
+    assert_rows(rejected.drop("modified_at"), [("bad.json", "bad_field", "{}")])

@@ -15,6 +15,8 @@ from docfolio.warehouse.formats import reader
 from docfolio.warehouse.loading import compact, load_documents
 from tests.support import assert_rows, physical_plan, rows_of, stopping_before_load, utc
 
+BATCHES = st.dictionaries(st.sampled_from("abcd"), st.none() | st.lists(st.integers(0, 9)))
+
 
 def load_lists(warehouse, lists, mode):
     documents = warehouse.spark.createDataFrame(list(lists.items()), "_id string, items array<int>").coalesce(1)
@@ -38,7 +40,7 @@ def test_a_merge_leaves_no_child_row_of_a_replaced_version(warehouse):
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.dictionaries(st.sampled_from("abcd"), st.none() | st.lists(st.integers(0, 9))), min_size=2, max_size=4))
+@given(st.lists(BATCHES, min_size=2, max_size=4))
 def test_merging_batches_equals_updating_a_dict_even_if_the_last_is_replayed(spark, batches):
     warehouse, expected = Warehouse(spark), {}
     for batch in [*batches, batches[-1]]:
@@ -50,7 +52,8 @@ def test_merging_batches_equals_updating_a_dict_even_if_the_last_is_replayed(spa
 def test_appended_versions_keep_their_own_children(warehouse):
     load_lists(warehouse, {"a": [1, 2]}, Mode.APPEND)
     load_lists(warehouse, {"a": [3]}, Mode.APPEND)
-    joined = join_children(warehouse.table("lists").withColumn("load", F.col("_load_id").cast("int")), warehouse.table("lists__items"))
+    versions = warehouse.table("lists").withColumn("load", F.col("_load_id").cast("int"))
+    joined = join_children(versions, warehouse.table("lists__items"))
     assert_rows(joined.select("load", "value"), [(1, 1), (1, 2), (2, 3)])
 
 
@@ -145,7 +148,12 @@ def test_new_columns_are_added_and_conflicts_go_to_variants(spark, warehouse):
     assert stored.columns == ["_id", "score", "note", "score__v_text", "score__v_double"]
     assert_rows(
         stored,
-        [("a", 1, None, None, None), ("b", 2, "new", None, None), ("c", None, None, "high", None), ("d", None, None, None, 0.5)],
+        [
+            ("a", 1, None, None, None),
+            ("b", 2, "new", None, None),
+            ("c", None, None, "high", None),
+            ("d", None, None, None, 0.5),
+        ],
     )
 
 
@@ -168,9 +176,9 @@ def test_only_the_listed_partitions_are_replaced(spark, warehouse):
 
 @pytest.mark.parametrize("format", ["csv", "json"])
 def test_any_text_survives_a_round_trip(spark, warehouse, format):
-    pieces = ["", "a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\0", "﻿", " ", "😀"]
+    pieces = ["", "a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\0", "\ufeff", " ", "😀"]
     texts = [None, "null", "NA", "\\N", "x" * 300_000, *sorted(set(map("".join, itertools.product(pieces, repeat=3))))]
-    rows = [(text, number, texts[-number], 0.1 * number, utc("1960-01-01T00:00:00.000001")) for number, text in enumerate(texts)]
+    rows = [(text, n, texts[-n], 0.1 * n, utc("1960-01-01T00:00:00.000001")) for n, text in enumerate(texts)]
     frame = spark.createDataFrame(rows, "first string, number int, second string, x double, at timestamp")
     with warehouse.load() as load:
         stored = load.replace("t", frame.select("*", F.col("first").alias("last")), format)
