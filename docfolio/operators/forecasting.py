@@ -90,14 +90,26 @@ def _fit_and_predict(days: np.ndarray, fitted: np.ndarray, values: np.ndarray) -
     parts = {name: block @ own for (name, block), own in zip(blocks.items(), by_block)}
     yhat = sum(parts.values())
 
-    # The band is the middle of the residuals, which suits skewed counts. Beyond the history it widens as if the trend
-    # went on bending as often and as sharply as before.
-    low, high = np.quantile(values - yhat[fitted], [(1 - COVERAGE) / 2, (1 + COVERAGE) / 2])
+    # Beyond the history the band widens as if the trend went on bending as often and as sharply as before.
     sharpness = np.abs(by_block[0][2:]).mean() if len(bends) else 0.0
     drift = sharpness * np.sqrt(2 * len(bends) * np.maximum(time - 1, 0) ** 3 / 3)
     drift *= NormalDist().inv_cdf((1 + COVERAGE) / 2)
-    lower, upper = yhat - np.hypot(min(low, 0), drift), yhat + np.hypot(max(high, 0), drift)
-    return {**parts, "yhat": yhat, "yhat_lower": lower, "yhat_upper": upper}
+    below, above = (np.hypot(noise, drift) for noise in _noise_band(values - yhat[fitted], parts["trend"], fitted))
+    return {**parts, "yhat": yhat, "yhat_lower": yhat - below, "yhat_upper": yhat + above}
+
+
+def _noise_band(residuals: np.ndarray, trend: np.ndarray, fitted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far below and above the model the middle ``COVERAGE`` of the values reach, on each day.
+
+    Counts are skewed and scatter more when they are high. So the band follows the trend as far as the size of the
+    residuals does, and its edges are their quantiles. It never narrows beyond the history.
+    """
+    typical = np.abs(residuals).mean() or 1.0
+    levels = np.column_stack([np.ones_like(trend), trend.clip(trend[fitted].min(), trend[fitted].max())])
+    scatter = np.maximum(levels @ np.linalg.lstsq(levels[fitted], np.abs(residuals), rcond=None)[0], typical / 4)
+    scatter[fitted[-1] :] = np.maximum.accumulate(scatter[fitted[-1] :])
+    low, high = np.quantile(residuals / scatter[fitted], [(1 - COVERAGE) / 2, (1 + COVERAGE) / 2])
+    return scatter * max(-low, 0), scatter * max(high, 0)
 
 
 def _most_probable_weights(design: np.ndarray, values: np.ndarray, bends: int) -> np.ndarray:

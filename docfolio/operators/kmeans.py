@@ -26,7 +26,9 @@ from docfolio.session import cached
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SAMPLE_POINTS = 1_024
-SEEDINGS_PER_START = 5
+
+# For each start there is one seeding with each of these numbers of trials, from plain to greedy.
+SEEDING_TRIALS = (1, 2, 3, 4)
 
 # A start has settled when an iteration moves at most this share of the points to another cluster.
 SETTLED_SHARE = 0.005
@@ -68,16 +70,16 @@ def fit(
     with cached(_distinct_points(points, features)) as weighted:
         sample = _sample(weighted, features, seed)
         seeded = [
-            (k, _starting_centres(sample, k, max_iterations, np.random.default_rng([seed, k, start])))
+            (k, centres)
             for k in ks
-            for start in range(starts)
+            for centres in _starting_centres(sample, k, starts, max_iterations, np.random.default_rng([seed, k]))
         ]
         sum_up = partial(_sum_up_all, weighted)
         results = _settle([centres for _, centres in seeded], sum_up, max_iterations, SETTLED_SHARE)
     by_k: dict[int, list[Clustering]] = {}
     for (k, _), result in zip(seeded, results):
         by_k.setdefault(k, []).append(result)
-    return {k: _best(candidates).renumbered() for k, candidates in by_k.items()}
+    return {k: min(candidates, key=_rank).renumbered() for k, candidates in by_k.items()}
 
 
 def refine(points: DataFrame, features: Sequence[str], centres: np.ndarray, max_iterations: int = 300) -> Clustering:
@@ -123,11 +125,15 @@ def _sample(weighted: DataFrame, features: Sequence[str], seed: int) -> np.ndarr
     return np.array(sample, dtype=float).reshape(-1, len(features) + 1)
 
 
-def _starting_centres(sample: np.ndarray, k: int, max_iterations: int, random: np.random.Generator) -> np.ndarray:
+def _starting_centres(
+    sample: np.ndarray, k: int, starts: int, max_iterations: int, random: np.random.Generator
+) -> list[np.ndarray]:
+    """The most promising of the different groupings that many seedings reach on the sample, at most ``starts``."""
     if len(sample) <= k:
-        return sample[:, :-1] if len(sample) else np.zeros((1, sample.shape[1] - 1))
-    seedings = [_spread_out(sample, k, trials + 1, random) for trials in range(SEEDINGS_PER_START)]
-    return _best(_settle(seedings, partial(_sum_up, sample), max_iterations, SETTLED_SHARE)).means
+        return [sample[:, :-1] if len(sample) else np.zeros((1, sample.shape[1] - 1))]
+    seedings = [_spread_out(sample, k, trials, random) for trials in SEEDING_TRIALS * starts]
+    reached = sorted(_settle(seedings, partial(_sum_up, sample), max_iterations, SETTLED_SHARE), key=_rank)
+    return list({f"{found.distortion:.9g}": found.means for found in reached}.values())[:starts]
 
 
 def _spread_out(sample: np.ndarray, k: int, trials: int, random: np.random.Generator) -> np.ndarray:
@@ -144,8 +150,9 @@ def _spread_out(sample: np.ndarray, k: int, trials: int, random: np.random.Gener
     return sample[chosen, :-1]
 
 
-def _best(candidates: Iterable[Clustering]) -> Clustering:
-    return min(candidates, key=lambda found: (-np.count_nonzero(found.members), found.distortion))
+def _rank(found: Clustering) -> tuple[int, float]:
+    """Lower is better: first by fewer empty clusters, then by distortion."""
+    return -np.count_nonzero(found.members), found.distortion
 
 
 def _settle(

@@ -59,6 +59,13 @@ def test_a_planted_bend_and_cycles_are_continued(spark):
     assert (rows.yhat_upper - rows.yhat_lower)[-30:].is_monotonic_increasing
 
 
+def test_the_band_is_wider_where_the_counts_are_higher(spark):
+    days = np.arange(1000)
+    rows = by_day(forecast(series(spark, days, np.random.default_rng(3).poisson(5 + days)), horizon=0))
+    assert coverage(rows[:250]) == pytest.approx(0.8, abs=0.06)
+    assert coverage(rows[-250:]) == pytest.approx(0.8, abs=0.06)
+
+
 @pytest.mark.parametrize(
     ("days", "weekly", "yearly"), [(14, False, False), (15, True, False), (730, True, False), (731, True, True)]
 )
@@ -132,6 +139,7 @@ def test_the_backtest_beats_repeating_the_last_four_weeks(spark, sample_database
     both = rows.merge(expected, on=["cutoff", "ds", "y"], validate="1:1")
     assert len(both) == len(rows) == len(expected)
     assert_ordered_band(rows)
+    assert 0.7 <= coverage(rows) <= 0.9
     assert np.square(both.y - both.yhat).sum() < np.square(both.y - both.naive).sum()
 
 
