@@ -1,4 +1,6 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, or that spare a large table the shuffle."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +12,16 @@ SALTS = 1_024
 # A set of numeric keys is broadcast up to this size, which takes some tens of megabytes.
 BROADCAST_KEYS = 2_000_000
 
+# A Bloom filter has at most 2^21 words of 64 bits. With ten million keys it lets about 1% of other rows through.
+FILTER_WORD_BITS = 21
+
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join a table that has one row for each key, however unevenly ``rows`` is spread over the keys.
 
     The rows of a key, null included, are divided among up to ``SALTS`` tasks by their ``spread_by`` column. A table
-    row is copied only for the salts that its key really has, so rare keys cost nothing extra.
+    row is copied only for the salts that its key really has, so rare keys cost nothing extra. Finding those salts
+    reads the keys of ``rows`` a second time, so checkpoint rows that are costly to compute.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = salted.select(key, "_salt").distinct().join(table, key)
@@ -32,3 +38,16 @@ def flag_keys(rows: DataFrame, keys: DataFrame, name: str, spread_by: str) -> Da
     if flags.count() <= BROADCAST_KEYS:
         return rows.join(F.broadcast(flags), key, "left").fillna({name: False})
     return look_up(rows, flags, key, spread_by).fillna({name: False})
+
+
+def likely_matches(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in ``other``, and a few more, found without shuffling ``rows``.
+
+    The keys of ``other`` are folded into a blocked Bloom filter, whose size is bounded however many they are.
+    """
+    digest = f"xxhash64({', '.join(key)})"
+    word = f"shiftrightunsigned({digest}, {64 - FILTER_WORD_BITS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12))
+    same_types = other.select(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
+    bloom = same_types.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND ({bits} | _bits) = _bits"), "left_semi")

@@ -40,11 +40,8 @@ class LinearModel:
         self, rows: DataFrame, keys: Sequence[str], is_test: Column, max_correlation_squared: float = COLLINEAR
     ) -> DataFrame:
         """For each group, fit the rows that are not ``is_test`` and measure the error on those that are."""
-        sides = self._moments(rows.withColumn("is_test", is_test), [*keys, "is_test"])
-        paired = sides.groupBy(*keys).agg(
-            F.expr("first(IF(is_test, NULL, moments), true) AS train"),
-            F.expr("first(IF(is_test, moments, NULL), true) AS test"),
-        )
+        groups = self._variables(rows.withColumn("is_test", is_test), [*keys, "is_test"]).groupBy(*keys)
+        paired = groups.agg(_moments("NOT is_test").alias("train"), _moments("is_test").alias("test"))
         return self._solve(paired, keys, max_correlation_squared)
 
     def walk_forward(
@@ -57,8 +54,9 @@ class LinearModel:
         def pooled(expression: str) -> str:
             return f"(sum(moments.n * ({expression})) {earlier} / sum(moments.n) {earlier})"
 
+        periods = self._variables(rows, [*keys, period]).groupBy(*keys, period).agg(_moments().alias("moments"))
         # Means are pooled as offsets from the first period's, which keeps a large level from swamping a small spread.
-        periods = self._moments(rows, [*keys, period]).selectExpr(
+        periods = periods.selectExpr(
             "*", *(f"moments.mean_{v} - first(moments.mean_{v}) OVER ({order}) AS offset_{v}" for v in VARIABLES)
         )
         train = [
@@ -75,15 +73,9 @@ class LinearModel:
         paired = periods.selectExpr(*keys, period, f"struct({', '.join(train)}) AS train", "moments AS test")
         return self._solve(paired, [*keys, period], max_correlation_squared)
 
-    def _moments(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _variables(self, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
         columns = zip((self.first, self.second, self.target), VARIABLES)
-        moments = [
-            "count(*) AS n",
-            *(f"avg({v}) AS mean_{v}, min({v}) AS min_{v}, max({v}) AS max_{v}" for v in VARIABLES),
-            *(f"covar_pop({v}, {w}) AS {v}{w}" for v, w in PAIRS),
-        ]
-        renamed = rows.selectExpr(*keys, *(f"double({column}) AS {variable}" for column, variable in columns))
-        return renamed.groupBy(*keys).agg(F.expr(f"struct({', '.join(moments)}) AS moments"))
+        return rows.selectExpr(*kept, *(f"double({column}) AS {variable}" for column, variable in columns))
 
     def _solve(self, paired: DataFrame, keys: Sequence[str], max_correlation_squared: float) -> DataFrame:
         """Row counts, coefficients, ``mse`` and ``r2`` from ``train`` and ``test`` moments; null where undefined."""
@@ -114,3 +106,13 @@ class LinearModel:
             "mse",
             "IF(test.min_y < test.max_y, 1 - try_divide(mse, test.yy), NULL) AS r2",
         )
+
+
+def _moments(condition: str = "true") -> Column:
+    """The count, means, extremes and covariances of the rows that meet a condition, as a struct."""
+    aggregates = {"n": "count(*)"}
+    for v in VARIABLES:
+        aggregates |= {f"mean_{v}": f"avg({v})", f"min_{v}": f"min({v})", f"max_{v}": f"max({v})"}
+    aggregates |= {v + w: f"covar_pop({v}, {w})" for v, w in PAIRS}
+    fields = ", ".join(f"{aggregate} FILTER (WHERE {condition}) AS {name}" for name, aggregate in aggregates.items())
+    return F.expr(f"struct({fields})")

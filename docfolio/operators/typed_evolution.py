@@ -29,15 +29,13 @@ def conform(rows: DataFrame, stored: StructType) -> tuple[DataFrame, StructType]
     A new column is added, and reads as null in earlier rows. A narrower number is widened. A column of a conflicting
     type goes to a variant column, so the files already written stay valid.
     """
-    columns = []
     for field in rows.schema:
-        column, arriving = F.col(quoted(field.name)), field.dataType.simpleString()
+        arriving = field.dataType.simpleString()
         expected = stored[field.name].dataType.simpleString() if field.name in stored.names else arriving
         if expected in WIDER_TYPES.get(arriving, ()):
-            column = column.cast(expected)
+            rows = rows.withColumn(field.name, F.col(quoted(field.name)).cast(expected))
         elif expected != arriving:
-            column = column.alias(variant_name(field.name, VARIANT_TYPE_NAMES.get(arriving, column_name(arriving))))
-        columns.append(column)
-    conformed = rows.select(*columns)
-    added = [field for field in conformed.schema if field.name not in stored.names]
-    return conformed, StructType([*stored, *added]).toNullable()
+            type_name = VARIANT_TYPE_NAMES.get(arriving, column_name(arriving))
+            rows = rows.withColumnRenamed(field.name, variant_name(field.name, type_name))
+    added = [field for field in rows.schema if field.name not in stored.names]
+    return rows, StructType([*stored, *added]).toNullable()

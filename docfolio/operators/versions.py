@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docfolio.operators.frames import union_all
+from docfolio.operators.joins import likely_matches
 
 KEY = "_id"
 
@@ -70,14 +71,13 @@ def replacements(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
 def unseen(arrivals: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """One arrival for each key that is not stored yet.
 
-    The stored keys are first cut down to those that arrived, so a small batch never shuffles a large table.
+    The stored keys are first cut down to those that may have arrived, so a batch never shuffles a large table.
     """
-    distinct = arrivals.dropDuplicates(list(key))
-    known = stored.select(*key).join(distinct, list(key), "left_semi")
-    return distinct.join(known, list(key), "left_anti").select(*arrivals.columns)
+    known = likely_matches(stored.select(*key), arrivals, key)
+    return arrivals.dropDuplicates(list(key)).join(known, list(key), "left_anti").select(*arrivals.columns)
 
 
 def _stored_versions(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored documents whose keys have arrived. A version column that they lack is null, which ranks lowest."""
-    same_keys = stored.join(arrivals.select(KEY).distinct(), KEY, "left_semi")
+    """The stored documents whose keys may have arrived. A version column that they lack is null, which ranks lowest."""
+    same_keys = likely_matches(stored, arrivals, [KEY])
     return union_all([same_keys, arrivals.select(*version_columns(arrivals)).limit(0)])

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from docfolio.jobs import job
 from docfolio.operators.frames import step_numbers, union_all
+from docfolio.operators.joins import likely_matches
 from docfolio.operators.normalize import LIST_IDX, PARENT_ID, ROOT_ID, ROW_ID, count_children, normalize
 from docfolio.operators.versions import KEY, current, highest
 from docfolio.session import cached, run_together
 from docfolio.sources.database import Collections, Source, open_database, read_collection
 from docfolio.sources.schemas import UPDATES
 from docfolio.warehouse.loading import Mode, load_current, load_documents
+from docfolio.warehouse.profiles import table_sizes
 from docfolio.warehouse.store import Load, Snapshot, Warehouse
 
 # The list in the documents of each collection that has later extracts.
@@ -95,13 +97,13 @@ def load_change_report(spark: SparkSession, source: Source) -> DataFrame:
 def merge_outcomes(documents: DataFrame, updates: DataFrame, list_field: str) -> DataFrame:
     """Compare each batch's winning versions with the versions before them, for all batches at once.
 
-    Only documents that have updates are shuffled, and each has at most one row for each batch.
+    Hardly any document without updates is shuffled, and each has at most one row for each batch.
     """
     content = F.struct(*documents.drop(KEY).columns).alias("content")
     winners = updates.groupBy(KEY, "batch_no").agg(
         F.count("*").alias("deliveries"), F.max_by(content, "change_id").alias("content")
     )
-    originals = documents.join(updates.select(KEY).distinct(), KEY, "left_semi").select(KEY, content)
+    originals = likely_matches(documents, updates, [KEY]).select(KEY, content)
     earlier = F.lag("content").over(Window.partitionBy(KEY).orderBy(F.asc_nulls_first("batch_no")))
     steps = union_all([winners, originals]).withColumn("earlier", earlier).where("batch_no IS NOT NULL")
     return steps.groupBy("batch_no").agg(
@@ -129,19 +131,6 @@ def load_database_replace(
     return table_sizes(load)
 
 
-def table_sizes(stored: Snapshot) -> DataFrame:
-    """The number of rows in each table of each collection, and the number of documents that they come from."""
-    return union_all(
-        stored.table(name).agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") if name == table.root else F.count_distinct(ROOT_ID)).alias("documents"),
-        )
-        for name, table in sorted(stored.tables.items())
-        if table.root is not None
-    )
-
-
 @job
 def join_account_products(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the accounts, and join the stored tables in SQL to get each account beside each of its products."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from docfolio.functions.dates import month_of, month_range, utc_day
 from docfolio.jobs import job
 from docfolio.operators.frames import union_all
+from docfolio.operators.joins import likely_matches
 from docfolio.operators.normalize import LOAD_ID, ROOT_ID, ROW_ID, as_roots
 from docfolio.operators.versions import KEY, current, with_updates
 from docfolio.plans.regression import feature_table
@@ -100,8 +101,8 @@ def refresh_changed_months(spark: SparkSession, source: Source, target: str | No
 
 def _merge_and_rebuild(load: Load, batch: DataFrame) -> None:
     with cached(current(batch)) as documents:
-        old_and_new = union_all([load.table(DOCUMENTS).join(documents, KEY, "left_semi"), _with_months(documents)])
-        touched = old_and_new.select(F.explode("months")).dropna().distinct()
+        replaced = likely_matches(load.table(DOCUMENTS), documents, [KEY]).join(documents, KEY, "left_semi")
+        touched = union_all([replaced, _with_months(documents)]).select(F.explode("months")).dropna().distinct()
         months, _ = run_together(load.spark, touched.collect, lambda: _merge_documents(load, documents))
     if months:
         rebuild_months(load, CURRENT_SUMMARY, load.table(TRADES), [month for (month,) in months])

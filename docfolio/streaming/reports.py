@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from docfolio.jobs import job
 from docfolio.operators.frames import union_all
-from docfolio.operators.joins import flag_keys
+from docfolio.operators.joins import likely_matches
 from docfolio.operators.normalize import as_roots
 from docfolio.operators.ordering import top_per_group
 from docfolio.operators.versions import KEY, replacements
 from docfolio.plans.products import holdings_of
 from docfolio.plans.trades import SIDES, SUMMARY_KEY, TOP, VOLUME_FIELDS, summarised, trades_of
-from docfolio.session import cached, run_together
+from docfolio.session import checkpoint, run_together
 from docfolio.sources.database import Database
 from docfolio.sources.schemas import ACCOUNT, CHANGE, UPDATES, trade_document
 from docfolio.streaming.feeds import Stream
@@ -47,8 +47,7 @@ def follow_changes(stream: Stream, collection: str, schema: str, adjust: Adjust)
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
         stored = load.table(table)
-        with cached(replacements(batch, stored)) as changes:
-            apply(load, changes, stored)
+        apply(load, checkpoint(replacements(batch, stored)), stored)
 
     if table not in stream.warehouse.snapshot().tables:
         with stream.warehouse.load() as load:
@@ -128,9 +127,9 @@ def stream_product_report(
 
 
 def _siblings(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The documents that stay as they are but share an account id with a change, with ``sign`` 0."""
-    flagged = flag_keys(stored, changes.select("account_id").distinct(), "shares_id", spread_by=KEY)
-    return flagged.where("shares_id").join(changes, KEY, "left_anti").withColumn("sign", F.lit(0))
+    """The documents that stay as they are but may share an account id with a change, with ``sign`` 0."""
+    same_ids = likely_matches(stored.where("account_id IS NOT NULL"), changes, ["account_id"])
+    return same_ids.join(changes, KEY, "left_anti").withColumn("sign", F.lit(0))
 
 
 def _tally_terms(documents: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 import json
+from pathlib import Path
 
 import pytest
 
 from docfolio import Warehouse
 from docfolio.cli import main
 from docfolio.jobs import all_jobs
-from tests.support import assert_rows
+from docfolio.plans.general import list_unused_folders
+from tests.support import assert_rows, utc
 
 
 @pytest.fixture(autouse=True)
@@ -46,3 +48,13 @@ def test_json_files_are_loaded_by_cursor_compacted_and_queried(spark, tmp_path,
     stored = Warehouse(spark, target).table("notes")
     assert_rows(stored.select("_id", "seq", "pinned"), [("a", 2, True)])
     assert "draft" not in stored.columns
+
+
+def test_a_json_export_is_loaded_and_replaced(spark, tmp_path, target):
+    export = tmp_path / "people.json"
+    for lines in (['{"_id": 1, "pets": ["cat"]}', "{"], ['{"_id": 2, "bornOn": {"$date": "2001-02-03T00:00:00Z"}}']):
+        export.write_text("\n".join(lines))
+        main(["load_json_files", "--path", str(export), "--collection", "all", "--target", target, "--mode", "replace"])
+    assert_rows(Warehouse(spark, target).table("all").select("_id", "born_on"), [("2", utc("2001-02-03"))])
+    unused = [Path(row.folder).parent.name for row in list_unused_folders(spark, target).collect()]
+    assert unused == ["all", "all__pets", "all_quarantine"]

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from docfolio.operators import joins, ordering
+from docfolio.operators import joins, ordering, versions
 from docfolio.operators.frames import small_table, with_computed
 from docfolio.operators.sampling import sample_per_group
 from docfolio.operators.sketches import distinct_estimate, heavy_hitters
@@ -57,9 +57,25 @@ def test_keys_are_broadcast_only_while_they_are_few(spark, many_partitions, monk
     assert_rows(flagged, [(1, "a", True), (1, "b", True), (2, "c", False), (None, "d", False)])
 
 
-def test_only_newer_versions_pass(spark):
+def test_likely_matches_miss_no_row_and_add_few(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORD_BITS", 8)
+    wanted = spark.range(0, 50_000, 50).selectExpr("int(id) AS id")
+    matches = joins.likely_matches(spark.range(50_000), wanted, ["id"])
+    assert "BroadcastHashJoin" in physical_plan(matches)
+    assert wanted.subtract(matches).isEmpty()
+    assert 1000 < matches.count() < 2000
+
+
+@pytest.fixture
+def useless_filter(monkeypatch):
+    """The worst that a Bloom filter can do is to let every row through."""
+    monkeypatch.setattr(versions, "likely_matches", lambda rows, other, key: rows)
+
+
+def test_only_newer_versions_pass(spark, useless_filter):
     schema = "_id string, batch_no int, change_id bigint"
-    stored = spark.createDataFrame([("first", None, None), ("same", 2, 5), ("ahead", 2, 1), ("behind", 1, 9)], schema)
+    rows = [("first", None, None), ("same", 2, 5), ("ahead", 2, 1), ("behind", 1, 9), ("untouched", 1, 1)]
+    stored = spark.createDataFrame(rows, schema)
     arrivals = [("first", 1, 1), ("same", 2, 5), ("ahead", 1, 9), ("behind", 2, 1), ("new", 1, 1), ("new", 1, 2)]
     arrived, newer = spark.createDataFrame(arrivals, schema), [("first", 1, 1), ("behind", 2, 1), ("new", 1, 2)]
     assert_rows(newer_than(arrived, stored), newer)
@@ -67,7 +83,7 @@ def test_only_newer_versions_pass(spark):
     assert_rows(replacements(arrived, stored), [*((*row, 1) for row in newer), *replaced])
 
 
-def test_only_unseen_keys_pass_and_each_once(spark):
+def test_only_unseen_keys_pass_and_each_once(spark, useless_filter):
     arrivals = spark.createDataFrame([("x", 1), ("x", 2), ("x", 2)], "text string, key int")
     assert_rows(unseen(arrivals, spark.createDataFrame([(1,), (1,), (3,)], "key int"), ["key"]), [("x", 2)])
 

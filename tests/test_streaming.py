@@ -1,5 +1,7 @@
 """Streams whose collections are folders that gain files between runs."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import patch
 
@@ -48,6 +50,32 @@ def test_a_batch_that_is_delivered_again_after_its_load_is_not_counted_twice(spa
     assert_rows(reports.stream_stock_summary(spark, awkward_database, target), expected)
 
 
+def test_with_an_interval_a_job_picks_up_new_files_until_it_is_stopped(spark, tmp_path, target):
+    incoming, staged = tmp_path / "trade_buckets", tmp_path / "staged.parquet"
+    incoming.mkdir()
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(reports.stream_stock_summary, spark, str(tmp_path), target, "100 milliseconds")
+        try:
+            for batch in range(2):
+                write_collection(staged, "trade_buckets", [(str(batch), 1, [trade(price=str(batch))])])
+                staged.rename(incoming / f"{batch}.parquet")
+                deadline = time.monotonic() + 60
+                while Warehouse(spark, target).unfinished("stream_stock_summary", [batch]):
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(running.result().select("transactions", "avg_price"), [(2, 0.5)])
+
+
+def test_a_lost_checkpoint_is_reported_instead_of_skipping_batches(spark, awkward_database, target):
+    with Warehouse(spark, target).load("stream_stock_summary", 5) as load:
+        load.state["checkpoint:stream_stock_summary"] = "_streams/gone"
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        reports.stream_stock_summary(spark, awkward_database, target)
+
+
 def test_rankings_are_published_after_every_batch(spark, awkward_database, target):
     reports.stream_top_stocks(spark, awkward_database, target)
     batches = Warehouse(spark, target).snapshot().progress["stream_top_stocks"] + 1
