@@ -28,21 +28,21 @@ def distinct_estimate(sketch: Column) -> Column:
 
 
 def heavy_hitters(
-    rows: DataFrame, group: str, item: Sequence[str], weight: str, share: float, error: float
+    rows: DataFrame, group: str, groups: Sequence[str], item: Sequence[str], weight: str, share: float, error: float
 ) -> DataFrame:
-    """The items that carry at least ``share`` of the positive weights in their group, in one scan.
+    """The items that carry at least ``share`` of the positive weights in each of a few ``groups``, in one scan.
 
     An estimate is never too high, and too low by at most ``error`` times the group's total. So no heavy item is
     missed, and none below ``share - error`` is reported. Each task keeps ``1 / error`` counters for each group (Misra
-    and Gries, 1982), and only the counters are shuffled. Meant for a few groups with very many items.
+    and Gries, 1982), and only the counters are shuffled.
     """
     keys = [group, *item]
-    weighted = rows.select(*keys, F.col(weight).cast("bigint").alias("weight"))
+    weighted = rows.where(F.col(group).isin(*groups)).select(*keys, F.col(weight).cast("bigint").alias("weight"))
     schema = weighted.withColumn("is_total", F.lit(False)).schema.toNullable()
     summaries = weighted.mapInArrow(partial(_summarise_partition, keys, ceil(1 / error)), schema)
     merged = checkpoint(summaries.groupBy(*keys, "is_total").agg(F.sum("weight").alias(weight)))
     totals = merged.where("is_total").select(group, F.col(weight).alias("total"))
-    estimates = merged.where("NOT is_total").join(totals, group)
+    estimates = merged.where("NOT is_total").join(F.broadcast(totals), group)
     return estimates.where(F.col(weight) >= (share - error) * F.col("total")).select(*keys, weight)
 
 

@@ -14,6 +14,7 @@ from docfolio.sources.database import Source, read_collection
 from docfolio.sources.selection import Cursor, Selection
 from docfolio.warehouse.incremental import CURSOR_BEFORE, load_batches, load_collection
 from docfolio.warehouse.loading import Mode, load_documents
+from docfolio.warehouse.reconciliation import reconcile
 from docfolio.warehouse.store import Warehouse
 
 
@@ -73,6 +74,14 @@ def load_movies_since_2016(
     )
 
 
+@job
+def reconcile_movies(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Load all movies by cursor, and list those whose stored rows do not match the source as it stands now."""
+    movies, warehouse = read_collection(spark, source, "movies"), Warehouse(spark, target)
+    load_batches(warehouse, "movies", movies, Mode.MERGE, Selection(Cursor("lastupdated")))
+    return reconcile(warehouse.snapshot(), "movies", current(movies))
+
+
 @job
 def load_listings_append(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Append newly scraped listings and their nested lists to history tables, each version with its own children."""

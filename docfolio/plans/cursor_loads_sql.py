@@ -37,6 +37,16 @@ LOAD_MOVIES_SINCE_2016_SQL = f"""
     FROM {current_sql(_taken_sql("movies", "lastupdated", "'2016-01-01 00:00:00+00'"))}
 """
 
+_MOVIE_CONTENT = "(title, year, released, runtime, plot, coalesce(genres, []), rating.score, rating.votes, lastupdated)"
+
+RECONCILE_MOVIES_SQL = f"""
+    SELECT _id, CASE WHEN loaded._id IS NULL THEN 'missing' ELSE 'different' END AS finding
+    FROM (SELECT _id, {_MOVIE_CONTENT} AS content FROM {current_sql("movies")}) AS latest
+    LEFT JOIN (SELECT _id, {_MOVIE_CONTENT} AS content FROM {current_sql(_taken_sql("movies", "lastupdated"))})
+        AS loaded USING (_id)
+    WHERE latest.content IS DISTINCT FROM loaded.content
+"""
+
 LOAD_LISTINGS_APPEND_SQL = f"""
     SELECT _id, batch_no, last_scraped, price, coalesce(len(amenities), 0) AS amenity_rows,
            coalesce(len(reviews), 0) AS review_rows, coalesce({REVIEW_TAG_COUNT_SQL}, 0) AS tag_rows

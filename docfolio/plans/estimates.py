@@ -60,8 +60,8 @@ def approx_heavy_traders(
 ) -> DataFrame:
     """Find the pairs of account and stock that carry ``share`` of a side's volume, to within ``error`` of it."""
     trades = read_trades(spark, source, ["amount", "transaction_code", "symbol"])
-    sided = trades.where(f"volume > 0 AND type IN {SIDES} AND account_id IS NOT NULL AND stock IS NOT NULL")
-    heavy = heavy_hitters(sided, "type", ["account_id", "stock"], "volume", share, error)
+    known = trades.where("volume > 0 AND account_id IS NOT NULL AND stock IS NOT NULL")
+    heavy = heavy_hitters(known, "type", SIDES, ["account_id", "stock"], "volume", share, error)
     return heavy.withColumnRenamed("volume", "total_volume")
 
 

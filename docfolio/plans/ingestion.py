@@ -97,7 +97,7 @@ def load_change_report(spark: SparkSession, source: Source) -> DataFrame:
 def merge_outcomes(documents: DataFrame, updates: DataFrame, list_field: str) -> DataFrame:
     """Compare each batch's winning versions with the versions before them, for all batches at once.
 
-    Hardly any document without updates is shuffled, and each has at most one row for each batch.
+    Hardly any document without updates is shuffled, and the window sees one row for each document and batch.
     """
     content = F.struct(*documents.drop(KEY).columns).alias("content")
     winners = updates.groupBy(KEY, "batch_no").agg(
@@ -125,9 +125,12 @@ def load_database_replace(
     Nothing of earlier loads remains, saved cursors included. Returns the rows and documents in each table.
     """
     database = open_database(spark, source)
+    names = collections or database.names()
+    if not names:
+        raise ValueError("The source has no collections, so a refresh would only empty the warehouse.")
     with Warehouse(spark, target).load() as load:
         load.clear()
-        replace_collections(load, database, collections or database.names())
+        replace_collections(load, database, names)
     return table_sizes(load)
 
 

@@ -37,6 +37,7 @@ JOBS = {
     ingestion.compact_listing_history: ingestion_sql.COMPACT_LISTING_HISTORY_SQL,
     cursor_loads.load_comments_incremental: cursor_loads_sql.LOAD_COMMENTS_INCREMENTAL_SQL,
     cursor_loads.load_movies_since_2016: cursor_loads_sql.LOAD_MOVIES_SINCE_2016_SQL,
+    cursor_loads.reconcile_movies: cursor_loads_sql.RECONCILE_MOVIES_SQL,
     cursor_loads.load_listings_append: cursor_loads_sql.LOAD_LISTINGS_APPEND_SQL,
     cursor_loads.incremental_backward: cursor_loads_sql.INCREMENTAL_BACKWARD_SQL,
     cursor_loads.recover_late_comments: cursor_loads_sql.RECOVER_LATE_COMMENTS_SQL,

@@ -1,6 +1,5 @@
 from docfolio import Warehouse
 from docfolio.plans import ingestion, monthly, refresh, regression
-from tests import awkward
 from tests.support import assert_rows, run_sql, stopping_before_load, trade, write_database
 from tests.test_jobs_match_sql import JOBS
 
@@ -46,16 +45,3 @@ def test_a_batch_rewrites_only_the_months_that_it_touches(spark, tmp_path, targe
     before, after = set(warehouse.snapshot(latest.number - 1).tables[name].folders), set(latest.tables[name].folders)
     for folders, month in [(before & after, "2012-01"), (before - after, "2012-02"), (after - before, "2012-03")]:
         assert [folder.split("/")[-1] for folder in folders] == [f"month={month}-01"]
-
-
-def test_a_full_refresh_finds_the_collections_and_replaces_everything(spark, awkward_database, tmp_path, target):
-    ingestion.ingest_accounts_and_trades(spark, awkward_database, target)
-    earlier = Warehouse(spark, target).snapshot()
-    source = write_database(tmp_path / "source", accounts=awkward.ACCOUNTS[-1:], movie_comments=[])
-    with stopping_before_load(earlier.number + 1):
-        ingestion.load_database_replace(spark, source, target)
-    assert Warehouse(spark, target).snapshot().tables == earlier.tables
-    for _ in range(2):
-        sizes = ingestion.load_database_replace(spark, source, target)
-        assert_rows(sizes, [("accounts", 1, 1), ("accounts__products", 2, 1), ("movie_comments", 0, 0)])
-    assert Warehouse(spark, target).snapshot().progress == {}

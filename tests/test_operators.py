@@ -124,7 +124,7 @@ def test_heavy_hitters_keep_their_guarantee_when_counters_overflow(spark, partit
         exact[side, item] += weight
         totals[side] += weight
     frame = spark.createDataFrame(rows, "side string, item bigint, weight bigint").repartition(partitions)
-    heavy = heavy_hitters(frame, "side", ["item"], "weight", share=0.02, error=0.005)
+    heavy = heavy_hitters(frame, "side", ["a", "b"], ["item"], "weight", share=0.02, error=0.005)
     found = {(side, item): weight for side, item, weight in heavy.collect()}
     assert {key for key, weight in exact.items() if weight >= 0.02 * totals[key[0]]} <= found.keys()
     assert any(weight < exact[key] for key, weight in found.items())
