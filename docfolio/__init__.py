@@ -2,7 +2,8 @@
 
 from docfolio.sources.database import Connector, Database, Namespace
 from docfolio.sources.selection import Cursor, Selection
+from docfolio.warehouse.loaded import Loaded
 from docfolio.warehouse.loading import Mode
 from docfolio.warehouse.store import Warehouse
 
-__all__ = ["Connector", "Cursor", "Database", "Mode", "Namespace", "Selection", "Warehouse"]
+__all__ = ["Connector", "Cursor", "Database", "Loaded", "Mode", "Namespace", "Selection", "Warehouse"]

@@ -10,19 +10,25 @@ from typing import Any, get_args
 from docfolio.jobs import Job, all_jobs
 from docfolio.session import session_builder
 from docfolio.sources.database import Database
+from docfolio.warehouse.loaded import Loaded
+from docfolio.warehouse.store import Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and show the first rows of its result."""
+    """Run one job, publish its result if that is asked for, and show its first rows."""
     jobs = all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
-    name, rows, source_format = options.pop("job"), options.pop("show"), options.pop("source_format", None)
+    name, rows, publish_to = options.pop("job"), options.pop("show"), options.pop("publish_to")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("docfolio").setLevel(logging.INFO)
     spark = session_builder(f"docfolio {name}").getOrCreate()
     if "source" in options:
-        options["source"] = Database(spark, options["source"], source_format)
-    jobs[name](spark, **options).show(rows, truncate=60)
+        path, format = options["source"], options.pop("source_format")
+        options["source"] = Loaded(Warehouse(spark, path)) if format == "warehouse" else Database(spark, path, format)
+    result = jobs[name](spark, **options)
+    if publish_to:
+        result = Warehouse(spark, publish_to).publish(name, result)
+    result.show(rows, truncate=120)
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
@@ -35,24 +41,29 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             _add_option(command, parameter)
+        command.add_argument("--publish-to", help="a warehouse in which to publish the result as CSV")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print (default: 20)")
     return parser
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     accepted = (parameter.annotation, *get_args(parameter.annotation))
-    takes_names = Sequence[str] in accepted or Iterable[str] in accepted
+    if bool in accepted:
+        parsing = {"action": argparse.BooleanOptionalAction}
+    elif Sequence[str] in accepted or Iterable[str] in accepted:
+        parsing = {"nargs": "+"}
+    else:
+        parsing = {"type": str if str in accepted else _json_or_text}
     is_required = parameter.default is parameter.empty
     command.add_argument(
         "--" + parameter.name.replace("_", "-"),
-        type=str if takes_names or str in accepted else _json_or_text,
-        nargs="+" if takes_names else None,
         required=is_required,
         default=argparse.SUPPRESS,
         help=None if is_required or parameter.default is None else f"default: {parameter.default}",
+        **parsing,
     )
     if parameter.name == "source":
-        command.add_argument("--source-format", default="parquet", help="default: parquet")
+        command.add_argument("--source-format", default="parquet", help="a Spark file format, or warehouse")
 
 
 def _json_or_text(text: str) -> Any:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docfolio.session import checkpoint
@@ -45,9 +45,21 @@ def likely_matches(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> Dat
 
     The keys of ``other`` are folded into a blocked Bloom filter, whose size is bounded however many they are.
     """
+    return rows.join(*_bloom_filter(rows, other, key), "left_semi")
+
+
+def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Exactly the rows whose key is not in ``other``. Two scans let only the likely matches be shuffled."""
+    bloom, may_match = _bloom_filter(rows, other, key)
+    mistaken = rows.join(bloom, may_match, "left_semi").join(other.select(*key).distinct(), list(key), "left_anti")
+    return rows.join(bloom, may_match, "left_anti").unionByName(mistaken)
+
+
+def _bloom_filter(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The words of a filter for the keys of ``other``, and the condition under which one of ``rows`` passes it."""
     digest = f"xxhash64({', '.join(key)})"
     word = f"shiftrightunsigned({digest}, {64 - FILTER_WORD_BITS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12))
     same_types = other.select(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
-    bloom = same_types.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND ({bits} | _bits) = _bits"), "left_semi")
+    words = same_types.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return F.broadcast(words), F.expr(f"{word} = _word AND ({bits} | _bits) = _bits")

@@ -89,24 +89,3 @@ def _reject_repeats(table: str, names: Iterable[str]) -> None:
     repeated = sorted(name for name, count in Counter(names).items() if count > 1)
     if repeated:
         raise ValueError(f"Several fields of {table} flatten to the same name: {', '.join(repeated)}")
-
-
-def join_children(parents: DataFrame, children: DataFrame) -> DataFrame:
-    """Each child row beside the fields of its parent, with its position as ``list_idx`` and no link columns."""
-    link = _link_to(parents)
-    linked = parents.select(F.col(ROW_ID).alias(link), *parents.drop(*LINK_COLUMNS).columns)
-    return linked.join(children.withColumnRenamed(LIST_IDX, "list_idx"), link).drop(*LINK_COLUMNS)
-
-
-def count_children(parents: DataFrame, **children: DataFrame) -> DataFrame:
-    """Add, for each child table, a column with the number of its rows under each parent."""
-    link = _link_to(parents)
-    for name, rows in children.items():
-        counts = rows.groupBy(link).count().toDF(ROW_ID, name)
-        parents = parents.join(counts, ROW_ID, "left")
-    return parents.fillna(0, subset=list(children))
-
-
-def _link_to(parents: DataFrame) -> str:
-    """A root is reached from any depth by ``_root_id``. Merges are resolved on it too, so one shuffle serves both."""
-    return PARENT_ID if ROOT_ID in parents.columns else ROOT_ID

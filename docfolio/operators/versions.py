@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docfolio.operators.frames import union_all
-from docfolio.operators.joins import likely_matches
+from docfolio.operators.joins import likely_matches, without_keys
 
 KEY = "_id"
 
@@ -45,20 +45,19 @@ def current(documents: DataFrame, where: Column | None = None) -> DataFrame:
 
 def with_updates(documents: DataFrame, updates: DataFrame) -> DataFrame:
     """The documents after the latest update of each has replaced it or been added."""
-    untouched = documents.join(updates.select(KEY).distinct(), KEY, "left_anti")
-    return untouched.unionByName(current(updates).select(*documents.columns))
+    return without_keys(documents, updates, [KEY]).unionByName(current(updates).select(*documents.columns))
 
 
 def newer_than(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """The latest arrival of each document, unless the same version or a later one is stored."""
     version = F.struct(*version_columns(arrivals))
-    known = _stored_versions(arrivals, stored).select(F.col(KEY).alias("_known"), version.alias("_version"))
+    known = _with_version_columns(stored, arrivals).select(F.col(KEY).alias("_known"), version.alias("_version"))
     return current(arrivals).join(known, (F.col(KEY) == F.col("_known")) & (version <= F.col("_version")), "left_anti")
 
 
 def replacements(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """The arrivals that are ``newer_than`` what is stored, with ``sign`` 1, and the versions they replace, with -1."""
-    known = _stored_versions(arrivals, stored).select(*arrivals.columns)
+    known = _with_version_columns(stored, arrivals).select(*arrivals.columns)
     both = union_all([arrivals.withColumn("sign", F.lit(1)), known.withColumn("sign", F.lit(-1))])
     row, is_stored = F.struct(*both.columns), F.col("sign") < 0
     outcomes = both.groupBy(KEY).agg(
@@ -77,7 +76,6 @@ def unseen(arrivals: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFr
     return arrivals.dropDuplicates(list(key)).join(known, list(key), "left_anti").select(*arrivals.columns)
 
 
-def _stored_versions(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored documents whose keys may have arrived. A version column that they lack is null, which ranks lowest."""
-    same_keys = likely_matches(stored, arrivals, [KEY])
-    return union_all([same_keys, arrivals.select(*version_columns(arrivals)).limit(0)])
+def _with_version_columns(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """A version column that the stored documents lack is null in them, which ranks lowest."""
+    return union_all([stored, arrivals.select(*version_columns(arrivals)).limit(0)])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfolio.jobs import job
-from docfolio.operators.normalize import count_children
+from docfolio.operators.links import count_children
 from docfolio.operators.versions import KEY, current
 from docfolio.session import cached, run_together
 from docfolio.sources.database import Source, read_collection

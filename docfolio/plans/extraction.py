@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from docfolio.jobs import job
 from docfolio.operators.frames import union_all
-from docfolio.operators.normalize import LINK_COLUMNS, count_children
+from docfolio.operators.links import count_children
+from docfolio.operators.normalize import LINK_COLUMNS
 from docfolio.operators.ordering import number_rows
 from docfolio.operators.projection import Projection
 from docfolio.operators.versions import current
@@ -83,15 +84,18 @@ def limit_per_collection(
     source: Source,
     limit: int | None = -25,
     since: Any = "2005-01-01",
-    cursor_fields: Mapping[str, str] = CURSOR_FIELDS,
+    cursor_fields: Mapping[str, str | None] = CURSOR_FIELDS,
 ) -> DataFrame:
-    """Take the first documents of each collection in cursor order, for a trial load. A limit of 0 or None takes all."""
+    """Take the first documents of each collection in cursor order, for a trial load.
+
+    A limit of 0 or None takes all. A collection without a cursor field is taken in key order, with a warning.
+    """
     database = open_database(spark, source)
 
-    def first_documents(name: str, field: str) -> DataFrame:
-        cursor = Cursor(field, since)
+    def first_documents(name: str, field: str | None) -> DataFrame:
+        cursor, value = (Cursor(field, since), F.col(field)) if field else (None, F.lit(None))
         taken = Selection(cursor, limit=limit).apply(database.collection(name))
-        keys = taken.select(F.lit(name).alias("collection"), "_id", F.col(field).alias("cursor_value"))
+        keys = taken.select(F.lit(name).alias("collection"), "_id", value.alias("cursor_value"))
         return number_rows(keys, Cursor("cursor_value").order())
 
     extracts = run_together(spark, *(partial(first_documents, *item) for item in cursor_fields.items()))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from docfolio.jobs import job
 from docfolio.operators.frames import step_numbers, union_all
 from docfolio.operators.joins import likely_matches
-from docfolio.operators.normalize import LIST_IDX, PARENT_ID, ROOT_ID, ROW_ID, count_children, normalize
+from docfolio.operators.links import count_children
+from docfolio.operators.normalize import LIST_IDX, PARENT_ID, ROOT_ID, ROW_ID, normalize
 from docfolio.operators.versions import KEY, current, highest
 from docfolio.session import cached, run_together
 from docfolio.sources.database import Collections, Source, open_database, read_collection

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docfolio.functions.text import strip
 from docfolio.jobs import job
 from docfolio.operators.frames import with_computed
-from docfolio.operators.normalize import join_children
+from docfolio.operators.links import join_children
 from docfolio.plans.trades import SIDES, TOP, read_trades
 from docfolio.sources.database import Source, read_collection
 from docfolio.warehouse.store import Snapshot, Warehouse

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from docfolio.functions.dates import month_of, month_range, utc_day
 from docfolio.jobs import job
 from docfolio.operators.frames import union_all
-from docfolio.operators.joins import likely_matches
 from docfolio.operators.normalize import LOAD_ID, ROOT_ID, ROW_ID, as_roots
 from docfolio.operators.versions import KEY, current, with_updates
 from docfolio.plans.regression import feature_table
@@ -43,11 +42,15 @@ def with_month(rows: DataFrame, day: str = "transaction_date") -> DataFrame:
     return rows.withColumn("month", month_of(F.col(day)))
 
 
+def in_months(trades: DataFrame, months: Sequence[date] | None) -> DataFrame:
+    """The trades whose ``month`` is one of those given or, for None, any. Undated trades lie in no month."""
+    return trades.where(F.col("month").isNotNull() if months is None else F.col("month").isin(list(months)))
+
+
 def rebuild_months(load: Load, result: str, trades: DataFrame, months: Sequence[date] | None = None) -> None:
-    """Rebuild the given months of a result, or all, from trades that have their ``month``. Undated ones lie in none."""
+    """Rebuild the given months of a result, or all, from trades that have their ``month``."""
     build, day = RESULTS[result]
-    chosen = trades.where(F.col("month").isNotNull() if months is None else F.col("month").isin(list(months)))
-    load.replace_partitions(result, with_month(build(chosen), day), "month", months)
+    load.replace_partitions(result, with_month(build(in_months(trades, months)), day), "month", months)
 
 
 @job
@@ -61,8 +64,9 @@ def monthly_refresh(
     database, warehouse, months = open_database(spark, source), Warehouse(spark, target), month_range(first, last)
 
     def rebuild(documents: DataFrame, chosen: Sequence[date] | None) -> None:
-        trades, results = with_month(trades_of(documents)), (COUNTS, CLEANED, FEATURES, SUMMARY)
-        with warehouse.load() as load:
+        trades = in_months(with_month(trades_of(documents).select(*CLEANED_COLUMNS)), chosen)
+        with warehouse.load() as load, cached(trades):
+            results = (COUNTS, CLEANED, FEATURES, SUMMARY)
             run_together(spark, *(partial(rebuild_months, load, result, trades, chosen) for result in results))
 
     originals = database.collection("trade_buckets")
@@ -101,7 +105,7 @@ def refresh_changed_months(spark: SparkSession, source: Source, target: str | No
 
 def _merge_and_rebuild(load: Load, batch: DataFrame) -> None:
     with cached(current(batch)) as documents:
-        replaced = likely_matches(load.table(DOCUMENTS), documents, [KEY]).join(documents, KEY, "left_semi")
+        replaced = load.likely_rows(DOCUMENTS, documents).join(documents, KEY, "left_semi")
         touched = union_all([replaced, _with_months(documents)]).select(F.explode("months")).dropna().distinct()
         months, _ = run_together(load.spark, touched.collect, lambda: _merge_documents(load, documents))
     if months:

@@ -1,5 +1,6 @@
 """Forecast requests: noticing new ones from one poll of their folder to the next, and answering them."""
 
+from collections.abc import Hashable
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from docfolio.operators.forecasting import forecast
 from docfolio.operators.versions import unseen
 from docfolio.plans.forecasts import BAND_COLUMNS, HORIZON, read_daily_counts
 from docfolio.session import cached, run_together
-from docfolio.sources.database import Database, Source, open_database, read_collection
+from docfolio.sources.database import Source, Watchable, open_database, read_collection
 from docfolio.sources.request_folder import file_changes, json_files, list_folder, read_requests
 from docfolio.warehouse.loading import ApplyBatch, for_each_batch
 from docfolio.warehouse.store import Load, Warehouse
@@ -48,7 +49,7 @@ def changed_files(spark: SparkSession, source: Source, target: str | None = None
     return warehouse.table("request_changes")
 
 
-def request_handler(database: Database, horizon: int = HORIZON) -> ApplyBatch:
+def request_handler(spark: SparkSession, database: Watchable, horizon: int = HORIZON) -> ApplyBatch:
     """A step that answers the requests among some folder entries with a forecast from the trades as they stand.
 
     Answers go to ``request_forecasts``, keyed by file name and modification time, and a request that has one is not
@@ -56,9 +57,9 @@ def request_handler(database: Database, horizon: int = HORIZON) -> ApplyBatch:
     """
 
     @lru_cache(maxsize=1)
-    def coming_days(_fingerprint: int | None) -> Column:
+    def coming_days(_fingerprint: Hashable) -> Column:
         """The forecast as a literal array of ``horizon`` rows."""
-        rows = forecast(read_daily_counts(database.spark, database), horizon=horizon)
+        rows = forecast(read_daily_counts(spark, database), horizon=horizon)
         future = rows.where("y IS NULL").select("ds", *BAND_COLUMNS)
         return constant([row.asDict() for row in future.collect()], ArrayType(future.schema))
 
@@ -88,10 +89,10 @@ def request_handler(database: Database, horizon: int = HORIZON) -> ApplyBatch:
 
 @job
 def poll_request_folder(
-    spark: SparkSession, source: Database | str, target: str, folder: str, horizon: int = HORIZON
+    spark: SparkSession, source: Watchable | str, target: str, folder: str, horizon: int = HORIZON
 ) -> DataFrame:
     """Poll a folder once, and answer the request files that are new or modified. Returns what this poll found."""
-    entries, serve = list_folder(spark, folder), request_handler(open_database(spark, source), horizon)
+    entries, serve = list_folder(spark, folder), request_handler(spark, open_database(spark, source), horizon)
     warehouse = Warehouse(spark, target)
     poll_no = warehouse.snapshot().progress.get(POLLS, 0) + 1
     with warehouse.load(POLLS, poll_no) as load:

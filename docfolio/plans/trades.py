@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from docfolio.functions.dates import utc_day
 from docfolio.functions.numbers import abbreviate, decimal_value, whole_value
 from docfolio.jobs import job
-from docfolio.operators.normalize import join_children
+from docfolio.operators.links import join_children
 from docfolio.sources.database import Source, read_collection
 from docfolio.sources.schemas import TRADE_FIELDS, trade_document
 from docfolio.warehouse.store import Snapshot, Warehouse

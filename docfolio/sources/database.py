@@ -1,6 +1,6 @@
 """A document database as Spark sees it: named collections of nested rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, field
 from os import PathLike
 from typing import Protocol
@@ -25,6 +25,13 @@ class Collections(Protocol):
         """All rows of a collection. A ``schema`` in DDL both selects and types the fields that are read."""
 
 
+class Watchable(Collections, Protocol):
+    """A source that can tell cheaply whether a collection has changed."""
+
+    def fingerprint(self, name: str) -> Hashable:
+        """A value that changes when the collection does."""
+
+
 class Database:
     """A folder with one file or subfolder for each collection, called ``<name>.<format>`` or just ``<name>``.
 
@@ -63,7 +70,7 @@ class Database:
         return self.folder.size(self._entry(name))
 
     def fingerprint(self, name: str) -> int | None:
-        """A digest of the names, sizes and times of a collection's files, which changes when the collection does."""
+        """A digest of the names, sizes and times of a collection's files."""
         files = self.spark.read.load(self.location(name), "binaryFile", recursiveFileLookup=True)
         return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docfolio.jobs import job
-from docfolio.operators.normalize import count_children, join_children
+from docfolio.operators.links import count_children, join_children
 from docfolio.operators.versions import KEY, newer_than, unseen
 from docfolio.plans.customers import CUSTOMER_SCHEMA, EXPORT, TEXT
 from docfolio.plans.ingestion import load_missing
@@ -29,7 +29,7 @@ def stream_merge_trades(
     load_missing(stream.warehouse, stream.database, ["trade_buckets"])
 
     def merge(load: Load, batch: DataFrame) -> None:
-        with cached(newer_than(batch, load.table("trade_buckets"))) as documents:
+        with cached(newer_than(batch, load.likely_rows("trade_buckets", batch))) as documents:
             load_documents(load, "trade_buckets", documents, Mode.MERGE)
 
     stream.follow("trade_updates", merge)

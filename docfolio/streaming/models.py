@@ -52,5 +52,5 @@ def stream_forecast_requests(
 ) -> DataFrame:
     """Answer each new or changed request file in a stream of folder listings with a forecast of daily trade counts."""
     stream = Stream(spark, "stream_forecast_requests", source, target, interval)
-    stream.follow("request_files", request_handler(stream.database, horizon))
+    stream.follow("request_files", request_handler(spark, stream.database, horizon))
     return stream.warehouse.table("request_forecasts")

@@ -1,13 +1,12 @@
 """Keeping reports current from streams, by adjusting stored totals instead of recomputing them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfolio.jobs import job
 from docfolio.operators.frames import union_all
-from docfolio.operators.joins import likely_matches
 from docfolio.operators.normalize import as_roots
 from docfolio.operators.ordering import top_per_group
 from docfolio.operators.versions import KEY, replacements
@@ -17,12 +16,9 @@ from docfolio.session import checkpoint, run_together
 from docfolio.sources.database import Database
 from docfolio.sources.schemas import ACCOUNT, CHANGE, UPDATES, trade_document
 from docfolio.streaming.feeds import Stream
-from docfolio.warehouse.loading import Mode, load_tables
+from docfolio.warehouse.loading import ApplyBatch, Mode, load_tables
 from docfolio.warehouse.store import Load
 
-# Gets the versions that come and go, with ``sign`` 1 and -1, and the documents that were stored before, if any.
-Adjust = Callable[[Load, DataFrame, DataFrame | None], None]
-
 
 def added_to(load: Load, table: str, keys: Sequence[str], terms: DataFrame) -> DataFrame:
     """The stored totals in ``table`` with the other columns of ``terms`` added to them, by ``keys``."""
@@ -30,28 +26,28 @@ def added_to(load: Load, table: str, keys: Sequence[str], terms: DataFrame) -> D
     return both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in terms.drop(*keys).columns))
 
 
-def follow_changes(stream: Stream, collection: str, schema: str, adjust: Adjust) -> None:
-    """Start from a collection and follow the stream of its updates, letting ``adjust`` see each real change.
+def documents_table(stream: Stream) -> str:
+    return f"_documents__{stream.name}"
+
 
-    The current versions are stored under ``schema``, as a report must take back exactly what a replaced one added.
+def follow_changes(stream: Stream, collection: str, schema: str, adjust: ApplyBatch) -> None:
+    """Start from a collection and follow the stream of its updates.
+
+    ``adjust`` gets the versions that come, with ``sign`` 1, and those that go, with -1. The current versions are stored
+    under ``schema``, as a report must take back exactly what a replaced one added.
     """
-    table = f"_documents__{stream.name}"
-
-    def apply(load: Load, changes: DataFrame, stored: DataFrame | None) -> None:
-        versions = as_roots(changes.where("sign > 0").drop("sign"), load.id)
-        run_together(
-            load.spark,
-            lambda: adjust(load, changes, stored),
-            lambda: load_tables(load, table, {table: versions}, Mode.MERGE),
-        )
+    table = documents_table(stream)
+
+    def apply(load: Load, changes: DataFrame) -> None:
+        versions = {table: as_roots(changes.where("sign > 0").drop("sign"), load.id)}
+        run_together(load.spark, lambda: adjust(load, changes), lambda: load_tables(load, table, versions, Mode.MERGE))
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
-        stored = load.table(table)
-        apply(load, checkpoint(replacements(batch, stored)), stored)
+        apply(load, checkpoint(replacements(batch, load.likely_rows(table, batch))))
 
     if table not in stream.warehouse.snapshot().tables:
         with stream.warehouse.load() as load:
-            apply(load, stream.database.collection(collection, schema).withColumn("sign", F.lit(1)), None)
+            apply(load, stream.database.collection(collection, schema).withColumn("sign", F.lit(1)))
     stream.follow(UPDATES[collection], apply_batch, f"{CHANGE}, {schema}")
 
 
@@ -93,7 +89,7 @@ def stream_top_stocks(
     """Publish the most bought and most sold stocks after each batch of changed trades, taking back replaced ones."""
     stream = Stream(spark, "stream_top_stocks", source, target, interval)
 
-    def adjust(load: Load, changes: DataFrame, _stored: DataFrame | None) -> None:
+    def adjust(load: Load, changes: DataFrame) -> None:
         trades = summarised(trades_of(changes)).where(F.col("type").isin(*SIDES))
         terms = trades.selectExpr("stock", "type", "sign * volume AS total_volume")
         totals = added_to(load, "running_stock_volumes", ["stock", "type"], terms)
@@ -116,9 +112,12 @@ def stream_product_report(
     """
     stream = Stream(spark, "stream_product_report", source, target, interval)
 
-    def adjust(load: Load, changes: DataFrame, stored: DataFrame | None) -> None:
-        documents = changes if stored is None else union_all([changes, _siblings(changes, stored)])
-        tally = added_to(load, "running_product_tally", ["product", "credit_limit"], _tally_terms(documents))
+    def adjust(load: Load, changes: DataFrame) -> None:
+        identified = changes.where("account_id IS NOT NULL")
+        same_ids = stream.warehouse.snapshot().likely_rows(documents_table(stream), identified, "account_id")
+        staying = same_ids.join(changes.select(KEY), KEY, "left_anti").withColumn("sign", F.lit(0))
+        terms = _tally_terms(union_all([changes, staying]))
+        tally = added_to(load, "running_product_tally", ["product", "credit_limit"], terms)
         tally = load.replace("running_product_tally", tally.where("holdings > 0 OR accounts > 0"))
         load.publish("product_report", _product_report(tally))
 
@@ -126,12 +125,6 @@ def stream_product_report(
     return stream.warehouse.table("product_report")
 
 
-def _siblings(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The documents that stay as they are but may share an account id with a change, with ``sign`` 0."""
-    same_ids = likely_matches(stored.where("account_id IS NOT NULL"), changes, ["account_id"])
-    return same_ids.join(changes, KEY, "left_anti").withColumn("sign", F.lit(0))
-
-
 def _tally_terms(documents: DataFrame) -> DataFrame:
     """How signed documents change each product's ``holdings`` at each limit, and its ``accounts`` (under no limit)."""
     holdings = holdings_of(documents).where("product IS NOT NULL")

@@ -25,8 +25,10 @@ from pyspark.sql.types import StructType
 
 from docfolio.files import Folder
 from docfolio.functions.text import quoted
+from docfolio.operators.joins import likely_matches
 from docfolio.operators.normalize import LOAD_ID, ROOT_ID, ROW_ID, VERSION_MARK
 from docfolio.operators.typed_evolution import conform
+from docfolio.operators.versions import KEY
 from docfolio.session import configure, scratch_folder
 from docfolio.warehouse.formats import reader, writer
 
@@ -77,15 +79,15 @@ class Snapshot:
         if name not in self.tables:
             raise KeyError(f"The warehouse at {self.folder.path} has no table {name!r}.")
         table = self.tables[name]
-        rows = self._scan(name, table.changes if changes_only else table.folders + table.changes)
-        if table.root is None or not self.tables[table.root].changes:
-            return rows
-        merged = self._scan(table.root, self.tables[table.root].changes)
-        merged = merged.selectExpr(f"{ROW_ID} AS _merged_id", f"{LOAD_ID} AS _merged_in")
-        document = ROW_ID if name == table.root else ROOT_ID
-        if self.tables[table.root].versioned:
-            document = f"substring_index({document}, '{VERSION_MARK}', 1)"
-        return rows.join(merged, F.expr(f"{document} = _merged_id AND {LOAD_ID} < _merged_in"), "left_anti")
+        folders = table.changes if changes_only else table.folders + table.changes
+        return self._without_replaced(name, self._scan(name, folders))
+
+    def likely_rows(self, name: str, other: DataFrame, key: str = KEY) -> DataFrame:
+        """The current rows whose key occurs in ``other``, and a few more. The rest of the table is never shuffled."""
+        if name not in self.tables:
+            return other.limit(0)
+        rows = self._scan(name, self.tables[name].folders + self.tables[name].changes)
+        return self._without_replaced(name, likely_matches(rows, other, [key]))
 
     def table_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """A table, or no rows in the shape of ``like`` if nothing has been loaded into it yet."""
@@ -97,6 +99,17 @@ class Snapshot:
             if not name.startswith("_"):
                 self.table(name).createOrReplaceTempView(quoted(name))
 
+    def _without_replaced(self, name: str, rows: DataFrame) -> DataFrame:
+        table = self.tables[name]
+        if table.root is None or not self.tables[table.root].changes:
+            return rows
+        merged = self._scan(table.root, self.tables[table.root].changes)
+        merged = merged.selectExpr(f"{ROW_ID} AS _merged_id", f"{LOAD_ID} AS _merged_in")
+        document = ROW_ID if name == table.root else ROOT_ID
+        if self.tables[table.root].versioned:
+            document = f"substring_index({document}, '{VERSION_MARK}', 1)"
+        return rows.join(merged, F.expr(f"{document} = _merged_id AND {LOAD_ID} < _merged_in"), "left_anti")
+
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         table = self.tables[name]
         source = reader(self.spark, table.format, table.struct)

@@ -1,4 +1,5 @@
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,9 @@ from docfolio import Warehouse
 from docfolio.cli import main
 from docfolio.jobs import all_jobs
 from docfolio.plans.general import list_unused_folders
-from tests.support import assert_rows, utc
+from docfolio.plans.ingestion_sql import MERGED_TRADE_BUCKETS_SQL
+from docfolio.plans.trades_sql import volume_by_side_sql
+from tests.support import assert_rows, run_sql, utc
 
 
 @pytest.fixture(autouse=True)
@@ -30,6 +33,26 @@ def test_a_report_runs_with_its_options(spark, awkward_database, target, capsys)
     assert capsys.readouterr().out.splitlines()[3:5] == ["| gone|      999999|1000.0K|", "+-----+------------+-------+"]
 
 
+def test_reports_and_requests_run_on_a_merged_warehouse(spark, awkward_database, target, tmp_path):
+    main(["ingest_accounts_and_trades", "--source", awkward_database, "--target", target])
+    merged, reports = ["--source", target, "--source-format", "warehouse"], str(tmp_path / "reports")
+    main(["stock_volume_by_side", *merged, "--publish-to", reports])
+    expected = run_sql(awkward_database, volume_by_side_sql(MERGED_TRADE_BUCKETS_SQL))
+    assert_rows(Warehouse(spark, reports).table("stock_volume_by_side"), expected)
+
+    (tmp_path / "requests").mkdir()
+    (tmp_path / "requests" / "a.json").write_text('{"sensor_data": "x"}')
+    main(["poll_request_folder", *merged, "--target", reports, "--folder", f"{tmp_path}/requests", "--horizon", "1"])
+    assert_rows(Warehouse(spark, reports).table("request_forecasts").select("ds"), [(date(2017, 3, 4),)])
+
+
+def test_a_switch_can_be_turned_off(spark, awkward_database, target):
+    window = ["--no-backward", "--start", "2005-07-01", "--end", "2006-01-01"]
+    main(["extract_ordered_backward", "--source", awkward_database, *window, "--publish-to", target])
+    extract = Warehouse(spark, target).table("extract_ordered_backward")
+    assert_rows(extract.select("_id", "row_no"), [("d", 1), ("n", 2)])
+
+
 def test_json_files_are_loaded_by_cursor_compacted_and_queried(spark, tmp_path, target, capsys):
     notes = tmp_path / "source" / "notes"
     notes.mkdir(parents=True)

@@ -1,6 +1,7 @@
 import pytest
 
-from docfolio import Warehouse
+from docfolio import Database, Loaded, Warehouse
+from docfolio.operators.versions import current
 from docfolio.plans import general, ingestion, ingestion_sql
 from tests import awkward
 from tests.support import assert_rows, run_sql, stopping_before_load, trade, write_database
@@ -27,6 +28,21 @@ def test_a_full_refresh_finds_the_collections_and_replaces_everything(spark, awk
     assert Warehouse(spark, target).snapshot().progress == {}
 
 
+@pytest.mark.parametrize("name", ["accounts", "trade_buckets", "listings"])
+def test_loaded_documents_can_be_put_together_again(spark, sample_database, warehouse, target, name):
+    def essence(value):
+        """Without the nulls and empty containers that tables cannot tell apart."""
+        if isinstance(value, dict):
+            return {key: kept for key, part in value.items() if (kept := essence(part)) is not None} or None
+        return (list(map(essence, value)) or None) if isinstance(value, list) else value
+
+    general.load_collections(spark, sample_database, target, [name])
+    original, nested = current(Database(spark, sample_database).collection(name)), Loaded(warehouse).collection(name)
+    assert Loaded(warehouse).names() == [name] and nested.dtypes == original.dtypes
+    documents = [essence(rows.orderBy("_id").toArrow().to_pylist()) for rows in (original, nested)]
+    assert documents[0] == documents[1]
+
+
 def test_a_source_without_collections_does_not_empty_the_warehouse(spark, tmp_path, target):
     with pytest.raises(ValueError, match="no collections"):
         ingestion.load_database_replace(spark, str(tmp_path), target)

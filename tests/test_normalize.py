@@ -1,7 +1,8 @@
 import pytest
 
 from docfolio import Warehouse
-from docfolio.operators.normalize import LINK_COLUMNS, join_children, normalize
+from docfolio.operators.links import join_children
+from docfolio.operators.normalize import LINK_COLUMNS, normalize
 from docfolio.plans import ingestion
 from docfolio.plans.ingestion_sql import current_sql
 from tests.support import assert_rows, physical_plan, run_sql

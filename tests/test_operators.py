@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from docfolio.operators import joins, ordering, versions
+from docfolio.operators import joins, ordering
 from docfolio.operators.frames import small_table, with_computed
 from docfolio.operators.sampling import sample_per_group
 from docfolio.operators.sketches import distinct_estimate, heavy_hitters
@@ -64,15 +64,10 @@ def test_likely_matches_miss_no_row_and_add_few(spark, many_partitions, monkeypa
     assert "BroadcastHashJoin" in physical_plan(matches)
     assert wanted.subtract(matches).isEmpty()
     assert 1000 < matches.count() < 2000
+    assert_rows(joins.without_keys(spark.range(50_000), wanted, ["id"]), spark.range(50_000).subtract(wanted))
 
 
-@pytest.fixture
-def useless_filter(monkeypatch):
-    """The worst that a Bloom filter can do is to let every row through."""
-    monkeypatch.setattr(versions, "likely_matches", lambda rows, other, key: rows)
-
-
-def test_only_newer_versions_pass(spark, useless_filter):
+def test_only_newer_versions_pass(spark):
     schema = "_id string, batch_no int, change_id bigint"
     rows = [("first", None, None), ("same", 2, 5), ("ahead", 2, 1), ("behind", 1, 9), ("untouched", 1, 1)]
     stored = spark.createDataFrame(rows, schema)
@@ -83,7 +78,8 @@ def test_only_newer_versions_pass(spark, useless_filter):
     assert_rows(replacements(arrived, stored), [*((*row, 1) for row in newer), *replaced])
 
 
-def test_only_unseen_keys_pass_and_each_once(spark, useless_filter):
+def test_only_unseen_keys_pass_and_each_once(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORD_BITS", 1)
     arrivals = spark.createDataFrame([("x", 1), ("x", 2), ("x", 2)], "text string, key int")
     assert_rows(unseen(arrivals, spark.createDataFrame([(1,), (1,), (3,)], "key int"), ["key"]), [("x", 2)])
 

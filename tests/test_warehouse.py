@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from docfolio import Mode, Warehouse
-from docfolio.operators.normalize import LINK_COLUMNS, join_children
+from docfolio.operators.links import join_children
+from docfolio.operators.normalize import LINK_COLUMNS
 from docfolio.warehouse import loading, store
 from docfolio.warehouse.formats import reader
 from docfolio.warehouse.loading import compact, load_documents
