@@ -48,7 +48,7 @@ def empty_database(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
     return write_database(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward.COLLECTIONS, []))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def database(request: pytest.FixtureRequest) -> str:
     """Each of the three databases in turn."""
     return request.getfixturevalue(f"{request.param}_database")

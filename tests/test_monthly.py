@@ -1,9 +1,11 @@
+from datetime import date
+
 from docfolio import Warehouse
 from docfolio.plans import ingestion, monthly, refresh, regression
-from tests.support import assert_rows, run_sql, stopping_before_load, trade, write_database
-from tests.test_jobs_match_sql import JOBS
+from tests.sql_for_jobs import SQL
+from tests.support import assert_rows, physical_plan, run_sql, stopping_before_load, trade, write_database
 
-SQL_BY_NAME = {job.__name__: sql for job, sql in JOBS.items()}
+SQL_BY_NAME = {job.__name__: sql for job, sql in SQL.items()}
 
 
 def test_the_monthly_run_publishes_what_the_single_jobs_return(spark, database, target, tmp_path):
@@ -45,3 +47,5 @@ def test_a_batch_rewrites_only_the_months_that_it_touches(spark, tmp_path, targe
     before, after = set(warehouse.snapshot(latest.number - 1).tables[name].folders), set(latest.tables[name].folders)
     for folders, month in [(before & after, "2012-01"), (before - after, "2012-02"), (after - before, "2012-03")]:
         assert [folder.split("/")[-1] for folder in folders] == [f"month={month}-01"]
+    one_month = refresh.in_months(latest.table(refresh.TRADES), [date(2012, 3, 1)])
+    assert "EqualTo(month,2012-03-01)" in physical_plan(one_month)

@@ -5,8 +5,8 @@ import pytest
 from docfolio import Warehouse
 from docfolio.plans import cursor_loads, customers, ingestion, refresh, requests
 from docfolio.streaming import documents, models, reports
+from tests.sql_for_jobs import SQL
 from tests.support import assert_rows, run_sql, stopping_before_load
-from tests.test_jobs_match_sql import JOBS
 
 STOPPED_LOADS = {
     ingestion.ingest_accounts_and_trades: 3,
@@ -36,6 +36,6 @@ def test_a_stopped_job_resumes_without_loss_or_doubles(spark, awkward_database,
     with stopping_before_load(STOPPED_LOADS[job]):
         job(spark, awkward_database, target)
     assert Warehouse(spark, target).snapshot().number == STOPPED_LOADS[job] - 1
-    expected = run_sql(awkward_database, JOBS[job])
+    expected = run_sql(awkward_database, SQL[job])
     assert_rows(job(spark, awkward_database, target), expected)
     assert_rows(job(spark, awkward_database, target), expected)

@@ -12,8 +12,8 @@ from docfolio.files import Folder
 from docfolio.plans import forecasts, requests_sql
 from docfolio.streaming import documents, models, reports
 from tests import awkward
+from tests.sql_for_jobs import SQL
 from tests.support import Stopped, assert_rows, rows_of, run_sql, trade, utc, write_collection, write_database
-from tests.test_jobs_match_sql import JOBS
 
 FEEDS = {
     documents.stream_merge_trades: "trade_updates",
@@ -33,7 +33,7 @@ def test_late_and_repeated_deliveries_change_nothing(spark, awkward_database, tm
     for number, delivery in enumerate([newest_first[:half], newest_first[half - 2 :]]):
         write_collection(tmp_path / feed / f"{number}.parquet", feed, delivery)
         result = job(spark, source, target)
-    assert_rows(result, run_sql(awkward_database, JOBS[job]))
+    assert_rows(result, run_sql(awkward_database, SQL[job]))
 
 
 def test_a_batch_that_is_delivered_again_after_its_load_is_not_counted_twice(spark, awkward_database, target):
@@ -46,7 +46,7 @@ def test_a_batch_that_is_delivered_again_after_its_load_is_not_counted_twice(spa
 
     with patch.object(Folder, "create_text", stop_afterwards), pytest.raises(Exception, match="stopped on purpose"):
         reports.stream_stock_summary(spark, awkward_database, target)
-    expected = run_sql(awkward_database, JOBS[reports.stream_stock_summary])
+    expected = run_sql(awkward_database, SQL[reports.stream_stock_summary])
     assert_rows(reports.stream_stock_summary(spark, awkward_database, target), expected)
 
 
