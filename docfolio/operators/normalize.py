@@ -7,8 +7,9 @@ Nothing is shuffled, and each table reads only the fields that it holds.
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
@@ -21,22 +22,24 @@ VERSION_MARK = "@"
 ROW_ID, PARENT_ID, ROOT_ID, LIST_IDX, LOAD_ID = "_row_id", "_parent_id", "_root_id", "_list_idx", "_load_id"
 LINK_COLUMNS = (ROW_ID, PARENT_ID, ROOT_ID, LIST_IDX, LOAD_ID)
 
-# A flat name, the SQL path that reaches the value, and its type.
-Field = tuple[str, str, DataType]
 
+class Field(NamedTuple):
+    """A scalar or a list in a document, with the SQL path that reaches it."""
 
-def document_id(key: Column) -> Column:
-    """A 128-bit digest of a document's key."""
-    return F.md5(key.cast("string"))
+    flat_name: str
+    path: str
+    data_type: DataType
 
 
 def as_roots(documents: DataFrame, load_id: str, versioned: bool = False) -> DataFrame:
     """The documents, still nested, with a ``_load_id`` and a ``_row_id``.
 
-    The row id is the ``document_id``. Where several versions are kept, the load and the version follow it after ``@``.
+    The row id is a 128-bit digest of the key. Where several versions are kept, the load and the version follow it
+    after ``@``. A document without a key fails the job, as its children could not be told from those of another.
     """
     version = [F.lit(load_id), *version_columns(documents)] if versioned else []
-    row_id = F.concat_ws(VERSION_MARK, document_id(F.col(KEY)), *version)
+    digest = F.coalesce(F.md5(F.col(KEY).cast("string")), F.raise_error(f"A document has no {KEY}."))
+    row_id = F.concat_ws(VERSION_MARK, digest, *version)
     return documents.withColumns({ROW_ID: row_id, LOAD_ID: F.lit(load_id)})
 
 
@@ -47,7 +50,7 @@ def normalize(documents: DataFrame, name: str, load_id: str, versioned: bool = F
     retried task. Raises ``ValueError`` if two fields flatten to one name.
     """
     fields = _flatten(documents.schema)
-    _reject_repeats(name, [*LINK_COLUMNS, *(flat_name for flat_name, _, _ in fields)])
+    _reject_repeats(name, [*LINK_COLUMNS, *(field.flat_name for field in fields)])
     tables = list(_tables(name, as_roots(documents, load_id, versioned), fields, (ROW_ID, LOAD_ID)))
     _reject_repeats(name, (table for table, _ in tables))
     return dict(tables)
@@ -61,13 +64,13 @@ def _flatten(struct: StructType, name_prefix: str = "", path_prefix: str = "") -
         if isinstance(field.dataType, StructType):
             nested += _flatten(field.dataType, name + SEPARATOR, path + ".")
         else:
-            own.append((name, path, field.dataType))
+            own.append(Field(name, path, field.dataType))
     return own + nested
 
 
 def _tables(name: str, rows: DataFrame, fields: list[Field], links: Sequence[str]) -> Iterator[tuple[str, DataFrame]]:
-    _reject_repeats(name, [*links, *(flat_name for flat_name, _, _ in fields)])
-    lists = [field for field in fields if isinstance(field[2], ArrayType | MapType)]
+    _reject_repeats(name, [*links, *(field.flat_name for field in fields)])
+    lists = [field for field in fields if isinstance(field.data_type, ArrayType | MapType)]
     scalars = [field for field in fields if field not in lists]
     yield name, rows.selectExpr(*(f"{path} AS {quoted(flat_name)}" for flat_name, path, _ in scalars), *links)
 
@@ -81,7 +84,7 @@ def _tables(name: str, rows: DataFrame, fields: list[Field], links: Sequence[str
         ).selectExpr("*", f"concat_ws('.', {PARENT_ID}, {LIST_IDX}) AS {ROW_ID}")
         element = children.schema["element"].dataType
         is_struct = isinstance(element, StructType)
-        child_fields = _flatten(element, "", "element.") if is_struct else [(ELEMENT_COLUMN, "element", element)]
+        child_fields = _flatten(element, "", "element.") if is_struct else [Field(ELEMENT_COLUMN, "element", element)]
         yield from _tables(name + SEPARATOR + flat_name, children, child_fields, LINK_COLUMNS)
 
 

@@ -120,8 +120,8 @@ def _merge_documents(load: Load, documents: DataFrame) -> None:
     """
     roots = as_roots(documents, load.id)
     trades = with_month(trades_of(roots).select(F.col(ROW_ID).alias(ROOT_ID), LOAD_ID, *CLEANED_COLUMNS))
-    clustered = trades.hint("rebalance", "month").sortWithinPartitions("month")
-    load_tables(load, DOCUMENTS, {DOCUMENTS: _with_months(roots), TRADES: clustered}, Mode.MERGE)
+    load.create(TRADES, root=DOCUMENTS, cluster_by="month")
+    load_tables(load, DOCUMENTS, {DOCUMENTS: _with_months(roots), TRADES: trades}, Mode.MERGE)
 
 
 def _with_months(documents: DataFrame) -> DataFrame:

@@ -44,13 +44,14 @@ class Table:
 
     ``changes`` are the folders written by merges: a document in one of them takes the place of the same document in
     any earlier load. ``root`` names the root table of the collection that the table belongs to, which is ``versioned``
-    once it has been appended to.
+    once it has been appended to. Rows with equal values of ``cluster_by`` are written to the same files.
     """
 
     schema: dict[str, Any]
     format: str = "parquet"
     root: str | None = None
     versioned: bool = False
+    cluster_by: str | None = None
     folders: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
 
@@ -136,13 +137,18 @@ class Load(Snapshot):
         """Replace a report by ``rows`` as CSV with a header, and return them as read back with their schema."""
         return self.replace(name, rows, "csv")
 
+    def create(self, name: str, root: str | None = None, cluster_by: str | None = None) -> Table:
+        """The table that appends go to. A new one has no columns yet."""
+        return self.tables.setdefault(name, Table(StructType().jsonValue(), root=root, cluster_by=cluster_by))
+
     def append(self, name: str, rows: DataFrame, root: str | None = None, as_changes: bool = False) -> None:
         """Add rows to a table. New columns extend its schema, and a stored column never changes its type."""
-        table = self.tables.get(name) or Table(StructType().jsonValue(), root=root)
+        table = self.create(name, root)
         rows, schema = conform(rows, table.struct)
+        if table.cluster_by:
+            rows = rows.hint("rebalance", table.cluster_by).sortWithinPartitions(table.cluster_by)
         (table.changes if as_changes else table.folders).append(self._write(name, rows, table.format))
         table.schema = schema.jsonValue()
-        self.tables[name] = table
         if len(table.folders) > MAX_FOLDERS:
             by_size = sorted(table.folders, key=self.folder.size)
             small, large = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]

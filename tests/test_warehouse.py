@@ -104,6 +104,22 @@ def test_a_compacted_collection_is_plain_parquet(spark, warehouse):
     assert "Join" not in physical_plan(warehouse.table("lists__items"))
 
 
+def test_a_clustered_table_stays_clustered_when_it_is_compacted(warehouse):
+    with warehouse.load() as load:
+        load.create("lists__items", root="lists", cluster_by="value")
+    load_lists(warehouse, {"a": [3, 1], "b": [2]}, Mode.MERGE)
+    load_lists(warehouse, {"b": [2, 4, 0]}, Mode.MERGE)
+    with warehouse.load() as load:
+        compact(load, "lists")
+    assert [row.value for row in warehouse.table("lists__items").collect()] == [0, 1, 2, 3, 4]
+
+
+def test_a_document_without_a_key_fails_its_load(warehouse):
+    with pytest.raises(Exception, match="A document has no _id"):
+        load_lists(warehouse, {"a": [1], None: [2]}, Mode.MERGE)
+    assert warehouse.snapshot().tables == {}
+
+
 def test_a_stopped_load_changes_nothing(warehouse):
     load_lists(warehouse, {"a": [1]}, Mode.MERGE)
     with stopping_before_load(2):
