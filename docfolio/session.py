@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM's own Unicode case rules need none of the seconds that each executor spends building ICU's tables.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Bounds what a Python worker holds at once, also where rows are long.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Ten years of month folders are listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
