@@ -4,12 +4,12 @@ MLlib fits one start at a time and cannot be given starting centres from Python,
 ten starts would be 80 fits of many scans each. Here an iteration is one Spark job for all of them: each task sums up
 its points for each start and cluster, and only those sums are shuffled and collected.
 
-Starting centres are chosen on a weighted sample of fixed size (Bachem, Lucic and Krause, "Scalable k-Means Clustering
-via Lightweight Coresets", 2018). The sample only saves iterations: every result comes from all the points.
+Each start draws its own candidate centres from all points, by k-means|| (Bahmani et al., "Scalable K-Means++", 2012),
+and all starts draw in the same scans. Weighted by all points, its few candidates are then reduced to k centres.
 """
 
 import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,19 +19,21 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docfolio.functions.values import uniform_draw
+from docfolio.operators.ordering import top_per_group
 from docfolio.session import cached
 
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SAMPLE_POINTS = 1_024
+# After its first candidate a start draws in so many rounds, and in each so many times k.
+SEEDING_ROUNDS = 2
+OVERSAMPLING = 2
 
-# For each start there is one seeding with each of these numbers of trials, from plain to greedy.
-SEEDING_TRIALS = (1, 2, 3, 4)
+# A start's candidates are reduced to k centres in the best of so many ways.
+REDUCTIONS = 4
 
-# A start has settled when an iteration moves at most this share of the points to another cluster.
-SETTLED_SHARE = 0.005
+# By default a start has settled when an iteration moves at most this share of the points to another cluster.
+SETTLED_SHARE = 0.001
 
 # The starts that are still moving, by number: their centres in the iteration before, if any, and in this one.
 Moving = dict[int, tuple[np.ndarray | None, np.ndarray]]
@@ -65,21 +67,19 @@ def fit(
     starts: int = 10,
     max_iterations: int = 300,
     seed: int = 42,
+    settled_share: float = SETTLED_SHARE,
 ) -> dict[int, Clustering]:
-    """The best of several starts for each k. The features should be standardised and must not be null."""
+    """The best of ``starts`` starts for each k. The features should be standardised and must not be null.
+
+    A start ends when an iteration moves at most ``settled_share`` of the points; with 0, when none moves.
+    """
+    ks = list(ks)
     with cached(_distinct_points(points, features)) as weighted:
-        sample = _sample(weighted, features, seed)
-        seeded = [
-            (k, centres)
-            for k in ks
-            for centres in _starting_centres(sample, k, starts, max_iterations, np.random.default_rng([seed, k]))
-        ]
-        sum_up = partial(_sum_up_all, weighted)
-        results = _settle([centres for _, centres in seeded], sum_up, max_iterations, SETTLED_SHARE)
-    by_k: dict[int, list[Clustering]] = {}
-    for (k, _), result in zip(seeded, results):
-        by_k.setdefault(k, []).append(result)
-    return {k: min(candidates, key=_rank).renumbered() for k, candidates in by_k.items()}
+        candidates = _settle(weighted, _draw_candidates(weighted, max(ks), starts, seed), 1, settled_share)
+        random = np.random.default_rng(seed)
+        seedings = [_reduce_candidates(cells, k, random) for k in ks for cells in candidates]
+        results = _settle(weighted, seedings, max_iterations, settled_share)
+    return {k: min(results[n * starts : (n + 1) * starts], key=_rank).renumbered() for n, k in enumerate(ks)}
 
 
 def refine(points: DataFrame, features: Sequence[str], centres: np.ndarray, max_iterations: int = 300) -> Clustering:
@@ -87,7 +87,7 @@ def refine(points: DataFrame, features: Sequence[str], centres: np.ndarray, max_
     if centres.ndim != 2 or centres.shape[1] != len(features):
         raise ValueError(f"Each centre needs {len(features)} coordinates: {', '.join(features)}.")
     with cached(_distinct_points(points, features)) as weighted:
-        return _settle([centres], partial(_sum_up_all, weighted), max_iterations, settled_share=0.0)[0]
+        return _settle(weighted, [centres], max_iterations, settled_share=0.0)[0]
 
 
 def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
@@ -113,41 +113,65 @@ def _distinct_points(points: DataFrame, features: Sequence[str]) -> DataFrame:
     return points.groupBy(*features).agg(F.count("*").cast("double").alias("weight"))
 
 
-def _sample(weighted: DataFrame, features: Sequence[str], seed: int) -> np.ndarray:
-    """A priority sample that favours outlying points, each followed by the weight that it stands for."""
-    importance = F.expr(f"weight * ({len(features)} + {' + '.join(f'{name} * {name}' for name in features)})")
+def _draw_candidates(weighted: DataFrame, k: int, starts: int, seed: int) -> list[np.ndarray]:
+    """For each start at least k distinct points, or all. A round favours the points far from those drawn before."""
+    features = weighted.drop("weight").columns
     # Single precision hides the last digits, which depend on the order in which a feature was summed.
-    draw = 1 - uniform_draw(seed, *(F.col(name).cast("float") for name in features))
-    ranked = weighted.select("*", importance.alias("importance"), (importance / draw).alias("priority"))
-    rows = ranked.orderBy(F.desc("priority"), *features).limit(SAMPLE_POINTS + 1).collect()
-    threshold = rows.pop().priority if len(rows) > SAMPLE_POINTS else 0.0
-    sample = [(*row[: len(features)], row.weight * max(1.0, threshold / row.importance)) for row in rows]
-    return np.array(sample, dtype=float).reshape(-1, len(features) + 1)
-
-
-def _starting_centres(
-    sample: np.ndarray, k: int, starts: int, max_iterations: int, random: np.random.Generator
-) -> list[np.ndarray]:
-    """The most promising of the different groupings that many seedings reach on the sample, at most ``starts``."""
-    if len(sample) <= k:
-        return [sample[:, :-1] if len(sample) else np.zeros((1, sample.shape[1] - 1))]
-    seedings = [_spread_out(sample, k, trials, random) for trials in SEEDING_TRIALS * starts]
-    reached = sorted(_settle(seedings, partial(_sum_up, sample), max_iterations, SETTLED_SHARE), key=_rank)
-    return list({f"{found.distortion:.9g}": found.means for found in reached}.values())[:starts]
-
-
-def _spread_out(sample: np.ndarray, k: int, trials: int, random: np.random.Generator) -> np.ndarray:
-    """K-means++ seeding that keeps the best of ``trials`` draws for each further centre."""
-    axes, weights = sample[:, :-1].T.copy(), sample[:, -1]
-    chosen = [random.choice(len(sample), p=weights / weights.sum())]
-    nearest = np.square(axes - axes[:, chosen]).sum(axis=0)
-    while len(chosen) < k and nearest.any():
-        drawn = random.choice(len(sample), trials, p=weights * nearest / (weights @ nearest))
-        outcomes = np.minimum(nearest, np.square(axes[:, None] - axes[:, drawn, None]).sum(axis=0))
-        winner = (outcomes @ weights).argmin()
-        chosen.append(drawn[winner])
-        nearest = outcomes[winner]
-    return sample[chosen, :-1]
+    identified = weighted.withColumn("identity", F.xxhash64(*(F.col(name).cast("float") for name in features)))
+    candidates = [np.zeros((0, len(features)))] * starts
+    for round_no in range(SEEDING_ROUNDS + 1):
+        wanted = k * OVERSAMPLING if round_no else 1
+        draw = partial(_draw_in_partition, candidates, wanted, [seed, round_no])
+        draws = identified.mapInArrow(draw, "start bigint, priority double, point array<double>")
+        winners = top_per_group(draws, ["start"], [F.desc("priority"), "point"], wanted, "place").collect()
+        for start, _, point, _ in sorted(winners):
+            candidates[start] = np.vstack([candidates[start], point])
+    return [points if len(points) else np.zeros((1, len(features))) for points in candidates]
+
+
+def _draw_in_partition(
+    candidates: list[np.ndarray], wanted: int, seed: list[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The highest priorities win a round: a point's weighted squared distance over an exponential variable."""
+    for batch in batches:
+        *coordinates, weights, identities = (column.to_numpy() for column in batch.columns)
+        points = np.column_stack(coordinates)
+        for start, drawn in enumerate(candidates):
+            gaps = [np.square(points - candidate).sum(axis=1) for candidate in drawn]
+            priorities = weights * (np.min(gaps, axis=0) if gaps else 1) / _exponentials(identities, [*seed, start])
+            if best := [row for row in np.argsort(-priorities)[:wanted] if priorities[row] > 0]:
+                columns = {"start": [start] * len(best), "priority": priorities[best], "point": list(points[best])}
+                yield pa.record_batch(columns)
+
+
+def _exponentials(identities: np.ndarray, seed: list[int]) -> np.ndarray:
+    """For each point an exponential variable that is the same in any partition and any retry."""
+    mixed = identities.view(np.uint64) ^ np.random.SeedSequence(seed).generate_state(1, np.uint64)
+    for _ in range(2):
+        mixed = (mixed ^ mixed >> 32) * np.uint64(0x9E3779B97F4A7C15)
+    return -np.log(((mixed >> 12) + 0.5) / 2**52)
+
+
+def _reduce_candidates(cells: Clustering, k: int, random: np.random.Generator) -> np.ndarray:
+    """The last step of k-means||: k centres for the means of the candidates' cells, by weighted k-means++."""
+    if len(cells.means) <= k:
+        return cells.means
+    means, weights = cells.means, np.maximum(cells.members, 1)
+
+    def gaps(centres: np.ndarray) -> np.ndarray:
+        return np.square(means[:, None] - centres).sum(axis=2)
+
+    def reduction() -> np.ndarray:
+        centres, clusters = means[:0], None
+        while len(centres) < k:
+            chances = weights * gaps(centres).min(axis=1) if len(centres) else weights
+            centres = np.vstack([centres, means[(chances / random.exponential(size=len(means))).argmax()]])
+        while not np.array_equal(clusters, clusters := gaps(centres).argmin(axis=1)):
+            shares = (clusters == np.arange(k)[:, None]) * weights
+            np.divide(shares @ means, shares.sum(axis=1)[:, None], out=centres, where=shares.any(axis=1)[:, None])
+        return centres
+
+    return min((reduction() for _ in range(REDUCTIONS)), key=lambda centres: weights @ gaps(centres).min(axis=1))
 
 
 def _rank(found: Clustering) -> tuple[int, float]:
@@ -156,16 +180,13 @@ def _rank(found: Clustering) -> tuple[int, float]:
 
 
 def _settle(
-    starts: Sequence[np.ndarray],
-    sum_up: Callable[[Moving], dict[int, np.ndarray]],
-    max_iterations: int,
-    settled_share: float,
+    weighted: DataFrame, starts: Sequence[np.ndarray], max_iterations: int, settled_share: float
 ) -> list[Clustering]:
     """Lloyd's algorithm for all starts in step. A start drops out once its last grouping has proved stable."""
     moving: Moving = {start: (None, centres) for start, centres in enumerate(starts)}
     results: dict[int, Clustering] = {}
     for _ in range(max_iterations):
-        for start, sums in sum_up(moving).items():
+        for start, sums in _sum_up_all(weighted, moving).items():
             _, centres = moving.pop(start)
             members = sums[:, MEMBERS]
             if start in results and sums[:, MOVED].sum() <= settled_share * members.sum():

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -80,9 +82,9 @@ def test_z_scores_use_the_population_deviation_and_zero_for_constants(spark):
     assert_rows(scaled, [(-(1.5**0.5), 0.0, 0.0), (0.0, 0.0, 0.0), (1.5**0.5, 0.0, 0.0)])
 
 
-def test_planted_clusters_and_their_number_are_found_beyond_the_sample(spark):
+def test_planted_clusters_and_their_number_are_found(spark):
     random = np.random.default_rng(1)
-    labels = random.integers(5, size=6 * kmeans.SAMPLE_POINTS)
+    labels = random.integers(5, size=6_144)
     points = 3 * np.eye(5)[labels] + random.normal(0, 0.2, (len(labels), 5))
     sweep = kmeans.fit(frame_of(spark, points), FEATURES, range(2, 10))
     assert kmeans.elbow({k: found.distortion for k, found in sweep.items()}) == 5
@@ -91,6 +93,21 @@ def test_planted_clusters_and_their_number_are_found_beyond_the_sample(spark):
         assert found.distortion == pytest.approx(distortion(points, nearest(points, found.centres)))
 
 
+def test_ten_different_starts_for_each_k_are_iterated_over_all_points(spark, monkeypatch):
+    points, scans, scan = np.random.default_rng(3).normal(size=(3_000, 5)), [], kmeans._sum_up_all
+
+    def recorded_scan(weighted, moving):
+        scans.append([centres for _, centres in moving.values()])
+        sums = scan(weighted, moving)
+        assert all(cells[:, kmeans.MEMBERS].sum() == len(points) for cells in sums.values())
+        return sums
+
+    monkeypatch.setattr(kmeans, "_sum_up_all", recorded_scan)
+    kmeans.fit(frame_of(spark, points), FEATURES, [2, 3], max_iterations=1)
+    assert Counter(map(len, scans[-1])) == {2: 10, 3: 10}
+    assert len({centres.tobytes() for centres in scans[-1]}) == 20
+
+
 def test_a_lone_outlier_gets_its_own_cluster_under_any_partitioning(spark):
     points = np.vstack([np.random.default_rng(2).normal(0, 0.1, (5000, 5)), np.full((1, 5), 70.0)])
     one, six = (kmeans.fit(frame_of(spark, points).repartition(n), FEATURES, [3])[3] for n in (1, 6))
