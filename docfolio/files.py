@@ -19,6 +19,10 @@ class Folder:
     def _locate(self, name: str):
         return self._hadoop_path(self / name)
 
+    def qualified(self, name: str = ".") -> str:
+        """The absolute path with its file system, which is the same however the folder was named."""
+        return self._fs.makeQualified(self._locate(name)).toString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._locate(name))
 
@@ -31,7 +35,7 @@ class Folder:
         return sorted(found for found in names if not found.startswith(("_", ".")))
 
     def glob(self, pattern: str) -> list[str]:
-        """The sorted names that match a pattern such as ``*/load=*``."""
+        """The sorted names that match a pattern such as ``*/load-*``."""
         depth = pattern.count("/") + 1
         found = self._fs.globStatus(self._locate(pattern)) or []
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)

@@ -48,11 +48,16 @@ def likely_matches(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> Dat
     return rows.join(*_bloom_filter(rows, other, key), "left_semi")
 
 
-def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Exactly the rows whose key is not in ``other``. Two scans let only the likely matches be shuffled."""
+def split_by_likely_match(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``likely_matches``, and all other rows, whose keys surely are not in ``other``. Each is a scan of its own."""
     bloom, may_match = _bloom_filter(rows, other, key)
-    mistaken = rows.join(bloom, may_match, "left_semi").join(other.select(*key).distinct(), list(key), "left_anti")
-    return rows.join(bloom, may_match, "left_anti").unionByName(mistaken)
+    return rows.join(bloom, may_match, "left_semi"), rows.join(bloom, may_match, "left_anti")
+
+
+def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Exactly the rows whose key is not in ``other``. Only the likely matches are shuffled."""
+    likely, others = split_by_likely_match(rows, other, key)
+    return others.unionByName(likely.join(other.select(*key).distinct(), list(key), "left_anti"))
 
 
 def _bloom_filter(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:

@@ -5,12 +5,15 @@ every table, together with saved cursors and each job's progress. Readers follow
 children and cursors change together, a stopped load changes nothing, and no file is ever overwritten or removed.
 
     <warehouse>/_loads/00000002.json
-    <warehouse>/accounts/load=00000001-<attempt>/part-*.parquet
-    <warehouse>/accounts__products/load=00000001-<attempt>/part-*.parquet
+    <warehouse>/accounts/load-00000001-<attempt>/part-*.parquet
+    <warehouse>/accounts__products/load-00000001-<attempt>/part-*.parquet
+
+Readers outside this library find each report under a fixed name in the catalog, which follows the latest record.
 """
 
 import json
 import logging
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
@@ -25,11 +28,12 @@ from pyspark.sql.types import StructType
 
 from docfolio.files import Folder
 from docfolio.functions.text import quoted
-from docfolio.operators.joins import likely_matches
+from docfolio.operators.joins import likely_matches, split_by_likely_match
 from docfolio.operators.normalize import LOAD_ID, ROOT_ID, ROW_ID, VERSION_MARK
 from docfolio.operators.typed_evolution import conform
 from docfolio.operators.versions import KEY
 from docfolio.session import configure, scratch_folder
+from docfolio.warehouse.catalog import default_namespace, point_table
 from docfolio.warehouse.formats import reader, writer
 
 log = logging.getLogger(__name__)
@@ -37,6 +41,13 @@ log = logging.getLogger(__name__)
 # When appends give a table more folders than this, the smaller half of them is rewritten as one.
 MAX_FOLDERS = 64
 
+# Merged keys are broadcast while their files take this many bytes at most. Row ids do not compress below 16 bytes.
+BROADCAST_CHANGE_BYTES = 8 * 2**20
+
+# Spark reads folders as parts of one partitioned table only if they are named like partitions. Under this name they are
+# hidden from a reader of the table's folder, who would otherwise get the rows of all loads.
+PARTITIONED = "_partitioned/load="
+
 
 @dataclass
 class Table:
@@ -70,6 +81,7 @@ class Snapshot:
         self.tables = {name: Table(**table) for name, table in record.get("tables", {}).items()}
         self.state: dict[str, Any] = record.get("state", {})
         self.progress: dict[str, int] = record.get("progress", {})
+        self.namespace: str = warehouse.namespace or record.get("namespace") or default_namespace(self.folder)
 
     def family(self, root: str) -> list[str]:
         """The names of a collection's root table and all its child tables."""
@@ -100,23 +112,36 @@ class Snapshot:
             if not name.startswith("_"):
                 self.table(name).createOrReplaceTempView(quoted(name))
 
+    def register_reports(self, names: Iterable[str] | None = None) -> None:
+        """Point the catalog's table ``namespace.<name>`` at each named report, or at every one."""
+        for name, table in self.tables.items():
+            if table.format == "csv" and (names is None or name in names):
+                point_table(self.spark, self.namespace, name, self.folder, table.folders[0], table.struct)
+
     def _without_replaced(self, name: str, rows: DataFrame) -> DataFrame:
+        """Drop the rows of documents that a later merge replaced. Hardly any row of another document is shuffled."""
         table = self.tables[name]
         if table.root is None or not self.tables[table.root].changes:
             return rows
-        merged = self._scan(table.root, self.tables[table.root].changes)
-        merged = merged.selectExpr(f"{ROW_ID} AS _merged_id", f"{LOAD_ID} AS _merged_in")
-        document = ROW_ID if name == table.root else ROOT_ID
-        if self.tables[table.root].versioned:
-            document = f"substring_index({document}, '{VERSION_MARK}', 1)"
-        return rows.join(merged, F.expr(f"{document} = _merged_id AND {LOAD_ID} < _merged_in"), "left_anti")
+        root = self.tables[table.root]
+        merged = self._scan(table.root, root.changes).selectExpr(f"{ROW_ID} AS _merged_id", f"{LOAD_ID} AS _merged_in")
+        document = F.col(ROW_ID if name == table.root else ROOT_ID)
+        if root.versioned:
+            document = F.substring_index(document, VERSION_MARK, 1)
+        is_replaced = (document == F.col("_merged_id")) & (F.col(LOAD_ID) < F.col("_merged_in"))
+        if sum(map(self.folder.size, root.changes)) <= BROADCAST_CHANGE_BYTES:
+            return rows.join(F.broadcast(merged), is_replaced, "left_anti")
+        keyed, merged_keys = rows.withColumn("_document", document), merged.selectExpr("_merged_id AS _document")
+        likely, others = split_by_likely_match(keyed, merged_keys, ["_document"])
+        return others.unionByName(likely.join(merged, is_replaced, "left_anti")).drop("_document")
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         table = self.tables[name]
         source = reader(self.spark, table.format, table.struct)
-        if not any(folder.count("/") > 1 for folder in folders):
+        if not any(PARTITIONED in folder for folder in folders):
             return source.load([self.folder / folder for folder in folders])
-        return source.load([self.folder / folder for folder in folders], basePath=self.folder / name).drop("load")
+        base = self.folder / folders[0].partition("/load=")[0]
+        return source.load([self.folder / folder for folder in folders], basePath=base).drop("load")
 
 
 class Load(Snapshot):
@@ -126,6 +151,8 @@ class Load(Snapshot):
         super().__init__(warehouse, record)
         self.number += 1
         self.id = f"{self.number:08d}"
+        self.published: list[str] = []
+        self.rows_per_file: int | None = None
 
     def replace(self, name: str, rows: DataFrame, format: str = "parquet", **options: Any) -> DataFrame:
         """Make ``rows`` the whole of a table, and return them as read back. ``options`` go to Spark's writer."""
@@ -135,6 +162,9 @@ class Load(Snapshot):
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a report by ``rows`` as CSV with a header, and return them as read back with their schema."""
+        if not re.fullmatch(r"\w+", name, re.ASCII):
+            raise ValueError(f"A report's name is its name in the catalog, so it cannot be {name!r}.")
+        self.published.append(name)
         return self.replace(name, rows, "csv")
 
     def create(self, name: str, root: str | None = None, cluster_by: str | None = None) -> Table:
@@ -170,6 +200,16 @@ class Load(Snapshot):
             kept = [partition for partition in self.tables[name].folders if not partition.endswith(replaced)]
         self.tables[name] = Table(rows.schema.toNullable().jsonValue(), folders=kept + written)
 
+    def add_partitions(self, name: str, rows: DataFrame, columns: list[str], format: str) -> None:
+        """Add rows in partitions that the table does not have yet, in their own order and with one file for each task."""
+        table = self.tables.setdefault(name, Table(StructType().jsonValue(), format))
+        if table.format != format:
+            raise ValueError(f"{name} has been written as {table.format} so far.")
+        rows, schema = conform(rows, table.struct)
+        folder = self._write(name, rows, format, partitionBy=columns)
+        table.folders += [f"{folder}/{partition}" for partition in self.folder.names(folder)]
+        table.schema = schema.jsonValue()
+
     def drop(self, *names: str) -> None:
         """Take tables out of the warehouse. Earlier snapshots can still read them."""
         for name in names:
@@ -180,7 +220,9 @@ class Load(Snapshot):
         self.tables, self.state, self.progress = {}, {}, {}
 
     def _write(self, name: str, rows: DataFrame, format: str, **options: Any) -> str:
-        folder = f"{name}/load={self.id}-{uuid.uuid4().hex[:12]}"
+        folder = f"{name}/{PARTITIONED if 'partitionBy' in options else 'load-'}{self.id}-{uuid.uuid4().hex[:12]}"
+        if self.rows_per_file:
+            options.setdefault("maxRecordsPerFile", self.rows_per_file)
         writer(rows, format).save(self.folder / folder, **options)
         return folder
 
@@ -188,6 +230,7 @@ class Load(Snapshot):
         return {
             "number": self.number,
             "completed_at": datetime.now(timezone.utc).isoformat(),
+            "namespace": self.namespace,
             "progress": self.progress,
             "state": self.state,
             "tables": {name: asdict(table) for name, table in sorted(self.tables.items())},
@@ -195,10 +238,14 @@ class Load(Snapshot):
 
 
 class Warehouse:
-    """The warehouse in the folder ``path``, or a new one under ``spark.checkpoint.dir``, for one writer at a time."""
+    """The warehouse in the folder ``path``, or a new one under ``spark.checkpoint.dir``, for one writer at a time.
+
+    ``namespace`` is where in the catalog its reports appear. It is remembered, and by default derived from the path.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str | None = None, namespace: str | None = None) -> None:
         self.spark = configure(spark)
+        self.namespace = namespace
         self.folder = Folder(spark, path or scratch_folder(spark))
 
     def snapshot(self, number: int | None = None) -> Snapshot:
@@ -229,6 +276,7 @@ class Warehouse:
             load.progress[job] = step
         yield load
         self.folder.create_text(_record_name(load.number), json.dumps(load.record()))
+        load.register_reports(load.published)
         log.info("Completed load %s of %s", load.id, self.folder.path)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
@@ -239,8 +287,10 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """The folders of replaced tables and stopped loads. They can be deleted once no load or reader is running."""
         tables = self.snapshot().tables.values()
-        used = {"/".join(folder.split("/")[:2]) for table in tables for folder in table.folders + table.changes}
-        return [self.folder / folder for folder in self.folder.glob("*/load=*") if folder not in used]
+        listed = [folder for table in tables for folder in table.folders + table.changes]
+        used = {folder.rpartition("/")[0] if PARTITIONED in folder else folder for folder in listed}
+        written = self.folder.glob("*/load-*") + self.folder.glob(f"*/{PARTITIONED}*")
+        return [self.folder / folder for folder in written if folder not in used]
 
     def _record(self, number: int) -> dict[str, Any]:
         return json.loads(self.folder.read_text(_record_name(number))) if number else {}

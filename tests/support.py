@@ -13,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -81,6 +81,20 @@ def stopping_before_load(number: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stopping_after_load(number: int) -> Iterator[None]:
+    """Stop the job in the block as soon as the given load has taken effect."""
+    create_text = Folder.create_text
+
+    def interrupted(folder: Folder, name: str, text: str) -> None:
+        create_text(folder, name, text)
+        if json.loads(text)["number"] == number:
+            raise Stopped("stopped on purpose")
+
+    with patch.object(Folder, "create_text", interrupted), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | pa.Table | Iterable[Sequence]) -> None:
     """The same rows in any order, with doubles equal to about eight digits."""
     got, wanted = (
@@ -96,6 +110,35 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and count how many records all exchanges of their plan wrote."""
+
+    def written(node: Any) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(number)) for number in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def plans_of_writes() -> Iterator[list[str]]:
+    """Gather the physical plan of everything that is written while the block runs."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def recorded(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(physical_plan(rows))
+        start_writing(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", recorded):
+        yield plans
+
+
 def _same(left: Any, right: Any) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-8, abs_tol=1e-8)

@@ -14,7 +14,7 @@ from docfolio.operators.normalize import LINK_COLUMNS
 from docfolio.warehouse import loading, store
 from docfolio.warehouse.formats import reader
 from docfolio.warehouse.loading import compact, load_documents
-from tests.support import assert_rows, physical_plan, rows_of, stopping_before_load, utc
+from tests.support import assert_rows, physical_plan, rows_of, shuffled_rows, stopping_before_load, utc
 
 BATCHES = st.dictionaries(st.sampled_from("abcd"), st.none() | st.lists(st.integers(0, 9)))
 
@@ -104,6 +104,18 @@ def test_a_compacted_collection_is_plain_parquet(spark, warehouse):
     assert "Join" not in physical_plan(warehouse.table("lists__items"))
 
 
+@pytest.mark.parametrize(("most_bytes", "most_rows"), [(2**20, 0), (0, 50)])
+def test_unreplaced_child_rows_reach_no_shuffle(warehouse, many_partitions, monkeypatch, most_bytes, most_rows):
+    monkeypatch.setattr(store, "BROADCAST_CHANGE_BYTES", most_bytes)
+    lists = {str(key): [key] * 5 for key in range(1_000)}
+    load_lists(warehouse, lists, Mode.APPEND)
+    for batch in ({"7": [1], "new": [2]}, {"7": [3, 4], "8": []}):
+        load_lists(warehouse, batch, Mode.MERGE)
+        lists |= batch
+    assert_holds(warehouse, lists)
+    assert shuffled_rows(warehouse.table("lists__items")) <= most_rows
+
+
 def test_a_clustered_table_stays_clustered_when_it_is_compacted(warehouse):
     with warehouse.load() as load:
         load.create("lists__items", root="lists", cluster_by="value")
@@ -125,7 +137,7 @@ def test_a_stopped_load_changes_nothing(warehouse):
     with stopping_before_load(2):
         load_lists(warehouse, {"a": [2]}, Mode.MERGE)
     assert_holds(warehouse, {"a": [1]})
-    assert [Path(folder).name[:13] for folder in warehouse.unused_folders()] == ["load=00000002"] * 2
+    assert [Path(folder).name[:13] for folder in warehouse.unused_folders()] == ["load-00000002"] * 2
     load_lists(warehouse, {"b": [3]}, Mode.MERGE)
     assert_holds(warehouse, {"a": [1], "b": [3]})
 
@@ -209,3 +221,30 @@ def test_a_report_is_ordinary_csv_and_replaces_the_earlier_one(spark, warehouse)
     [file] = Path(warehouse.folder / folder).glob("part-*.csv")
     assert list(csv.reader(file.read_text().splitlines())) == [["name", "gap", "n"], ['new, "quoted"', "", "2"]]
     assert_rows(reader(spark, "csv").load(str(file)), [('new, "quoted"', None, 2)])
+
+
+def test_a_fixed_address_shows_only_the_latest_completed_report(spark, target):
+    def publish(*values):
+        Warehouse(spark, target).publish("report", spark.sql(f"SELECT * FROM VALUES {', '.join(values)}"))
+
+    with Warehouse(spark, target, namespace="readers").load():
+        pass
+    publish("('old')", "('older')")
+    assert_rows(spark.table("readers.report"), [("old",), ("older",)])
+    publish("('two\\nlines')")
+    with stopping_before_load(4):
+        publish("('stopped')")
+    assert_rows(spark.table("readers.report"), [("two\nlines",)])
+    publish("('', 2)")
+    assert_rows(spark.newSession().sql("SELECT * FROM readers.report"), [("", 2)])
+    assert_rows(Warehouse(spark, target).snapshot(2).table("report"), [("old",), ("older",)])
+
+
+def test_a_plain_read_of_a_tables_folder_never_mixes_its_loads(spark, warehouse):
+    for _ in range(2):
+        with warehouse.load() as load:
+            load.replace("whole", spark.range(2))
+            load.replace_partitions("divided", spark.range(2).selectExpr("id", "id AS part"), "part")
+    for name in ("whole", "divided"):
+        assert spark.read.schema("id long").parquet(warehouse.folder / name).isEmpty()
+    assert len(warehouse.unused_folders()) == 2
