@@ -1,6 +1,6 @@
 """Total orders and limits that never gather their rows in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,11 +30,28 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "row_no")
     return ranges.withColumn(name, constant(starts, "array<bigint>")[range_no] + place)
 
 
-def take_first(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
-    """The first ``count`` rows of a total order, for a ``count`` of any size."""
+def sort_order(ascending: Mapping[str, bool]) -> list[Column]:
+    """An order by some fields, each of which rises or falls. Nulls come first either way."""
+    return [F.asc_nulls_first(field) if rises else F.desc_nulls_first(field) for field, rises in ascending.items()]
+
+
+def take_first(rows: DataFrame, ascending: Mapping[str, bool], count: int) -> DataFrame:
+    """The first ``count`` rows of a total ``sort_order``, for a ``count`` of any size.
+
+    For a large one only the fields of the order are sorted, to find the last row to take. The rows are then filtered.
+    """
     if count <= TOP_K_ROWS:
-        return rows.orderBy(*order).limit(count)
-    return number_rows(rows, order, "_place").where(F.col("_place") <= count).drop("_place")
+        return rows.orderBy(*sort_order(ascending)).limit(count)
+    names = {field: f"key_{number}" for number, field in enumerate(ascending)}
+    keys = rows.select(*names).toDF(*names.values())
+    numbered = number_rows(keys, sort_order({names[field]: rises for field, rises in ascending.items()}))
+    last = numbered.where(F.col("row_no") == count).select(F.struct(*keys.columns)).scalar()
+    is_taken = F.lit(True)
+    for field, rises in reversed(ascending.items()):
+        value, bound = F.col(field), last[names[field]]
+        is_before = value.isNull() | (value < bound if rises else value > bound)
+        is_taken = F.when(value.eqNullSafe(bound), is_taken).otherwise(is_before)
+    return rows.where(last.isNull() | is_taken)
 
 
 def top_per_group(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from docfolio.functions.dates import as_instant
-from docfolio.operators.ordering import take_first
+from docfolio.operators.ordering import sort_order, take_first
 from docfolio.operators.projection import Projection, project
 from docfolio.operators.versions import KEY, current
 
@@ -50,12 +50,16 @@ class Cursor:
             conditions.append(value > end if self.backward else value < end)
         return conditions
 
-    def order(self, row_order: str = "asc") -> list[Column]:
-        """A total order: ``asc`` follows the cursor's direction and ``desc`` opposes it. Ties go to the lowest key."""
+    def directions(self, row_order: str = "asc") -> dict[str, bool]:
+        """The fields of ``order``, and whether each rises."""
         if row_order not in ("asc", "desc"):
             raise ValueError(f"The row order is 'asc' or 'desc', not {row_order!r}.")
-        rising = (row_order == "asc") != self.backward
-        return [F.asc_nulls_first(self.field) if rising else F.desc_nulls_first(self.field), F.asc(KEY)]
+        by_cursor = {self.field: (row_order == "asc") != self.backward}
+        return by_cursor if self.field == KEY else by_cursor | {KEY: True}
+
+    def order(self, row_order: str = "asc") -> list[Column]:
+        """A total order: ``asc`` follows the cursor's direction and ``desc`` opposes it. Ties go to the lowest key."""
+        return sort_order(self.directions(row_order))
 
 
 @dataclass(frozen=True)
@@ -63,13 +67,15 @@ class Selection:
     """A cursor window, a filter, a limit and a projection, applied in that order to the current documents.
 
     ``where`` is a Column or SQL text. It narrows the window and never replaces it. The sign of ``limit`` is ignored,
-    and 0 or None means no limit.
+    and 0 or None means no limit. A limit takes the documents that the cursor meets first or, with the ``row_order``
+    ``desc``, those that it meets last.
     """
 
     cursor: Cursor | None = None
     where: Column | str | None = None
     limit: int | None = None
     projection: Projection | None = None
+    row_order: str = "asc"
 
     def matching(self, documents: DataFrame) -> DataFrame:
         conditions = self.cursor.bounds(documents) if self.cursor else []
@@ -82,7 +88,8 @@ class Selection:
             return documents
         if self.cursor is None:
             warnings.warn("A limit without a cursor takes the documents with the lowest keys.", stacklevel=3)
-        return take_first(documents, self.cursor.order() if self.cursor else [F.asc(KEY)], abs(self.limit))
+        order = self.cursor.directions(self.row_order) if self.cursor else {KEY: True}
+        return take_first(documents, order, abs(self.limit))
 
     def apply(self, documents: DataFrame) -> DataFrame:
         return project(self.limited(self.matching(documents)), self.projection)

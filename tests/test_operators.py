@@ -12,16 +12,6 @@ from docfolio.operators.versions import newer_than, replacements, unseen
 from tests.support import assert_rows, physical_plan
 
 
-@pytest.fixture
-def many_partitions(spark):
-    """Keep small shuffles in several partitions, as large ones would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def largest_partition(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -36,10 +26,21 @@ def test_rows_are_numbered_across_partitions_despite_a_hot_value(spark, many_par
 
 @pytest.mark.parametrize("count", [3, ordering.TOP_K_ROWS + 500, 9000])
 def test_a_limit_of_any_size_takes_the_first_rows(spark, many_partitions, count):
-    taken = ordering.take_first(spark.range(3000).repartition(5), [F.desc("id")], count)
+    taken = ordering.take_first(spark.range(3000).repartition(5), {"id": False}, count)
     assert sorted(row.id for row in taken.collect()) == list(range(3000))[-count:]
 
 
+@pytest.mark.parametrize(("rises", "count"), [(True, 5), (True, 31), (False, 31)])
+def test_a_large_limit_sorts_only_the_fields_of_its_order(spark, monkeypatch, rises, count):
+    rows = spark.range(60).selectExpr("id", "struct(nullif(id % 4, 0) AS at) AS meta", "repeat('x', 99) AS body")
+    order, sorted_columns, checkpoint = {"meta.at": rises, "id": True}, [], ordering.checkpoint
+    monkeypatch.setattr(ordering, "TOP_K_ROWS", 1)
+    monkeypatch.setattr(ordering, "checkpoint", lambda keys: sorted_columns.extend(keys.columns) or checkpoint(keys))
+    expected = rows.orderBy(*ordering.sort_order(order)).limit(count)
+    assert_rows(ordering.take_first(rows, order, count).select("id"), expected.select("id"))
+    assert sorted_columns == ["key_0", "key_1", "row_no"]
+
+
 def test_a_lookup_equals_a_left_join_and_spreads_a_hot_key(spark, many_partitions):
     rows = spark.range(6000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
     table = spark.range(3000).selectExpr("id AS key", "id * 2 AS found")
