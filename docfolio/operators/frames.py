@@ -24,9 +24,13 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
 
 
-def step_numbers(rows: DataFrame, column: str) -> list[int]:
-    """The ascending values of a column that numbers batches or polls: one for each run, however many rows it has."""
-    return sorted(row[0] for row in rows.select(column).distinct().collect())
+def step_numbers(rows: DataFrame, column: str, after: int | None = None) -> list[int]:
+    """The ascending values of a column that numbers batches or polls: one for each run, however many rows it has.
+
+    Steps up to ``after`` are filtered out at the source.
+    """
+    pending = rows if after is None else rows.where(F.col(column) > after)
+    return sorted(row[0] for row in pending.select(column).distinct().collect())
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -22,6 +22,9 @@ VERSION_MARK = "@"
 ROW_ID, PARENT_ID, ROOT_ID, LIST_IDX, LOAD_ID = "_row_id", "_parent_id", "_root_id", "_list_idx", "_load_id"
 LINK_COLUMNS = (ROW_ID, PARENT_ID, ROOT_ID, LIST_IDX, LOAD_ID)
 
+# May follow the name of a list, to tell it from a scalar field of the same name. It is no part of the table's name.
+LIST_MARK = "[]"
+
 
 class Field(NamedTuple):
     """A scalar or a list in a document, with the SQL path that reaches it."""
@@ -50,7 +53,7 @@ def normalize(documents: DataFrame, name: str, load_id: str, versioned: bool = F
     retried task. Raises ``ValueError`` if two fields flatten to one name.
     """
     fields = _flatten(documents.schema)
-    _reject_repeats(name, [*LINK_COLUMNS, *(field.flat_name for field in fields)])
+    _reject_repeats(name, [*LINK_COLUMNS, *{field.flat_name for field in fields}])
     tables = list(_tables(name, as_roots(documents, load_id, versioned), fields, (ROW_ID, LOAD_ID)))
     _reject_repeats(name, (table for table, _ in tables))
     return dict(tables)
@@ -60,7 +63,8 @@ def _flatten(struct: StructType, name_prefix: str = "", path_prefix: str = "") -
     """A struct's own fields, followed by those of the structs in it."""
     own, nested = [], []
     for field in struct:
-        name, path = name_prefix + column_name(field.name), path_prefix + quoted(field.name)
+        key = field.name.removesuffix(LIST_MARK) if isinstance(field.dataType, ArrayType) else field.name
+        name, path = name_prefix + column_name(key), path_prefix + quoted(field.name)
         if isinstance(field.dataType, StructType):
             nested += _flatten(field.dataType, name + SEPARATOR, path + ".")
         else:
@@ -69,9 +73,9 @@ def _flatten(struct: StructType, name_prefix: str = "", path_prefix: str = "") -
 
 
 def _tables(name: str, rows: DataFrame, fields: list[Field], links: Sequence[str]) -> Iterator[tuple[str, DataFrame]]:
-    _reject_repeats(name, [*links, *(field.flat_name for field in fields)])
     lists = [field for field in fields if isinstance(field.data_type, ArrayType | MapType)]
     scalars = [field for field in fields if field not in lists]
+    _reject_repeats(name, [*links, *(field.flat_name for field in scalars)])
     yield name, rows.selectExpr(*(f"{path} AS {quoted(flat_name)}" for flat_name, path, _ in scalars), *links)
 
     for flat_name, path, data_type in lists:

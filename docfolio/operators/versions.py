@@ -10,8 +10,11 @@ from docfolio.operators.joins import likely_matches, without_keys
 
 KEY = "_id"
 
+# Where a line of a text file was read: the file, the start of its block, and a number that rises within the block.
+LINE_COLUMNS = ("_file", "_block", "_line")
+
 # The columns that order the versions of one document, most significant first.
-VERSION_COLUMNS = ("batch_no", "change_id", "line_id")
+VERSION_COLUMNS = ("batch_no", "change_id", "line_id", *LINE_COLUMNS)
 
 
 def version_columns(documents: DataFrame) -> list[str]:

@@ -7,16 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfolio.jobs import job
+from docfolio.operators.frames import step_numbers, union_all
 from docfolio.operators.links import count_children
 from docfolio.operators.versions import KEY, current
+from docfolio.plans.general import list_values, load_collections
 from docfolio.session import cached, run_together
-from docfolio.sources.database import Source, read_collection
+from docfolio.sources.database import Batch, Source, open_database, read_documents
 from docfolio.sources.selection import Cursor, Selection
 from docfolio.warehouse.incremental import CURSOR_BEFORE, load_batches, load_collection
 from docfolio.warehouse.loading import Mode, load_documents
 from docfolio.warehouse.reconciliation import reconcile
 from docfolio.warehouse.store import Warehouse
 
+CATALOGUE_SELECTIONS = {
+    "movies": {
+        "cursor": "lastupdated",
+        "start": "2016-01-01",
+        "where": "year >= 1980",
+        "exclude": ["released", "runtime"],
+    },
+    "listings": {"cursor": "last_scraped"},
+}
+
 
 @job
 def load_comments_incremental(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -24,7 +36,7 @@ def load_comments_incremental(spark: SparkSession, source: Source, target: str |
 
     A comment that arrives behind the cursor is missed; ``recover_late_comments`` repairs that.
     """
-    comments, warehouse = read_collection(spark, source, "movie_comments"), Warehouse(spark, target)
+    comments, warehouse = read_documents(spark, source, "movie_comments"), Warehouse(spark, target)
     load_batches(warehouse, "movie_comments", comments, Mode.MERGE, Selection(Cursor("date")))
     return warehouse.table("movie_comments").select(*comments.columns)
 
@@ -38,7 +50,7 @@ def recover_late_comments(spark: SparkSession, source: Source, target: str | Non
     warehouse = Warehouse(spark, target)
     loaded = load_comments_incremental(spark, source, warehouse.folder.path)
     stored = loaded.selectExpr(KEY, "batch_no AS stored_batch_no")
-    dated = current(read_collection(spark, source, "movie_comments"), F.col("date").isNotNull())
+    dated = current(read_documents(spark, source, "movie_comments"), F.col("date").isNotNull())
     missed = dated.join(stored, KEY, "left").where("stored_batch_no IS NULL OR stored_batch_no < batch_no")
     reason = F.when(F.col("stored_batch_no").isNull(), "missing").otherwise("stale").alias("reason")
     with warehouse.load() as load, cached(missed):
@@ -55,7 +67,7 @@ def incremental_backward(
     spark: SparkSession, source: Source, target: str | None = None, start: Any = "2005-06-01"
 ) -> DataFrame:
     """Append ever older comments from a cursor that moves backward, and show the cursor that each run began with."""
-    comments, warehouse = read_collection(spark, source, "movie_comments"), Warehouse(spark, target)
+    comments, warehouse = read_documents(spark, source, "movie_comments"), Warehouse(spark, target)
     load_batches(warehouse, "older_comments", comments, Mode.APPEND, Selection(Cursor("date", start, backward=True)))
     stored = warehouse.table("older_comments")
     return stored.select(KEY, "batch_no", "movie_id", "date", F.col(CURSOR_BEFORE).alias("cursor_before"))
@@ -66,7 +78,7 @@ def load_movies_since_2016(
     spark: SparkSession, source: Source, target: str | None = None, since: Any = "2016-01-01"
 ) -> DataFrame:
     """Merge the movies updated since a start date into parent and child tables, and follow later changes by cursor."""
-    movies, warehouse = read_collection(spark, source, "movies"), Warehouse(spark, target)
+    movies, warehouse = read_documents(spark, source, "movies"), Warehouse(spark, target)
     load_batches(warehouse, "movies", movies, Mode.MERGE, Selection(Cursor("lastupdated", since)))
     stored = warehouse.snapshot()
     return count_children(stored.table("movies"), genre_rows=stored.table("movies__genres")).select(
@@ -77,7 +89,7 @@ def load_movies_since_2016(
 @job
 def reconcile_movies(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load all movies by cursor, and list those whose stored rows do not match the source as it stands now."""
-    movies, warehouse = read_collection(spark, source, "movies"), Warehouse(spark, target)
+    movies, warehouse = read_documents(spark, source, "movies"), Warehouse(spark, target)
     load_batches(warehouse, "movies", movies, Mode.MERGE, Selection(Cursor("lastupdated")))
     return reconcile(warehouse.snapshot(), "movies", current(movies))
 
@@ -85,7 +97,7 @@ def reconcile_movies(spark: SparkSession, source: Source, target: str | None = N
 @job
 def load_listings_append(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Append newly scraped listings and their nested lists to history tables, each version with its own children."""
-    listings, warehouse = read_collection(spark, source, "listings"), Warehouse(spark, target)
+    listings, warehouse = read_documents(spark, source, "listings"), Warehouse(spark, target)
     load_batches(warehouse, "listings", listings, Mode.APPEND, Selection(Cursor("last_scraped")))
     stored = warehouse.snapshot()
     versions = count_children(
@@ -97,6 +109,19 @@ def load_listings_append(spark: SparkSession, source: Source, target: str | None
     return versions.select(KEY, "batch_no", "last_scraped", "price", "amenity_rows", "review_rows", "tag_rows")
 
 
+@job
+def load_movies_and_listings(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Merge the recent movies and all listings together, batch by batch, and list every stored value.
+
+    Each collection has its own cursor and selection. A batch that is seen again lies behind them and adds nothing.
+    """
+    database, target, names = open_database(spark, source), Warehouse(spark, target).folder.path, ["movies", "listings"]
+    arrived = union_all(database.collection(name, "batch_no int") for name in names)
+    for batch_no in step_numbers(arrived, "batch_no") or [1]:
+        load_collections(spark, Batch(database, batch_no), target, names, overrides=CATALOGUE_SELECTIONS)
+    return list_values(spark, target, names).drop("bool_value")
+
+
 @job
 def load_in_limited_runs(spark: SparkSession, source: Source, target: str | None = None, runs: int = 5) -> DataFrame:
     """Catch up on the listings in runs of equal size, and show which run loaded each.
@@ -104,7 +129,7 @@ def load_in_limited_runs(spark: SparkSession, source: Source, target: str | None
     A run knows only the saved cursor and the keys at it, which is enough even where a run ends amid tied documents.
     """
     warehouse = Warehouse(spark, target)
-    scraped = current(read_collection(spark, source, "listings"), F.col("last_scraped").isNotNull())
+    scraped = current(read_documents(spark, source, "listings"), F.col("last_scraped").isNotNull())
     with cached(scraped.drop("batch_no")) as listings:
         limit = max(ceil(listings.count() / runs), 1)
         selection, taken = Selection(Cursor("last_scraped"), limit=limit), limit

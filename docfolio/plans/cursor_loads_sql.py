@@ -58,3 +58,45 @@ LOAD_IN_LIMITED_RUNS_SQL = f"""
            CAST(ceil(row_number() OVER (ORDER BY last_scraped, _id) / ceil(count(*) OVER () / 5)) AS INTEGER) AS run_no
     FROM {current_sql("listings")} WHERE last_scraped IS NOT NULL
 """
+
+
+def _values_sql(table: str, rows: str, list_path: str = "''", **columns: str) -> str:
+    """The values of a table, from the space-separated fields that go to each value column."""
+    return " UNION ALL BY NAME ".join(
+        f"""SELECT '{table}' AS table_name, _id, CAST({list_path} AS VARCHAR) AS list_path,
+                   '{field.replace(".", "__")}' AS column_name, {field} AS {column}
+            FROM {rows} WHERE {field} IS NOT NULL"""
+        for column, fields in columns.items()
+        for field in fields.split()
+    )
+
+
+def _elements_sql(rows: str, items: str, place: str = "place") -> str:
+    return f"(SELECT *, generate_subscripts({items}, 1) - 1 AS {place}, unnest({items}) AS value FROM {rows})"
+
+
+_STORED_VALUES = [
+    _values_sql("movies", "movie", text_value="title plot", long_value="batch_no year rating.votes"),
+    _values_sql("movies", "movie", double_value="rating.score", time_value="lastupdated"),
+    _values_sql("movies__genres", _elements_sql("movie", "genres"), "place", text_value="value"),
+    _values_sql("listings", "listing", text_value="name price host.host_id host.host_name address.street address.town"),
+    _values_sql("listings", "listing", long_value="batch_no", double_value="address.geo.lat address.geo.lon"),
+    _values_sql("listings", "listing", time_value="last_scraped"),
+    _values_sql("listings__amenities", _elements_sql("listing", "amenities"), "place", text_value="value"),
+    _values_sql(
+        "listings__host__verifications", _elements_sql("listing", "host.verifications"), "place", text_value="value"
+    ),
+    _values_sql("listings__reviews", "review", "place", text_value="reviewer remark"),
+    _values_sql("listings__reviews", "review", "place", long_value="stars", time_value="date"),
+    _values_sql(
+        "listings__reviews__tags", _elements_sql("review", "tags", "tag"), "place || '.' || tag", text_value="value"
+    ),
+]
+
+LOAD_MOVIES_AND_LISTINGS_SQL = f"""
+    WITH recent AS (SELECT * FROM movies WHERE year >= 1980),
+         movie AS {current_sql(_taken_sql("recent", "lastupdated", "'2016-01-01 00:00:00+00'"))},
+         listing AS {current_sql(_taken_sql("listings", "last_scraped"))},
+         review AS (SELECT _id, place, value.* FROM {_elements_sql("listing", "reviews")})
+    {" UNION ALL BY NAME ".join(_STORED_VALUES)}
+"""

@@ -8,17 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfolio.jobs import job
-from docfolio.operators.frames import union_all
+from docfolio.operators.frames import step_numbers, union_all
 from docfolio.operators.links import count_children
 from docfolio.operators.normalize import LINK_COLUMNS
 from docfolio.operators.ordering import number_rows
 from docfolio.operators.projection import Projection
-from docfolio.operators.versions import current
+from docfolio.operators.versions import KEY, current
 from docfolio.session import run_together
-from docfolio.sources.database import Source, open_database, read_collection
+from docfolio.sources.database import Source, open_database, read_collection, read_documents
 from docfolio.sources.schemas import CURSOR_FIELDS
 from docfolio.sources.selection import Cursor, Selection
-from docfolio.warehouse.incremental import CURSOR_BEFORE, load_collection
+from docfolio.warehouse.incremental import CHUNK_NO, CURSOR_BEFORE, RUN_NO, extract_chunks, load_collection
 from docfolio.warehouse.loading import Mode, load_documents
 from docfolio.warehouse.store import Warehouse
 
@@ -34,7 +34,7 @@ def filter_source(
     spark: SparkSession, source: Source, where: Column | str = POPULAR_DRAMAS_BEFORE_2017, since: Any = "2016-01-01"
 ) -> DataFrame:
     """Extract the movies that were updated since a moment and also meet a filter on plain, nested or list fields."""
-    movies = Selection(Cursor("lastupdated", since), where).apply(read_collection(spark, source, "movies"))
+    movies = Selection(Cursor("lastupdated", since), where).apply(read_documents(spark, source, "movies"))
     return movies.select("_id", "title", "lastupdated", F.col("rating.votes").alias("rating__votes"))
 
 
@@ -43,7 +43,7 @@ def project_include(
     spark: SparkSession, source: Source, target: str | None = None, fields: Projection = HEADLINE_FIELDS
 ) -> DataFrame:
     """Load only the listed fields of the movies, nested ones too, and their key."""
-    movies = Selection(projection=fields).apply(read_collection(spark, source, "movies"))
+    movies = Selection(projection=fields).apply(read_documents(spark, source, "movies"))
     with Warehouse(spark, target).load() as load:
         load_documents(load, "movies", movies, Mode.REPLACE)
     return load.table("movies").drop(*LINK_COLUMNS)
@@ -56,7 +56,7 @@ def project_exclude(
     """Load the movies by cursor without the listed fields, nested ones too. The key stays even if it is listed."""
     selection = Selection(Cursor("lastupdated"), projection=dict.fromkeys(fields, False))
     with Warehouse(spark, target).load() as load:
-        load_collection(load, "movies", read_collection(spark, source, "movies"), Mode.MERGE, selection)
+        load_collection(load, "movies", read_documents(spark, source, "movies"), Mode.MERGE, selection)
     movies = load.table("movies")
     if "movies__genres" in load.tables:
         movies = count_children(movies, genre_rows=load.table("movies__genres"))
@@ -74,7 +74,7 @@ def extract_ordered_backward(
 ) -> DataFrame:
     """Extract a window of comments and number them in one total order; by default backward, the newest first."""
     cursor = Cursor("date", start, end, backward)
-    comments = Selection(cursor).apply(read_collection(spark, source, "movie_comments"))
+    comments = Selection(cursor).apply(read_documents(spark, source, "movie_comments"))
     return number_rows(comments.select("_id", "movie_id", "date"), cursor.order(row_order))
 
 
@@ -121,6 +121,34 @@ def extract_comments_chunked(
     """Extract all comments in parallel into files of at most ``chunk_size``, as ``json`` lines or ``parquet``."""
     if chunk_size < 1:
         raise ValueError("A chunk holds at least one document.")
-    comments = current(read_collection(spark, source, "movie_comments")).drop("batch_no")
+    comments = current(read_documents(spark, source, "movie_comments")).drop("batch_no")
     with Warehouse(spark, target).load() as load:
         return load.replace("movie_comments_extract", comments, format, maxRecordsPerFile=chunk_size)
+
+
+@job
+def extract_trades_by_cursor(
+    spark: SparkSession, source: Source, target: str | None = None, chunk_size: int = 10_000, format: str = "parquet"
+) -> DataFrame:
+    """Export the trade documents that have an account, without their totals, in chunks by key, and sum up each one.
+
+    The first run sees the documents as first extracted. Each later run sees one batch of updates, and takes the keys
+    beyond all that were exported before.
+    """
+    warehouse, name = Warehouse(spark, target), "trade_buckets_extract"
+    selection = Selection(Cursor(KEY), "account_id IS NOT NULL", projection={"transactions.total": False})
+    updates = read_documents(spark, source, "trade_updates")
+    runs = [read_documents(spark, source, "trade_buckets")]
+    runs += [updates.where(F.col("batch_no") == batch_no) for batch_no in step_numbers(updates, "batch_no")]
+    for run_no in warehouse.unfinished(name, range(len(runs))):
+        with warehouse.load() as load:
+            extract_chunks(load, name, runs[run_no], selection, chunk_size, format)
+    return warehouse.table(name).selectExpr(
+        KEY,
+        "account_id",
+        f"{RUN_NO} AS run_no",
+        f"{CHUNK_NO} AS chunk_no",
+        "bigint(array_size(transactions)) AS trades",
+        "reduce(transactions.amount, bigint(NULL), (sum, n) -> coalesce(sum + n, sum, n)) AS total_volume",
+        "array_max(transactions.date) AS last_trade",
+    )

@@ -39,3 +39,21 @@ BACKFILL_COMMENTS_WINDOW_SQL = f"""
     {EXTRACT_COMMENTS_CHUNKED_SQL}
     WHERE date >= TIMESTAMPTZ '2005-01-01 00:00:00+00' AND date < TIMESTAMPTZ '2005-06-01 00:00:00+00'
 """
+
+EXTRACT_TRADES_BY_CURSOR_SQL = """
+    WITH seen AS (
+        SELECT 0 AS run_no, * FROM trade_buckets
+        UNION ALL BY NAME
+        SELECT CAST(dense_rank() OVER (ORDER BY batch_no) AS INTEGER) AS run_no, * FROM trade_updates
+        QUALIFY row_number() OVER (PARTITION BY batch_no, _id ORDER BY change_id DESC) = 1
+    ), taken AS (
+        SELECT * FROM seen WHERE account_id IS NOT NULL
+        QUALIFY coalesce(_id > max(_id) OVER (ORDER BY run_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
+    )
+    SELECT _id, account_id, run_no,
+           CAST(ceil(row_number() OVER (PARTITION BY run_no ORDER BY _id) / 10000) AS INTEGER) AS chunk_no,
+           len(transactions) AS trades,
+           CAST(list_sum([trade.amount FOR trade IN transactions]) AS BIGINT) AS total_volume,
+           list_max([trade.date FOR trade IN transactions]) AS last_trade
+    FROM taken
+"""

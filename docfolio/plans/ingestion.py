@@ -12,9 +12,10 @@ from docfolio.operators.joins import likely_matches
 from docfolio.operators.links import count_children
 from docfolio.operators.normalize import LIST_IDX, PARENT_ID, ROOT_ID, ROW_ID, normalize
 from docfolio.operators.versions import KEY, current, highest
+from docfolio.plans.general import compact_warehouse
 from docfolio.session import cached, run_together
-from docfolio.sources.database import Collections, Source, open_database, read_collection
-from docfolio.sources.schemas import UPDATES
+from docfolio.sources.database import Collections, Source, discover_collections, open_database, read_documents
+from docfolio.sources.schemas import TRADE_FIELDS, UPDATES
 from docfolio.warehouse.loading import Mode, load_current, load_documents
 from docfolio.warehouse.profiles import table_sizes
 from docfolio.warehouse.store import Load, Snapshot, Warehouse
@@ -50,6 +51,25 @@ def load_missing(warehouse: Warehouse, database: Collections, names: Iterable[st
             replace_collections(load, database, missing)
 
 
+def merge_updates(
+    warehouse: Warehouse, database: Collections, names: Sequence[str], last_batch: int | None = None
+) -> None:
+    """Merge the batches of later extracts that the warehouse lacks, up to ``last_batch``, with one load for each."""
+    updates, progress = {name: database.collection(UPDATES[name]) for name in names}, warehouse.snapshot().progress
+
+    def merge(load: Load, name: str, batch_no: int) -> None:
+        load_current(load, name, updates[name].where(F.col("batch_no") == batch_no), Mode.MERGE)
+        load.progress[name] = batch_no
+
+    listings = (partial(step_numbers, updates[name], "batch_no", progress.get(name)) for name in names)
+    due = dict(zip(names, run_together(warehouse.spark, *listings)))
+    for batch_no in sorted(set().union(*due.values())):
+        if last_batch is None or batch_no <= last_batch:
+            with warehouse.load() as load:
+                merges = (partial(merge, load, name, batch_no) for name in due if batch_no in due[name])
+                run_together(load.spark, *merges)
+
+
 @job
 def ingest_accounts_and_trades(
     spark: SparkSession, source: Source, target: str | None = None, collections: Sequence[str] = tuple(UPDATES)
@@ -61,18 +81,8 @@ def ingest_accounts_and_trades(
     if not set(collections) <= UPDATES.keys():
         raise ValueError(f"Only {' and '.join(UPDATES)} have later extracts; load_collections loads any other.")
     database, warehouse = open_database(spark, source), Warehouse(spark, target)
-    updates = {name: database.collection(UPDATES[name]) for name in collections}
     load_missing(warehouse, database, collections)
-
-    def merge(load: Load, name: str, batch_no: int) -> None:
-        load_current(load, name, updates[name].where(F.col("batch_no") == batch_no), Mode.MERGE)
-        load.progress[name] = batch_no
-
-    arrived = run_together(spark, *(partial(step_numbers, updates[name], "batch_no") for name in collections))
-    due = {name: warehouse.unfinished(name, batches) for name, batches in zip(collections, arrived)}
-    for batch_no in sorted(set().union(*due.values())):
-        with warehouse.load() as load:
-            run_together(spark, *(partial(merge, load, name, batch_no) for name in due if batch_no in due[name]))
+    merge_updates(warehouse, database, collections)
     stored = warehouse.snapshot()
     return union_all(_stored_documents(stored, name) for name in collections)
 
@@ -83,6 +93,21 @@ def _stored_documents(stored: Snapshot, name: str) -> DataFrame:
     return documents.selectExpr(f"'{name}' AS collection", KEY, "account_id", batch_no, "child_rows")
 
 
+@job
+def ingest_and_compact(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Ingest the accounts and trades with all their updates, compact both, and list the rows that their files hold."""
+    warehouse = Warehouse(spark, target)
+    ingest_accounts_and_trades(spark, source, warehouse.folder.path)
+    compact_warehouse(spark, warehouse.folder.path, list(UPDATES))
+    stored, tables = warehouse.snapshot(), []
+    for name, list_field in LIST_FIELDS.items():
+        roots, child = stored.table(name), f"{name}__{list_field}"
+        children = stored.table(child).join(roots.select(F.col(ROW_ID).alias(PARENT_ID), KEY), PARENT_ID, "left")
+        tables.append(roots.withColumns({"table_name": F.lit(name), "list_idx": F.lit(-1)}))
+        tables.append(children.withColumns({"table_name": F.lit(child), "list_idx": F.col(LIST_IDX)}))
+    return union_all(tables).select("table_name", KEY, "list_idx", "account_id", "credit_limit", "value", *TRADE_FIELDS)
+
+
 @job
 def load_change_report(spark: SparkSession, source: Source) -> DataFrame:
     """Report what each merge does: the documents inserted, changed and unchanged, and the child rows replaced."""
@@ -123,14 +148,16 @@ def load_database_replace(
 ) -> DataFrame:
     """Refresh the whole warehouse from the named collections, or from all that the database has, in a single load.
 
-    Nothing of earlier loads remains, saved cursors included. Returns the rows and documents in each table.
+    Entries without ``_id`` are skipped, and saved with the load as ``skipped_entries``. Nothing of earlier loads
+    remains, saved cursors included. Returns the rows and documents in each table.
     """
     database = open_database(spark, source)
-    names = collections or database.names()
+    names, skipped = (collections, []) if collections else discover_collections(database)
     if not names:
         raise ValueError("The source has no collections, so a refresh would only empty the warehouse.")
     with Warehouse(spark, target).load() as load:
         load.clear()
+        load.state["skipped_entries"] = skipped
         replace_collections(load, database, names)
     return table_sizes(load)
 
@@ -157,7 +184,7 @@ def _load_and_query(spark: SparkSession, source: Source, target: str | None, nam
 @job
 def normalize_root(spark: SparkSession, source: Source, load_id: str = "preview") -> DataFrame:
     """Flatten the listings into the root table that a load would write, with a row id and a load id."""
-    listings = current(read_collection(spark, source, "listings")).drop("batch_no")
+    listings = current(read_documents(spark, source, "listings")).drop("batch_no")
     return normalize(listings, "listings", load_id)["listings"]
 
 
@@ -179,7 +206,7 @@ def compact_listing_history(spark: SparkSession, source: Source, target: str | N
     The history is stored as ``listing_history`` and stays as it is; the result is stored as ``current_listings``.
     """
     warehouse = Warehouse(spark, target)
-    versions = read_collection(spark, source, "listings").dropDuplicates([KEY, "batch_no"])
+    versions = read_documents(spark, source, "listings").dropDuplicates([KEY, "batch_no"])
     with warehouse.load() as load, cached(versions):
         load.drop(*load.family("listing_history"))
         load_documents(load, "listing_history", versions, Mode.APPEND)

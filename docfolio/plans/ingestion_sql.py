@@ -75,3 +75,16 @@ COMPACT_LISTING_HISTORY_SQL = """
     FROM listings
     QUALIFY row_number() OVER (PARTITION BY _id ORDER BY last_scraped DESC NULLS LAST, batch_no DESC) = 1
 """
+
+INGEST_AND_COMPACT_SQL = f"""
+    SELECT 'accounts' AS table_name, _id, -1 AS list_idx, account_id, credit_limit FROM {MERGED_ACCOUNTS_SQL}
+    UNION ALL BY NAME
+    SELECT 'accounts__products' AS table_name, _id, CAST(generate_subscripts(products, 1) - 1 AS INTEGER) AS list_idx,
+           unnest(products) AS value
+    FROM {MERGED_ACCOUNTS_SQL}
+    UNION ALL BY NAME
+    SELECT 'trade_buckets' AS table_name, _id, -1 AS list_idx, account_id FROM {MERGED_TRADE_BUCKETS_SQL}
+    UNION ALL BY NAME
+    SELECT 'trade_buckets__transactions' AS table_name, * EXCLUDE (account_id)
+    FROM ({transaction_items_sql(MERGED_TRADE_BUCKETS_SQL)})
+"""

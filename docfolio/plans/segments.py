@@ -177,7 +177,7 @@ def assign_updated_accounts(spark: SparkSession, source: Source, target: str | N
         segment_accounts_once(spark, database, warehouse.folder.path)
     saved = warehouse.snapshot()
     model = SegmentModel.read(saved)
-    accounts = with_updates(database.collection("accounts"), database.collection("account_updates"))
+    accounts = with_updates(*(read_collection(spark, database, name) for name in ("accounts", "account_updates")))
     documents = with_updates(
         database.collection("trade_buckets", trade_document(ACTIVITY_FIELDS)),
         database.collection("trade_updates", trade_update(ACTIVITY_FIELDS)),

@@ -1,19 +1,31 @@
 """A document database as Spark sees it: named collections of nested rows."""
 
+import logging
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, field
 from os import PathLike
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docfolio.files import Folder
 from docfolio.functions.text import quoted
+from docfolio.operators.versions import KEY
 from docfolio.session import configure
 from docfolio.sources.schemas import SCHEMAS
 
+log = logging.getLogger(__name__)
+
+# Reader options under which a collection's schema has every field of every file.
+DISCOVERY_OPTIONS = {
+    "parquet": {"mergeSchema": "true"},
+    "orc": {"mergeSchema": "true"},
+    "json": {"inferTimestamp": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"},
+}
+
 
 class Collections(Protocol):
     """What the batch jobs need from a source."""
@@ -22,7 +34,7 @@ class Collections(Protocol):
         """The names of all collections."""
 
     def collection(self, name: str, schema: str | None = None) -> DataFrame:
-        """All rows of a collection. A ``schema`` in DDL both selects and types the fields that are read."""
+        """All rows of a collection, with every field that it has or with those of a ``schema`` in DDL."""
 
 
 class Watchable(Collections, Protocol):
@@ -35,30 +47,24 @@ class Watchable(Collections, Protocol):
 class Database:
     """A folder with one file or subfolder for each collection, called ``<name>.<format>`` or just ``<name>``.
 
-    ``format`` and ``options`` go to Spark's reader, which splits the files and reads them in parallel. Collections
-    that ``schemas`` does not declare have their schema inferred.
+    ``format`` and ``options`` go to Spark's reader, which splits the files and reads them in parallel.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        format: str = "parquet",
-        options: Mapping[str, str] | None = None,
-        schemas: Mapping[str, str] = SCHEMAS,
+        self, spark: SparkSession, path: str, format: str = "parquet", options: Mapping[str, str] | None = None
     ) -> None:
         self.spark = configure(spark)
         self.folder = Folder(spark, path)
         self.format = format
         self.options = dict(options or {})
-        self.schemas = schemas
 
     def names(self) -> list[str]:
         names = {entry.removesuffix(f".{self.format}") for entry in self.folder.names()}
         return sorted(name for name in names if "." not in name)
 
     def collection(self, name: str, schema: str | None = None) -> DataFrame:
-        return self.spark.read.load(self.location(name), self.format, schema or self.schemas.get(name), **self.options)
+        options = self.options if schema else DISCOVERY_OPTIONS.get(self.format, {}) | self.options
+        return self.spark.read.load(self.location(name), self.format, schema, **options)
 
     def location(self, name: str) -> str:
         return self.folder / self._entry(name)
@@ -114,6 +120,20 @@ class Namespace:
         return rows if schema is None else rows.to(StructType.fromDDL(schema))
 
 
+@dataclass(frozen=True)
+class Batch:
+    """What reached a source between two runs: the rows of each collection that have one ``batch_no``."""
+
+    source: Collections
+    batch_no: int
+
+    def names(self) -> list[str]:
+        return self.source.names()
+
+    def collection(self, name: str, schema: str | None = None) -> DataFrame:
+        return self.source.collection(name, schema).where(F.col("batch_no") == self.batch_no)
+
+
 Source = Collections | str
 
 
@@ -123,4 +143,27 @@ def open_database(spark: SparkSession, source: Source) -> Collections:
 
 
 def read_collection(spark: SparkSession, source: Source, name: str, schema: str | None = None) -> DataFrame:
-    return open_database(spark, source).collection(name, schema)
+    """What a report reads of a collection: the fields of ``schema``, or else those that ``SCHEMAS`` declares."""
+    return open_database(spark, source).collection(name, schema or SCHEMAS.get(name))
+
+
+def read_documents(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """What a loader reads of a collection: every field that any of its documents has."""
+    return open_database(spark, source).collection(name)
+
+
+def discover_collections(database: Collections) -> tuple[list[str], list[str]]:
+    """The names of the entries that hold documents, and of the others, which are also logged."""
+
+    def has_key(name: str) -> bool:
+        try:
+            return KEY in database.collection(name).columns
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return False
+
+    keyed = {name: has_key(name) for name in database.names()}
+    if skipped := [name for name in keyed if not keyed[name]]:
+        log.warning("Skipping the entries without %s: %s", KEY, ", ".join(skipped))
+    return [name for name in keyed if keyed[name]], skipped

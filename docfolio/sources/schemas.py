@@ -1,4 +1,4 @@
-"""The declared schemas of the collections that the jobs know."""
+"""The fields that reports expect of the collections that they know by name. Loaders take whatever fields there are."""
 
 from collections.abc import Iterable
 
@@ -48,6 +48,7 @@ SCHEMAS = {
         reviews array<struct<reviewer: string, date: timestamp, stars: int, remark: string, tags: array<string>>>,
         last_scraped timestamp
     """,
+    "shipment_export": "line_id bigint, batch_no int, file_id bigint, doc string",
     "request_files": "filename string, poll_no int, modified_at timestamp, is_file boolean, body string",
 }
 

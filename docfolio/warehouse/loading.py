@@ -65,12 +65,13 @@ def for_each_batch(
     warehouse: Warehouse, job: str, rows: DataFrame, apply: ApplyBatch, column: str = "batch_no"
 ) -> None:
     """Apply, in ascending order and each in a load of its own, the batches that the job has not completed yet."""
-    batches = step_numbers(rows, column)
-    if not batches and job not in warehouse.snapshot().progress:
+    completed = warehouse.snapshot().progress.get(job)
+    batches = step_numbers(rows, column, after=completed)
+    if not batches and completed is None:
         # Applying no rows makes the job's tables exist.
         with warehouse.load() as load:
             apply(load, rows)
-    for number in warehouse.unfinished(job, batches):
+    for number in batches:
         with warehouse.load(job, number) as load:
             apply(load, rows.where(F.col(column) == number))
 

@@ -1,10 +1,13 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from docfolio import Database, Loaded, Warehouse
+from docfolio.operators.normalize import LINK_COLUMNS
 from docfolio.operators.versions import current
 from docfolio.plans import general, ingestion, ingestion_sql
 from tests import awkward
-from tests.support import assert_rows, run_sql, stopping_before_load, trade, write_database
+from tests.support import assert_rows, rows_of, run_sql, stopping_before_load, trade, write_database
 
 
 def test_collections_can_be_ingested_one_after_the_other(spark, awkward_database, target):
@@ -43,6 +46,63 @@ def test_loaded_documents_can_be_put_together_again(spark, sample_database, ware
     assert documents[0] == documents[1]
 
 
+def write_documents(file, *documents):
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(list(documents)), file)
+
+
+@pytest.mark.parametrize("job", [ingestion.load_database_replace, general.load_collections])
+def test_every_field_of_every_file_is_loaded_whatever_the_collection_is_called(spark, tmp_path, warehouse, caplog, job):
+    write_documents(tmp_path / "db/accounts/1.parquet", {"_id": "a", "limit": 9, "owners": ["x", "y"]})
+    write_documents(tmp_path / "db/accounts/2.parquet", {"_id": "b", "closed": True})
+    write_documents(tmp_path / "db/regions.parquet", {"name": "no documents"})
+    (tmp_path / "db/nothing").mkdir()
+    job(spark, str(tmp_path / "db"), warehouse.folder.path)
+    accounts = warehouse.table("accounts").drop(*LINK_COLUMNS)
+    assert accounts.columns == ["_id", "limit", "closed"]
+    assert_rows(accounts, [("a", 9, None), ("b", None, True)])
+    assert_rows(warehouse.table("accounts__owners").select("value"), [("x",), ("y",)])
+    assert "without _id: nothing, regions" in caplog.text
+
+
+def test_a_load_takes_a_schema_a_row_order_and_a_chunk_size(spark, tmp_path, target):
+    write_documents(tmp_path / "db/notes.parquet", *({"_id": str(n), "at": n, "text": "x"} for n in range(9)))
+    options = {"cursor": "at", "row_order": "desc", "limit": 5, "schema": "_id string, at bigint", "chunk_size": 2}
+    loaded = general.load_collections(spark, str(tmp_path / "db"), target, **options)
+    assert_rows(loaded, [("notes", "00000001", 5, "8")])
+    values = general.list_values(spark, target, ["notes"]).select("column_name", "long_value")
+    assert_rows(values, [("at", n) for n in range(4, 9)])
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("warehouse/notes/*/*.parquet")) == 2
+
+
+@pytest.mark.parametrize("format", ["parquet", "json"])
+def test_an_extract_has_ordered_chunks_and_leaves_earlier_runs_alone(spark, tmp_path, target, format):
+    def extract(numbers):
+        documents = ({"_id": f"k{n}", "at": n, "parts": [{"kept": n, "gone": 0}, None]} for n in numbers)
+        write_documents(tmp_path / f"db/notes/{numbers[0]}.parquet", *documents)
+        options = {"where": "at <> 2", "exclude": ["at", "parts.gone"], "chunk_size": 2, "format": format}
+        general.extract_collection(spark, str(tmp_path / "db"), "notes", "at", target, row_order="desc", **options)
+
+    extract([3, 0, 5, 1, 2, 4])
+    extract([-1, 6])
+    files = sorted(tmp_path.glob(f"warehouse/notes_extract/**/*.{format}"))
+    chunks = [[row["_id"] for row in spark.read.load(str(file), format).collect()] for file in files]
+    assert chunks == [["k5", "k4"], ["k3", "k1"], ["k0"], ["k6"]]
+    last = Warehouse(spark, target).table("notes_extract").where("_id = 'k6'")
+    assert rows_of(last) == [("k6", [{"kept": 6}, None], 1, 1)]
+
+
+def test_compacting_keeps_all_rows_and_links_and_leaves_no_replaced_row(spark, awkward_database, warehouse, target):
+    ingestion.ingest_accounts_and_trades(spark, awkward_database, target)
+    before = warehouse.snapshot()
+    with stopping_before_load(before.number + 1):
+        general.compact_warehouse(spark, target)
+    listed = {row.name: row for row in general.compact_warehouse(spark, target, ["accounts"]).collect()}
+    assert listed["trade_buckets"].merges > 0 and warehouse.snapshot().progress == before.progress
+    for name in before.family("accounts"):
+        assert_rows(spark.read.parquet(*(f"{target}/{folder}" for folder in listed[name].folders)), before.table(name))
+
+
 def test_a_source_without_collections_does_not_empty_the_warehouse(spark, tmp_path, target):
     with pytest.raises(ValueError, match="no collections"):
         ingestion.load_database_replace(spark, str(tmp_path), target)
