@@ -3,13 +3,11 @@
 from docfolio.plans.trades_sql import trades_sql
 
 _SPACE = r"[\t-\r\x{85}\p{Z}]+"
+PRODUCT_SQL = f"regexp_replace(unnest(products), '^{_SPACE}|{_SPACE}$', '', 'g') AS product"
 
 
 def holdings_sql(accounts: str = "accounts") -> str:
-    return f"""
-        SELECT account_id, credit_limit, regexp_replace(unnest(products), '^{_SPACE}|{_SPACE}$', '', 'g') AS product
-        FROM {accounts}
-    """
+    return f"SELECT account_id, credit_limit, {PRODUCT_SQL} FROM {accounts}"
 
 
 def limits_by_product_sql(accounts: str = "accounts") -> str:

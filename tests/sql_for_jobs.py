@@ -11,6 +11,8 @@ from docfolio.plans import (
     ingestion_sql,
     products,
     products_sql,
+    publishing,
+    publishing_sql,
     quality,
     quality_sql,
     refresh,
@@ -32,6 +34,9 @@ SQL = {
     ingestion.join_transaction_items: ingestion_sql.JOIN_TRANSACTION_ITEMS_SQL,
     ingestion.load_change_report: ingestion_sql.LOAD_CHANGE_REPORT_SQL,
     ingestion.compact_listing_history: ingestion_sql.COMPACT_LISTING_HISTORY_SQL,
+    ingestion.ingest_and_compact: ingestion_sql.INGEST_AND_COMPACT_SQL,
+    publishing.load_and_publish_reports: publishing_sql.REPORT_RUNS_SQL,
+    cursor_loads.load_movies_and_listings: cursor_loads_sql.LOAD_MOVIES_AND_LISTINGS_SQL,
     cursor_loads.load_comments_incremental: cursor_loads_sql.LOAD_COMMENTS_INCREMENTAL_SQL,
     cursor_loads.load_movies_since_2016: cursor_loads_sql.LOAD_MOVIES_SINCE_2016_SQL,
     cursor_loads.reconcile_movies: cursor_loads_sql.RECONCILE_MOVIES_SQL,
@@ -41,6 +46,7 @@ SQL = {
     cursor_loads.load_in_limited_runs: cursor_loads_sql.LOAD_IN_LIMITED_RUNS_SQL,
     extraction.backfill_comments_window: extraction_sql.BACKFILL_COMMENTS_WINDOW_SQL,
     extraction.extract_comments_chunked: extraction_sql.EXTRACT_COMMENTS_CHUNKED_SQL,
+    extraction.extract_trades_by_cursor: extraction_sql.EXTRACT_TRADES_BY_CURSOR_SQL,
     extraction.filter_source: extraction_sql.FILTER_SOURCE_SQL,
     extraction.project_include: extraction_sql.PROJECT_INCLUDE_SQL,
     extraction.project_exclude: extraction_sql.PROJECT_EXCLUDE_SQL,

@@ -3,7 +3,7 @@
 import pytest
 
 from docfolio import Warehouse
-from docfolio.plans import cursor_loads, customers, ingestion, refresh, requests
+from docfolio.plans import cursor_loads, customers, extraction, ingestion, publishing, refresh, requests
 from docfolio.streaming import documents, models, reports
 from tests.sql_for_jobs import SQL
 from tests.support import assert_rows, run_sql, stopping_before_load
@@ -16,6 +16,8 @@ STOPPED_LOADS = {
     cursor_loads.load_listings_append: 3,
     cursor_loads.incremental_backward: 4,
     cursor_loads.load_in_limited_runs: 2,
+    cursor_loads.load_movies_and_listings: 3,
+    extraction.extract_trades_by_cursor: 2,
     customers.ingest_customer_export: 2,
     customers.load_schema_evolution: 2,
     requests.changed_files: 2,
@@ -39,3 +41,10 @@ def test_a_stopped_job_resumes_without_loss_or_doubles(spark, awkward_database,
     expected = run_sql(awkward_database, SQL[job])
     assert_rows(job(spark, awkward_database, target), expected)
     assert_rows(job(spark, awkward_database, target), expected)
+
+
+def test_publishing_resumes_at_the_run_whose_reports_did_not_appear(spark, awkward_database, target):
+    job = publishing.load_and_publish_reports
+    with stopping_before_load(3):
+        job(spark, awkward_database, target)
+    assert_rows(job(spark, awkward_database, target), run_sql(awkward_database, SQL[job]))
