@@ -9,17 +9,9 @@ from docfolio.operators.frames import union_all
 from docfolio.operators.versions import KEY
 from docfolio.plans import forecasts, products, regression, segments
 from docfolio.plans.ingestion import load_missing
-from docfolio.plans.trades import (
-    CLEANED_COLUMNS,
-    TOP,
-    activity,
-    clean,
-    daily_counts,
-    daily_summary,
-    stored_trades,
-    top_stocks,
-)
-from docfolio.session import cached, run_together
+from docfolio.plans.publishing import publish_product_reports, publish_stock_reports
+from docfolio.plans.trades import CLEANED_COLUMNS, activity, clean, daily_counts, stored_trades
+from docfolio.session import run_together, staged
 from docfolio.sources.database import Source, open_database
 from docfolio.warehouse.store import Load, Warehouse
 
@@ -48,21 +40,23 @@ DATASETS = (
 def publish_analytics(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Rebuild every report, feature table and model result from a loaded warehouse, and publish them as CSV.
 
-    All are built from one snapshot and replace the earlier ones in one step, so a stopped run changes nothing.
+    All are built from one snapshot and replace the earlier ones in one step, so a stopped run changes nothing. The
+    trades are joined and typed once, into Parquet, of which each dataset reads only its columns.
     Returns the number of rows published in each dataset.
     """
     stored = Warehouse(spark, warehouse).snapshot()
     with (
         Warehouse(spark, output).load() as load,
-        cached(stored_trades(stored).select(KEY, "list_idx", *CLEANED_COLUMNS)) as trades,
-        cached(products.stored_holdings(stored).select(KEY, *products.HOLDING_COLUMNS)) as holdings,
+        staged(stored_trades(stored).select(KEY, "list_idx", *CLEANED_COLUMNS)) as trades,
+        staged(products.stored_holdings(stored).select(KEY, *products.HOLDING_COLUMNS)) as holdings,
     ):
         usable = regression.usable(trades)
         run_together(
             spark,
             lambda: _publish_segments(load, segments.features_by_holding(holdings, activity(trades))),
-            lambda: _publish_stock_reports(load, trades),
-            lambda: _publish_product_reports(load, holdings),
+            lambda: publish_stock_reports(load, trades),
+            lambda: publish_product_reports(load, holdings),
+            lambda: load.publish("accounts_flattened_products", holdings.drop(KEY)),
             lambda: load.publish("cleaned_transactions", clean(trades)),
             lambda: load.publish("regression_features", usable.select(*regression.FEATURE_COLUMNS)),
             lambda: regression.publish_models(load, "regression_per_type", usable, regression.drawn_for_test()),
@@ -74,19 +68,6 @@ def publish_analytics(spark: SparkSession, warehouse: str, output: str | None =
     )
 
 
-def _publish_stock_reports(load: Load, trades: DataFrame) -> None:
-    summary = load.publish("stock_summary_by_date", daily_summary(trades))
-    load.publish("top_selling_stocks", top_stocks(summary, "sell"))
-    load.publish("top_buying_stocks", top_stocks(summary, "buy"))
-
-
-def _publish_product_reports(load: Load, holdings: DataFrame) -> None:
-    load.publish("accounts_flattened_products", holdings.drop(KEY))
-    load.publish("average_limit_by_product", products.limits_by_product(holdings))
-    distribution = load.publish("product_distribution", products.distribution(holdings))
-    load.publish("top_products", products.by_popularity(distribution).limit(TOP))
-
-
 def _publish_segments(load: Load, features: DataFrame) -> None:
     points = segments.publish_z_scores(load, features)
     sweep = kmeans.fit(points, segments.FEATURES, range(segments.FEWEST_SEGMENTS, segments.MOST_SEGMENTS + 1))

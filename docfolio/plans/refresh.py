@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from docfolio.functions.dates import month_of, month_range, utc_day
 from docfolio.jobs import job
-from docfolio.operators.frames import union_all
+from docfolio.operators.frames import step_numbers, union_all
 from docfolio.operators.normalize import LOAD_ID, ROOT_ID, ROW_ID, as_roots
-from docfolio.operators.versions import KEY, current, with_updates
+from docfolio.operators.versions import KEY, current
 from docfolio.plans.regression import feature_table
 from docfolio.plans.trades import CLEANED_COLUMNS, clean, daily_counts, daily_summary, trades_of
 from docfolio.session import cached, run_together
-from docfolio.sources.database import Source, open_database
+from docfolio.sources.database import Source, read_collection
 from docfolio.warehouse.loading import Mode, for_each_batch, load_tables
 from docfolio.warehouse.store import Load, Snapshot, Warehouse
 
@@ -25,8 +25,8 @@ FEATURES = "regression_features_by_month"
 SUMMARY = "stock_summary_by_month"
 CURRENT_SUMMARY = "current_stock_summary"
 
-# The documents behind ``CURRENT_SUMMARY``, and their trades.
-DOCUMENTS, TRADES = "summary_documents", "summary_documents__transactions"
+# The stored trade documents behind the first four results, and those behind ``CURRENT_SUMMARY``.
+REFRESHED, DOCUMENTS = "refreshed_documents", "summary_documents"
 
 # How each result is built from trades, and its column that holds the day.
 RESULTS: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
@@ -38,6 +38,10 @@ RESULTS: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
 }
 
 
+def trades_table(documents: str) -> str:
+    return f"{documents}__transactions"
+
+
 def with_month(rows: DataFrame, day: str = "transaction_date") -> DataFrame:
     return rows.withColumn("month", month_of(F.col(day)))
 
@@ -59,20 +63,26 @@ def monthly_refresh(
 ) -> DataFrame:
     """Rebuild the months ``first`` to ``last`` of the date-keyed results from the updated trades, and no other month.
 
-    An empty target first gets all months of the trades as first extracted. Returns the totals of each stored month.
+    An empty target first gets all months of the trades as first extracted. The target keeps the typed trades by month,
+    so a later refresh reads only new batches of updates and the trades of its months. Returns each month's totals.
     """
-    database, warehouse, months = open_database(spark, source), Warehouse(spark, target), month_range(first, last)
+    warehouse, months = Warehouse(spark, target), month_range(first, last)
 
-    def rebuild(documents: DataFrame, chosen: Sequence[date] | None) -> None:
-        trades = in_months(with_month(trades_of(documents).select(*CLEANED_COLUMNS)), chosen)
-        with warehouse.load() as load, cached(trades):
-            results = (COUNTS, CLEANED, FEATURES, SUMMARY)
-            run_together(spark, *(partial(rebuild_months, load, result, trades, chosen) for result in results))
+    def rebuild(load: Load, chosen: Sequence[date] | None) -> None:
+        trades, results = load.table(trades_table(REFRESHED)), (COUNTS, CLEANED, FEATURES, SUMMARY)
+        run_together(spark, *(partial(rebuild_months, load, result, trades, chosen) for result in results))
 
-    originals = database.collection("trade_buckets")
     if COUNTS not in warehouse.snapshot().tables:
-        rebuild(originals, None)
-    rebuild(with_updates(originals, database.collection("trade_updates")), months)
+        with warehouse.load() as load:
+            _merge_documents(load, REFRESHED, read_collection(spark, source, "trade_buckets"))
+            rebuild(load, None)
+    with warehouse.load() as load:
+        updates = read_collection(spark, source, "trade_updates")
+        if batches := step_numbers(updates, "batch_no", after=load.progress.get(REFRESHED)):
+            with cached(current(updates.where(F.col("batch_no").between(batches[0], batches[-1])))) as documents:
+                _merge_documents(load, REFRESHED, documents)
+            load.progress[REFRESHED] = batches[-1]
+        rebuild(load, months)
     return _month_totals(warehouse.snapshot())
 
 
@@ -94,12 +104,12 @@ def refresh_changed_months(spark: SparkSession, source: Source, target: str | No
 
     A batch's merge and its months take effect together, so a stopped run resumes at the first unfinished batch.
     """
-    database, warehouse = open_database(spark, source), Warehouse(spark, target)
+    warehouse = Warehouse(spark, target)
     if CURRENT_SUMMARY not in warehouse.snapshot().tables:
         with warehouse.load() as load:
-            _merge_documents(load, database.collection("trade_buckets"))
-            rebuild_months(load, CURRENT_SUMMARY, load.table(TRADES))
-    for_each_batch(warehouse, CURRENT_SUMMARY, database.collection("trade_updates"), _merge_and_rebuild)
+            _merge_documents(load, DOCUMENTS, read_collection(spark, source, "trade_buckets"))
+            rebuild_months(load, CURRENT_SUMMARY, load.table(trades_table(DOCUMENTS)))
+    for_each_batch(warehouse, CURRENT_SUMMARY, read_collection(spark, source, "trade_updates"), _merge_and_rebuild)
     return warehouse.table(CURRENT_SUMMARY).drop("month")
 
 
@@ -107,12 +117,12 @@ def _merge_and_rebuild(load: Load, batch: DataFrame) -> None:
     with cached(current(batch)) as documents:
         replaced = load.likely_rows(DOCUMENTS, documents).join(documents, KEY, "left_semi")
         touched = union_all([replaced, _with_months(documents)]).select(F.explode("months")).dropna().distinct()
-        months, _ = run_together(load.spark, touched.collect, lambda: _merge_documents(load, documents))
+        months, _ = run_together(load.spark, touched.collect, lambda: _merge_documents(load, DOCUMENTS, documents))
     if months:
-        rebuild_months(load, CURRENT_SUMMARY, load.table(TRADES), [month for (month,) in months])
+        rebuild_months(load, CURRENT_SUMMARY, load.table(trades_table(DOCUMENTS)), [month for (month,) in months])
 
 
-def _merge_documents(load: Load, documents: DataFrame) -> None:
+def _merge_documents(load: Load, name: str, documents: DataFrame) -> None:
     """Upsert documents in a layout that suits rebuilding.
 
     Each document lists its months, so finding the months of a replaced version reads no trades. The trades are typed
@@ -120,8 +130,8 @@ def _merge_documents(load: Load, documents: DataFrame) -> None:
     """
     roots = as_roots(documents, load.id)
     trades = with_month(trades_of(roots).select(F.col(ROW_ID).alias(ROOT_ID), LOAD_ID, *CLEANED_COLUMNS))
-    load.create(TRADES, root=DOCUMENTS, cluster_by="month")
-    load_tables(load, DOCUMENTS, {DOCUMENTS: _with_months(roots), TRADES: trades}, Mode.MERGE)
+    load.create(trades_table(name), root=name, cluster_by="month")
+    load_tables(load, name, {name: _with_months(roots), trades_table(name): trades}, Mode.MERGE)
 
 
 def _with_months(documents: DataFrame) -> DataFrame:

@@ -3,7 +3,15 @@ from datetime import date
 from docfolio import Warehouse
 from docfolio.plans import ingestion, monthly, refresh, regression
 from tests.sql_for_jobs import SQL
-from tests.support import assert_rows, physical_plan, run_sql, stopping_before_load, trade, write_database
+from tests.support import (
+    assert_rows,
+    physical_plan,
+    plans_of_writes,
+    run_sql,
+    stopping_before_load,
+    trade,
+    write_database,
+)
 
 SQL_BY_NAME = {job.__name__: sql for job, sql in SQL.items()}
 
@@ -30,7 +38,10 @@ def test_a_stopped_monthly_run_publishes_nothing_and_a_rerun_completes_it(spark,
     with stopping_before_load(1):
         monthly.publish_analytics(spark, target, output)
     assert Warehouse(spark, output).snapshot().tables == {}
-    assert monthly.publish_analytics(spark, target, output).count() == 16
+    with plans_of_writes() as plans:
+        assert monthly.publish_analytics(spark, target, output).count() == 16
+    [joining] = [plan for plan in plans if "trade_buckets__transactions" in plan]
+    assert "InMemoryTableScan" not in joining
     merged_summary = run_sql(awkward_database, SQL_BY_NAME["refresh_changed_months"])
     assert_rows(Warehouse(spark, output).table("stock_summary_by_date"), merged_summary)
 
@@ -47,5 +58,14 @@ def test_a_batch_rewrites_only_the_months_that_it_touches(spark, tmp_path, targe
     before, after = set(warehouse.snapshot(latest.number - 1).tables[name].folders), set(latest.tables[name].folders)
     for folders, month in [(before & after, "2012-01"), (before - after, "2012-02"), (after - before, "2012-03")]:
         assert [folder.split("/")[-1] for folder in folders] == [f"month={month}-01"]
-    one_month = refresh.in_months(latest.table(refresh.TRADES), [date(2012, 3, 1)])
+    one_month = refresh.in_months(latest.table(refresh.trades_table(refresh.DOCUMENTS)), [date(2012, 3, 1)])
     assert "EqualTo(month,2012-03-01)" in physical_plan(one_month)
+
+
+def test_refreshing_one_month_reads_only_that_months_stored_trades(spark, awkward_database, target):
+    refresh.monthly_refresh(spark, awkward_database, target)
+    with plans_of_writes() as plans:
+        refresh.monthly_refresh(spark, awkward_database, target, "2015-03", "2015-03")
+    assert len(plans) == 4
+    for plan in plans:
+        assert "EqualTo(month,2015-03-01)" in plan and "trade_buckets" not in plan and "InMemoryTableScan" not in plan
