@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docfolio.jobs import job
 from docfolio.operators.links import count_children, join_children
-from docfolio.operators.versions import KEY, newer_than, unseen
+from docfolio.operators.versions import KEY, newer_than
 from docfolio.plans.customers import CUSTOMER_SCHEMA, EXPORT, TEXT
 from docfolio.plans.ingestion import load_missing
 from docfolio.plans.trades import stored_trades
@@ -40,17 +40,13 @@ def stream_merge_trades(
 def stream_append_comments(
     spark: SparkSession, source: Database | str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Append each version in a stream of comments to ``comment_history`` once, however late or often it arrives.
-
-    The history itself tells what has been seen. A watermark would forget versions, and drop late ones.
-    """
+    """Append each version in a stream of comments to ``comment_history`` once, however late or often it arrives."""
     stream = Stream(spark, "stream_append_comments", source, target, interval)
 
     def append(load: Load, batch: DataFrame) -> None:
-        history = load.table_or_empty("comment_history", batch)
-        load.append("comment_history", unseen(batch, history, [KEY, "batch_no"]))
+        load.append("comment_history", batch)
 
-    stream.follow("movie_comments", append)
+    stream.follow("movie_comments", append, unique_by=[KEY, "batch_no"])
     return stream.warehouse.table("comment_history")
 
 

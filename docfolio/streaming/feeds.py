@@ -1,16 +1,21 @@
 """Reading a collection as a stream, and applying each of its micro-batches to a warehouse exactly once."""
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docfolio.sources.database import Database, open_database
+from docfolio.files import Folder
+from docfolio.sources.database import Database, open_database, read_collection
 from docfolio.warehouse.loading import ApplyBatch
 from docfolio.warehouse.store import Load, Warehouse
 
-# A backlog is worked off in this many micro-batches, so that a stop loses only a part of the work.
+# A backlog is worked off in at least this many micro-batches, so that a stop loses only a part of the work.
 BACKLOG_BATCHES = 3
 
+# A micro-batch reads files of at most this many bytes, or a single one. The option maxBytesPerTrigger overrides it.
+MAX_BATCH_BYTES = 4 * 2**30
+
 # A single file is not split into pieces smaller than this, unless that would leave a batch without a piece.
 SMALLEST_PIECE_BYTES = 2**19
 
@@ -30,28 +35,44 @@ class Stream:
         self.warehouse = Warehouse(spark, target)
         self.interval = interval
 
-    def follow(self, collection: str, apply: ApplyBatch, schema: str | None = None) -> None:
-        """Apply each micro-batch of a collection in a load of its own.
+    def follow(
+        self, collection: str, apply: ApplyBatch, schema: str | None = None, unique_by: Sequence[str] = ()
+    ) -> None:
+        """Apply each micro-batch of a collection in a load of its own, with all its fields or those of ``schema``.
+
+        With ``unique_by`` only the first row of each key is applied. Spark's state store keeps the keys, and no
+        watermark makes it forget one, so a repeat may come at any distance.
 
         After a stop Spark may deliver its last micro-batch again. Each load records its batch's number, so that one is
         skipped.
         """
-        warehouse, rows = self.warehouse, self.database.collection(collection, schema)
+        warehouse, rows = self.warehouse, self._rows(collection, schema)
 
         def apply_once(batch: DataFrame, number: int) -> None:
             if warehouse.unfinished(self.name, [number]):
                 with warehouse.load(self.name, number) as load:
                     apply(load, batch)
+            elif unique_by:
+                # The state store learns a batch's keys only when the batch is computed.
+                batch.write.save(format="noop", mode="append")
 
         checkpoint = self._set_up(collection)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = self._read(collection, rows).writeStream.foreachBatch(apply_once).trigger(**trigger)
+        arriving = self._read(collection, rows)
+        arriving = arriving.dropDuplicates(list(unique_by)) if unique_by else arriving
+        writer = arriving.writeStream.foreachBatch(apply_once).trigger(**trigger)
         writer.start(checkpointLocation=warehouse.folder / checkpoint).awaitTermination()
         if self.name not in warehouse.snapshot().progress:
             # Applying no rows makes the job's tables exist.
             with warehouse.load() as load:
                 apply(load, rows.limit(0))
 
+    def _rows(self, collection: str, schema: str | None) -> DataFrame:
+        """A folder that is still empty has no fields to find, so it is read with the declared ones."""
+        if schema is None and self.database.size(collection) == 0:
+            return read_collection(self.database.spark, self.database, collection)
+        return self.database.collection(collection, schema)
+
     def _set_up(self, collection: str) -> str:
         """The folder of the stream's checkpoint. It belongs to the warehouse's state, so both start afresh together."""
         key = f"checkpoint:{self.name}"
@@ -63,6 +84,9 @@ class Stream:
         stored = self.warehouse.snapshot()
         if self.name in stored.progress and not stored.folder.exists(stored.state[key]):
             raise FileNotFoundError(f"The checkpoint of {self.name} is gone, so its batches cannot be told apart.")
+        copied = stored.state.get(self._pieces_table)
+        if copied is not None and copied != self.database.fingerprint(collection):
+            raise ValueError(f"The file of {collection} has changed. Only a folder that gains files can be followed.")
         return stored.state[key]
 
     def _split(self, load: Load, collection: str) -> None:
@@ -70,6 +94,7 @@ class Stream:
         per_batch = ceil(self.database.size(collection) / (BACKLOG_BATCHES * SMALLEST_PIECE_BYTES))
         pieces = BACKLOG_BATCHES * max(min(per_batch, load.spark.sparkContext.defaultParallelism), 1)
         load.replace(self._pieces_table, self.database.collection(collection).repartition(pieces))
+        load.state[self._pieces_table] = self.database.fingerprint(collection)
 
     def _read(self, collection: str, rows: DataFrame) -> DataFrame:
         location, format, options = self.database.location(collection), self.database.format, self.database.options
@@ -77,9 +102,10 @@ class Stream:
             location, format, options = self.warehouse.folder / pieces.folders[0], pieces.format, {}
         # Without a long maxFileAge, Spark would skip a file that arrives with an old modification time.
         defaults = {"maxFileAge": "36500d"}
-        if not self.interval:
-            files = rows.sparkSession.read.load(location, format, rows.schema, **options).inputFiles()
-            defaults["maxFilesPerTrigger"] = str(max(ceil(len(files) / BACKLOG_BATCHES), 1))
+        if "maxFilesPerTrigger" not in options:
+            # The tenth on top keeps files of nearly equal size from spilling into one batch more.
+            share = ceil(1.1 * Folder(rows.sparkSession, location).size(".") / BACKLOG_BATCHES) or 1
+            defaults["maxBytesPerTrigger"] = str(MAX_BATCH_BYTES if self.interval else min(share, MAX_BATCH_BYTES))
         return rows.sparkSession.readStream.load(location, format, rows.schema, **(defaults | options))
 
     @property

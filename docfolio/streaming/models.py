@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from docfolio.jobs import job
-from docfolio.operators.versions import unseen
 from docfolio.plans.forecasts import HORIZON
 from docfolio.plans.regression import CUTOFF, MODEL_FIELDS, fit_until, score, usable
 from docfolio.plans.requests import request_handler
@@ -34,11 +33,10 @@ def stream_score_trades(
             load.replace("value_model", fit_until(usable(read_trades(spark, source, MODEL_FIELDS)), cutoff))
 
     def append(load: Load, changes: DataFrame) -> None:
-        new = unseen(changes, load.table_or_empty("trade_scores", changes), ["change_id"])
-        scored = score(usable(trades_of(new)), load.table("value_model"))
+        scored = score(usable(trades_of(changes)), load.table("value_model"))
         load.append("trade_scores", scored.select("change_id", "list_idx", "type", "actual", "predicted"))
 
-    stream.follow("trade_updates", append, trade_update(MODEL_FIELDS))
+    stream.follow("trade_updates", append, trade_update(MODEL_FIELDS), unique_by=["change_id"])
     return stream.warehouse.table("trade_scores")
 
 

@@ -11,8 +11,9 @@ from docfolio.operators.normalize import as_roots
 from docfolio.operators.ordering import top_per_group
 from docfolio.operators.versions import KEY, replacements
 from docfolio.plans.products import holdings_of
+from docfolio.plans.refresh import in_months, with_month
 from docfolio.plans.trades import SIDES, SUMMARY_KEY, TOP, VOLUME_FIELDS, summarised, trades_of
-from docfolio.session import checkpoint, run_together
+from docfolio.session import cached, checkpoint, run_together
 from docfolio.sources.database import Database
 from docfolio.sources.schemas import ACCOUNT, CHANGE, UPDATES, trade_document
 from docfolio.streaming.feeds import Stream
@@ -20,10 +21,14 @@ from docfolio.warehouse.loading import ApplyBatch, Mode, load_tables
 from docfolio.warehouse.store import Load
 
 
+def summed(terms: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sum of each other column, by ``keys``."""
+    return terms.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in terms.drop(*keys).columns))
+
+
 def added_to(load: Load, table: str, keys: Sequence[str], terms: DataFrame) -> DataFrame:
     """The stored totals in ``table`` with the other columns of ``terms`` added to them, by ``keys``."""
-    both = union_all([terms, load.table_or_empty(table, terms)])
-    return both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in terms.drop(*keys).columns))
+    return summed(union_all([terms, load.table_or_empty(table, terms)]), keys)
 
 
 def documents_table(stream: Stream) -> str:
@@ -57,7 +62,8 @@ def stream_stock_summary(
 ) -> DataFrame:
     """Maintain the daily stock summary as trade documents arrive, however late their trades.
 
-    The stored summary also holds each group's sum and count of prices, from which the mean stays exact.
+    The stored summary also holds each group's sum and count of prices, from which the mean stays exact. It is divided
+    by month, and a batch reads and rewrites only the months in which it has trades.
     """
     stream = Stream(spark, "stream_stock_summary", source, target, interval)
 
@@ -70,10 +76,15 @@ def stream_stock_summary(
             "unit_price AS price_sum",
             "int(unit_price IS NOT NULL) AS prices",
         )
-        totals = added_to(load, "running_stock_summary", SUMMARY_KEY, terms)
-        load.replace("running_stock_summary", totals.withColumn("avg_price", F.try_divide("price_sum", "prices")))
-
-    stream.follow("trade_buckets", update)
+        keys = (*SUMMARY_KEY, "month")
+        with cached(summed(with_month(terms), keys)) as additions:
+            months = [month for (month,) in additions.select("month").distinct().collect()]
+            stored = in_months(load.table_or_empty("running_stock_summary", additions), months)
+            totals = summed(additions.unionByName(stored.select(*additions.columns)), keys)
+            totals = totals.withColumn("avg_price", F.try_divide("price_sum", "prices"))
+            load.replace_partitions("running_stock_summary", totals, "month", months)
+
+    stream.follow("trade_buckets", update, trade_document())
     summary = stream.warehouse.table("running_stock_summary")
     return summary.select(*SUMMARY_KEY, "total_volume", "total_value", "avg_price", "transactions")
 

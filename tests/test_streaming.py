@@ -3,17 +3,24 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
-from unittest.mock import patch
 
 import pytest
 
 from docfolio import Warehouse
-from docfolio.files import Folder
 from docfolio.plans import forecasts, requests_sql
-from docfolio.streaming import documents, models, reports
+from docfolio.streaming import documents, feeds, models, reports
 from tests import awkward
 from tests.sql_for_jobs import SQL
-from tests.support import Stopped, assert_rows, rows_of, run_sql, trade, utc, write_collection, write_database
+from tests.support import (
+    assert_rows,
+    rows_of,
+    run_sql,
+    stopping_after_load,
+    trade,
+    utc,
+    write_collection,
+    write_database,
+)
 
 FEEDS = {
     documents.stream_merge_trades: "trade_updates",
@@ -37,14 +44,7 @@ def test_late_and_repeated_deliveries_change_nothing(spark, awkward_database, tm
 
 
 def test_a_batch_that_is_delivered_again_after_its_load_is_not_counted_twice(spark, awkward_database, target):
-    create_text = Folder.create_text
-
-    def stop_afterwards(folder, name, text):
-        create_text(folder, name, text)
-        if name.endswith("3.json"):
-            raise Stopped("stopped on purpose")
-
-    with patch.object(Folder, "create_text", stop_afterwards), pytest.raises(Exception, match="stopped on purpose"):
+    with stopping_after_load(3):
         reports.stream_stock_summary(spark, awkward_database, target)
     expected = run_sql(awkward_database, SQL[reports.stream_stock_summary])
     assert_rows(reports.stream_stock_summary(spark, awkward_database, target), expected)
@@ -107,3 +107,30 @@ def test_a_later_request_is_answered_from_the_trades_as_they_are_then(spark, tmp
     assert_rows(answers.selectExpr("filename", "day(ds)"), [("kept.json", 3), ("edited.json", 3), ("edited.json", 10)])
     rejected = Warehouse(spark, target).table("rejected_requests")
     assert_rows(rejected.drop("modified_at"), [("bad.json", "bad_field", "{}")])
+
+
+def test_batches_are_bounded_in_bytes_and_rewrite_only_their_months(spark, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(feeds, "BACKLOG_BATCHES", 1)
+    monkeypatch.setattr(feeds, "MAX_BATCH_BYTES", 100)
+    for month in ("01", "02"):
+        buckets = [(month, 1, [trade(f"2020-{month}-05")])]
+        write_collection(tmp_path / "trade_buckets" / f"{month}.parquet", "trade_buckets", buckets)
+    assert reports.stream_stock_summary(spark, str(tmp_path), target).count() == 2
+    first, second = (Warehouse(spark, target).snapshot(load).tables["running_stock_summary"] for load in (2, 3))
+    assert len(first.folders) == 1 and len(second.folders) == 2 and first.folders[0] in second.folders
+
+
+def test_a_single_file_that_has_changed_is_reported(spark, tmp_path, target):
+    comments = awkward.COLLECTIONS["movie_comments"]
+    documents.stream_append_comments(spark, write_database(tmp_path, movie_comments=comments[:1]), target)
+    with pytest.raises(ValueError, match="has changed"):
+        documents.stream_append_comments(spark, write_database(tmp_path, movie_comments=comments), target)
+
+
+def test_keys_are_remembered_from_a_batch_that_is_delivered_again_after_its_load(spark, tmp_path, target):
+    comments, folder = awkward.COLLECTIONS["movie_comments"][:1], tmp_path / "movie_comments"
+    write_collection(folder / "first.parquet", "movie_comments", comments)
+    with stopping_after_load(2):
+        documents.stream_append_comments(spark, str(tmp_path), target)
+    write_collection(folder / "again.parquet", "movie_comments", comments)
+    assert documents.stream_append_comments(spark, str(tmp_path), target).count() == 1
