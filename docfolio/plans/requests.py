@@ -1,6 +1,6 @@
 """Forecast requests: noticing new ones from one poll of their folder to the next, and answering them."""
 
-from collections.abc import Hashable
+from collections.abc import Callable, Hashable
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +10,12 @@ from pyspark.sql.types import ArrayType
 from docfolio.functions.values import constant
 from docfolio.jobs import job
 from docfolio.operators.forecasting import forecast
+from docfolio.operators.joins import likely_matches
 from docfolio.operators.versions import unseen
 from docfolio.plans.forecasts import BAND_COLUMNS, HORIZON, read_daily_counts
-from docfolio.session import cached, run_together
+from docfolio.session import cached, checkpoint, run_together
 from docfolio.sources.database import Source, Watchable, open_database, read_collection
-from docfolio.sources.request_folder import file_changes, json_files, list_folder, read_requests
+from docfolio.sources.request_folder import file_changes, json_files, list_folder, read_requests, with_bodies
 from docfolio.warehouse.loading import ApplyBatch, for_each_batch
 from docfolio.warehouse.store import Load, Warehouse
 
@@ -29,16 +30,17 @@ def parse_requests(spark: SparkSession, source: Source) -> DataFrame:
     return requests.select("source_file", "poll_no", "status", "filename", "sensor_data")
 
 
-def record_poll(load: Load, entries: DataFrame) -> None:
-    """Add what changed since the last poll to ``request_changes``, and save this poll's names and times."""
+def record_poll(load: Load, entries: DataFrame) -> DataFrame:
+    """Return what changed since the last poll, add it to ``request_changes``, and save this poll's names and times."""
     now = json_files(entries).select("filename", "modified_at")
     changes = file_changes(load.table_or_empty("_known_requests", now), now)
-    poll_no = F.lit(load.progress.get(POLLS)).cast("int").alias("poll_no")
+    changes = changes.select(F.lit(load.progress.get(POLLS)).cast("int").alias("poll_no"), "*")
     run_together(
         load.spark,
-        lambda: load.append("request_changes", changes.select(poll_no, "*")),
+        lambda: load.append("request_changes", changes),
         lambda: load.replace("_known_requests", now),
     )
+    return changes
 
 
 @job
@@ -49,25 +51,30 @@ def changed_files(spark: SparkSession, source: Source, target: str | None = None
     return warehouse.table("request_changes")
 
 
-def request_handler(spark: SparkSession, database: Watchable, horizon: int = HORIZON) -> ApplyBatch:
-    """A step that answers the requests among some folder entries with a forecast from the trades as they stand.
-
-    Answers go to ``request_forecasts``, keyed by file name and modification time, and a request that has one is not
-    served again. Invalid files go to ``rejected_requests``. The model is refitted only when the trades have changed.
-    """
+def forecaster(spark: SparkSession, database: Watchable, horizon: int) -> Callable[[], Column]:
+    """Gives the forecast as a literal array of ``horizon`` rows, refitted only when the trades have changed."""
 
     @lru_cache(maxsize=1)
     def coming_days(_fingerprint: Hashable) -> Column:
-        """The forecast as a literal array of ``horizon`` rows."""
         rows = forecast(read_daily_counts(spark, database), horizon=horizon)
         future = rows.where("y IS NULL").select("ds", *BAND_COLUMNS)
         return constant([row.asDict() for row in future.collect()], ArrayType(future.schema))
 
+    return lambda: coming_days(database.fingerprint("trade_buckets"))
+
+
+def request_handler(spark: SparkSession, database: Watchable, horizon: int = HORIZON) -> ApplyBatch:
+    """A step that answers the requests among some folder entries with a forecast from the trades as they stand.
+
+    Answers go to ``request_forecasts``, keyed by file name and modification time, and a request that has one is not
+    served again. Invalid files go to ``rejected_requests``.
+    """
+    coming_days = forecaster(spark, database, horizon)
+
     def answer(load: Load, valid: DataFrame) -> None:
         waiting = unseen(valid, load.table_or_empty("request_forecasts", valid), REQUEST_KEY)
         if "request_forecasts" not in load.tables or not waiting.isEmpty():
-            days = coming_days(database.fingerprint("trade_buckets"))
-            load.append("request_forecasts", waiting.select(*REQUEST_KEY, F.inline(days)))
+            load.append("request_forecasts", waiting.select(*REQUEST_KEY, F.inline(coming_days())))
 
     def reject(load: Load, invalid: DataFrame) -> None:
         known = load.table_or_empty("rejected_requests", invalid)
@@ -87,14 +94,63 @@ def request_handler(spark: SparkSession, database: Watchable, horizon: int = HOR
     return serve
 
 
+class RequestPoller:
+    """Polls a folder of request files for the warehouse at ``target``. Only new and modified files are read.
+
+    Each such file gets a row in ``request_log`` with its ``status``: ``not_object`` or ``bad_field``, with its body;
+    ``repeat`` if that name and time were answered before; or else ``answered``, with rows in ``request_forecasts``.
+    """
+
+    def __init__(self, spark: SparkSession, source: Watchable | str, target: str, horizon: int = HORIZON) -> None:
+        self._warehouse = Warehouse(spark, target)
+        self._coming_days = forecaster(spark, open_database(spark, source), horizon)
+
+    def poll(self, folder: str, poll_no: int | None = None) -> DataFrame:
+        """Poll once, in one load, and return the changes found. By default a poll gets the number after the last."""
+        if poll_no is None:
+            poll_no = self._warehouse.snapshot().progress.get(POLLS, 0) + 1
+        with self._warehouse.load(POLLS, poll_no) as load:
+            changed = record_poll(load, list_folder(load.spark, folder)).where("change_type <> 'deleted'")
+            judged = checkpoint(self._judge(load, folder, changed))
+            run_together(load.spark, lambda: load.append("request_log", judged), lambda: self._answer(load, judged))
+        return load.table("request_changes").where(F.col("poll_no") == poll_no)
+
+    def _judge(self, load: Load, folder: str, changed: DataFrame) -> DataFrame:
+        files = with_bodies(changed.repartition(load.spark.sparkContext.defaultParallelism, "filename"), folder)
+        files = files.withColumn("is_file", F.lit(True))
+        requests = read_requests(files).drop("filename").withColumnRenamed("source_file", "filename")
+        answered = load.table_or_empty("request_log", requests).where("status = 'answered'")
+        earlier = likely_matches(answered, changed, REQUEST_KEY).select(*REQUEST_KEY, F.lit(True).alias("is_repeat"))
+        return requests.join(earlier, list(REQUEST_KEY), "left").selectExpr(
+            "poll_no",
+            "filename",
+            "change_type",
+            "modified_at",
+            "CASE WHEN status <> 'ok' THEN status WHEN is_repeat THEN 'repeat' ELSE 'answered' END AS status",
+            "IF(status = 'ok', NULL, body) AS body",
+        )
+
+    def _answer(self, load: Load, judged: DataFrame) -> None:
+        waiting = judged.where("status = 'answered'")
+        if "request_forecasts" not in load.tables or not waiting.isEmpty():
+            load.append("request_forecasts", waiting.select(*REQUEST_KEY, F.inline(self._coming_days())))
+
+
 @job
 def poll_request_folder(
     spark: SparkSession, source: Watchable | str, target: str, folder: str, horizon: int = HORIZON
 ) -> DataFrame:
     """Poll a folder once, and answer the request files that are new or modified. Returns what this poll found."""
-    entries, serve = list_folder(spark, folder), request_handler(spark, open_database(spark, source), horizon)
-    warehouse = Warehouse(spark, target)
-    poll_no = warehouse.snapshot().progress.get(POLLS, 0) + 1
-    with warehouse.load(POLLS, poll_no) as load:
-        run_together(spark, lambda: record_poll(load, entries), lambda: serve(load, entries))
-    return load.table("request_changes").where(F.col("poll_no") == poll_no)
+    return RequestPoller(spark, source, target, horizon).poll(folder)
+
+
+@job
+def request_history(spark: SparkSession, warehouse: str) -> DataFrame:
+    """List what each poll did with each new or modified file, and the size, last day and sum of its answer."""
+    stored = Warehouse(spark, warehouse).snapshot()
+    answers = stored.table("request_forecasts").groupBy(*REQUEST_KEY, F.lit("answered").alias("status"))
+    answers = answers.agg(F.count("*").alias("days"), F.max("ds").alias("last_ds"), F.sum("yhat").alias("yhat_total"))
+    log = stored.table("request_log").drop("body")
+    return log.join(answers, [*REQUEST_KEY, "status"], "left").select(
+        *log.columns, F.zeroifnull("days").alias("forecast_rows"), "last_ds", "yhat_total"
+    )

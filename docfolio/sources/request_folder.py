@@ -1,25 +1,54 @@
-"""The folder in which forecast requests are dropped as JSON files."""
+"""The folder in which forecast requests are dropped as JSON files.
 
+Spark's file sources skip empty files and names that start with a dot or an underscore, so the folder is reached through
+Arrow's file systems: a mounted path, HDFS, S3, Google Cloud Storage or Azure.
+"""
+
+import os
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfolio.functions.extended_json import member, string
 from docfolio.sources.json_lines import DOCUMENT, parse
 
+ENTRY = pa.schema({"filename": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_file": pa.bool_()})
+
 
 def list_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files directly in a folder, as ``filename``, ``modified_at``, ``is_file`` and ``body``.
+    """Every entry directly in a folder, as ``filename``, ``modified_at`` to the millisecond, and ``is_file``."""
+    files, folder = _file_system(path)
+    found = [entry for entry in files.get_file_info(fs.FileSelector(folder)) if entry.mtime_ns is not None]
+    rows = [(entry.base_name, entry.mtime_ns // 10**6 * 1000, entry.is_file) for entry in found]
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, pa.struct(ENTRY))))
 
-    A body is read only if it is used. Like every Spark file source, this skips empty files and those whose names start
-    with a dot or an underscore.
-    """
-    files = spark.read.load(path, "binaryFile", ignoreMissingFiles=True)
-    return files.select(
-        F.substring_index("path", "/", -1).alias("filename"),
-        F.col("modificationTime").alias("modified_at"),
-        F.lit(True).alias("is_file"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-    )
+
+def with_bodies(entries: DataFrame, path: str) -> DataFrame:
+    """Add each file's ``body``, read on the executors. It is null if the file has gone or is not UTF-8."""
+    files, folder = _file_system(path)
+
+    def contents(names: pa.Array) -> Iterator[bytes | None]:
+        for name in names.to_pylist():
+            try:
+                with files.open_input_file(f"{folder}/{name}") as file:
+                    yield file.read()
+            except FileNotFoundError:
+                yield None
+
+    @F.arrow_udf("binary")
+    def read(names: pa.Array) -> pa.Array:
+        return pa.array(contents(names), pa.binary())
+
+    return entries.withColumn("body", F.try_validate_utf8(read.asNondeterministic()("filename").cast("string")))
+
+
+def _file_system(path: str) -> tuple[fs.FileSystem, str]:
+    if ":/" not in str(path):
+        return fs.LocalFileSystem(), os.path.abspath(path)
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
 def json_files(entries: DataFrame) -> DataFrame:

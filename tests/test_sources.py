@@ -67,3 +67,31 @@ def test_a_real_folder_is_polled_and_its_requests_are_answered(spark, awkward_da
     request.unlink()
     assert poll() == [(request.name, "deleted")]
     assert Warehouse(spark, target).table("request_forecasts").count() == 4
+
+
+def test_a_poll_misses_no_file_and_answers_none_twice(spark, awkward_database, tmp_path, target):
+    valid = '{"sensor_data": "x"}'
+    polls = [
+        {"_a.json": valid, ".b.json": valid, "empty.json": "", "bad.json": "{}"},
+        {"_a.json": "rewritten with its time kept, so never read"},
+        {".b.json": valid},
+    ]
+    poller = requests.RequestPoller(spark, awkward_database, target, horizon=2)
+    for number, files in enumerate(polls):
+        (tmp_path / str(number)).mkdir()
+        for name, body in files.items():
+            (tmp_path / str(number) / name).write_text(body)
+            os.utime(tmp_path / str(number) / name, ns=(0, 1_000_999_999 - number))
+        poller.poll(str(tmp_path / str(number)))
+    history = requests.request_history(spark, target)
+    assert_rows(history.selectExpr("unix_micros(modified_at)").distinct(), [(1_000_000,)])
+    assert_rows(
+        history.select("poll_no", "filename", "status", "forecast_rows"),
+        [
+            (1, "_a.json", "answered", 2),
+            (1, ".b.json", "answered", 2),
+            (1, "empty.json", "not_object", 0),
+            (1, "bad.json", "bad_field", 0),
+            (3, ".b.json", "repeat", 0),
+        ],
+    )
