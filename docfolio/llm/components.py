@@ -46,7 +46,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = checkpoint(links)
     while not _are_stars(links):
-        links = checkpoint(_small_star(_large_star(links)).mapInArrow(_contract, LINKS).distinct())
+        # Sorted links fall into the same batches when a lost task is run again, and so contract in the same way.
+        moved = _small_star(_large_star(links)).sortWithinPartitions("root", "node")
+        links = checkpoint(moved.mapInArrow(_contract, LINKS).distinct())
     return links
 
 
