@@ -113,13 +113,13 @@ class ProjectionIndex:
     def search(self, queries: DataFrame, k: int, confidence: float = CONFIDENCE) -> DataFrame:
         """Each query's ``k`` nearest rows but its own id: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-        A true neighbour is found with a probability of at least ``confidence``. Scores are exact cosines. A query
-        with more components than any indexed vector takes no part.
+        A true neighbour is found with a probability of at least ``confidence``; with 1, every row is verified. Scores
+        are exact cosines. A query with more components than any indexed vector takes no part.
         """
-        if k < 1 or not 0 < confidence < 1:
-            raise ValueError("k must be at least 1, and the confidence between 0 and 1.")
+        if k < 1 or not 0 < confidence <= 1:
+            raise ValueError("k must be at least 1, and the confidence above 0 and at most 1.")
         dimensions, projections = self.layout.directions.shape
-        quantile = chi_square_quantile(confidence, projections)
+        quantile = chi_square_quantile(confidence, projections) if confidence < 1 else math.inf
 
         def visit(asking: DataFrame) -> DataFrame:
             blocks = asking.mapInArrow(partial(_route, self.layout, quantile), QUERY_BLOCK)
@@ -133,6 +133,12 @@ class ProjectionIndex:
         nearest = top_per_group(scores, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
         return nearest.select("query_id", "rank", "vec_id", "score")
 
+    def recall(self, queries: DataFrame, k: int, confidence: float = CONFIDENCE) -> float | None:
+        """The share of the queries' true ``k`` nearest rows that ``search`` finds, or None if they have none."""
+        found = self.search(queries, k, confidence).select("query_id", "vec_id", F.lit(1).alias("is_found"))
+        exact = self.search(queries, k, confidence=1).join(found, ["query_id", "vec_id"], "left")
+        return exact.agg(F.avg(F.zeroifnull("is_found"))).first()[0]
+
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
     """The value that a chi-square variable stays below with this probability, by bisection on the gamma series."""

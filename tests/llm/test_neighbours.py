@@ -42,6 +42,15 @@ def test_recall_against_brute_force_over_many_shards(spark, monkeypatch, cluster
     assert np.mean([row.vec_id in np.argsort(-cosines[row.query_id])[:5] for row in found]) >= 0.95
 
 
+def test_recall_is_measured_against_the_exact_neighbours(spark):
+    vectors = np.random.default_rng(2).normal(size=(400, 16))
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    index, queries = ProjectionIndex.build(rows), rows.where("vec_id < 40")
+    nearest = np.argsort(-vectors @ vectors.T / np.linalg.norm(vectors, axis=1))[:, 1:6]
+    share = np.mean([row.vec_id in nearest[row.query_id] for row in index.search(queries, 5, 0.4).collect()])
+    assert 0.4 <= share < 0.95 and index.recall(queries, 5, 0.4) == pytest.approx(share)
+
+
 def test_copies_of_one_vector_are_split_over_shards_and_tie_to_the_smallest_ids(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_VALUES", 300)
     rows = embeddings(spark, [(vec_id, [0.1, 0.7, -0.3]) for vec_id in range(1_000)])
