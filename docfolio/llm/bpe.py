@@ -8,6 +8,7 @@ import json
 import os
 import unicodedata
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -78,12 +79,12 @@ class ByteBpe:
 
     def count(self, words: pa.Array) -> np.ndarray:
         """The number of tokens of each word."""
-        return self._merge(words)[1]
+        return self._tokens(words)[1]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words = self.pre_tokens(texts)
         distinct = words.values.dictionary_encode()
-        symbols, lengths = self._merge(distinct.dictionary)
+        symbols, lengths = self._tokens(distinct.dictionary)
         used = distinct.indices.to_numpy()
         tokens = symbols[ranges(offsets_of(lengths)[used], lengths[used])]
         return pa.ListArray.from_arrays(offsets_of(lengths[used])[words.offsets.to_numpy()], tokens)
@@ -96,17 +97,35 @@ class ByteBpe:
         data = self.spellings.data[ranges(self.spellings.bounds[tokens], lengths)]
         return [text.decode(errors="replace") for text in byte_strings(data, offsets_of(lengths)[bounds]).to_pylist()]
 
-    def _merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all words in one array, and how many each word has."""
+    @cached_property
+    def _may_join(self) -> np.ndarray:
+        """For each two bytes, whether any token has them side by side."""
+        table = np.zeros((256, 256), bool)
+        inner = ranges(self.spellings.bounds[:-1], np.maximum(np.diff(self.spellings.bounds) - 1, 0))
+        table[self.spellings.data[inner], self.spellings.data[inner + 1]] = True
+        return table
+
+    def _tokens(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all words in one array, and how many each word has.
+
+        Words are first cut wherever no token could join two bytes, so that an endless word needs few rounds too.
+        """
         spelt = Texts.of(words)
-        symbols = self.byte_ids[spelt.data]
-        owners = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(spelt.bounds))
-        special = pc.index_in(words, pa.array(list(self.special_ids), words.type)).fill_null(-1).to_numpy()
-        finished_owners = [np.flatnonzero(special >= 0)]
-        finished = [np.array(list(self.special_ids.values()), np.int32)[special[special >= 0]]]
-        symbols, owners = symbols[special[owners] < 0], owners[special[owners] < 0]
-
-        # A symbol's rank is that of its pair with the next symbol of the same word.
+        symbols, owners = self.byte_ids[spelt.data], np.repeat(np.arange(len(words)), np.diff(spelt.bounds))
+        special = pc.index_in(words, pa.array(list(self.special_ids), words.type)).fill_null(-1).to_numpy()[owners]
+        symbols[special >= 0] = np.array(list(self.special_ids.values()), np.int32)[special[special >= 0]]
+
+        is_cut = group_starts(owners)
+        is_kept = is_cut | (special < 0)
+        is_cut[1:] |= ~self._may_join[spelt.data[:-1], spelt.data[1:]]
+        tokens, parts = self._merge(symbols[is_kept], np.cumsum(is_cut, dtype=np.int32)[is_kept] - 1)
+        return tokens[np.argsort(parts, kind="stable")], np.bincount(owners[is_cut][parts], minlength=len(words))
+
+    def _merge(self, symbols: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols that are left, with their owners, when each owner's symbols have merged as far as they can."""
+        finished, finished_owners = [symbols[:0]], [owners[:0]]
+
+        # A symbol's rank is that of its pair with the next symbol of the same owner.
         ranks = self._ranks(symbols, owners, np.arange(len(symbols)))
         while len(symbols):
             firsts = np.flatnonzero(group_starts(owners))
@@ -122,9 +141,7 @@ class ByteBpe:
             symbols, owners, ranks = symbols[stays], owners[stays], ranks[stays]
             changed = np.flatnonzero((ranks < 0) | np.append(ranks[1:] < 0, False))
             ranks[changed] = self._ranks(symbols, owners, changed)
-
-        owners = np.concatenate(finished_owners)
-        return np.concatenate(finished)[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words))
+        return np.concatenate(finished), np.concatenate(finished_owners)
 
     def _ranks(self, symbols: np.ndarray, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
         following = np.minimum(places + 1, len(symbols) - 1)

@@ -1,6 +1,7 @@
 """Encoding, decoding and counting, against the libraries that the vocabularies come from."""
 
 import random
+import string
 import struct
 
 import pyarrow as pa
@@ -38,6 +39,11 @@ def test_any_texts_get_the_libraries_tokens(texts):
     assert counts == [len(PIECE_LIBRARY.encode(text)) for text in texts]
 
 
+def test_an_endless_word_gets_the_librarys_tokens():
+    word = "".join(random.Random(1).choices(string.ascii_lowercase + "é漢", k=300_000))
+    assert BPE.encode(pa.array([word])).to_pylist() == [library_ids(word)]
+
+
 @pytest.mark.parametrize("packed", [False, True])
 def test_rows_are_encoded_and_decode_to_their_text(spark, packed):
     rows = decode_tokens(encode_texts(documents(spark, ROWS, "token_ids decoded"), BPE, packed), BPE).collect()
