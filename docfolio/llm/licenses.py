@@ -7,7 +7,7 @@ bounded-error matching runs only on the few characters around them.
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -150,14 +150,15 @@ def _exact_phrases(joined: bytes, phrases: Mapping[bytes, str]) -> list[tuple[st
 
 
 def _verified_matches(seeds: ahocorasick.Automaton, joined: str) -> Iterator[Match]:
+    # A text that repeats itself has the same few windows over and over.
+    search = cache(lambda notice, window: notice.pattern.search(window))
     candidates = {(notice, last - offset) for last, holders in seeds.iter(joined) for notice, offset in holders}
     for notice, start in candidates:
-        end = start + len(notice.wording)
+        first, end = max(start - notice.errors, 0), start + len(notice.wording)
         if joined[max(start - 1, 0) : end + 1] == f" {notice.wording} ":
             yield Match(notice, start, end, 0)
-        elif notice.errors:
-            if found := notice.pattern.search(joined, max(start - notice.errors, 0), end + notice.errors):
-                yield Match(notice, *found.span(), sum(found.fuzzy_counts))
+        elif notice.errors and (found := search(notice, joined[first : end + notice.errors])):
+            yield Match(notice, first + found.start(), first + found.end(), sum(found.fuzzy_counts))
 
 
 def _without_overlaps(matches: list[Match]) -> list[Match]:
