@@ -27,8 +27,8 @@ MAX_REPEAT_PERCENT = 30
 # Words count as repeated within windows of this many words. It is a power of two, as windows are built by doubling.
 WINDOW = 8
 
-# The trusted model starts from this many n-grams a bucket, spread like the corpus's. Without evidence a ratio is 1.
-PRIOR_PER_BUCKET = 1.0
+# Added to each bucket of both models, once they are scaled to the same size. Without evidence a ratio stays near 1.
+PSEUDO_COUNT = 4
 
 IN_WORD = bytes(byte not in WHITE_SPACE for byte in range(256))
 IN_LINE = bytes(byte != ord("\n") for byte in range(256))
@@ -50,9 +50,7 @@ def trusted_by_label(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def fit_log_ratios(trusted: DataFrame, corpus: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     """For each bucket, the log of its probability in all trusted texts over its probability in the whole corpus."""
     target, raw = run_together(corpus.sparkSession, *(partial(_count_ngrams, d, buckets) for d in (trusted, corpus)))
-    raw_share = (raw + 1) / (raw.sum() + buckets)
-    prior = PRIOR_PER_BUCKET * buckets
-    return np.log((target / raw_share + prior) / (target.sum() + prior))
+    return np.log((target + PSEUDO_COUNT) / (raw * target.sum() / max(raw.sum(), 1) + PSEUDO_COUNT))
 
 
 def judge_quality(
