@@ -241,11 +241,13 @@ class Warehouse:
     """The warehouse in the folder ``path``, or a new one under ``spark.checkpoint.dir``, for one writer at a time.
 
     ``namespace`` is where in the catalog its reports appear. It is remembered, and by default derived from the path.
+    A warehouse that was given neither stays out of the catalog.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, namespace: str | None = None) -> None:
         self.spark = configure(spark)
         self.namespace = namespace
+        self._has_readers = bool(path or namespace)
         self.folder = Folder(spark, path or scratch_folder(spark))
 
     def snapshot(self, number: int | None = None) -> Snapshot:
@@ -276,7 +278,8 @@ class Warehouse:
             load.progress[job] = step
         yield load
         self.folder.create_text(_record_name(load.number), json.dumps(load.record()))
-        load.register_reports(load.published)
+        if self._has_readers:
+            load.register_reports(load.published)
         log.info("Completed load %s of %s", load.id, self.folder.path)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
