@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from docfolio.llm.frames import with_block_results
 from docfolio.llm.texts import WHITE_SPACE, Texts, blocks
-from docfolio.operators.joins import flag_keys
-from docfolio.session import run_together
+from docfolio.operators.joins import BROADCAST_KEYS
+from docfolio.session import checkpoint, run_together
 
 BUCKETS = 2**14
 MIN_SCORE = -0.3
@@ -43,8 +43,10 @@ MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_r
 
 def trusted_by_label(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The texts of the documents that some row of ``labels`` gives ``quality`` 1."""
-    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return flag_keys(docs.select("doc_id", "text"), good, "trusted", spread_by="text").where("trusted").select("text")
+    good = checkpoint(labels.where("quality = 1").select("doc_id").distinct())
+    if good.count() <= BROADCAST_KEYS:
+        good = F.broadcast(good)
+    return docs.join(good, "doc_id", "left_semi").select("text")
 
 
 def fit_log_ratios(trusted: DataFrame, corpus: DataFrame, buckets: int = BUCKETS) -> np.ndarray:

@@ -47,19 +47,18 @@ CUES = rf"(?i:{SENSITIVE_WORDS}|basic)|{SERVICE_PREFIXES}|://|AKIA|[0-9a-f]{{24}
 # Words that names, paths and placeholders in source code are commonly made of.
 IDENTIFIERS = """
     0123456789 1234567890 abcdefghijklmnopqrstuvwxyz qwertyuiop access account address admin algorithm application
-    argument array attribute authentication authorization backend base64 basic bearer bucket buffer builder bytes cache
-    callback certificate change channel class client cloud column config configuration connection constant content
-    context controller cookie create credentials current custom database decode decrypt default delete description
-    development digest directory document domain dummy element email empty encode encryption endpoint entry environ
-    environment error event example expired external factory false fetch field file filter first format from function
-    generate generator global group handler hash header helper here hidden host identifier identity import index input
-    insert instance interface internal item json keyring keystore label last length license list load local login
-    lookup manager master message metadata method model module name network none null number oauth object option output
-    parameter parse passphrase password path payload placeholder primary private process production profile project
-    property provider public query random read record redacted reference refresh registry remote replace repository
-    request required reset resolve resource response result sample schema secret secure security server service session
-    settings shared signature signing source state storage store string system table target temporary test this token
-    true type undefined unique update user username util validate value variable vault verify version with write your
+    argument attribute authentication authorization backend base64 basic bearer bucket buffer builder cache callback
+    certificate change channel class client cloud config configuration connection constant content context controller
+    cookie create credentials current custom database decode decrypt default delete development digest directory domain
+    dummy email empty encode encryption endpoint environ environment error example expired external factory false fetch
+    field file filter format from function generate generator global group handler hash header helper here hidden host
+    identifier identity import index input insert instance interface internal item json keyring keystore label license
+    load local login lookup manager master metadata method model module name network none null number oauth object
+    option output parameter parse passphrase password path payload placeholder primary private process production
+    profile project property provider public query random read record redacted reference refresh registry remote replace
+    repository request required reset resolve resource response sample schema secret secure security server service
+    session settings shared signature signing source storage store string system table temporary test this token true
+    type undefined unique update user username util validate value variable vault verify version with your
 """.split()
 
 # A string is reported if it costs at least this many compressed bytes for each of its characters.

@@ -38,7 +38,7 @@ def test_recall_against_brute_force_over_many_shards(spark, monkeypatch, cluster
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = unit @ unit.T - 3 * np.eye(len(unit))
     assert [row.rank for row in found] == [1, 2, 3, 4, 5] * 60
-    assert [row.score for row in found] == pytest.approx([cosines[row.query_id, row.vec_id] for row in found], abs=1e-12)
+    assert max(abs(row.score - cosines[row.query_id, row.vec_id]) for row in found) < 1e-12
     assert np.mean([row.vec_id in np.argsort(-cosines[row.query_id])[:5] for row in found]) >= 0.95
 
 
