@@ -201,7 +201,7 @@ class Load(Snapshot):
         self.tables[name] = Table(rows.schema.toNullable().jsonValue(), folders=kept + written)
 
     def add_partitions(self, name: str, rows: DataFrame, columns: list[str], format: str) -> None:
-        """Add rows in partitions that the table does not have yet, in their own order and with one file for each task."""
+        """Add rows in partitions that the table does not have yet. They are written as they are divided and ordered."""
         table = self.tables.setdefault(name, Table(StructType().jsonValue(), format))
         if table.format != format:
             raise ValueError(f"{name} has been written as {table.format} so far.")

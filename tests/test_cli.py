@@ -39,6 +39,8 @@ def test_reports_and_requests_run_on_a_merged_warehouse(spark, awkward_database,
     main(["stock_volume_by_side", *merged, "--publish-to", reports])
     expected = run_sql(awkward_database, volume_by_side_sql(MERGED_TRADE_BUCKETS_SQL))
     assert_rows(Warehouse(spark, reports).table("stock_volume_by_side"), expected)
+    main(["register_reports", "--warehouse", reports, "--namespace", "desk"])
+    assert_rows(spark.table("desk.stock_volume_by_side"), expected)
 
     (tmp_path / "requests").mkdir()
     (tmp_path / "requests" / "a.json").write_text('{"sensor_data": "x"}')
