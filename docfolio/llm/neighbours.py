@@ -38,7 +38,7 @@ SAMPLE_ROWS_PER_CELL = 16
 # A shard holds about this many vector components, and a block of queries at most a quarter as many.
 SHARD_VALUES = 2**18
 QUERY_BLOCK_ROWS = 512
-LEAF_ROWS = 32
+LEAF_ROWS = 64
 
 # Squared distances of unit vectors are exact to well within this.
 ROUNDING = 1e-12
@@ -256,24 +256,38 @@ class _Best:
 def _search_shard(
     shard: pa.StructScalar, queries: pa.RecordBatch, directions: np.ndarray, quantile: float, best: _Best
 ) -> None:
-    """In each step every query takes its next nearest leaf and verifies the points in reach, until none has a leaf."""
+    """In each step every query takes its next nearest leaves, twice as many as before, until none is in its reach."""
     ids, query_ids = shard["ids"].values.to_numpy(), queries["query_id"].to_numpy()
     points, probes = Points.of(shard["vectors"].values, directions), Points.of(queries["vector"], directions)
     tree = KdTree(shard["axes"].values.to_numpy(), shard["cuts"].values.to_numpy())
     leaves = tree.leaf_of(points.projected)
-    by_leaf, leaf_sizes = np.argsort(leaves), np.bincount(leaves, minlength=tree.leaves)
+    members = np.split(np.argsort(leaves), np.cumsum(np.bincount(leaves, minlength=tree.leaves)))
     distances = tree.leaf_distances(probes.projected)
+    steps = np.frexp(np.argsort(np.argsort(distances, axis=1, kind="stable"), axis=1))[1]
 
-    for next_leaves in np.argsort(distances, axis=1, kind="stable").T:
+    for step in range(tree.leaves.bit_length()):
         reach = _reach(best.least_scores, quantile)
-        searching = np.flatnonzero(distances[np.arange(len(queries)), next_leaves] <= reach)
-        if not len(searching):
+        is_visited = (steps == step) & (distances <= reach[:, None])
+        if not is_visited.any():
             break
-        firsts, sizes = offsets_of(leaf_sizes)[next_leaves[searching]], leaf_sizes[next_leaves[searching]]
-        asking, met = np.repeat(searching, sizes), by_leaf[ranges(firsts, sizes)]
-        for pairs in np.array_split(np.arange(len(met)), len(met) * len(directions) // SHARD_VALUES + 1):
-            gaps = np.square(probes.projected[asking[pairs]] - points.projected[met[pairs]]).sum(axis=1)
-            pairs = pairs[(gaps <= reach[asking[pairs]]) & (ids[met[pairs]] != query_ids[asking[pairs]])]
-            query, point = asking[pairs], met[pairs]
+        contenders = [
+            _verify(probes, np.flatnonzero(is_visited[:, leaf]), points, members[leaf], reach, best.least_scores)
+            for leaf in np.flatnonzero(is_visited.any(axis=0))
+        ]
+        pairs = np.concatenate(contenders, axis=1)
+        pairs = pairs[:, query_ids[pairs[0]] != ids[pairs[1]]]
+        # A matrix product may round equal vectors differently. Scoring each pair on its own lets them tie.
+        for query, point in np.array_split(pairs, pairs.shape[1] * len(directions) // SHARD_VALUES + 1, axis=1):
             products = (probes.vectors[query] * points.vectors[point]).sum(axis=1)
             best.offer(query, ids[point], products / (probes.norms[query] * points.norms[point]))
+
+
+def _verify(
+    probes: Points, asking: np.ndarray, points: Points, leaf: np.ndarray, reach: np.ndarray, least_scores: np.ndarray
+) -> np.ndarray:
+    """The pairs of a query and a point of the leaf that is in its reach and as near as its k-th best."""
+    here, there = probes.projected[asking], points.projected[leaf]
+    gaps = np.square(here).sum(axis=1)[:, None] + np.square(there).sum(axis=1) - 2 * here @ there.T
+    cosines = probes.vectors[asking] @ points.vectors[leaf].T / np.outer(probes.norms[asking], points.norms[leaf])
+    queries, found = np.nonzero((gaps <= reach[asking, None]) & (cosines >= least_scores[asking, None] - ROUNDING))
+    return np.stack([asking[queries], leaf[found]])
