@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A JSON object may repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The analyser needs a few passes for each level of nested lists, and by default gives up at about forty levels.
+    "spark.sql.analyzer.maxIterations": "4000",
     # The JVM's own Unicode case rules need none of the seconds that each executor spends building ICU's tables.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Bounds what a Python worker holds at once, also where rows are long.

@@ -41,6 +41,9 @@ log = logging.getLogger(__name__)
 # When appends give a table more folders than this, the smaller half of them is rewritten as one.
 MAX_FOLDERS = 64
 
+# File systems limit a folder's name. Tables whose names are longer share a folder, and the record tells them apart.
+MAX_NAME_BYTES = 240
+
 # Merged keys are broadcast while their files take this many bytes at most. Row ids do not compress below 16 bytes.
 BROADCAST_CHANGE_BYTES = 8 * 2**20
 
@@ -220,7 +223,8 @@ class Load(Snapshot):
         self.tables, self.state, self.progress = {}, {}, {}
 
     def _write(self, name: str, rows: DataFrame, format: str, **options: Any) -> str:
-        folder = f"{name}/{PARTITIONED if 'partitionBy' in options else 'load-'}{self.id}-{uuid.uuid4().hex[:12]}"
+        parent = name.encode()[:MAX_NAME_BYTES].decode(errors="ignore")
+        folder = f"{parent}/{PARTITIONED if 'partitionBy' in options else 'load-'}{self.id}-{uuid.uuid4().hex[:12]}"
         if self.rows_per_file:
             options.setdefault("maxRecordsPerFile", self.rows_per_file)
         writer(rows, format).save(self.folder / folder, **options)
