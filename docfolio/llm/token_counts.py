@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from docfolio.llm.bpe import ByteBpe, tokenizer_file
-from docfolio.llm.frames import byte_count, document_key
+from docfolio.llm.frames import byte_count
 from docfolio.llm.texts import Texts, blocks, byte_strings, group_starts, offsets_of
 from docfolio.session import checkpoint
 
@@ -30,12 +30,7 @@ BYTES_PER_ENTRY = 12
 # SentencePiece's stand-in for a space.
 SPACE_MARK = "▁"
 
-FREQUENCIES = """
-    document struct<doc_id long, text_hash long>,
-    n_bytes long,
-    common_tokens long,
-    rare array<struct<pre_token string, frequency int>>
-"""
+FREQUENCIES = "doc_id long, n_bytes long, common_tokens long, rare array<struct<pre_token string, frequency int>>"
 
 
 @dataclass(frozen=True)
@@ -96,21 +91,17 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, common_bytes: int = COMM
     text has no bytes and no tokens, and texts are counted whole, however long. Rows with a null or shared id are each
     counted by their own text, repeated rows are repeated, and no rows give no rows. Other columns are ignored.
     """
-    texts = docs.select(document_key().alias("document"), byte_count().alias("n_bytes"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), byte_count().alias("n_bytes"), "text")
     common = _with_pieces(_common_pre_tokens(texts, tokenizer, common_bytes), tokenizer).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(common.combine_chunks())
-    frequencies = checkpoint(texts.mapInArrow(partial(_frequencies, tokenizer, shared), FREQUENCIES))
+    frequencies = texts.mapInArrow(partial(_frequencies, tokenizer, shared), FREQUENCIES)
+    frequencies = checkpoint(frequencies.withColumn("row_no", F.monotonically_increasing_id()))
 
-    rare = frequencies.select("document", F.inline("rare"))
+    rare = frequencies.select("row_no", F.inline("rare"))
     counted = rare.join(_with_pieces(rare.select("pre_token").distinct(), tokenizer), "pre_token")
-    shares = frequencies.selectExpr("document", "n_bytes", "common_tokens AS tokens").unionByName(
-        counted.selectExpr("document", "bigint(frequency) * pieces AS tokens"), allowMissingColumns=True
-    )
-    totals = shares.groupBy("document").agg(
-        F.count("n_bytes").alias("n_rows"), F.max("n_bytes").alias("n_bytes"), F.sum("tokens").alias("tokens")
-    )
-    rows = totals.withColumn("row_no", F.explode(F.sequence(F.lit(1), "n_rows")))
-    return rows.selectExpr("document.doc_id", "n_bytes", "tokens DIV n_rows AS n_tokens")
+    sums = counted.groupBy("row_no").agg(F.expr("sum(bigint(frequency) * pieces) AS rare_tokens"))
+    totals = frequencies.join(sums, "row_no", "left")
+    return totals.selectExpr("doc_id", "n_bytes", "common_tokens + coalesce(rare_tokens, 0) AS n_tokens")
 
 
 def _with_pieces(pre_tokens: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -159,7 +150,7 @@ def _frequencies(
             rare_offsets = offsets_of(np.bincount(owners[is_rare], minlength=len(rows)))
             yield pa.record_batch(
                 {
-                    "document": rows["document"],
+                    "doc_id": rows["doc_id"],
                     "n_bytes": rows["n_bytes"],
                     "common_tokens": np.bincount(owners, frequency * pieces, len(rows)).astype(np.int64),
                     "rare": pa.ListArray.from_arrays(rare_offsets, pa.record_batch(rare).to_struct_array()),
