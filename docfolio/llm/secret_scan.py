@@ -32,7 +32,7 @@ SENSITIVE_WORDS = "auth|bearer|cookie|credential|key|pass|private|pwd|salt|secre
 SERVICE_PREFIXES = "gh[opsur]_|github_pat_|glpat-|hf_|npm_|[rs]k_live_|[rs]k_test_|sk-|xox[abprs]-|AIza|eyJ"
 
 # Where a string is in a sensitive context: assigned to a sensitive name, after a sensitive word if it has a digit,
-# as the password in an address, or behind a service's prefix.
+# as the password in an address, or behind a service's prefix. An author's name is not sensitive.
 CONTEXTS = (
     rf"""(?i:{SENSITIVE_WORDS})(?!or(?!i[sz]))[\w.-]{{0,24}}["'\]]{{0,2}}[ \t]*(?::=|=>|[:=])[ \t]*["'`]?""",
     rf"""(?i:{SENSITIVE_WORDS}|basic)(?: is)?[ \t]+["'`]?(?=[A-Za-z+/_.=-]{{0,64}}\d)""",
