@@ -29,8 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SEEDING_ROUNDS = 2
 OVERSAMPLING = 2
 
-# A start's candidates are reduced to k centres in the best of so many ways.
-REDUCTIONS = 4
+# A start's candidates are reduced to k centres in the best of so many ways, each of at most so many steps.
+REDUCTIONS, REDUCTION_STEPS = 4, 100
 
 # By default a start has settled when an iteration moves at most this share of the points to another cluster.
 SETTLED_SHARE = 0.001
@@ -166,7 +166,10 @@ def _reduce_candidates(cells: Clustering, k: int, random: np.random.Generator) -
         while len(centres) < k:
             chances = weights * gaps(centres).min(axis=1) if len(centres) else weights
             centres = np.vstack([centres, means[(chances / random.exponential(size=len(means))).argmax()]])
-        while not np.array_equal(clusters, clusters := gaps(centres).argmin(axis=1)):
+        for _ in range(REDUCTION_STEPS):
+            before, clusters = clusters, gaps(centres).argmin(axis=1)
+            if np.array_equal(before, clusters):
+                break
             shares = (clusters == np.arange(k)[:, None]) * weights
             np.divide(shares @ means, shares.sum(axis=1)[:, None], out=centres, where=shares.any(axis=1)[:, None])
         return centres

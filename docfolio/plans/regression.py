@@ -85,10 +85,6 @@ def publish_models(load: Load, name: str, rows: DataFrame, is_test: Column) -> D
     return models
 
 
-def _identified_features(spark: SparkSession, source: Source) -> DataFrame:
-    return usable(read_trades(spark, source, MODEL_FIELDS)).select("_id", "list_idx", *FEATURE_COLUMNS)
-
-
 @job
 def regression_features(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish the regression table: every complete, typed buy and sell."""
@@ -108,7 +104,8 @@ def regression_per_type(
     spark: SparkSession, source: Source, target: str | None = None, seed: int = SEED, test_share: float = TEST_SHARE
 ) -> DataFrame:
     """Fit trade value for each side, test on a random share, and publish the features, predictions and summary."""
-    with Warehouse(spark, target).load() as load, staged(_identified_features(spark, source)) as rows:
+    features = usable(read_trades(spark, source, MODEL_FIELDS)).select("_id", "list_idx", *FEATURE_COLUMNS)
+    with Warehouse(spark, target).load() as load, staged(features) as rows:
         models, _ = run_together(
             spark,
             lambda: publish_models(load, "regression_per_type", rows, drawn_for_test(seed, test_share)),
@@ -122,7 +119,8 @@ def regression_per_type_temporal(
     spark: SparkSession, source: Source, target: str | None = None, cutoff: str | date = CUTOFF
 ) -> DataFrame:
     """Fit trade value for each side up to a day, test on later trades, and publish the predictions and summary."""
-    with Warehouse(spark, target).load() as load, staged(_identified_features(spark, source)) as rows:
+    rows = usable(read_trades(spark, source, MODEL_FIELDS))
+    with Warehouse(spark, target).load() as load:
         return publish_models(load, "regression_per_type_temporal", rows, after(cutoff))
 
 
