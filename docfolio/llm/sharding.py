@@ -1,8 +1,9 @@
 """Sharding by vector bin packing, so that shards are alike in bytes, tokens and rows at once.
 
 Groups of equal texts are placed from the largest down, each in the shard where the dot product of its load with the
-remaining capacity is highest (Panigrahy et al., "Heuristics for Vector Bin Packing", 2011). The few heavy groups are
-placed first. The others are dealt into lanes of bounded size, and each lane fills its own share of what is left.
+remaining capacity is highest (Panigrahy et al., "Heuristics for Vector Bin Packing", 2011). The few heaviest groups are
+placed first. The others follow in tiers of similar weight. A tier is dealt into lanes of bounded size, and each lane
+fills its own share of what is left in one bank of shards.
 """
 
 import numpy as np
@@ -10,27 +11,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docfolio.functions.values import uniform_draw
 from docfolio.llm.frames import byte_count, document_key, spare_name, word_count
+from docfolio.operators.frames import union_all
 from docfolio.operators.joins import look_up
 from docfolio.operators.ordering import number_rows
 from docfolio.session import checkpoint
 
 LOADS = ("bytes", "tokens", "rows")
+PLACED = "group binary, bytes long, tokens long, rows long, shard int"
 
 # A row's size counts this many bytes for its id.
 ID_BYTES = 8
 
-# A group is heavy if it has more than this share of a shard in some load. So there are at most 3 x 64 for each shard.
-HEAVY_SHARE = 1 / 64
+# A group moves up a tier if one of its loads is over this many times the mean. Fewer than 3 in 8 can.
+HEAVY_FACTOR = 8
 
 # Copies that would overfill a shard by more than this share are split, into parts of about ``PART_SHARE`` of a shard.
 OVERFILL = 0.05
 PART_SHARE = 1 / 16
 
+# A lane has up to about this many groups. It chooses among this many shards, or more if there are too few lanes.
 LANE_GROUPS = 20_000
+BANK_SHARDS = 32
 
-# A lane goes from large groups to small ones this many times. Small groups even out the rows, and the next sweep's
-# large ones then even out the bytes again.
+# A lane goes from large groups to small ones up to this many times. Small groups even out the rows, and the next
+# sweep's large ones then even out the bytes again.
 SWEEPS = 16
 
 
@@ -61,7 +67,7 @@ def assign_shards(docs: DataFrame, shards: int, tokens: Column | None = None) ->
     rows = _with_groups(rows, capacity[0])
 
     groups = checkpoint(rows.groupBy("group").agg(*_loads()))
-    placed = look_up(rows, checkpoint(_place_groups(groups, capacity, shards)), "group", spread_by="document")
+    placed = look_up(rows, _place_groups(groups, capacity, shards), "group", spread_by="document")
     numbered = number_rows(placed.drop("group"), [F.col("shard"), F.col("document")])
     firsts = numbered.groupBy("shard").agg(F.min("row_no").alias("first_row_no"))
     return numbered.join(F.broadcast(firsts), "shard").selectExpr(
@@ -107,24 +113,62 @@ def _with_groups(rows: DataFrame, shard_bytes: float) -> DataFrame:
 
 
 def _place_groups(groups: DataFrame, capacity: np.ndarray, shards: int) -> DataFrame:
-    is_heavy = F.greatest(*(F.col(name) / most for name, most in zip(LOADS, capacity.tolist()))) > HEAVY_SHARE
-    schema = "group binary, bytes long, tokens long, rows long, shard int"
-    room = np.ones((shards, len(LOADS)))
-    heavy = groups.where(is_heavy).groupBy(F.lit("heavy").alias("lane"))
-    heavy = checkpoint(heavy.applyInArrow(lambda lane: _pack_lane(capacity, room, False, lane), schema))
-    for shard, *load in heavy.groupBy("shard").sum(*LOADS).collect():
-        room[shard] = np.maximum(1 - np.array(load) / capacity, 0)
-
-    lanes = groups.count() // LANE_GROUPS + 1
-    light = groups.where(~is_heavy).groupBy(F.pmod(F.xxhash64("group"), F.lit(lanes)).alias("lane"))
-    light = light.applyInArrow(lambda lane: _pack_lane(capacity, room, True, lane), schema)
-    return heavy.unionByName(light).select("group", "shard")
-
-
-def _pack_lane(capacity: np.ndarray, room: np.ndarray, is_shared: bool, lane: pa.Table) -> pa.Table:
-    """Loads are in shares of a shard. Where lanes share the ``room``, each takes as much of it as its groups need."""
+    """Each group's shard. Loads and room are in shares of a shard, and each tier sees the room that the last left."""
+    heaviest, tiers = _tiers(groups)
+
+    def pack_heaviest(lane: pa.Table) -> pa.Table:
+        lane, loads = _in_fixed_order(lane, capacity)
+        return lane.append_column("shard", pa.array(pack(loads, np.ones((shards, len(LOADS))))))
+
+    placed = [checkpoint(heaviest.groupBy(F.lit("heaviest").alias("lane")).applyInArrow(pack_heaviest, PLACED))]
+    filled = np.zeros((shards, len(LOADS)))
+    for tier, lanes in tiers:
+        for shard, *load in placed[-1].groupBy("shard").sum(*LOADS).collect():
+            filled[shard] += load
+        placed.append(checkpoint(_pack_in_lanes(tier, lanes, capacity, np.maximum(1 - filled / capacity, 0))))
+    return union_all(placed).select("group", "shard")
+
+
+def _tiers(groups: DataFrame) -> tuple[DataFrame, list[tuple[DataFrame, int]]]:
+    """The heaviest groups, which fit in one lane, and the others in ever lighter tiers, each with the lanes it needs.
+
+    All lanes see the same room, so they would all put a group that outweighs their share of a shard in the same one.
+    Within a tier no group is that heavy.
+    """
+    tiers = []
+    while True:
+        count, *means = groups.agg(F.count("*"), *map(F.avg, LOADS)).first()
+        if count <= (LANE_GROUPS if tiers else 0):
+            return groups, tiers
+        is_heavy = F.greatest(*(F.col(name) - HEAVY_FACTOR * mean for name, mean in zip(LOADS, means))) > 0
+        tiers.insert(0, (groups.where(~is_heavy), count // LANE_GROUPS + 1))
+        groups = groups.where(is_heavy)
+
+
+def _pack_in_lanes(groups: DataFrame, lanes: int, capacity: np.ndarray, room: np.ndarray) -> DataFrame:
+    """Deal the groups to banks by their free bytes. Each lane takes as much of its bank's room as its groups need."""
+    banks = min(lanes, -(-len(room) // BANK_SHARDS))
+    free = np.bincount(np.arange(len(room)) % banks, room[:, 0])
+    edges, bank_lanes = np.cumsum(free[:-1]) / free.sum(), np.ceil(free / free.sum() * lanes).astype(np.int64)
+
+    @F.arrow_udf("long")
+    def lane_of(draws: pa.Array, hashes: pa.Array) -> pa.Array:
+        bank = np.searchsorted(edges, draws.to_numpy(), side="right")
+        return pa.array(hashes.to_numpy() % bank_lanes[bank] * banks + bank)
+
+    def pack_lane(lane: pa.Table) -> pa.Table:
+        shards = np.arange(lane["lane"][0].as_py() % banks, len(room), banks, np.int32)
+        lane, loads = _in_fixed_order(lane, capacity)
+        share = loads.sum(axis=0) / np.maximum(room[shards].sum(axis=0), np.finfo(float).eps)
+        # The last sweep must still find room for a group of the tier's greatest weight.
+        sweeps = np.clip(len(lane) // (HEAVY_FACTOR * len(shards)), 1, SWEEPS)
+        return lane.append_column("shard", pa.array(shards[pack(loads, room[shards] * share, sweeps)]))
+
+    dealt = groups.withColumn("lane", lane_of(uniform_draw(0, "group"), F.xxhash64("group")))
+    return dealt.groupBy("lane").applyInArrow(pack_lane, PLACED)
+
+
+def _in_fixed_order(lane: pa.Table, capacity: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+    """A lane's groups in an order that does not depend on how they arrived, and their loads."""
     lane = lane.select(["group", *LOADS]).sort_by("group")
-    loads = np.column_stack([lane[name] for name in LOADS]) / capacity
-    share = loads.sum(axis=0) / np.maximum(room.sum(axis=0), np.finfo(float).eps)
-    bins = pack(loads, room * share, SWEEPS) if is_shared else pack(loads, room.copy())
-    return lane.append_column("shard", pa.array(bins))
+    return lane, np.column_stack([lane[name] for name in LOADS]) / capacity

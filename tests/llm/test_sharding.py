@@ -29,6 +29,21 @@ def test_many_lanes_balance_all_three_loads_and_keep_copies_together(spark, monk
     assert_rows(assign_shards(documents(spark, reversed(rows)).repartition(7), 6).drop("document"), manifest)
 
 
+def test_long_texts_of_different_lanes_do_not_pile_up_in_one_shard(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "LANE_GROUPS", 500)
+    length = "int(if(id % 500 = 0, 4000, id % 40))"
+    docs = spark.range(60_000).selectExpr("id AS doc_id", f"concat(id, repeat('w', {length})) AS text")
+    sizes = [size for _, size in assign_shards(docs, 8).groupBy("shard").sum("size").collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.02 * min(sizes)
+
+
+def test_more_shards_than_a_lane_has_groups_are_filled_evenly(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "LANE_GROUPS", 250)
+    docs = spark.range(90_000).selectExpr("id AS doc_id", "concat(id, repeat(' w', int(id % 40))) AS text")
+    sizes = [size for _, size in assign_shards(docs, 300).groupBy("shard").sum("size").collect()]
+    assert len(sizes) == 300 and max(sizes) < 1.1 * min(sizes)
+
+
 def test_copies_that_no_shard_can_hold_are_split(spark):
     rows = enumerate([prose(30, 0)] * 1_000 + [prose(30, seed) for seed in range(2_000)])
     sizes = [size for _, size in assign_shards(documents(spark, rows), 8).groupBy("shard").sum("size").collect()]
