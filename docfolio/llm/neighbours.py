@@ -43,7 +43,10 @@ LEAF_ROWS = 64
 # Squared distances of unit vectors are exact to well within this.
 ROUNDING = 1e-12
 
-SHARD = "shard long, ids array<long>, vectors array<array<double>>, axes array<long>, cuts array<double>"
+SHARD = """
+    shard long, ids array<long>, vectors array<array<double>>, copy_nos array<long>,
+    axes array<long>, cuts array<double>
+"""
 QUERY = "query_id long, vector array<double>, least_score double"
 QUERY_BLOCK = f"shard long, queries array<struct<{QUERY}>>"
 ANSWER = f"shard long, {QUERY}, found array<struct<vec_id long, score double>>"
@@ -174,12 +177,22 @@ def _locate(directions: np.ndarray, cells: KdTree, lists: pa.Array) -> pa.Struct
 
 def _build_shard(directions: np.ndarray, rows: pa.Table) -> pa.Table:
     [rows] = rows.combine_chunks().to_batches()
-    tree = KdTree.build(Points.of(rows["vector"], directions).projected, len(rows) / LEAF_ROWS)
-    columns = {"ids": rows["vec_id"], "vectors": rows["vector"], **tree._asdict()}
+    points = Points.of(rows["vector"], directions)
+    copy_nos = _number_copies(points.vectors, rows["vec_id"].to_numpy())
+    distinct = points.projected[copy_nos == 0]
+    tree = KdTree.build(distinct, len(distinct) / LEAF_ROWS)
+    columns = {"ids": rows["vec_id"], "vectors": rows["vector"], "copy_nos": copy_nos, **tree._asdict()}
     lists = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in columns.items()}
     return pa.table({"shard": rows["shard"][:1], **lists})
 
 
+def _number_copies(vectors: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each row, how many smaller ids have the same vector."""
+    _, kinds = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+    copies, copy_of = np.unique(np.column_stack([kinds, ids]), axis=0, return_inverse=True)
+    return copy_of - np.searchsorted(copies[:, 0], kinds)
+
+
 def _reach(least_score: np.ndarray, quantile: float) -> np.ndarray:
     """The stopping test: the projected squared distance beyond which a better cosine has become too unlikely."""
     return quantile * (2 - 2 * least_score + ROUNDING)
@@ -233,7 +246,7 @@ class _Best:
     """The ``k`` best ids of each query so far, best first."""
 
     def __init__(self, least_scores: np.ndarray, k: int) -> None:
-        self.least_scores = least_scores
+        self.k, self.least_scores = k, least_scores
         self.scores = np.full((len(least_scores), k), -np.inf)
         self.ids = np.zeros((len(least_scores), k), np.int64)
 
@@ -248,7 +261,7 @@ class _Best:
         order = order[group_starts(queries[order]) | group_starts(ids[order])]
         order = order[np.lexsort([-scores[order], queries[order]])]
         ranks = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
-        order, ranks = order[ranks < self.ids.shape[1]], ranks[ranks < self.ids.shape[1]]
+        order, ranks = order[ranks < self.k], ranks[ranks < self.k]
         self.ids[queries[order], ranks], self.scores[queries[order], ranks] = ids[order], scores[order]
         self.least_scores = np.maximum(self.least_scores, self.scores[:, -1])
 
@@ -260,8 +273,10 @@ def _search_shard(
     ids, query_ids = shard["ids"].values.to_numpy(), queries["query_id"].to_numpy()
     points, probes = Points.of(shard["vectors"].values, directions), Points.of(queries["vector"], directions)
     tree = KdTree(shard["axes"].values.to_numpy(), shard["cuts"].values.to_numpy())
-    leaves = tree.leaf_of(points.projected)
-    members = np.split(np.argsort(leaves), np.cumsum(np.bincount(leaves, minlength=tree.leaves)))
+    # Copies tie, so only their k smallest ids can be found, or the next one if a query has one of those itself.
+    findable = np.flatnonzero(shard["copy_nos"].values.to_numpy() <= best.k)
+    leaves = tree.leaf_of(points.projected[findable])
+    members = np.split(findable[np.argsort(leaves)], np.cumsum(np.bincount(leaves, minlength=tree.leaves)))
     distances = tree.leaf_distances(probes.projected)
     steps = np.frexp(np.argsort(np.argsort(distances, axis=1, kind="stable"), axis=1))[1]
 

@@ -60,6 +60,14 @@ def test_copies_of_one_vector_are_split_over_shards_and_tie_to_the_smallest_ids(
     assert_rows(found, [(1, 1, 0), (1, 2, 2), (1, 3, 3), (500, 1, 0), (500, 2, 1), (500, 3, 2)])
 
 
+def test_copies_that_share_an_id_do_not_crowd_out_the_next_ids(spark):
+    rows = embeddings(spark, [(vec_id, [0.1, 0.7]) for vec_id in [0] * 9 + [1] * 9 + list(range(50))])
+    index = ProjectionIndex.build(rows)
+    assert index.shards.selectExpr("every(ids = copy_nos)").first()[0]
+    found = index.search(rows.where("vec_id IN (0, 40)"), 2).drop("score")
+    assert_rows(found, [(0, 1, 1), (0, 2, 2), (40, 1, 0), (40, 2, 1)])
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     usable = [(0, [1.0, 0.0]), (1, [1e300, 1e300]), (1, [1e300, 1e300]), (1, [0.0, 1.0]), (2, [-1e-300])]
