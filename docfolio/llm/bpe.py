@@ -2,6 +2,7 @@
 
 The distinct words of a block of texts lie in one flat array of symbols. In each round every word merges its
 lowest-ranked pair, and ranks are found for all words at once by binary search in the sorted keys of the merge rules.
+Stretches of a word that lie too far apart to share a token merge their own lowest pairs in the same round.
 """
 
 import json
@@ -97,6 +98,10 @@ class ByteBpe:
         data = self.spellings.data[ranges(self.spellings.bounds[tokens], lengths)]
         return [text.decode(errors="replace") for text in byte_strings(data, offsets_of(lengths)[bounds]).to_pylist()]
 
+    @cached_property
+    def _longest_token(self) -> int:
+        return np.diff(self.spellings.bounds).max()
+
     @cached_property
     def _may_join(self) -> np.ndarray:
         """For each two bytes, whether any token has them side by side."""
@@ -134,7 +139,8 @@ class ByteBpe:
             finished.append(symbols[~stays])
             finished_owners.append(owners[~stays])
 
-            merging = _leftmost_without_overlap(np.flatnonzero(stays & (ranks == lowest)))
+            is_due = (ranks == self._lowest_nearby(ranks, owners)) & (ranks != NO_MERGE)
+            merging = _leftmost_without_overlap(np.flatnonzero(is_due), ranks)
             symbols[merging] = self.merged_ids[ranks[merging]]
             stays[merging + 1] = False
             ranks[merging] = -1
@@ -143,6 +149,20 @@ class ByteBpe:
             ranks[changed] = self._ranks(symbols, owners, changed)
         return np.concatenate(finished), np.concatenate(finished_owners)
 
+    def _lowest_nearby(self, ranks: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """The lowest rank in each symbol's stretch of its word and in the two stretches beside it.
+
+        An earlier rule could take a symbol from its pair only with a token that starts from a lower-ranked pair, and
+        no token is longer than a stretch. So a pair that has this rank is sure to merge.
+        """
+        is_first = group_starts(owners)
+        is_first[:: self._longest_token] = True
+        firsts = np.flatnonzero(is_first)
+        own, starts_word = np.minimum.reduceat(ranks, firsts), group_starts(owners[firsts])
+        before = np.where(starts_word, NO_MERGE, np.roll(own, 1))
+        after = np.roll(np.where(starts_word, NO_MERGE, own), -1)
+        return np.repeat(np.minimum.reduce([before, own, after]), np.diff(firsts, append=len(ranks)))
+
     def _ranks(self, symbols: np.ndarray, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
         following = np.minimum(places + 1, len(symbols) - 1)
         keys = symbols[places].astype(np.int64) << 32 | symbols[following]
@@ -200,11 +220,14 @@ def _words(text: str) -> list[str]:
     return [text[start:end] for _, (start, end) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
 
 
-def _leftmost_without_overlap(places: np.ndarray) -> np.ndarray:
-    """Every other place of each run of consecutive ones, as "aaa" merges to "aa" and "a"."""
+def _leftmost_without_overlap(places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Every other place of each run of consecutive ones, as "aaa" merges to "aa" and "a".
+
+    A run whose equal pairs begin further left waits for those, since they decide which of its places merge.
+    """
     steps = np.arange(len(places))
     run_starts = np.maximum.accumulate(np.where(group_starts(places - steps), steps, 0))
-    return places[(steps - run_starts) % 2 == 0]
+    return places[((steps - run_starts) % 2 == 0) & (ranks[places[run_starts] - 1] != ranks[places])]
 
 
 def _byte_alphabet() -> dict[str, int]:

@@ -44,6 +44,14 @@ def test_an_endless_word_gets_the_librarys_tokens():
     assert BPE.encode(pa.array([word])).to_pylist() == [library_ids(word)]
 
 
+@pytest.mark.parametrize("pieces", [["in", "the", "re", "ation", "s", "e", "o", "a", "l"], [*"-=.*_", "--", "=-"]])
+def test_far_stretches_of_a_word_merge_as_if_one_after_another(pieces):
+    draw = random.Random(1)
+    repeats = [1] * 12 + [2, 3, 127, 128, 300, 701]
+    words = ["".join(draw.choice(pieces) * draw.choice(repeats) for _ in range(40)) for _ in range(200)]
+    assert BPE.encode(pa.array(words)).to_pylist() == list(map(library_ids, words))
+
+
 @pytest.mark.parametrize("packed", [False, True])
 def test_rows_are_encoded_and_decode_to_their_text(spark, packed):
     rows = decode_tokens(encode_texts(documents(spark, ROWS, "token_ids decoded"), BPE, packed), BPE).collect()
