@@ -11,18 +11,18 @@ Hashes only choose what is compared, so the result is exact. Copies are settled
 the shuffle. The strings of a trigger that is too frequent for one shard are spread over all by their whole content.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docfolio.llm.frames import byte_count
+from docfolio.llm.parcels import in_shards
 from docfolio.llm.prefix_free import Parser, digests, number_rows
-from docfolio.llm.texts import Texts, blocks, group_starts, ranges
+from docfolio.llm.texts import Texts, group_starts, ranges
 from docfolio.session import checkpoint
 
 MIN_BYTES = 100
@@ -34,16 +34,12 @@ SHARD_BYTES = 2 * 2**20
 # keeps the list of crowded triggers below ``SHARD_BYTES`` entries.
 CROWDED_PHRASES = 20_000
 
-# A task spells out about this many bytes of contexts at a time, and sends its records once so many bytes are waiting.
+# A task spells out about this many bytes of contexts at a time.
 CONTEXT_BYTES = 16 * 2**20
-WAITING_BYTES = 24 * 2**20
 
 # A trigger in a text. The first of a block's equal ones has their ``count``, and the others have 0.
-SIGHTING = np.dtype([("digest", "<u4"), ("place", "<i4"), ("count", "<i4"), ("doc_id", "<i8")])
+SIGHTING = np.dtype([("digest", "<u4"), ("place", "<i4"), ("count", "<i4"), ("doc_id", "<i8"), ("shard", "<i4")])
 
-# Records, and the shard that each goes to. Those for one shard travel as one compressed parcel.
-Addressed = Iterator[tuple[np.ndarray, np.ndarray]]
-PARCEL = "shard int, records binary"
 MARKS = "doc_id long, marks array<long>"
 CUTS = "doc_id long, cuts array<struct<variant int, start int, end int>>"
 RESULT = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
@@ -64,8 +60,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     shards = (texts.agg(F.sum(byte_count())).first()[0] or 0) // SHARD_BYTES + 1
 
-    sightings = _parcels(texts.where("doc_id IS NOT NULL"), partial(_sight_triggers, parser, shards))
-    marks = checkpoint(_gathered(_in_shards(sightings, shards, partial(_mark_recurring, shards), MARKS), "marks"))
+    sight, mark = partial(_sight_triggers, parser, shards), partial(_mark_recurring, shards)
+    marks = in_shards(texts.where("doc_id IS NOT NULL"), sight, SIGHTING, shards, mark, MARKS)
+    marks = checkpoint(_gathered(marks, "marks"))
     crowded = marks.where("doc_id IS NULL").select(F.explode("marks")).toArrow()[0].to_numpy()
 
     # Both joins read one shuffle of the texts.
@@ -73,17 +70,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     repetitive = texts.join(marks, "doc_id", "left").select(
         "doc_id", variant, "marks", F.when(F.col("marks").isNotNull(), F.col("text")).alias("text")
     )
-    phrases = _parcels(repetitive, partial(_send_phrases, parser, shards, np.sort(crowded)))
-    cuts = _in_shards(phrases, shards, partial(_find_cuts, parser), CUTS)
+    send = partial(_send_phrases, parser, shards, np.sort(crowded))
+    cuts = in_shards(repetitive, send, _phrase_type(parser), shards, partial(_find_cuts, parser), CUTS)
     return texts.join(_gathered(cuts, "cuts"), "doc_id", "left").select("*", variant).mapInArrow(_cut_out, RESULT)
 
 
-def _in_shards(parcels: DataFrame, shards: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Work on each shard's parcels. Shards are alike in size, so tasks take them in turn rather than by hash."""
-    tasks = min(shards, int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return parcels.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(lambda shard: work(shard), schema)
-
-
 def _gathered(rows: DataFrame, name: str) -> DataFrame:
     """One list for each document, whose length is bounded by the document's."""
     return rows.repartition("doc_id").groupBy("doc_id").agg(F.flatten(F.collect_list(name)).alias(name))
@@ -91,7 +82,8 @@ def _gathered(rows: DataFrame, name: str) -> DataFrame:
 
 def _phrase_type(parser: Parser) -> np.dtype:
     """A context and the place of its first string. With a ``lead`` of 0 it stands for strings known to be repeats."""
-    return np.dtype([("doc_id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("context", parser.context)])
+    place = [("doc_id", "<i8"), ("variant", "<i4"), ("start", "<i4")]
+    return np.dtype([("shard", "<i4"), *place, ("context", parser.context)])
 
 
 def _addresses(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -99,35 +91,6 @@ def _addresses(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> 32) % shards << 32 | hashes & 0xFFFFFFFF).astype(np.int64)
 
 
-def _parcels(texts: DataFrame, send: Callable[[pa.RecordBatch], Addressed]) -> DataFrame:
-    """Pack the records that each block of texts sends. Those of many blocks go together, to compress well."""
-
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
-        for addressed in (sent for batch in batches for block in blocks(batch["text"]) for sent in send(batch[block])):
-            waiting.append(addressed)
-            if sum(records.nbytes for records, _ in waiting) >= WAITING_BYTES:
-                yield _packed(*map(np.concatenate, zip(*waiting)))
-                waiting = []
-        if waiting:
-            yield _packed(*map(np.concatenate, zip(*waiting)))
-
-    return texts.mapInArrow(pack_partition, PARCEL)
-
-
-def _packed(records: np.ndarray, shard_of: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(shard_of, kind="stable")
-    firsts = np.flatnonzero(group_starts(shard_of[order]))
-    compress = zstandard.ZstdCompressor(level=1).compress
-    compressed = pa.array([compress(records[rows].tobytes()) for rows in np.split(order, firsts)[1:]], pa.binary())
-    return pa.record_batch({"shard": shard_of[order][firsts].astype(np.int32), "records": compressed})
-
-
-def _unpacked(parcels: pa.Table, record_type: np.dtype) -> np.ndarray:
-    decompress = zstandard.ZstdDecompressor().decompress
-    return np.frombuffer(b"".join(map(decompress, parcels["records"].to_pylist())), record_type)
-
-
 def _by_document(doc_ids: np.ndarray, values: pa.Array, name: str) -> pa.Table:
     order = np.argsort(doc_ids, kind="stable")
     firsts = np.flatnonzero(group_starts(doc_ids[order]))
@@ -135,7 +98,7 @@ def _by_document(doc_ids: np.ndarray, values: pa.Array, name: str) -> pa.Table:
     return pa.table({"doc_id": doc_ids[order][firsts].astype(np.int64), name: lists})
 
 
-def _sight_triggers(parser: Parser, shards: int, rows: pa.RecordBatch) -> Addressed:
+def _sight_triggers(parser: Parser, shards: int, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
     texts = Texts.of(rows["text"])
     _, _, triggers = parser.parse(texts)
     owners, addresses = texts.owners(triggers), _addresses(digests(texts.data, triggers, parser.window), shards)
@@ -143,7 +106,8 @@ def _sight_triggers(parser: Parser, shards: int, rows: pa.RecordBatch) -> Addres
     found = np.zeros(len(triggers), SIGHTING)
     found["digest"], found["count"][firsts] = addresses, counts
     found["doc_id"], found["place"] = rows["doc_id"].to_numpy()[owners], triggers - texts.bounds[owners]
-    yield found, np.where(found["count"] > 0, addresses >> 32, _any_shard(found["doc_id"], shards))
+    found["shard"] = np.where(found["count"] > 0, addresses >> 32, _any_shard(found["doc_id"], shards))
+    yield found
 
 
 def _any_shard(doc_ids: np.ndarray, shards: int) -> np.ndarray:
@@ -151,29 +115,29 @@ def _any_shard(doc_ids: np.ndarray, shards: int) -> np.ndarray:
     return (doc_ids * 0x9E3779B1 >> 8) % shards
 
 
-def _mark_recurring(shards: int, parcels: pa.Table) -> pa.Table:
+def _mark_recurring(shards: int, seen: np.ndarray) -> pa.Table:
     """Each document's places of triggers that occur again, and under a null id the addresses of crowded triggers."""
-    seen = _unpacked(parcels, SIGHTING)
     distinct, numbers = np.unique(seen["digest"], return_inverse=True)
     totals = np.bincount(numbers, seen["count"])
     recurring = seen[(totals[numbers] > 1) | (seen["count"] == 0)]
     marks = _by_document(recurring["doc_id"], pa.array(recurring["place"].astype(np.int64)), "marks")
-    crowded = parcels["shard"][0].as_py() << 32 | distinct[totals > max(CROWDED_PHRASES, shards)].astype(np.int64)
+    crowded = int(seen["shard"][0]) << 32 | distinct[totals > max(CROWDED_PHRASES, shards)].astype(np.int64)
     return pa.concat_tables([marks, pa.table([[None], [crowded]], marks.schema)]) if len(crowded) else marks
 
 
-def _send_phrases(parser: Parser, shards: int, crowded: np.ndarray, rows: pa.RecordBatch) -> Addressed:
+def _send_phrases(parser: Parser, shards: int, crowded: np.ndarray, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
     texts, phrase_type = Texts.of(rows["text"]), _phrase_type(parser)
     marked = np.stack(_marked_phrases(parser, texts, rows["marks"], crowded, shards))
     portions = marked.shape[1] * phrase_type.itemsize // CONTEXT_BYTES + 1
     for starts, counts, triggers, shard_of in np.array_split(marked, portions, axis=1):
         phrases, owners = np.zeros(len(starts), phrase_type), texts.owners(starts)
         phrases["doc_id"], phrases["variant"] = rows["doc_id"].take(owners), rows["variant"].take(owners)
-        phrases["start"] = starts - texts.bounds[owners]
+        phrases["start"], phrases["shard"] = starts - texts.bounds[owners], shard_of
         phrases["context"] = parser.contexts(texts.data, starts, counts, triggers)
         distinct, settled = _settle_copies(phrases)
-        yield phrases[distinct], shard_of[distinct]
-        yield settled, _any_shard(settled["doc_id"], shards)
+        settled["shard"] = _any_shard(settled["doc_id"], shards)
+        yield phrases[distinct]
+        yield settled
 
 
 def _marked_phrases(
@@ -218,8 +182,7 @@ def _runs(phrases: np.ndarray, owners: np.ndarray, starts: np.ndarray, counts: n
     return runs
 
 
-def _find_cuts(parser: Parser, parcels: pa.Table) -> pa.Table:
-    received = _unpacked(parcels, _phrase_type(parser))
+def _find_cuts(parser: Parser, received: np.ndarray) -> pa.Table:
     is_settled = received["context"]["lead"] == 0
     phrases = received[~is_settled]
     distinct, copies = _settle_copies(phrases)
