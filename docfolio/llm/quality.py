@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from docfolio.llm.frames import with_block_results
 from docfolio.llm.texts import WHITE_SPACE, Texts, blocks
-from docfolio.operators.joins import BROADCAST_KEYS
+from docfolio.operators.joins import BROADCAST_KEYS, likely_matches
 from docfolio.session import checkpoint, run_together
 
 BUCKETS = 2**14
@@ -42,10 +42,15 @@ MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_r
 
 
 def trusted_by_label(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The texts of the documents that some row of ``labels`` gives ``quality`` 1."""
-    good = checkpoint(labels.where("quality = 1").select("doc_id").distinct())
+    """The texts of the documents that some row of ``labels`` gives ``quality`` 1.
+
+    If their ids are too many to broadcast, a Bloom filter still keeps most other texts out of the shuffle.
+    """
+    docs, good = docs.select("doc_id", "text"), checkpoint(labels.where("quality = 1").select("doc_id").distinct())
     if good.count() <= BROADCAST_KEYS:
         good = F.broadcast(good)
+    else:
+        docs = likely_matches(docs, good, ["doc_id"])
     return docs.join(good, "doc_id", "left_semi").select("text")
 
 

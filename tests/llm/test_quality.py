@@ -3,9 +3,10 @@ from collections import Counter
 
 import numpy as np
 
+from docfolio.llm import quality
 from docfolio.llm.quality import fit_log_ratios, judge_quality, keep_good_documents, trusted_by_label
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_rows
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 words_of = re.compile(r"[^\x20\x09-\x0D]+").findall
@@ -40,6 +41,14 @@ def test_held_out_labels_are_told_apart(spark, sample_database):
     assert kept_share[1] > 0.99 and kept_share[0] < 0.05
 
 
+def test_many_labels_do_not_shuffle_the_unlabelled_texts(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(quality, "BROADCAST_KEYS", 0)
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "string(id) AS text", "0 AS _word")
+    labels = spark.range(200).selectExpr("int(id) AS doc_id", "id % 2 AS quality")
+    assert_rows(trusted_by_label(docs, labels), zip(map(str, range(1, 200, 2))))
+    assert shuffled_rows(trusted_by_label(docs, labels)) < 500
+
+
 def test_without_trusted_text_only_the_base_rules_reject(spark):
     docs = documents(spark, [(1, prose(50, 1)), (1, prose(50, 1)), (None, prose(50, 2)), *ODD_ROWS], "score row")
     kept = keep_good_documents(docs, fit_log_ratios(docs.limit(0), docs), min_score=0.0)
