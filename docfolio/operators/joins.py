@@ -15,6 +15,9 @@ BROADCAST_KEYS = 2_000_000
 # A Bloom filter has at most 2^21 words of 64 bits. With ten million keys it lets about 1% of other rows through.
 FILTER_WORD_BITS = 21
 
+# With this many keys it lets about a tenth through, and beyond them it soon stops being of use.
+FILTER_KEYS = 12 * 2**FILTER_WORD_BITS
+
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join a table that has one row for each key, however unevenly ``rows`` is spread over the keys.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docfolio.operators.frames import step_numbers
+from docfolio.operators.joins import FILTER_KEYS
 from docfolio.operators.normalize import normalize
 from docfolio.operators.versions import current, version_columns
 from docfolio.session import cached, run_together
@@ -51,7 +52,9 @@ def load_tables(load: Load, name: str, tables: Mapping[str, DataFrame], mode: Mo
     merging = mode is Mode.MERGE and name in load.tables
     run_together(load.spark, *(partial(load.append, table, rows, name, merging) for table, rows in tables.items()))
     load.tables[name].versioned |= mode is Mode.APPEND
-    if len(load.tables[name].changes) > MAX_CHANGES:
+    if merging and _changes_overfill_filter(load, name):
+        compact(load, name)
+    elif len(load.tables[name].changes) > MAX_CHANGES:
         compact(load, name, whole=_changes_are_large(load, name))
 
 
@@ -89,6 +92,15 @@ def compact(load: Load, name: str, whole: bool = True) -> None:
     run_together(load.spark, *(partial(load.append, table, rows, name, not whole) for table, rows in live.items()))
 
 
+def _changes_overfill_filter(load: Load, name: str) -> bool:
+    """Whether every read would shuffle much of the collection, so that rewriting it once is cheaper.
+
+    A document takes more than a byte, so small merges need no counting.
+    """
+    size = sum(map(load.folder.size, load.tables[name].changes))
+    return size > FILTER_KEYS and load.merged_documents(name) > FILTER_KEYS
+
+
 def _changes_are_large(load: Load, name: str) -> bool:
     tables = [load.tables[table] for table in load.family(name)]
     changed = sum(load.folder.size(folder) for table in tables for folder in table.changes)

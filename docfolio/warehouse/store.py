@@ -105,6 +105,10 @@ class Snapshot:
         rows = self._scan(name, self.tables[name].folders + self.tables[name].changes)
         return self._without_replaced(name, likely_matches(rows, other, [key]))
 
+    def merged_documents(self, root: str) -> int:
+        """How many documents the merges of a collection hold, replaced ones included. Only file footers are read."""
+        return self._scan(root, self.tables[root].changes).count()
+
     def table_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """A table, or no rows in the shape of ``like`` if nothing has been loaded into it yet."""
         return self.table(name) if name in self.tables else like.limit(0)

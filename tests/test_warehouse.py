@@ -116,6 +116,19 @@ def test_unreplaced_child_rows_reach_no_shuffle(warehouse, many_partitions, monk
     assert shuffled_rows(warehouse.table("lists__items")) <= most_rows
 
 
+def test_more_merged_keys_than_the_filter_holds_are_compacted_away(warehouse, many_partitions, monkeypatch):
+    monkeypatch.setattr(store, "BROADCAST_CHANGE_BYTES", 0)
+    monkeypatch.setattr(loading, "FILTER_KEYS", 3)
+    lists, pending = {}, []
+    for batch in ({str(key): [key] for key in range(100)}, {"7": [1], "new": [2]}, {"7": [3, 4], "8": []}):
+        load_lists(warehouse, batch, Mode.MERGE)
+        lists |= batch
+        pending.append(len(warehouse.snapshot().tables["lists"].changes))
+    assert pending == [0, 1, 0]
+    assert_holds(warehouse, lists)
+    assert shuffled_rows(warehouse.table("lists__items")) == 0
+
+
 def test_a_clustered_table_stays_clustered_when_it_is_compacted(warehouse):
     with warehouse.load() as load:
         load.create("lists__items", root="lists", cluster_by="value")
