@@ -54,12 +54,12 @@ def in_shards(
 
 def _parcels(arrays: Iterable[np.ndarray], address_of: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Pack records by the address of their shard, which must not fall as shards rise."""
-    compress = zstandard.ZstdCompressor(level=1).compress
+    compress = zstandard.ZstdCompressor().compress
     for records in _portions(arrays):
         records = records.take(np.argsort(records["shard"], kind="stable"))
         addresses = address_of(records["shard"]).astype(np.int32)
         firsts = np.flatnonzero(group_starts(addresses))
-        compressed = [compress(parcel.tobytes()) for parcel in np.split(records, firsts)[1:]]
+        compressed = [compress(_to_columns(parcel)) for parcel in np.split(records, firsts)[1:]]
         yield pa.record_batch({"address": addresses[firsts], "records": pa.array(compressed, pa.binary())})
 
 
@@ -84,4 +84,16 @@ def _opened(batches: Iterator[pa.RecordBatch], record_type: np.dtype) -> Iterato
     decompress = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         for address, parcel in zip(batch["address"].to_pylist(), batch["records"].to_pylist()):
-            yield address, np.frombuffer(decompress(parcel), record_type)
+            yield address, _from_columns(decompress(parcel), record_type)
+
+
+def _to_columns(records: np.ndarray) -> bytes:
+    """One field after another, which compresses better than one record after another."""
+    return b"".join(records[name].tobytes() for name in records.dtype.names)
+
+
+def _from_columns(columns: bytes, record_type: np.dtype) -> np.ndarray:
+    records = np.empty(len(columns) // record_type.itemsize, record_type)
+    for name, (field_type, offset) in record_type.fields.items():
+        records[name] = np.frombuffer(columns, field_type, len(records), len(records) * offset)
+    return records
