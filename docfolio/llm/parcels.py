@@ -20,6 +20,7 @@ from docfolio.llm.texts import blocks, group_starts
 WAITING_BYTES = 24 * 2**20
 
 PARCEL = "address int, records binary"
+AddressOf = Callable[[np.ndarray], np.ndarray]
 
 
 def in_shards(
@@ -46,38 +47,33 @@ def in_shards(
 
     def in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parcels in groupby(_opened(batches, record_type), itemgetter(0)):
-            yield from work(_joined([records for _, records in parcels])).to_batches()
+            joined = b"".join(records.view(np.uint8) for _, records in parcels)
+            yield from work(np.frombuffer(joined, record_type)).to_batches()
 
     received = texts.mapInArrow(to_tasks, PARCEL).repartitionById(tasks, "address")
     return received.mapInArrow(to_shards, PARCEL).sortWithinPartitions("address").mapInArrow(in_turn, schema)
 
 
-def _parcels(arrays: Iterable[np.ndarray], address_of: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _parcels(arrays: Iterable[np.ndarray], address_of: AddressOf) -> Iterator[pa.RecordBatch]:
     """Pack records by the address of their shard, which must not fall as shards rise."""
-    compress = zstandard.ZstdCompressor().compress
-    for records in _portions(arrays):
-        records = records.take(np.argsort(records["shard"], kind="stable"))
-        addresses = address_of(records["shard"]).astype(np.int32)
-        firsts = np.flatnonzero(group_starts(addresses))
-        compressed = [compress(_to_columns(parcel)) for parcel in np.split(records, firsts)[1:]]
-        yield pa.record_batch({"address": addresses[firsts], "records": pa.array(compressed, pa.binary())})
-
-
-def _portions(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    waiting, size = [], 0
+    waiting = bytearray()
     for records in arrays:
-        waiting.append(records)
-        size += records.nbytes
-        if size >= WAITING_BYTES:
-            yield _joined(waiting)
-            waiting, size = [], 0
-    if size:
-        yield _joined(waiting)
-
-
-def _joined(arrays: list[np.ndarray]) -> np.ndarray:
-    """Joined as bytes, because NumPy's own concatenation copies records a field at a time."""
-    return np.frombuffer(b"".join(records.view(np.uint8) for records in arrays), arrays[0].dtype)
+        waiting += records.view(np.uint8).data
+        if len(waiting) >= WAITING_BYTES:
+            yield _packed(np.frombuffer(waiting, records.dtype), address_of)
+            waiting = bytearray()
+    if waiting:
+        yield _packed(np.frombuffer(waiting, records.dtype), address_of)
+
+
+def _packed(records: np.ndarray, address_of: AddressOf) -> pa.RecordBatch:
+    """The records are gathered a parcel at a time, so that no second copy of them all is held."""
+    order = np.argsort(records["shard"], kind="stable")
+    addresses = address_of(records["shard"][order]).astype(np.int32)
+    firsts = np.flatnonzero(group_starts(addresses))
+    compress = zstandard.ZstdCompressor().compress
+    compressed = [compress(_to_columns(records.take(rows))) for rows in np.split(order, firsts)[1:]]
+    return pa.record_batch({"address": addresses[firsts], "records": pa.array(compressed, pa.binary())})
 
 
 def _opened(batches: Iterator[pa.RecordBatch], record_type: np.dtype) -> Iterator[tuple[int, np.ndarray]]:

@@ -28,14 +28,14 @@ from docfolio.session import checkpoint
 MIN_BYTES = 100
 
 # There is a shard for about this much text.
-SHARD_BYTES = 2 * 2**20
+SHARD_BYTES = 2**20
 
 # A trigger is crowded if it occurs more often than this, and more often than once for each shard. The second bound
 # keeps the list of crowded triggers below ``SHARD_BYTES`` entries.
 CROWDED_PHRASES = 20_000
 
 # A task spells out about this many bytes of contexts at a time.
-CONTEXT_BYTES = 16 * 2**20
+CONTEXT_BYTES = 8 * 2**20
 
 # A trigger in a text. The first of a block's equal ones has their ``count``, and the others have 0.
 SIGHTING = np.dtype([("digest", "<u4"), ("place", "<i4"), ("count", "<i4"), ("doc_id", "<i8"), ("shard", "<i4")])
