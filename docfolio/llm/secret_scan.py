@@ -132,6 +132,20 @@ def _plain(text: str) -> bytes:
     return text.encode().lower().translate(None, b"_-./ ")
 
 
+def _surroundings(text: str, start: int, end: int) -> str:
+    """The text around a candidate, widened where an edge would fall inside a copy of it.
+
+    Only whole copies can be left out, and the candidate would compress against what remained of a cut one.
+    """
+    candidate, reach = text[start:end], end - start - 1
+    left, right = max(start - CONTEXT_CHARACTERS, 0), end + CONTEXT_CHARACTERS
+    if (copy := text.find(candidate, max(left - reach, 0), left + reach)) >= 0:
+        left = copy
+    if (copy := text.rfind(candidate, right - reach, right + reach)) >= 0:
+        right = copy + len(candidate)
+    return text[left:right]
+
+
 def _spans(text: str, identifiers: Sequence[str], min_novelty: float) -> list[Span]:
     spans = [
         Span(kind, *match.span(), match.start("value"), None)
@@ -143,8 +157,7 @@ def _spans(text: str, identifiers: Sequence[str], min_novelty: float) -> list[Sp
     for match in re.finditer(CANDIDATE, text, re.ASCII):
         start, end = match.span("value")
         if (start, end) not in reported:
-            surroundings = text[max(start - CONTEXT_CHARACTERS, 0) : end + CONTEXT_CHARACTERS]
-            if (measured := novelty(match["value"], surroundings, identifiers)) >= min_novelty:
+            if (measured := novelty(match["value"], _surroundings(text, start, end), identifiers)) >= min_novelty:
                 spans.append(Span(NOVEL, start, end, start, measured))
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 

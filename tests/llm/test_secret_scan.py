@@ -62,6 +62,17 @@ def test_random_strings_of_any_alphabet_and_length_are_novel():
             assert min(scores) >= MIN_NOVELTY
 
 
+def test_every_copy_of_a_credential_in_a_long_log_is_found_and_redacted(spark):
+    # Made-up logs, whose lines put the edges of a token's surroundings at different places in its copies.
+    draw, line = random.Random(1), "Authorization: Bearer {}\n"
+    sizes = [(40, 200), (27, 250), (64, 200), (300, 40), (3_000, 5)]
+    copies = {"".join(draw.choices(string.ascii_letters + string.digits, k=length)): n for length, n in sizes}
+    logs = documents(spark, enumerate(line.format(token) * n for token, n in copies.items()))
+    for row, (token, n) in zip(scan_secrets(logs).orderBy("doc_id").collect(), copies.items(), strict=True):
+        assert [row.text[span.start : span.end] for span in row.secrets] == [token] * n
+    assert_rows(redact_secrets(logs).select("text"), [(line.format("[SECRET]") * n,) for n in copies.values()])
+
+
 def test_redaction_leaves_all_but_the_secrets(spark):
     rows = [(1, f'é token = "{"0a" * 16}" and {ACCESS_KEY}.'), (2, f"Bearer {RANDOM}"), *ODD_ROWS]
     redacted = redact_secrets(documents(spark, rows, clashing="secrets"))
