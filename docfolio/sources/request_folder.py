@@ -6,24 +6,56 @@ Arrow's file systems: a mounted path, HDFS, S3, Google Cloud Storage or Azure.
 
 import os
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from docfolio.functions.extended_json import member, string
+from docfolio.session import checkpoint, staged
 from docfolio.sources.json_lines import DOCUMENT, parse
 
 ENTRY = pa.schema({"filename": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_file": pa.bool_()})
 
+# A folder's names are passed on so many at a time.
+BATCH_NAMES = 10_000
+
 
 def list_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Every entry directly in a folder, as ``filename``, ``modified_at`` to the millisecond, and ``is_file``."""
+    """Every entry directly in a folder, as ``filename``, ``modified_at`` to the millisecond, and ``is_file``.
+
+    One task streams the names to the shared folder, and all tasks fetch their times and types. An entry that has gone
+    by then is left out. The result is fixed, so all its readers see one state of the folder. Arrow cannot page the
+    listing of a folder that is not mounted, so there the first task holds it whole.
+    """
     files, folder = _file_system(path)
-    found = [entry for entry in files.get_file_info(fs.FileSelector(folder)) if entry.mtime_ns is not None]
-    rows = [(entry.base_name, entry.mtime_ns // 10**6 * 1000, entry.is_file) for entry in found]
-    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, pa.struct(ENTRY))))
+    if files.get_file_info(folder).type == fs.FileType.NotFound:
+        raise FileNotFoundError(path)
+
+    def names() -> Iterator[str]:
+        if isinstance(files, fs.LocalFileSystem):
+            with os.scandir(folder) as entries:
+                yield from (entry.name for entry in entries)
+        else:
+            yield from (entry.base_name for entry in files.get_file_info(fs.FileSelector(folder)))
+
+    def in_batches(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(names(), BATCH_NAMES):
+            yield pa.record_batch({"filename": pa.array(some, pa.string())})
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries = files.get_file_info([f"{folder}/{name}" for name in batch["filename"].to_pylist()])
+            found = (entry for entry in entries if entry.mtime_ns is not None)
+            rows = [(entry.base_name, entry.mtime_ns // 10**6 * 1000, entry.is_file) for entry in found]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(ENTRY)))
+
+    with staged(spark.range(1, numPartitions=1).mapInArrow(in_batches, "filename string")) as listed:
+        spread = listed.repartition(spark.sparkContext.defaultParallelism, "filename")
+        return checkpoint(spread.mapInArrow(describe, from_arrow_schema(ENTRY)))
 
 
 def with_bodies(entries: DataFrame, path: str) -> DataFrame:

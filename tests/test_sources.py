@@ -1,10 +1,12 @@
 import json
 import os
 
+import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from docfolio import Connector, Database, Namespace, Warehouse
 from docfolio.plans import general, requests, trades, trades_sql
+from docfolio.sources import request_folder
 from tests.support import assert_rows, run_sql
 
 
@@ -49,6 +51,24 @@ def test_jobs_read_catalog_tables(spark, awkward_database):
     assert_rows(trades.account_activity(spark, namespace), run_sql(awkward_database, trades_sql.ACCOUNT_ACTIVITY_SQL))
 
 
+def test_a_folder_is_listed_whole_by_tasks_and_only_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(request_folder, "BATCH_NAMES", 7, raising=False)
+    assert request_folder.list_folder(spark, str(tmp_path)).isEmpty()
+    expected = [(f"{'_.a'[number % 3]}: {number}.json", number * 1_000, number % 10 > 0) for number in range(50)]
+    for name, microseconds, is_file in expected:
+        (tmp_path / name).touch() if is_file else (tmp_path / name).mkdir()
+        os.utime(tmp_path / name, ns=(0, microseconds * 1_000 + 999_999))
+    (tmp_path / "dangling.json").symlink_to(tmp_path / "absent")
+
+    monkeypatch.setattr(spark, "createDataFrame", lambda *_: pytest.fail("The listing was collected."))
+    listed = request_folder.list_folder(spark, str(tmp_path))
+    (tmp_path / "late.json").touch()
+    (tmp_path / expected[1][0]).touch()
+    assert_rows(listed.selectExpr("filename", "unix_micros(modified_at)", "is_file"), expected)
+    with pytest.raises(FileNotFoundError):
+        request_folder.list_folder(spark, str(tmp_path / "absent"))
+
+
 def test_a_real_folder_is_polled_and_its_requests_are_answered(spark, awkward_database, tmp_path, target):
     folder = tmp_path / "requests"
     (folder / "nested.json").mkdir(parents=True)
