@@ -1,95 +1,85 @@
 """Grouping very many tiny records by shard, where a Spark row for each would be larger than the record.
 
-Records travel in compressed parcels. Through the shuffle a parcel holds the records for one task, which repacks them
-by shard and has Spark sort its parcels. So a task never divides what it holds among all shards, and parcels still
-hold many records when there are millions of those.
+A parcel is an ordinary row with some records of one shard: the ``shard``, and a list column for each other field.
+Spark partitions, compresses and sorts these rows.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from docfolio.llm.texts import blocks, group_starts
-
-# A task packs its records once so many bytes are waiting.
-WAITING_BYTES = 24 * 2**20
-
-PARCEL = "address int, records binary"
-AddressOf = Callable[[np.ndarray], np.ndarray]
+from docfolio.llm.texts import Texts, blocks, byte_strings, group_starts, offsets_of
 
 
 def in_shards(
     texts: DataFrame,
     send: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
     record_type: np.dtype,
-    shards: int,
     work: Callable[[np.ndarray], pa.Table],
     schema: str,
 ) -> DataFrame:
     """Call ``work`` once with all records of each shard that has any, in no fixed order.
 
-    ``send`` turns a block of rows with a ``text`` into arrays of records, whose field ``shard`` is below ``shards``.
-    Shards should be alike in size, since each task takes the same number of them.
+    ``send`` turns a block of rows with a ``text`` into arrays of records, which have a field ``shard`` and others.
     """
-    tasks = min(shards, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    def to_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = (records for batch in batches for block in blocks(batch["text"]) for records in send(batch[block]))
-        return _parcels(sent, lambda shard: shard.astype(np.int64) * tasks // shards)
-
-    def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _parcels((records for _, records in _opened(batches, record_type)), lambda shard: shard)
+        return (_packed(records) for records in sent if len(records))
 
     def in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, parcels in groupby(_opened(batches, record_type), itemgetter(0)):
-            joined = b"".join(records.view(np.uint8) for _, records in parcels)
+        for _, runs in groupby(_opened(batches, record_type), itemgetter(0)):
+            joined = b"".join(records.view(np.uint8) for _, records in runs)
             yield from work(np.frombuffer(joined, record_type)).to_batches()
 
-    received = texts.mapInArrow(to_tasks, PARCEL).repartitionById(tasks, "address")
-    return received.mapInArrow(to_shards, PARCEL).sortWithinPartitions("address").mapInArrow(in_turn, schema)
-
-
-def _parcels(arrays: Iterable[np.ndarray], address_of: AddressOf) -> Iterator[pa.RecordBatch]:
-    """Pack records by the address of their shard, which must not fall as shards rise."""
-    waiting = bytearray()
-    for records in arrays:
-        waiting += records.view(np.uint8).data
-        if len(waiting) >= WAITING_BYTES:
-            yield _packed(np.frombuffer(waiting, records.dtype), address_of)
-            waiting = bytearray()
-    if waiting:
-        yield _packed(np.frombuffer(waiting, records.dtype), address_of)
+    parcels = texts.mapInArrow(to_parcels, from_arrow_schema(_packed(np.zeros(1, record_type)).schema))
+    return parcels.repartition("shard").sortWithinPartitions("shard").mapInArrow(in_turn, schema)
 
 
-def _packed(records: np.ndarray, address_of: AddressOf) -> pa.RecordBatch:
-    """The records are gathered a parcel at a time, so that no second copy of them all is held."""
-    order = np.argsort(records["shard"], kind="stable")
-    addresses = address_of(records["shard"][order]).astype(np.int32)
-    firsts = np.flatnonzero(group_starts(addresses))
-    compress = zstandard.ZstdCompressor().compress
-    compressed = [compress(_to_columns(records.take(rows))) for rows in np.split(order, firsts)[1:]]
-    return pa.record_batch({"address": addresses[firsts], "records": pa.array(compressed, pa.binary())})
+def _packed(records: np.ndarray) -> pa.RecordBatch:
+    """One parcel for each shard among the records."""
+    records = records.take(np.argsort(records["shard"], kind="stable"))
+    bounds = _run_bounds(records["shard"])
+    lists = {name: pa.ListArray.from_arrays(bounds, _elements(values)) for name, values in _fields(records)}
+    return pa.record_batch({"shard": records["shard"][bounds[:-1]], **lists})
 
 
 def _opened(batches: Iterator[pa.RecordBatch], record_type: np.dtype) -> Iterator[tuple[int, np.ndarray]]:
-    decompress = zstandard.ZstdDecompressor().decompress
+    """The shard and the records of each run of parcels that share a shard and a batch."""
     for batch in batches:
-        for address, parcel in zip(batch["address"].to_pylist(), batch["records"].to_pylist()):
-            yield address, _from_columns(decompress(parcel), record_type)
-
-
-def _to_columns(records: np.ndarray) -> bytes:
-    """One field after another, which compresses better than one record after another."""
-    return b"".join(records[name].tobytes() for name in records.dtype.names)
-
-
-def _from_columns(columns: bytes, record_type: np.dtype) -> np.ndarray:
-    records = np.empty(len(columns) // record_type.itemsize, record_type)
-    for name, (field_type, offset) in record_type.fields.items():
-        records[name] = np.frombuffer(columns, field_type, len(records), len(records) * offset)
-    return records
+        shards, sizes = batch["shard"].to_numpy(), batch.column(1).value_lengths().to_numpy()
+        offsets = offsets_of(sizes)
+        records = np.empty(offsets[-1], record_type)
+        records["shard"] = np.repeat(shards, sizes)
+        for name, values in _fields(records):
+            elements = batch[name].flatten()
+            data = elements.to_numpy() if values.ndim == 1 else Texts.of(elements).data
+            values[:] = data.view(values.dtype).reshape(values.shape)
+        for first, end in pairwise(_run_bounds(shards)):
+            yield shards[first], records[offsets[first] : offsets[end]]
+
+
+def _fields(records: np.ndarray, prefix: str = "") -> Iterator[tuple[str, np.ndarray]]:
+    """A column name and a view for each field but the shard. Nested fields are named by their path."""
+    for name in records.dtype.names:
+        if records.dtype[name].names:
+            yield from _fields(records[name], f"{prefix}{name}_")
+        elif prefix + name != "shard":
+            yield prefix + name, records[name]
+
+
+def _elements(values: np.ndarray) -> pa.Array:
+    """A field in types that Spark has: integers are signed, and a row of bytes is binary."""
+    values = np.ascontiguousarray(values)
+    if values.ndim > 1:
+        return byte_strings(values.ravel(), np.arange(len(values) + 1) * values[0].nbytes)
+    return pa.array(values.view(values.dtype.str.replace("u", "i")))
+
+
+def _run_bounds(keys: np.ndarray) -> np.ndarray:
+    return np.append(np.flatnonzero(group_starts(keys)), len(keys))

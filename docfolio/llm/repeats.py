@@ -61,7 +61,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     shards = (texts.agg(F.sum(byte_count())).first()[0] or 0) // SHARD_BYTES + 1
 
     sight, mark = partial(_sight_triggers, parser, shards), partial(_mark_recurring, shards)
-    marks = in_shards(texts.where("doc_id IS NOT NULL"), sight, SIGHTING, shards, mark, MARKS)
+    marks = in_shards(texts.where("doc_id IS NOT NULL"), sight, SIGHTING, mark, MARKS)
     marks = checkpoint(_gathered(marks, "marks"))
     crowded = marks.where("doc_id IS NULL").select(F.explode("marks")).toArrow()[0].to_numpy()
 
@@ -71,7 +71,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         "doc_id", variant, "marks", F.when(F.col("marks").isNotNull(), F.col("text")).alias("text")
     )
     send = partial(_send_phrases, parser, shards, np.sort(crowded))
-    cuts = in_shards(repetitive, send, _phrase_type(parser), shards, partial(_find_cuts, parser), CUTS)
+    cuts = in_shards(repetitive, send, _phrase_type(parser), partial(_find_cuts, parser), CUTS)
     return texts.join(_gathered(cuts, "cuts"), "doc_id", "left").select("*", variant).mapInArrow(_cut_out, RESULT)
 
 

@@ -3,12 +3,11 @@ import pyarrow as pa
 import pytest
 
 from docfolio.llm import parcels
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 
 @pytest.mark.parametrize("shards", [1, 5, 1_000])
-def test_each_shard_is_worked_on_once_with_all_its_records(spark, monkeypatch, shards):
-    monkeypatch.setattr(parcels, "WAITING_BYTES", 10_000)
+def test_each_shard_is_worked_on_once_with_all_its_records(spark, shards):
     record_type = np.dtype([("shard", "<i4"), ("id", "<i8")])
 
     def send(rows):
@@ -20,6 +19,22 @@ def test_each_shard_is_worked_on_once_with_all_its_records(spark, monkeypatch, s
         return pa.table({"shard": [int(records["shard"][0])], "n": [len(records)], "total": [records["id"].sum()]})
 
     rows = spark.range(0, 50_000, numPartitions=3).selectExpr("id", "'' AS text", f"id % {shards} AS shard")
-    found = parcels.in_shards(rows, send, record_type, shards, work, "shard long, n long, total long")
+    found = parcels.in_shards(rows, send, record_type, work, "shard long, n long, total long")
     ids = [range(shard, 50_000, shards) for shard in range(shards)]
     assert_rows(found, [(shard, len(members), sum(members)) for shard, members in enumerate(ids)])
+
+
+def test_records_reach_the_shuffle_as_columns_keyed_by_shard(spark):
+    sent = np.zeros(30_000, [("digest", "<u4"), ("shard", "<i4"), ("context", [("lead", "<i2"), ("bytes", "u1", 400)])])
+    sent.view(np.uint8)[:] = np.random.default_rng(1).integers(256, size=sent.nbytes, dtype=np.uint8)
+    sent["shard"] %= 2
+
+    def work(records):
+        expected = sent[sent["shard"] == records["shard"][0]]
+        return pa.table({"is_whole": [sorted(map(np.void.tobytes, records)) == sorted(map(np.void.tobytes, expected))]})
+
+    rows = spark.range(1, numPartitions=1).selectExpr("'' AS text")
+    found = parcels.in_shards(rows, lambda _: np.array_split(sent, 20), sent.dtype, work, "is_whole boolean")
+    plan = physical_plan(found)
+    assert "hashpartitioning(shard" in plan and "context_bytes" in plan and plan.count("MapInArrow") == 2
+    assert_rows(found, [(True,), (True,)])
