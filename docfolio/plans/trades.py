@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from docfolio.functions.dates import utc_day
 from docfolio.functions.numbers import abbreviate, decimal_value, whole_value
 from docfolio.jobs import job
+from docfolio.operators.joins import as_hashed_side
 from docfolio.operators.links import join_children
+from docfolio.operators.normalize import ROW_ID
 from docfolio.sources.database import Source, read_collection
 from docfolio.sources.schemas import TRADE_FIELDS, trade_document
 from docfolio.warehouse.store import Snapshot, Warehouse
@@ -61,8 +63,13 @@ def read_trades(spark: SparkSession, source: Source, fields: Iterable[str] = TRA
 
 
 def stored_trades(snapshot: Snapshot) -> DataFrame:
-    """The same rows as ``read_trades``, from a loaded warehouse."""
-    return with_types(join_children(snapshot.table("trade_buckets"), snapshot.table("trade_buckets__transactions")))
+    """The same rows as ``read_trades``, from a loaded warehouse.
+
+    Trades are typed before they are joined to their documents, so a report shuffles numbers instead of their text.
+    """
+    trades = with_types(snapshot.table("trade_buckets__transactions"))
+    documents = snapshot.table("trade_buckets").drop(*(name for name, _ in TYPED_COLUMNS.values()))
+    return join_children(as_hashed_side(documents, ROW_ID, snapshot.stored_bytes("trade_buckets")), trades)
 
 
 def clean(trades: DataFrame) -> DataFrame:

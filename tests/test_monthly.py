@@ -1,7 +1,16 @@
+import re
 from datetime import date
 
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 from docfolio import Warehouse
+from docfolio.operators import joins
 from docfolio.plans import ingestion, monthly, refresh, regression
+from docfolio.plans.trades import CLEANED_COLUMNS, stored_trades, trades_of
+from docfolio.session import staged
+from docfolio.sources.database import read_collection
+from docfolio.warehouse.loading import Mode, load_documents
 from tests.sql_for_jobs import SQL
 from tests.support import (
     assert_rows,
@@ -16,6 +25,12 @@ from tests.support import (
 SQL_BY_NAME = {job.__name__: sql for job, sql in SQL.items()}
 
 
+def loaded(warehouse, documents):
+    with warehouse.load() as load:
+        load_documents(load, "trade_buckets", documents, Mode.REPLACE)
+    return warehouse.snapshot()
+
+
 def test_the_monthly_run_publishes_what_the_single_jobs_return(spark, database, target, tmp_path):
     counts = dict(monthly.monthly_analytics_run(spark, database, target, str(tmp_path / "out")).collect())
     published = Warehouse(spark, str(tmp_path / "out")).snapshot()
@@ -46,6 +61,37 @@ def test_a_stopped_monthly_run_publishes_nothing_and_a_rerun_completes_it(spark,
     assert_rows(Warehouse(spark, output).table("stock_summary_by_date"), merged_summary)
 
 
+def test_stored_trades_are_typed_before_their_shuffle_and_never_sorted(
+    spark, awkward_database, warehouse, many_partitions
+):
+    documents = read_collection(spark, awkward_database, "trade_buckets").withColumn("type", F.lit("bucket"))
+    trades = stored_trades(loaded(warehouse, documents)).select("_id", "list_idx", *CLEANED_COLUMNS)
+    after_shuffle, _, before_shuffle = physical_plan(trades).partition("Exchange")
+    assert "RLIKE" in before_shuffle and "RLIKE" not in after_shuffle
+    assert "Sort" not in after_shuffle
+    assert_rows(trades, trades_of(documents).select(trades.columns))
+
+
+def test_the_join_of_stored_trades_gets_partitions_by_the_size_of_the_documents(
+    spark, awkward_database, warehouse, monkeypatch
+):
+    documents = read_collection(spark, awkward_database, "trade_buckets")
+    stored = loaded(warehouse, documents)
+    monkeypatch.setattr(joins, "HASHED_BYTES", stored.stored_bytes("trade_buckets") / 32)
+    trades = stored_trades(stored).select("_id", "list_idx", *CLEANED_COLUMNS)
+    assert re.findall(r"Exchange hashpartitioning\(\S+, (\d+)\)", physical_plan(trades)) == ["32", "32"]
+    assert_rows(trades, trades_of(documents).select(trades.columns))
+
+
+def test_stored_and_staged_trades_are_compressed_with_zstandard(spark, tmp_path, warehouse):
+    source = write_database(tmp_path, trade_buckets=[("only", 1, [trade()])])
+    stored = loaded(warehouse, read_collection(spark, source, "trade_buckets"))
+    with staged(stored_trades(stored)) as typed:
+        for rows in (stored.table("trade_buckets__transactions"), typed):
+            footers = [pq.read_metadata(file) for file in rows.inputFiles()]
+            assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
 def test_a_batch_rewrites_only_the_months_that_it_touches(spark, tmp_path, target):
     source = write_database(
         tmp_path,
